@@ -15,6 +15,14 @@ from tallymart.operators.temporal import latest_at
 from tallymart.sources import Source, Sources, load_sources
 from tallymart.storage.tables import write_table
 
+FACT_SCHEMA = """
+    sales_order_line_key bigint, reseller_key bigint, customer_key bigint, product_key bigint,
+    order_date_key int, due_date_key int, ship_date_key int, sales_territory_key bigint,
+    order_quantity int, unit_price decimal(19,4), extended_amount decimal(19,6),
+    unit_price_discount_pct decimal(19,4), product_standard_cost decimal(19,4),
+    total_product_cost decimal(38,4), sales_amount decimal(19,6)
+"""
+
 
 def fact_sales(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the sales fact: one row per order line with keys, amounts and current cost."""

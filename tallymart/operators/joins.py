@@ -24,8 +24,19 @@ def skew_join(
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
-    """An inner or left equi-join in which null matches null. The key columns appear once."""
+    """An inner, left or anti equi-join in which null matches null. The key columns appear once."""
     right_names = {name: f"_right_{name}" for name in on}
     same_keys = [F.col(name).eqNullSafe(F.col(other)) for name, other in right_names.items()]
     joined = left.join(right.withColumnsRenamed(right_names), same_keys, how)
     return joined.drop(*right_names.values())
+
+
+def rows_with_keys_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored table whose key occurs in a batch.
+
+    The batch's key range is pushed into the scan. Where ids rise over time, Parquet statistics
+    then skip nearly all that earlier batches wrote.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    in_range = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return in_range.join(batch.select(key).distinct(), key, "left_semi")

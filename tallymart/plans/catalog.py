@@ -1,78 +1,50 @@
-"""Every batch job by name. Each takes a session and a source and returns a DataFrame."""
+"""Every batch job by name.
 
+A job is a public function whose first parameters are `spark` and `source`. Adding one to a
+package listed here makes it available on the command line and puts it under the shared tests.
+"""
+
+import importlib
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
 from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from tallymart.analysis import assortment, baskets, customers, pricing, resellers, shipping, trends
 from tallymart.model import dimensions, facts
-from tallymart.plans import publish
-from tallymart.quality import costs, links, quarantine, reconciliation, spellings
-from tallymart.reports import margins, markets, periods, products
-from tallymart.sources import scan
+from tallymart.plans.publish import publish_results
+from tallymart.sources.scan import source_scan
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    job.__name__: job
-    for job in (
-        publish.publish_results,
-        scan.source_scan,
-        dimensions.dim_sales_territory,
-        dimensions.dim_customer,
-        dimensions.dim_product,
-        dimensions.dim_reseller,
-        dimensions.dim_date,
-        facts.fact_sales,
-        facts.fact_sales_conformed,
-        periods.best_month_per_year,
-        periods.best_sales_year,
-        markets.top_countries,
-        markets.bottom_regions,
-        markets.top_resellers,
-        markets.reseller_sales_by_country,
-        markets.sales_by_channel,
-        markets.payment_method_usage,
-        products.restock_subcategory,
-        products.top_category,
-        products.least_sold_products,
-        products.sales_by_color,
-        margins.category_margin,
-        margins.top_profit_products,
-        margins.catalog_margin,
-        quarantine.order_line_quarantine,
-        links.broken_link_audit,
-        costs.cost_history_audit,
-        costs.cost_basis_variance,
-        reconciliation.report_reconciliation,
-        reconciliation.channel_definition_check,
-        spellings.label_variant_audit,
-        assortment.unsold_products,
-        assortment.product_abc_classes,
-        assortment.top_products_per_territory,
-        pricing.order_line_costs,
-        pricing.product_value_timeline,
-        pricing.price_realization,
-        pricing.discount_margin,
-        pricing.price_volume_bridge,
-        trends.sales_cube,
-        trends.monthly_sales_growth,
-        trends.daily_sales_spikes,
-        shipping.shipping_punctuality,
-        shipping.open_order_backlog,
-        resellers.reseller_scorecard,
-        resellers.reseller_sales_allocated,
-        customers.customer_profit_ranking,
-        customers.customer_rfm_scores,
-        customers.cohort_retention,
-        customers.customer_households,
-        baskets.product_pairs,
-        baskets.product_centrality,
-        baskets.frequent_bundles,
-    )
+MODEL_JOBS = (
+    publish_results,
+    source_scan,
+    dimensions.dim_sales_territory,
+    dimensions.dim_customer,
+    dimensions.dim_product,
+    dimensions.dim_reseller,
+    dimensions.dim_date,
+    facts.fact_sales,
+    facts.fact_sales_conformed,
+)
+JOB_PACKAGES = ("reports", "quality", "analysis", "incremental", "sketches", "learning", "extracts")
+
+
+def _jobs_in(package: str) -> Iterator[Job]:
+    for found in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
+        for name, member in vars(importlib.import_module(found.name)).items():
+            if inspect.isfunction(member) and member.__module__ == found.name and name[0] != "_":
+                if list(inspect.signature(member).parameters)[:2] == ["spark", "source"]:
+                    yield member
+
+
+GROUPS: dict[str, tuple[Job, ...]] = {
+    "model": MODEL_JOBS,
+    **{package: tuple(_jobs_in(f"tallymart.{package}")) for package in JOB_PACKAGES},
 }
+JOBS: dict[str, Job] = {job.__name__: job for jobs in GROUPS.values() for job in jobs}
 
 
 def check_sql(job: Job) -> str | None:
