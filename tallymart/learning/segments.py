@@ -28,7 +28,8 @@ def customer_segments(
     points = customers.withColumn("logs", array_to_vector(F.array(*logs)))
     stages = [
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3),
+        # The block solver fails when there are fewer distinct points than segments.
+        KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(points)
 

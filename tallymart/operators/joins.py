@@ -16,7 +16,8 @@ def skew_join(
     so both conditions always hold. A side that measures small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else on
-    lane = F.hash(*keys) > 0
+    # Equal keys must hash alike even where the two sides store them in different types.
+    lane = F.hash(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys]) > 0
     joined = left.withColumn("_lane", lane).join(
         right.withColumn("_lane", lane), [*keys, "_lane"], how
     )

@@ -1,6 +1,6 @@
-"""Every batch job by name.
+"""Every job by name.
 
-A job is a public function whose first parameters are `spark` and `source`. Adding one to a
+A batch job is a public function whose first parameters are `spark` and `source`. Adding one to a
 package listed here makes it available on the command line and puts it under the shared tests.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tallymart.model import dimensions, facts
 from tallymart.plans.publish import publish_results
 from tallymart.sources.scan import source_scan
+from tallymart.streaming import entities, landing, totals
 
 Job = Callable[..., DataFrame]
 
@@ -46,6 +47,19 @@ GROUPS: dict[str, tuple[Job, ...]] = {
 }
 JOBS: dict[str, Job] = {job.__name__: job for jobs in GROUPS.values() for job in jobs}
 
+STREAMS = {
+    stream.__name__: stream
+    for stream in (
+        landing.stream_line_dedup,
+        landing.stream_fact_sales,
+        totals.stream_best_month,
+        totals.stream_restock_demand,
+        totals.stream_payment_usage,
+        entities.stream_product_profit,
+        entities.stream_customer_order_runs,
+    )
+}
+
 
 def check_sql(job: Job) -> str | None:
     """A plain DuckDB statement of what the job returns by default, if SQL can state it.

@@ -82,7 +82,7 @@ class FolderSources(Sources):
         if fingerprint not in self._checked:
             check_schema(table, self.spark.read.parquet(path).schema)
             self._checked.add(fingerprint)
-        return self.spark.read.schema(TABLES[table]).parquet(path)
+        return self.spark.read.schema(TABLES[table]).parquet(path).select(TABLES[table].names)
 
     def _fingerprint(self, table: str) -> str:
         return files.fingerprint(self.spark, self.path(table))

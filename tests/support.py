@@ -6,14 +6,42 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallymart import build_session
 from tallymart.sources import TABLES
+from tallymart.storage import files
+
+
+def start_session(folder: Path) -> SparkSession:
+    """A local session in a zone with daylight saving, which no result may depend on."""
+    spark = build_session(
+        "local[*]",
+        {
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.driver.memory": "4g",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """Rows as a DataFrame, handed over through Arrow so that no Python worker has to start."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -87,3 +115,22 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_marker(fragment: str, after: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just after, it creates a marker whose path holds `fragment`."""
+    create = files.create_text
+
+    def create_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if after or fragment not in path:
+            create(spark, path, text)
+        if fragment in path:
+            raise Stopped(path)
+
+    with mock.patch.object(files, "create_text", create_or_stop):
+        yield
