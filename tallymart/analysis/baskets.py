@@ -13,8 +13,7 @@ from tallymart.storage.tables import materialize
 
 
 def _basket_members(src: Sources) -> DataFrame:
-    members = src.sales_order_detail.select("sales_order_id", "product_id").distinct()
-    return materialize(members.toDF("basket", "item"))
+    return src.sales_order_detail.select("sales_order_id", "product_id").toDF("basket", "item")
 
 
 def product_pairs(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
@@ -23,7 +22,7 @@ def product_pairs(spark: SparkSession, source: Source, min_orders: int = 3) -> D
     Lift is how many times more often they meet than if they were ordered independently.
     """
     members = _basket_members(load_sources(spark, source))
-    orders = members.groupBy("item").count()
+    orders = materialize(members.distinct().groupBy("item").count())
     pairs = co_occurrences(members, min_orders).toDF("product_a", "product_b", "pair_orders")
     pairs = skew_join(pairs, orders.toDF("product_a", "a_orders"), "product_a")
     pairs = skew_join(pairs, orders.toDF("product_b", "b_orders"), "product_b")
@@ -51,7 +50,7 @@ def product_centrality(
     Two products are linked when at least `min_orders` orders hold both, with that count as weight.
     """
     links = co_occurrences(_basket_members(load_sources(spark, source)), min_orders)
-    scores = pagerank(links, "item_a", "item_b", "baskets", iterations, damping)
+    scores = pagerank(links.toDF("node", "target", "weight"), iterations, damping)
     return scores.withColumnRenamed("node", "product_id")
 
 

@@ -128,15 +128,16 @@ def customer_households(spark: SparkSession, source: Source) -> DataFrame:
     """
     src = load_sources(spark, source)
     accounts = with_person_flag(src.sales_customer, src).where("has_person")
+    accounts = materialize(accounts.select("customer_id", "person_id"))
     persons = accounts.groupBy("person_id").agg(F.min("customer_id").alias("node"))
     links = src.business_entity_address.withColumnRenamed("business_entity_id", "person_id")
-    residents = skew_join(links, persons, "person_id")
+    residents = materialize(skew_join(links, persons, "person_id").select("address_id", "node"))
     anchors = residents.groupBy("address_id").agg(F.min("node").alias("anchor"))
     components = connected_components(skew_join(residents, anchors, "address_id"), "node", "anchor")
 
     housed = persons.join(components, "node", "left").select(
         "person_id", F.coalesce("component", "node").alias("household_id")
     )
-    members = skew_join(accounts, housed, "person_id").select("customer_id", "household_id")
+    members = materialize(skew_join(accounts, housed, "person_id").drop("person_id"))
     sizes = members.groupBy("household_id").agg(F.count("*").alias("household_size"))
     return skew_join(members, sizes, "household_id").select(*members.columns, "household_size")

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import moment
-from tallymart.model.facts import FACT_SCHEMA, fact_headers, fact_lines
-from tallymart.operators.joins import rows_with_keys_in, skew_join
+from tallymart.model.facts import FACT_SCHEMA, fact_lines, header_keys
+from tallymart.operators.joins import key_ranges, skew_join
 from tallymart.operators.ranking import top_per_group
 from tallymart.sources import TABLES, Source, load_sources
 from tallymart.storage.loads import AppendTable, SnapshotTable
-from tallymart.storage.tables import scratch_folder
+from tallymart.storage.tables import cached, scratch_folder
+
+ORDER, LINE = "sales_order_id", "sales_order_detail_id"
 
 
 class FactLoader:
@@ -31,29 +33,23 @@ class FactLoader:
         if self.fact.has(load):
             return
         self.headers.write(load, headers)
-        waiting = self.waiting.read(before=load)
-        known = self._latest_headers(waiting.unionByName(lines)).persist()
-        if self._keep_repeats:
-            open_lines = waiting.unionByName(lines)
-        else:
-            open_lines = waiting.unionByName(self._not_loaded(lines)).distinct()
-        try:
-            self.waiting.write(load, skew_join(open_lines, known, "sales_order_id", "left_anti"))
-            complete = skew_join(open_lines, fact_headers(known, self._src), "sales_order_id")
-            rows = fact_lines(complete, self._src)
-            self.fact.write(load, rows.withColumn("load_number", F.lit(load)))
-        finally:
-            known.unpersist()
+        ranges = key_ranges(lines, ORDER, LINE)
+        wanted = lines.select(ORDER).distinct()
+        earlier = self.headers.read(before=load).where(ranges[ORDER]).join(wanted, ORDER, "semi")
+        # Of a header that was sent twice, the later version counts.
+        known = top_per_group(earlier.unionByName(headers), [ORDER], [F.desc("modified_date")], 1)
 
-    def _latest_headers(self, lines: DataFrame) -> DataFrame:
-        """The stored headers of the lines' orders; of one sent twice, the later version."""
-        headers = rows_with_keys_in(self.headers.read(), lines, "sales_order_id")
-        return top_per_group(headers, ["sales_order_id"], [F.desc("modified_date")], 1)
+        open_lines = self.waiting.read(before=load).unionByName(lines)
+        if not self._keep_repeats:
+            loaded = self.fact.read().select(F.col("sales_order_line_key").alias(LINE))
+            open_lines = open_lines.dropDuplicates([LINE])
+            open_lines = open_lines.join(loaded.where(ranges[LINE]), LINE, "left_anti")
 
-    def _not_loaded(self, lines: DataFrame) -> DataFrame:
-        key = "sales_order_detail_id"
-        loaded = self.fact.read().select(F.col("sales_order_line_key").alias(key))
-        return skew_join(lines, rows_with_keys_in(loaded, lines, key), key, "left_anti")
+        matched = skew_join(open_lines, header_keys(known, self._src), ORDER, "left")
+        with cached(matched):
+            self.waiting.write(load, matched.where(F.isnull("order_date_key")))
+            rows = fact_lines(matched, self._src)
+            self.fact.write(load, rows.withColumn("load_number", F.lit(load)))
 
 
 def fact_sales_incremental(

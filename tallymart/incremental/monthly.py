@@ -29,7 +29,7 @@ class MonthlySales:
             .groupBy(month_start("order_date").alias("order_month"), "territory_id")
             .agg(F.sum("sales").alias("total_sales"), F.sum("line_count").alias("line_count"))
         )
-        self.table.add(load, added, KEYS)
+        self.table.add(load, added, ["total_sales", "line_count"])
 
     def restatement(self, load: int) -> DataFrame:
         """Every row's sales before and after a load, and the number of lines that it added."""

@@ -36,13 +36,15 @@ def fact_sales_conformed(
     return write_table(conformed_sales_rows(spark, source), output, "fact_sales_conformed")
 
 
-def fact_headers(headers: DataFrame, src: Sources) -> DataFrame:
-    """The headers whose customer and territory exist, cut down to the keys that the fact takes."""
-    listed = headers.join(src.sales_territory, "territory_id", "left_semi")
-    return skew_join(listed, src.sales_customer, "customer_id", "left_semi").select(
+def header_keys(headers: DataFrame, src: Sources) -> DataFrame:
+    """The keys that each header gives the fact; null for an unknown customer or territory."""
+    territories = src.sales_territory.withColumn("sales_territory_key", F.col("territory_id"))
+    customers = src.sales_customer.withColumn("customer_key", F.col("customer_id"))
+    located = headers.join(territories, "territory_id", "left")
+    return skew_join(located, customers, "customer_id", "left").select(
         "sales_order_id",
-        "customer_id",
-        "territory_id",
+        "customer_key",
+        "sales_territory_key",
         date_key("order_date").alias("order_date_key"),
         date_key("due_date").alias("due_date_key"),
         date_key("ship_date").alias("ship_date_key"),
@@ -50,16 +52,17 @@ def fact_headers(headers: DataFrame, src: Sources) -> DataFrame:
 
 
 def fact_lines(keyed_lines: DataFrame, src: Sources) -> DataFrame:
-    """Turn lines joined to `fact_headers` into fact rows, dropping those without a product."""
-    return skew_join(keyed_lines, current_costs(src), "product_id").select(
+    """Turn lines joined to `header_keys` into fact rows, dropping those with a broken link."""
+    complete = keyed_lines.where(F.isnotnull("customer_key") & F.isnotnull("sales_territory_key"))
+    return skew_join(complete, current_costs(src), "product_id").select(
         F.col("sales_order_detail_id").alias("sales_order_line_key"),
-        F.col("customer_id").alias("reseller_key"),
-        F.col("customer_id").alias("customer_key"),
+        F.col("customer_key").alias("reseller_key"),
+        "customer_key",
         F.col("product_id").alias("product_key"),
         "order_date_key",
         "due_date_key",
         "ship_date_key",
-        F.col("territory_id").alias("sales_territory_key"),
+        "sales_territory_key",
         F.col("order_qty").alias("order_quantity"),
         "unit_price",
         F.col("line_total").alias("extended_amount"),
@@ -78,7 +81,7 @@ def sales_rows(spark: SparkSession, source: Source) -> DataFrame:
     they do not join to the dimensions. Those of `conformed_sales_rows` do.
     """
     src = load_sources(spark, source)
-    headers = fact_headers(src.sales_order_header, src)
+    headers = header_keys(src.sales_order_header, src)
     return fact_lines(skew_join(src.sales_order_detail, headers, "sales_order_id"), src)
 
 

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import skew_join
+from tallymart.operators.pairs import both_ways
 from tallymart.storage.tables import materialize
 
+LINKS_PER_ROW = 256
+# Iterations within one plan share a single shuffle of the links.
 ITERATIONS_PER_WRITE = 5
 
 
@@ -53,29 +56,32 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, one_end: str, other_end: str, weight: str, iterations: int, damping: float
+    edges: DataFrame, iterations: int, damping: float, links_per_row: int = LINKS_PER_ROW
 ) -> DataFrame:
     """`node`, `neighbours` and weighted PageRank `score` in an undirected graph.
 
-    Each edge is given once. Scores start equal and add up to 1 after every iteration.
+    `edges` gives each edge once, as node, target and weight. Scores start equal and add up to 1
+    after every iteration. A node's links are packed into rows of about `links_per_row`, so an
+    iteration joins far fewer rows than there are edges and a hub still spreads over many.
     """
-    both_ways = F.array(
-        F.struct(F.col(one_end).alias("node"), F.col(other_end).alias("target")),
-        F.struct(F.col(other_end).alias("node"), F.col(one_end).alias("target")),
+    links = both_ways(materialize(edges), "node", "target")
+    nodes = materialize(
+        links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
+    )
+    part = F.pmod(F.xxhash64("target"), F.ceil(F.col("neighbours") / links_per_row))
+    link = F.struct("target", (F.col("weight") / F.col("total")).alias("share"))
+    adjacency = materialize(
+        skew_join(links, nodes, "node")
+        .groupBy("node", part.alias("part"))
+        .agg(F.collect_list(link).alias("links"))
     )
-    links = materialize(edges.select(F.inline(both_ways), F.col(weight).alias("weight")))
-    # Links run both ways, so a node's incoming links also give its outgoing weight.
-    degree = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
-    nodes = links.groupBy("node").agg(*degree)
-    equal_share = 1 / max(nodes.count(), 1)
-    received = F.sum(F.col("share") * F.col("weight"))
-    next_score = ((1 - damping) * equal_share + damping * received).alias("score")
-    share = (F.col("score") / F.col("strength")).alias("share")
 
-    scores = nodes.withColumn("score", F.lit(equal_share))
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_WRITE == 0:
+    equal_share = 1 / max(nodes.count(), 1)
+    next_score = (1 - damping) * equal_share + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.select("node", F.lit(equal_share).alias("score"))
+    for iteration in range(1, iterations + 1):
+        sent = skew_join(adjacency, scores, "node").select("score", F.inline("links"))
+        scores = sent.groupBy("target").agg(next_score).toDF("node", "score")
+        if iteration % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-        sent = skew_join(links, scores.select("node", share), "node")
-        scores = sent.groupBy(F.col("target").alias("node")).agg(*degree, next_score)
-    return scores.select("node", "neighbours", "score")
+    return nodes.join(scores, "node").select("node", "neighbours", "score")

@@ -1,6 +1,6 @@
 """Joins on keys that may be hot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,12 +32,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -
     return joined.drop(*right_names.values())
 
 
-def rows_with_keys_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored table whose key occurs in a batch.
+def key_ranges(batch: DataFrame, *keys: str) -> dict[str, Column]:
+    """For each key, a filter to the range that it spans in a batch.
 
-    The batch's key range is pushed into the scan. Where ids rise over time, Parquet statistics
-    then skip nearly all that earlier batches wrote.
+    Applied to a large stored table before joining the batch to it, the filter reaches the scan.
+    Where ids rise over time, Parquet statistics then skip nearly all that earlier batches wrote.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    in_range = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return in_range.join(batch.select(key).distinct(), key, "left_semi")
+    bounds = batch.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
+    return {key: F.col(key).between(*map(F.lit, ends)) for key, ends in zip(keys, bounds)}

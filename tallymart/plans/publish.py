@@ -1,8 +1,7 @@
 """Build the star schema and all reports in one run that can be stopped and restarted."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import PurePosixPath
 
 from pyspark import inheritable_thread_target
@@ -13,9 +12,9 @@ from tallymart.functions.money import EXACT_AMOUNT
 from tallymart.model import costing, dimensions, facts, rollups
 from tallymart.operators.frames import union_all
 from tallymart.reports import margins, markets, periods, products
-from tallymart.sources import Source, Sources, load_sources
+from tallymart.sources import Source, load_sources
 from tallymart.storage import files
-from tallymart.storage.tables import scratch_folder, write_table
+from tallymart.storage.tables import cached, scratch_folder, write_table
 
 RESULTS = {
     "dim_sales_territory": dimensions.territory_rows,
@@ -68,7 +67,9 @@ def publish_results(
         table = run.read(name) if run.has(name) else run.write(name, RESULTS[name](spark, src))
         return _control_row(name, table)
 
-    with _shared_totals(src), ThreadPoolExecutor(concurrency) as pool:
+    # Thirteen reports start from these three totals. Spark finds them in its cache by their plans.
+    totals = rollups.order_totals(src), rollups.product_totals(src), costing.product_profit(src)
+    with cached(*totals), ThreadPoolExecutor(concurrency) as pool:
         control_rows = list(pool.map(publish, names))
     run.finish()
     return union_all(control_rows)
@@ -115,19 +116,6 @@ class PublishingRun:
         return f"{self._output}/{name}/_RUN_{self._number}"
 
 
-@contextmanager
-def _shared_totals(src: Sources) -> Iterator[None]:
-    """Cache the three totals that thirteen reports start from; Spark reuses them by plan."""
-    totals = [rollups.order_totals(src), rollups.product_totals(src), costing.product_profit(src)]
-    for rows in totals:
-        rows.persist()
-    try:
-        yield
-    finally:
-        for rows in totals:
-            rows.unpersist()
-
-
 def _control_row(name: str, table: DataFrame) -> DataFrame:
     amounts = [column for column in table.columns if column in CONTROL_COLUMNS]
     total = F.sum(amounts[0]) if amounts else F.lit(None)

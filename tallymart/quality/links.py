@@ -1,73 +1,59 @@
 """Null and dangling foreign keys."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.frames import one_row_each, union_all
-from tallymart.sources import Source, Sources, load_sources
+from tallymart.functions.money import or_zero
+from tallymart.operators.frames import union_all
+from tallymart.sources import TABLES, Source, Sources, load_sources
 
-# For each table, its linking columns and the source that each one points to.
-LINKS = {
-    "sales_order_detail": {"sales_order_id": "sales_order_header", "product_id": "product"},
-    "sales_order_header": {
-        "customer_id": "sales_customer",
-        "territory_id": "sales_territory",
-        "credit_card_id": "credit_card",
-    },
-    "sales_customer": {"person_id": "person", "store_id": "store"},
-    "business_entity_address": {"business_entity_id": "business_entity", "address_id": "address"},
-    "address": {"state_province_id": "state_province"},
-    "product": {
-        "product_model_id": "product_model",
-        "product_subcategory_id": "product_subcategory",
-    },
-    "product_cost_history": {"product_id": "product"},
-    "product_list_price_history": {"product_id": "product"},
-    "sales_territory": {"country_region_code": "country_region"},
-}
 
+class Link(NamedTuple):
+    """A linking column, and the source whose first column it points to."""
 
-def broken_link_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, per linking column, the null and dangling values that make rows drop out.
+    table: str
+    column: str
+    target: str
 
-    Each table is scanned once for all its links, and only distinct values are looked up.
-    """
-    src = load_sources(spark, source)
-    values = union_all(_link_values(src, table) for table in LINKS)
-    targets = sorted({target for links in LINKS.values() for target in links.values()})
-    keys = union_all(_target_keys(src, target) for target in targets)
-
-    broken = F.isnotnull("value") & F.isnull("found")
-    counts = (
-        values.groupBy("link", "target", "value")
-        .agg(F.count("*").alias("rows"))
-        .join(keys.distinct().withColumn("found", F.lit(True)), ["target", "value"], "left")
-        .groupBy("link")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_rows"),
-            F.sum(F.when(broken, F.col("rows"))).alias("broken_rows"),
-            F.count_if(broken).alias("broken_values"),
-        )
-    )
-    names = [f"{table}.{column}" for table, links in LINKS.items() for column in links]
-    return one_row_each(spark, "link", names).join(counts, "link", "left").fillna(0)
 
+LINKS = (
+    Link("sales_order_detail", "sales_order_id", "sales_order_header"),
+    Link("sales_order_detail", "product_id", "product"),
+    Link("sales_order_header", "customer_id", "sales_customer"),
+    Link("sales_order_header", "territory_id", "sales_territory"),
+    Link("sales_order_header", "credit_card_id", "credit_card"),
+    Link("sales_customer", "person_id", "person"),
+    Link("sales_customer", "store_id", "store"),
+    Link("business_entity_address", "business_entity_id", "business_entity"),
+    Link("business_entity_address", "address_id", "address"),
+    Link("address", "state_province_id", "state_province"),
+    Link("product", "product_model_id", "product_model"),
+    Link("product", "product_subcategory_id", "product_subcategory"),
+    Link("product_cost_history", "product_id", "product"),
+    Link("product_list_price_history", "product_id", "product"),
+    Link("sales_territory", "country_region_code", "country_region"),
+)
 
-def _link_values(src: Sources, table: str) -> DataFrame:
-    """link, target and value for each row and linking column of a table."""
-    links = [
-        F.struct(
-            F.lit(f"{table}.{column}").alias("link"),
-            F.lit(target).alias("target"),
-            F.col(column).cast("string").alias("value"),
-        )
-        for column, target in LINKS[table].items()
-    ]
-    return src[table].select(F.inline(F.array(*links)))
 
-
-def _target_keys(src: Sources, target: str) -> DataFrame:
-    """A source's keys, which are its first column. An address link accepts any kind of entity."""
-    rows = src.table(target) if target == "business_entity" else src[target]
-    return rows.select(F.lit(target).alias("target"), rows[0].cast("string").alias("value"))
+def broken_link_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Count, per linking column, the null and dangling values that make rows drop out."""
+    src = load_sources(spark, source)
+    return union_all(_audit(src, link) for link in LINKS)
+
+
+def _audit(src: Sources, link: Link) -> DataFrame:
+    """One link's row. Only its own column is read, and only distinct values are looked up."""
+    # An address link may point to an entity of any kind, so its target is the stacked table.
+    target = src.table(link.target) if link.target in TABLES else src[link.target]
+    keys = target.select(target[0].alias("key")).distinct()
+    values = src[link.table].groupBy(F.col(link.column).alias("value")).count()
+    broken = F.isnotnull("value") & F.isnull("key")
+    return values.join(keys, F.col("value") == F.col("key"), "left").agg(
+        F.lit(f"{link.table}.{link.column}").alias("link"),
+        or_zero(F.sum("count")).alias("row_count"),
+        or_zero(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_rows"),
+        or_zero(F.sum(F.when(broken, F.col("count")))).alias("broken_rows"),
+        F.count_if(broken).alias("broken_values"),
+    )

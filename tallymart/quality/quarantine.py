@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.frames import repeat_rows
 from tallymart.operators.joins import skew_join
 from tallymart.sources import Source, load_sources
-from tallymart.storage.tables import scratch_folder, write_table
+from tallymart.storage.tables import cached, scratch_folder, write_table
 
 TOTAL_TOLERANCE = Decimal("0.01")
 
@@ -31,16 +31,14 @@ def order_line_quarantine(
     lines = src.sales_order_detail.groupBy(columns).agg(F.count("*").alias("copies"))
     lines = skew_join(lines, orders, "sales_order_id", "left")
     lines = skew_join(lines, products, "product_id", "left")
-    verdicts = lines.select(*columns, _first_fault().alias("reason"), "copies").persist()
-    try:
+    verdicts = lines.select(*columns, _first_fault().alias("reason"), "copies")
+    with cached(verdicts):
         write_table(verdicts.where(F.isnull("reason")).select(columns), output, "accepted_lines")
         faulty = verdicts.where(F.isnotnull("reason")).select(*columns, "reason")
         repeats = repeat_rows(verdicts, F.col("copies") - 1).select(
             *columns, F.lit("repeat").alias("reason")
         )
         quarantine = write_table(faulty.unionByName(repeats), output, "quarantined_lines")
-    finally:
-        verdicts.unpersist()
     return quarantine.groupBy("sales_order_detail_id", "reason").agg(
         F.count("*").alias("row_count")
     )

@@ -71,26 +71,16 @@ def _lines_by_reach(src: Sources) -> DataFrame:
     )
     accounts = skew_join(with_store_flag(src.sales_customer, src), store_paths, "store_id", "left")
     accounts = accounts.withColumn("has_customer", F.lit(True))
-    orders = (
-        skew_join(src.sales_order_header, accounts, "customer_id", "left")
-        .join(territories, "territory_id", "left")
-        .withColumn("has_order", F.lit(True))
-    )
+    orders = skew_join(src.sales_order_header, accounts, "customer_id", "left")
     lines = skew_join(src.sales_order_detail, products, "product_id", "left")
+    product_links = ["has_product", "has_category"]
+    order_links = ["has_order", "has_customer", "has_store", "store_paths", "territory_id"]
     return (
-        sum_lines(lines, "sales_order_id", "has_product", "has_category")
-        .join(orders, "sales_order_id", "left")
-        .groupBy(
-            "has_product",
-            "has_category",
-            "has_order",
-            "has_customer",
-            "has_store",
-            "has_territory",
-            "territory_paths",
-            "store_paths",
-        )
+        sum_lines(lines, "sales_order_id", *product_links)
+        .join(orders.withColumn("has_order", F.lit(True)), "sales_order_id", "left")
+        .groupBy(*product_links, *order_links)
         .agg(F.sum("line_count").alias("line_count"), F.sum("sales").alias("sales"))
+        .join(territories, "territory_id", "left")
     )
 
 

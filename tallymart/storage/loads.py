@@ -16,9 +16,12 @@ from pyspark.sql.types import StructType
 
 from tallymart.operators.joins import null_safe_join
 from tallymart.storage import files
+from tallymart.storage.tables import cached
 
 MARKER = "_LOADED"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class AppendTable:
     """A table that holds the rows of all its loads, optionally partitioned by one column."""
@@ -80,13 +83,29 @@ class AppendTable:
 
 
 class SnapshotTable(AppendTable):
-    """A table that each load replaces as a whole."""
+    """A table that each load replaces as a whole. It suits tables that stay small."""
+
+    def merge(self, load: int, changes: DataFrame, combine: Combine) -> None:
+        """Replace the stored rows with `combine(stored rows, changes)`."""
+        self.write(load, combine(self.read(), changes))
+
+    def upsert(self, load: int, changes: DataFrame, keys: list[str]) -> None:
+        """Insert `changes`, replacing the stored rows with the same keys; null equals null."""
+        self.merge(
+            load, changes, lambda old, new: null_safe_join(old, new, keys, "anti").unionByName(new)
+        )
+
+    def add(self, load: int, changes: DataFrame, sums: list[str]) -> None:
+        """Add `changes` to the stored totals: the columns `sums` are summed per all the others."""
+        keys = [name for name in self.schema.names if name not in sums]
+        totals = [F.sum(name).alias(name) for name in sums]
+        self.merge(load, changes, lambda old, new: old.unionByName(new).groupBy(keys).agg(*totals))
 
     def _folders(self, loads: list[int]) -> list[str]:
         return super()._folders(loads[-1:])
 
 
-class MergeTable(AppendTable):
+class MergeTable(SnapshotTable):
     """A partitioned table in which a load replaces only the partitions it changes.
 
     Each marker records which load holds the current version of every partition. A row must stay
@@ -96,29 +115,12 @@ class MergeTable(AppendTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
         super().__init__(spark, path, schema, partition)
 
-    def merge(
-        self, load: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, load: int, changes: DataFrame, combine: Combine) -> None:
         """Rewrite the partitions that `changes` touch as `combine(stored rows, changes)`."""
         if self.has(load):
             return
-        changes.persist()
-        try:
+        with cached(changes):
             self.write(load, combine(self.read_partitions_of(changes), changes))
-        finally:
-            changes.unpersist()
-
-    def upsert(self, load: int, changes: DataFrame, keys: list[str]) -> None:
-        """Insert `changes`, replacing the stored rows with the same keys; null equals null."""
-        self.merge(
-            load, changes, lambda old, new: null_safe_join(old, new, keys, "anti").unionByName(new)
-        )
-
-    def add(self, load: int, changes: DataFrame, keys: list[str]) -> None:
-        """Add `changes` to the stored totals: every other column is summed per key."""
-        keys = list(dict.fromkeys([*keys, self.partition]))
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
-        self.merge(load, changes, lambda old, new: old.unionByName(new).groupBy(keys).agg(*sums))
 
     def _holders(self, loads: list[int]) -> dict[str, int]:
         """For each partition's folder name, the load that holds it after the given loads."""

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +54,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     it really is small.
     """
     return write_table(rows, None, "rows")
+
+
+@contextmanager
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep frames in Spark's cache for the length of a block. Lost parts are recomputed."""
+    for rows in frames:
+        rows.persist()
+    try:
+        yield
+    finally:
+        for rows in frames:
+            rows.unpersist()

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as headers and lines arrive.
 
-No job sets a watermark, because no row may be dropped however late it is. Totals whose number the
-calendar bounds live in Spark's state store. State that grows with the data lives in the output
-table itself and is merged batch by batch, where adaptive execution can still split hot keys.
+No row may be dropped however late it is, so there is no watermark that could ever clear Spark's
+state store. The output table is the state instead, and each batch is merged into the partitions
+it touches. That also keeps adaptive execution on, which stateful operators switch off, so a hot
+order, product or card in a batch is still split over many tasks.
 """

@@ -38,7 +38,7 @@ def stream_product_profit(
 
     def add_profit(load: int, batch: DataFrame) -> None:
         added = product_profit(src, batch).withColumn("bucket", _bucket("product_id", buckets))
-        table.add(load, added, ["product_id"])
+        table.add(load, added, ["units", "sales", "cost"])
 
     def read() -> DataFrame:
         return table.read().select(

@@ -38,11 +38,7 @@ class Feed:
 
 
 def start_query(
-    rows: DataFrame,
-    table: AppendTable,
-    apply: Callable[[int, DataFrame], None],
-    every: str | None,
-    mode: str = "append",
+    rows: DataFrame, table: AppendTable, apply: Callable[[int, DataFrame], None], every: str | None
 ) -> StreamingQuery:
     """Call `apply(load, batch)` for each batch of `rows` that `table` does not hold yet.
 
@@ -53,16 +49,12 @@ def start_query(
     """
 
     def on_batch(batch: DataFrame, load: int) -> None:
-        if table.has(load):
-            # The state store advances only when the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not table.has(load):
             apply(load, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.outputMode(mode)
-        .foreachBatch(on_batch)
+        rows.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
         .start()

@@ -21,7 +21,8 @@ def stream_line_dedup(lines: DataFrame, path: str, every: str | None = None) ->
 
     def append_unseen(load: int, batch: DataFrame) -> None:
         stored = table.read_partitions_of(batch)
-        table.write(load, batch.distinct().join(stored, "sales_order_detail_id", "left_anti"))
+        once_each = batch.dropDuplicates(["sales_order_detail_id"])
+        table.write(load, once_each.join(stored, "sales_order_detail_id", "left_anti"))
 
     return Feed(start_query(lines, table, append_unseen, every), table.read)
 

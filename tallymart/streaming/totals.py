@@ -1,35 +1,49 @@
-"""Streams of totals per period. Spark keeps the running sums, whose number the calendar bounds."""
+"""Streams of totals per period.
+
+Each batch is summed on its own and added to the stored totals, whose number the calendar bounds.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.labels import payment_label
 from tallymart.model.lookups import product_subcategories
-from tallymart.model.rollups import order_lines, order_year
+from tallymart.model.rollups import order_year, sum_lines
+from tallymart.operators.joins import skew_join
 from tallymart.reports.periods import best_months
 from tallymart.sources import Source, load_sources
-from tallymart.storage.loads import MergeTable, SnapshotTable
+from tallymart.storage.loads import SnapshotTable
 from tallymart.streaming.feed import Feed, start_query
 
-BEST_MONTH_SCHEMA = "year int, month_name string, total_sales decimal(38,2)"
+MONTHS_SCHEMA = "year int, month int, sales decimal(38,6)"
+WINNERS_SCHEMA = "year int, month_name string, total_sales decimal(38,2)"
+DEMAND_SCHEMA = """
+    product_subcategory_id bigint, window_start date, line_count bigint, units_sold bigint
+"""
+PAYMENTS_SCHEMA = """
+    order_day date, card_type string, payment_method string, transaction_count bigint
+"""
 
 
 def stream_best_month(
     lines: DataFrame, source: Source, path: str, every: str | None = None
 ) -> Feed:
-    """Keep each year's best sales month current; a late line can change an old year's winner."""
+    """Keep each year's best sales month current; a late line can change an old year's winner.
+
+    The exact sales of all months are kept beside the winners, in `<path>_months`.
+    """
     spark = lines.sparkSession
-    months = (
-        order_lines(load_sources(spark, source), lines)
-        .groupBy(order_year(), F.month("order_date").alias("month"))
-        .agg(F.sum("line_total").alias("sales"))
-    )
-    table = SnapshotTable(spark, path, BEST_MONTH_SCHEMA)
+    headers = load_sources(spark, source).sales_order_header
+    months = SnapshotTable(spark, f"{path}_months", MONTHS_SCHEMA)
+    winners = SnapshotTable(spark, path, WINNERS_SCHEMA)
 
-    def replace_winners(load: int, all_months: DataFrame) -> None:
-        table.write(load, best_months(all_months))
+    def replace_winners(load: int, batch: DataFrame) -> None:
+        orders = sum_lines(batch, "sales_order_id").join(headers, "sales_order_id")
+        added = orders.select(order_year(), F.month("order_date").alias("month"), "sales")
+        months.add(load, added, ["sales"])
+        winners.write(load, best_months(months.read()))
 
-    return Feed(start_query(months, table, replace_winners, every, "complete"), table.read)
+    return Feed(start_query(lines, winners, replace_winners, every), winners.read)
 
 
 def stream_restock_demand(
@@ -40,16 +54,21 @@ def stream_restock_demand(
     A line counts by the time it was entered, and needs no header.
     """
     subcategories = product_subcategories(load_sources(lines.sparkSession, source))
-    # Windows are laid out from 1970-01-01, a Thursday, four days before a Monday.
-    four_weeks = F.window("modified_date", "28 days", "7 days", "4 days")
-    demand = (
-        lines.join(subcategories, "product_id")
-        .groupBy("product_subcategory_id", four_weeks)
-        .agg(F.count("*").alias("line_count"), F.sum("order_qty").alias("units_sold"))
-        .withColumn("window", F.to_date("window.start"))
-        .withColumnRenamed("window", "window_start")
-    )
-    return _upsert_changes(demand, "window_start", "product_subcategory_id", path, every)
+    table = SnapshotTable(lines.sparkSession, path, DEMAND_SCHEMA)
+    monday = F.to_date("modified_date") - F.weekday("modified_date")
+    open_windows = F.array(*[F.col("week") - days for days in (0, 7, 14, 21)])
+
+    def add_demand(load: int, batch: DataFrame) -> None:
+        filed = skew_join(batch, subcategories, "product_id")
+        windows = sum_lines(filed, "product_subcategory_id", monday.alias("week")).select(
+            "product_subcategory_id",
+            F.explode(open_windows).alias("window_start"),
+            "line_count",
+            F.col("units").alias("units_sold"),
+        )
+        table.add(load, windows, ["line_count", "units_sold"])
+
+    return Feed(start_query(lines, table, add_demand, every), table.read)
 
 
 def stream_payment_usage(
@@ -57,22 +76,15 @@ def stream_payment_usage(
 ) -> Feed:
     """Keep the number of orders per day and payment method current."""
     cards = load_sources(headers.sparkSession, source).credit_card
-    counts = (
-        headers.join(cards, "credit_card_id", "left")
-        .withColumn("payment_method", payment_label("card_type"))
-        .groupBy(F.to_date("order_date").alias("order_day"), "card_type", "payment_method")
-        .agg(F.count("*").alias("transaction_count"))
-    )
-    return _upsert_changes(counts, "order_day", "card_type", path, every)
-
-
-def _upsert_changes(totals: DataFrame, day: str, group: str, path: str, every: str | None) -> Feed:
-    """Upsert the totals that each batch changes, keyed by `day` and `group`, a year at a time."""
-    totals = totals.withColumn("year", F.year(day))
-    table = MergeTable(totals.sparkSession, path, totals.schema, "year")
-
-    def upsert(load: int, changed: DataFrame) -> None:
-        table.upsert(load, changed, [day, group])
-
-    query = start_query(totals, table, upsert, every, "update")
-    return Feed(query, lambda: table.read().drop("year"))
+    table = SnapshotTable(headers.sparkSession, path, PAYMENTS_SCHEMA)
+
+    def add_orders(load: int, batch: DataFrame) -> None:
+        orders = skew_join(batch, cards, "credit_card_id", "left").select(
+            F.to_date("order_date").alias("order_day"),
+            "card_type",
+            payment_label("card_type").alias("payment_method"),
+            F.lit(1).alias("transaction_count"),
+        )
+        table.add(load, orders, ["transaction_count"])
+
+    return Feed(start_query(headers, table, add_orders, every), table.read)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.frames import repeat_rows
 from tallymart.operators.graph import connected_components
-from tallymart.operators.joins import null_safe_join, rows_with_keys_in, skew_join
+from tallymart.operators.joins import key_ranges, null_safe_join, skew_join
 from tallymart.operators.pairs import co_occurrences
 from tallymart.operators.ranking import top_per_group, with_running_totals, with_surrogate_key
 from tallymart.operators.temporal import effective_at, latest_at, with_earlier_max, with_next_moment
@@ -51,10 +51,10 @@ def test_null_safe_join_matches_null_with_null(spark):
     assert rows_of(null_safe_join(left, right, ["key"], "anti")) == [(2,)]
 
 
-def test_rows_with_keys_in_a_batch(spark):
-    stored, batch = spark.range(10), frame(spark, [(2,), (2,), (7,), (40,)], "id long")
-    assert sorted_rows(rows_with_keys_in(stored, batch, "id")) == [(2,), (7,)]
-    assert rows_of(rows_with_keys_in(stored, batch.limit(0), "id")) == []
+def test_key_ranges_span_a_batch_and_nothing_for_an_empty_one(spark):
+    stored, batch = spark.range(10), frame(spark, [(2,), (2,), (4,)], "id long")
+    assert sorted_rows(stored.where(key_ranges(batch, "id")["id"])) == [(2,), (3,), (4,)]
+    assert rows_of(stored.where(key_ranges(batch.limit(0), "id")["id"])) == []
 
 
 def test_repeat_rows_across_chunks(spark):

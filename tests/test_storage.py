@@ -81,10 +81,10 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 def test_totals_take_each_load_once_even_after_a_stop(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), SCHEMA, "part")
     change = frame(spark, [(1, "a", 5)], SCHEMA)
-    table.add(1, change, ["key"])
+    table.add(1, change, ["amount"])
     with stop_at_marker("load=2"), pytest.raises(Stopped):
-        table.add(2, change, ["key"])
+        table.add(2, change, ["amount"])
     assert rows_of(table.read()) == [(1, "a", 5)]
-    table.add(2, change, ["key"])
-    table.add(2, change, ["key"])
+    table.add(2, change, ["amount"])
+    table.add(2, change, ["amount"])
     assert rows_of(table.read()) == [(1, "a", 10)]
