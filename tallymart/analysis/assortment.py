@@ -88,3 +88,23 @@ def top_products_per_territory(spark: SparkSession, source: Source, n: int = 5)
         cents("sales").alias("total_sales"),
         percent(F.col("sales"), F.col("market_sales")).alias("share_pct"),
     )
+
+
+def product_return_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each product comes back, which the net units of the reports hide.
+
+    A return is a line with a negative quantity. Only products with a return are listed.
+    """
+    src = load_sources(spark, source)
+    quantity = F.col("order_qty")
+    return (
+        src.sales_order_detail.groupBy("product_id")
+        .agg(
+            F.sum(F.greatest(quantity, F.lit(0))).alias("units_ordered"),
+            (-F.sum(F.least(quantity, F.lit(0)))).alias("units_returned"),
+            cents(-F.sum(F.when(quantity < 0, F.col("line_total")))).alias("refunded"),
+        )
+        .where(F.col("units_returned") > 0)
+        .join(src.product.select("product_id"), "product_id")
+        .withColumn("return_pct", percent(F.col("units_returned"), F.col("units_ordered")))
+    )

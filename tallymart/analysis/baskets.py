@@ -17,7 +17,7 @@ def _basket_members(src: Sources) -> DataFrame:
 
 
 def product_pairs(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
-    """Pairs of products that share at least `min_orders` orders, with their lift, for cross-selling.
+    """Pairs of products that share at least `min_orders` orders, for cross-selling.
 
     Lift is how many times more often they meet than if they were ordered independently.
     """

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import month_start
-from tallymart.functions.money import cents, percent, quotient
+from tallymart.functions.dates import month_number, month_start
+from tallymart.functions.money import cents, or_zero, percent, quotient
 from tallymart.model.lookups import with_product_hierarchy
 from tallymart.model.rollups import order_year, roll_up, sold_orders, sum_lines
 from tallymart.sources import Source, load_sources
@@ -57,14 +57,15 @@ def monthly_sales_growth(spark: SparkSession, source: Source) -> DataFrame:
     src = load_sources(spark, source)
     sold = roll_up(sold_orders(src), "territory_id", month_start("order_date").alias("sold_month"))
     next_sold = F.lead("sold_month").over(Window.partitionBy("territory_id").orderBy("sold_month"))
+    idle_months = or_zero(month_number("next_sold") - month_number("sold_month") - 1)
     months = (
         sold.join(src.sales_territory.select("territory_id"), "territory_id")
-        .withColumn("until", F.coalesce(F.add_months(next_sold, -1), "sold_month"))
-        .withColumn(
-            "order_month", F.explode(F.sequence("sold_month", "until", F.expr("INTERVAL 1 MONTH")))
-        )
-        .withColumn(
-            "sales", F.when(F.col("order_month") == F.col("sold_month"), F.col("sales")).otherwise(0)
+        .withColumn("next_sold", next_sold)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), idle_months)))
+        .select(
+            "territory_id",
+            F.add_months("sold_month", "step").alias("order_month"),
+            F.when(F.col("step") == 0, F.col("sales")).otherwise(0).alias("sales"),
         )
     )
     by_month = Window.partitionBy("territory_id").orderBy("order_month")

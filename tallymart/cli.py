@@ -14,13 +14,22 @@ from tallymart.model.dimensions import product_versions
 from tallymart.plans.catalog import GROUPS, JOBS, STREAMS
 from tallymart.plans.publish import RESULTS, publish_results
 from tallymart.session import build_session
-from tallymart.sources import SchemaError, load_sources
-from tallymart.storage.tables import write_table
+from tallymart.sources import SchemaError, Sources, load_sources
+from tallymart.storage.tables import scratch_scope, write_table
 from tallymart.streaming.feed import read_stream
 
 # A stream job's input parameters, and the tables that feed them.
 STREAM_INPUTS = {"headers": "sales_order_header", "lines": "sales_order_detail"}
-LOADED_TABLES = ("fact_sales_incremental", "fact_shipment", "monthly_sales", "dim_product_stable_keys")
+
+# For each table that takes numbered loads: how to apply one, given its sources, path and number.
+LOADS = {
+    "fact_sales_incremental": lambda src, path, n: FactLoader(src, path).apply(n, *_orders(src)),
+    "fact_shipment": lambda src, path, n: ShipmentFact(src.spark, path).apply(n, *_orders(src)),
+    "monthly_sales": lambda src, path, n: MonthlySales(src.spark, path).apply(n, *_orders(src)),
+    "dim_product_stable_keys": lambda src, path, n: StableProductDimension(src.spark, path).apply(
+        n, product_versions(src)
+    ),
+}
 
 
 class UsageError(Exception):
@@ -32,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        args.command(args)
+        with scratch_scope():
+            args.command(args)
     except (UsageError, SchemaError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
@@ -48,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 
     source = {"help": "folder with the source tables"}
     output = {"help": "folder to write tables into"}
-    setting = {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a job parameter"}
+    setting = {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "job parameter"}
 
     command("list", _list)
 
@@ -64,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", **setting)
 
     load = command("load", _load)
-    load.add_argument("table", choices=LOADED_TABLES)
+    load.add_argument("table", choices=LOADS)
     load.add_argument("number", type=int, help="the load's number, higher than any before it")
     load.add_argument("source", help="folder with the batch's orders and the other tables")
     load.add_argument("output", **output)
@@ -107,16 +117,12 @@ def _run(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Merge one batch into a stored table."""
-    spark, path = build_session(), f"{args.output}/{args.table}"
-    src = load_sources(spark, args.source)
-    if args.table == "dim_product_stable_keys":
-        StableProductDimension(spark, path).apply(args.number, product_versions(src))
-        return
-    if args.table == "fact_sales_incremental":
-        table = FactLoader(spark, src, path)
-    else:
-        table = {"fact_shipment": ShipmentFact, "monthly_sales": MonthlySales}[args.table](spark, path)
-    table.apply(args.number, src.sales_order_header, src.sales_order_detail)
+    src = load_sources(build_session(), args.source)
+    LOADS[args.table](src, f"{args.output}/{args.table}", args.number)
+
+
+def _orders(src: Sources) -> tuple[DataFrame, DataFrame]:
+    return src.sales_order_header, src.sales_order_detail
 
 
 def _stream(args: argparse.Namespace) -> None:

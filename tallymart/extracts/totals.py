@@ -50,7 +50,8 @@ def months_in_place(spark: SparkSession, source: Source, place: int = 1) -> Data
 
 def leading_product_per_order(spark: SparkSession, source: Source) -> DataFrame:
     """The product on which each order spent the most; the lower id on a tie."""
-    spent = sum_lines(load_sources(spark, source).sales_order_detail, "sales_order_id", "product_id")
+    lines = load_sources(spark, source).sales_order_detail
+    spent = sum_lines(lines, "sales_order_id", "product_id")
     leaders = top_per_group(spent, ["sales_order_id"], [F.desc("sales"), "product_id"], 1)
     return leaders.select("sales_order_id", "product_id", cents("sales").alias("total_sales"))
 

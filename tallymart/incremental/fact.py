@@ -7,7 +7,7 @@ from tallymart.functions.dates import moment
 from tallymart.model.facts import FACT_SCHEMA, fact_lines, header_keys
 from tallymart.operators.joins import key_ranges, skew_join
 from tallymart.operators.ranking import top_per_group
-from tallymart.sources import TABLES, Source, load_sources
+from tallymart.sources import TABLES, Source, Sources, load_sources
 from tallymart.storage.loads import AppendTable, SnapshotTable
 from tallymart.storage.tables import cached, scratch_folder
 
@@ -19,14 +19,14 @@ class FactLoader:
 
     Two tables beside the fact carry state between loads: `<path>_headers`, every header so far,
     and `<path>_waiting`, the lines still without one. Products, customers and territories come
-    from `source`. Copies of a line add nothing unless `keep_repeats` is set.
+    from `src`. Copies of a line add nothing unless `keep_repeats` is set.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, path: str, keep_repeats: bool = False):
-        self._src, self._keep_repeats = load_sources(spark, source), keep_repeats
-        self.fact = AppendTable(spark, path, f"{FACT_SCHEMA}, load_number bigint")
-        self.headers = AppendTable(spark, f"{path}_headers", TABLES["sales_order_header"])
-        self.waiting = SnapshotTable(spark, f"{path}_waiting", TABLES["sales_order_detail"])
+    def __init__(self, src: Sources, path: str, keep_repeats: bool = False):
+        self._src, self._keep_repeats = src, keep_repeats
+        self.fact = AppendTable(src.spark, path, f"{FACT_SCHEMA}, load_number bigint")
+        self.headers = AppendTable(src.spark, f"{path}_headers", TABLES["sales_order_header"])
+        self.waiting = SnapshotTable(src.spark, f"{path}_waiting", TABLES["sales_order_detail"])
 
     def apply(self, load: int, headers: DataFrame, lines: DataFrame) -> None:
         """Merge one batch. The fact is written last, so a load that it holds is complete."""
@@ -61,7 +61,7 @@ def fact_sales_incremental(
     the batch that loaded it. Use `FactLoader` on the same table for the batches that follow.
     """
     src = load_sources(spark, source)
-    loader = FactLoader(spark, src, f"{output or scratch_folder(spark)}/fact_sales_incremental")
+    loader = FactLoader(src, f"{output or scratch_folder(spark)}/fact_sales_incremental")
     headers, lines = src.sales_order_header, src.sales_order_detail
     entered = headers.select("modified_date").union(lines.select("modified_date"))
     for year in sorted(entered.agg(F.collect_set(F.year("modified_date"))).first()[0]):

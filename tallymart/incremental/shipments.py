@@ -53,6 +53,7 @@ class ShipmentFact:
 
     def _changes(self, extract: DataFrame) -> DataFrame:
         stored = self.table.read_partitions_of(extract).select(KEY, F.struct(VALUES).alias("old"))
-        action = F.when(F.isnull("old"), "inserted").when(F.col("old") != F.struct(VALUES), "updated")
+        differs = F.col("old") != F.struct(VALUES)
+        action = F.when(F.isnull("old"), "inserted").when(differs, "updated")
         compared = extract.join(stored, KEY, "left").withColumn("merge_action", action)
         return compared.where(F.isnotnull("merge_action")).drop("old")

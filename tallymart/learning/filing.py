@@ -1,6 +1,6 @@
 """Suggesting where products belong in the catalog, by naive Bayes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import skew_join
@@ -43,17 +43,19 @@ def subcategory_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     own_row = F.isnotnull("known").cast("int")
     support = F.col("with_label") - F.col("known").eqNullSafe(F.col("label")).cast("int")
     overall_rate = (F.col("with_any") - own_row) / (F.col("labelled") - own_row)
-    evidence = skew_join(observed, model, "feature").where(F.col("with_any") > own_row)
-    feature_counts = evidence.groupBy("product_id").agg(F.count("*").alias("features"))
     candidates = (
-        evidence.select("*", F.inline("labels"))
-        .where(support > 0)
+        skew_join(observed, model, "feature")
+        .where(F.col("with_any") > own_row)
+        .select("*", F.inline("labels"))
         .groupBy("product_id", "label")
         .agg(
             F.sum(F.log1p(support / (SMOOTHING * overall_rate))).alias("lift"),
             F.max(support).alias("members"),
+            # A feature is spread evenly over its labels, so the product's shares count features.
+            F.sum(1 / F.size("labels")).alias("feature_share"),
         )
-        .join(feature_counts, "product_id")
+        .withColumn("features", F.sum("feature_share").over(Window.partitionBy("product_id")))
+        .where(F.col("members") > 0)
     )
     members = F.col("members")
     log_odds = F.log(members) + F.col("lift") - F.col("features") * F.log(members + SMOOTHING)
@@ -80,4 +82,4 @@ def _features() -> Column:
         feature("price", F.floor(F.log(price) / PRICE_BAND)),
         feature("cost", F.floor(cost_share / COST_SHARE_BAND)),
     )
-    return F.array_union(traits, F.split(F.lower("name"), r"[^\p{L}\p{M}\p{N}]+"))
+    return F.array_union(traits, F.split(F.upper("name"), r"[^\p{L}\p{M}\p{N}]+"))

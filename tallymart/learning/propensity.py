@@ -34,7 +34,8 @@ def with_probability(
         LogisticRegression(regParam=1e-3, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(training.withColumn("label", F.col(outcome).cast("int")))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    chance = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, chance.alias(name))
 
 
 def late_shipment_risk(

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import PurePosixPath
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -84,8 +83,7 @@ class PublishingRun:
 
     def __init__(self, spark: SparkSession, output: str, request: str):
         self._spark, self._output = spark, output
-        started = files.find(spark, output, "_runs/*.started")
-        self._number = max((int(PurePosixPath(path).stem) for path in started), default=0)
+        self._number = max(files.numbers_in(spark, f"{output}/_runs", ".started"), default=0)
         same_request = files.read_text(spark, self._run_marker("started")) == request
         if not same_request or files.exists(spark, self._run_marker("finished")):
             self._number += 1

@@ -35,8 +35,8 @@ def cost_history_audit(spark: SparkSession, source: Source) -> DataFrame:
             "gap_days": F.when(free_days > 0, free_days),
         }
     )
-    judged = compared.drop("covered").unionByName(versions, allowMissingColumns=True)
-    return judged.where(F.isnotnull("issue"))
+    findings = compared.drop("covered").unionByName(versions, allowMissingColumns=True)
+    return findings.where(F.isnotnull("issue"))
 
 
 def cost_basis_variance(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Null and dangling foreign keys."""
+"""Keys that lead nowhere, and keys that lead to several rows."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.labels import account_code
 from tallymart.functions.money import or_zero
 from tallymart.operators.frames import union_all
+from tallymart.operators.joins import skew_join
 from tallymart.sources import TABLES, Source, Sources, load_sources
 
 
@@ -43,6 +45,15 @@ def broken_link_audit(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(_audit(src, link) for link in LINKS)
 
 
+def account_code_collisions(spark: SparkSession, source: Source) -> DataFrame:
+    """List the accounts that share their code, and so look like one in the customer dimension."""
+    accounts = load_sources(spark, source).sales_customer.select(
+        account_code("customer_id").alias("account_code"), "customer_id"
+    )
+    codes = accounts.groupBy("account_code").agg(F.count("*").alias("account_count"))
+    return skew_join(accounts, codes.where(F.col("account_count") > 1), "account_code")
+
+
 def _audit(src: Sources, link: Link) -> DataFrame:
     """One link's row. Only its own column is read, and only distinct values are looked up."""
     # An address link may point to an entity of any kind, so its target is the stacked table.

@@ -20,7 +20,7 @@ def order_line_quarantine(
 
     Every input row goes, whole, to `accepted_lines` or to `quarantined_lines` in `output`; both
     tables replace earlier ones. All copies of a line but one are a 'repeat', and the remaining one
-    is judged on its own. Returns the number of quarantined rows per line and reason.
+    is checked on its own. Returns the number of quarantined rows per line and reason.
     """
     src = load_sources(spark, source)
     output = output or scratch_folder(spark)
@@ -31,11 +31,11 @@ def order_line_quarantine(
     lines = src.sales_order_detail.groupBy(columns).agg(F.count("*").alias("copies"))
     lines = skew_join(lines, orders, "sales_order_id", "left")
     lines = skew_join(lines, products, "product_id", "left")
-    verdicts = lines.select(*columns, _first_fault().alias("reason"), "copies")
-    with cached(verdicts):
-        write_table(verdicts.where(F.isnull("reason")).select(columns), output, "accepted_lines")
-        faulty = verdicts.where(F.isnotnull("reason")).select(*columns, "reason")
-        repeats = repeat_rows(verdicts, F.col("copies") - 1).select(
+    checked = lines.select(*columns, _first_fault().alias("reason"), "copies")
+    with cached(checked):
+        write_table(checked.where(F.isnull("reason")).select(columns), output, "accepted_lines")
+        faulty = checked.where(F.isnotnull("reason")).select(*columns, "reason")
+        repeats = repeat_rows(checked, F.col("copies") - 1).select(
             *columns, F.lit("repeat").alias("reason")
         )
         quarantine = write_table(faulty.unionByName(repeats), output, "quarantined_lines")

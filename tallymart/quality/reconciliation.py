@@ -1,9 +1,10 @@
 """Why reports that seem to measure the same thing disagree."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.money import EXACT_AMOUNT, cents, or_zero
+from tallymart.functions.dates import month_number, month_start
+from tallymart.functions.money import EXACT_AMOUNT, cents, or_zero, percent
 from tallymart.model.lookups import (
     categories,
     store_countries,
@@ -106,3 +107,24 @@ def channel_definition_check(spark: SparkSession, source: Source) -> DataFrame:
             cents(F.sum("sales")).alias("total_sales"),
         )
     )
+
+
+def late_entry_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """How each order month's sales filled up as lines were entered, to tell when to close a month.
+
+    months_late counts calendar months from the order to the entry of a line. entered_pct is the
+    share of the month's final sales that had been entered by then.
+    """
+    src = load_sources(spark, source)
+    entered = month_number("modified_date").alias("entered")
+    months_late = F.greatest(F.col("entered") - month_number("order_date"), F.lit(0))
+    month = Window.partitionBy("order_month")
+    by_then, final = F.sum("sales").over(month.orderBy("months_late")), F.sum("sales").over(month)
+    return (
+        sum_lines(src.sales_order_detail, "sales_order_id", entered)
+        .join(src.sales_order_header, "sales_order_id")
+        .groupBy(month_start("order_date").alias("order_month"), months_late.alias("months_late"))
+        .agg(F.sum("line_count").alias("line_count"), F.sum("sales").alias("sales"))
+        .withColumns({"total_sales": cents("sales"), "entered_pct": percent(by_then, final)})
+        .drop("sales")
+    )

@@ -1,5 +1,5 @@
 -- Quarantined rows per line and reason.
-WITH judged AS (
+WITH checked AS (
     SELECT sales_order_detail_id, CASE
         WHEN row_number() OVER (PARTITION BY sales_order_detail_id) > 1 THEN 'repeat'
         WHEN sales_order_id NOT IN (SELECT sales_order_id FROM sales_order_header) THEN 'no_order'
@@ -12,5 +12,5 @@ WITH judged AS (
     FROM sales_order_detail
 )
 SELECT sales_order_detail_id, reason, count(*) AS row_count
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 GROUP BY ALL

@@ -9,6 +9,8 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and broadcasts a side only after measuring it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join hashes instead of sorting once all partitions of one side have measured this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark records average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A publishing run generates more classes than the default cache holds.

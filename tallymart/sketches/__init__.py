@@ -1 +1 @@
-"""Estimates from mergeable summaries of bounded size, for questions that are costly to get exact."""
+"""Estimates from mergeable summaries of bounded size, where exact answers are costly."""

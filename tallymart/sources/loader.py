@@ -78,10 +78,10 @@ class FolderSources(Sources):
 
     def _open(self, table: str) -> DataFrame:
         path = self.path(table)
-        fingerprint = files.fingerprint(self.spark, path)
-        if fingerprint not in self._checked:
+        stamp = files.stamp(self.spark, path)
+        if stamp not in self._checked:
             check_schema(table, self.spark.read.parquet(path).schema)
-            self._checked.add(fingerprint)
+            self._checked.add(stamp)
         return self.spark.read.schema(TABLES[table]).parquet(path).select(TABLES[table].names)
 
     def _fingerprint(self, table: str) -> str:

@@ -1,40 +1,52 @@
 """Marker files and listings on any file system that Spark can reach."""
 
-import re
+import fnmatch
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is present."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A cheap text that changes when the file is rewritten or the folder's entries change."""
+    system, location = resolve(spark, path)
+    status = system.getFileStatus(location)
+    return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes when the file or folder is rewritten or added to."""
-    system, location = _resolve(spark, path)
+    """A `stamp` that also covers the number and size of all files below a folder."""
+    system, location = resolve(spark, path)
     content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return f"{path}:{content.getFileCount()}:{content.getLength()}:{modified}"
+    return f"{stamp(spark, path)}:{content.getFileCount()}:{content.getLength()}"
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the entries in `folder` that match a wildcard pattern; none without a folder."""
+    system, location = resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return fnmatch.filter((entry.getPath().getName() for entry in entries), pattern)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under `folder` that match the glob `pattern`."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, location = _resolve(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+def numbers_in(spark: SparkSession, folder: str, suffix: str) -> list[int]:
+    """The numbers of the files named `<number><suffix>` in `folder`, in rising order."""
+    return sorted(int(name.removesuffix(suffix)) for name in names_in(spark, folder, f"*{suffix}"))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None when there is no such file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -46,7 +58,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see either all of it or no file at all."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:

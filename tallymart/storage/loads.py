@@ -1,14 +1,13 @@
 """Parquet tables that are filled load by load and survive a stop at any point.
 
-Load n is written to the folder `load=n` and counts only once that folder holds a `_LOADED`
-marker. A load that was cut short is invisible and gets overwritten by its retry. A finished load
-is never written again, so applying one twice changes nothing. Loads are numbered in rising order
-by a single writer.
+Load n is written to the folder `load=n` and counts only once the marker `_loads/n.done` exists. A
+load that was cut short is invisible and gets overwritten by its retry. A finished load is never
+written again, so applying one twice changes nothing. Loads are numbered in rising order by a
+single writer.
 """
 
 import json
 from collections.abc import Callable
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,6 @@ from tallymart.operators.joins import null_safe_join
 from tallymart.storage import files
 from tallymart.storage.tables import cached
 
-MARKER = "_LOADED"
-
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -34,12 +31,11 @@ class AppendTable:
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads, in order."""
-        markers = files.find(self.spark, self.path, f"load=*/{MARKER}")
-        return sorted(int(PurePosixPath(m).parent.name.removeprefix("load=")) for m in markers)
+        return files.numbers_in(self.spark, f"{self.path}/_loads", ".done")
 
     def has(self, load: int) -> bool:
         """Whether the load has finished."""
-        return files.exists(self.spark, f"{self._folder(load)}/{MARKER}")
+        return files.exists(self.spark, self._marker(load))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the load `before`."""
@@ -68,7 +64,17 @@ class AppendTable:
             writer = rows.write
         writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self._folder(load))
-        files.create_text(self.spark, f"{self._folder(load)}/{MARKER}", self._note(finished, load))
+        files.create_text(self.spark, self._marker(load), self._note(finished, load))
+
+    def superseded(self) -> list[str]:
+        """The folders of loads that later ones have wholly replaced, for a retention job."""
+        loads = self.loads()
+        in_use = [f"{folder}/" for folder in self._folders(loads)]
+        folders = map(self._folder, loads)
+        return [f for f in folders if not any(used.startswith(f"{f}/") for used in in_use)]
+
+    def _marker(self, load: int) -> str:
+        return f"{self.path}/_loads/{load}.done"
 
     def _folder(self, load: int) -> str:
         return f"{self.path}/load={load}"
@@ -126,11 +132,11 @@ class MergeTable(SnapshotTable):
         """For each partition's folder name, the load that holds it after the given loads."""
         if not loads:
             return {}
-        return json.loads(files.read_text(self.spark, f"{self._folder(loads[-1])}/{MARKER}"))
+        return json.loads(files.read_text(self.spark, self._marker(loads[-1])))
 
     def _folders(self, loads: list[int]) -> list[str]:
         return [f"{self._folder(load)}/{name}" for name, load in self._holders(loads).items()]
 
     def _note(self, earlier: list[int], load: int) -> str:
-        written = files.find(self.spark, self._folder(load), f"{self.partition}=*")
-        return json.dumps(self._holders(earlier) | {PurePosixPath(p).name: load for p in written})
+        written = files.names_in(self.spark, self._folder(load), f"{self.partition}=*")
+        return json.dumps(self._holders(earlier) | dict.fromkeys(written, load))

@@ -8,8 +8,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: list[tuple[SparkSession, str]] = []
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -33,7 +37,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path under the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/tallymart-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    folder = f"{shared_folder(spark)}/tallymart-{application}/{uuid.uuid4().hex}"
+    _scratch_folders.append((spark, folder))
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders that this process made during it.
+
+    Results may still read from scratch folders, so write or show them inside the block.
+    """
+    made_before = len(_scratch_folders)
+    try:
+        yield
+    finally:
+        while len(_scratch_folders) > made_before:
+            system, folder = files.resolve(*_scratch_folders.pop())
+            system.delete(folder, True)
 
 
 def write_table(rows: DataFrame, folder: str | None, name: str) -> DataFrame:

@@ -15,7 +15,9 @@ from tallymart.sources import Source, load_sources
 from tallymart.storage.loads import MergeTable
 from tallymart.streaming.feed import Feed, start_query
 
-PROFIT_SCHEMA = "product_id bigint, units bigint, sales decimal(38,6), cost decimal(38,4), bucket int"
+PROFIT_SCHEMA = """
+    product_id bigint, units bigint, sales decimal(38,6), cost decimal(38,4), bucket int
+"""
 RUNS_SCHEMA = """
     customer_id bigint, first_order_date timestamp_ntz, last_order_date timestamp_ntz,
     order_count bigint, bucket int

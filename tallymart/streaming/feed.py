@@ -17,7 +17,7 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1
     Files already there are checked against that schema. A batch takes up to `max_files`; the rest
     wait for the next one.
     """
-    if files.find(spark, folder, "*.parquet"):
+    if files.names_in(spark, folder, "*.parquet"):
         check_schema(table, spark.read.parquet(folder).schema)
     reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", max_files)
     # Spark would otherwise skip a file that lands with a timestamp over a week behind the newest.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_start
 from tallymart.incremental.fact import FactLoader
-from tallymart.sources import Source
+from tallymart.sources import Source, load_sources
 from tallymart.storage.loads import AppendTable
 from tallymart.streaming.feed import Feed, start_query
 
@@ -35,7 +35,7 @@ def stream_fact_sales(
     A stream-to-stream join without a watermark would keep every line in state for good. The two
     streams are instead read as one, and only the lines that still lack a header are kept waiting.
     """
-    loader = FactLoader(lines.sparkSession, source, path, keep_repeats=True)
+    loader = FactLoader(load_sources(lines.sparkSession, source), path, keep_repeats=True)
     arrivals = headers.select(F.struct("*").alias("header")).unionByName(
         lines.select(F.struct("*").alias("line")), allowMissingColumns=True
     )

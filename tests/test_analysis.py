@@ -22,7 +22,7 @@ def test_quarantine_and_accepted_lines_add_up_to_the_input(spark, shop, awkward,
     assert 0 < accepted.count() == accepted.distinct().count()
 
 
-def test_a_total_is_judged_on_all_its_decimals(spark, tmp_path):
+def test_a_total_is_compared_on_all_its_decimals(spark, tmp_path):
     just_inside = (1, 1, 100, 1, "0.0001", "0.9999", "0.01", "2024-01-01")
     just_outside = (2, 1, 100, 1, "0.0001", "0.9999", "-0.01", "2024-01-01")
     folder = write_sources(tmp_path, SHOP | {"sales_order_detail": [just_inside, just_outside]})
@@ -33,7 +33,8 @@ def test_a_total_is_judged_on_all_its_decimals(spark, tmp_path):
 def test_centrality_equals_pagerank_by_brute_force(spark, request, tables):
     folder = request.getfixturevalue(tables)
     sql = "SELECT list(DISTINCT product_id) FROM sales_order_detail GROUP BY sales_order_id"
-    shared = Counter(p for (items,) in rows_of(run_sql(sql, folder)) for p in permutations(items, 2))
+    baskets = rows_of(run_sql(sql, folder))
+    shared = Counter(pair for (items,) in baskets for pair in permutations(items, 2))
     links = defaultdict(dict)
     for (a, b), orders in shared.items():
         if orders >= 2:

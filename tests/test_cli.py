@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tallymart.cli import LOADED_TABLES, main
+from tallymart.cli import LOADS, main
 from tallymart.plans.catalog import JOBS, STREAMS
 from tests.samples import SHOP
 from tests.support import arrow_table
@@ -30,7 +30,7 @@ def test_run_keeps_the_result_under_the_jobs_name(shop, tmp_path, arguments, row
     assert pq.read_table(tmp_path / job).num_rows == rows
 
 
-@pytest.mark.parametrize("table", LOADED_TABLES)
+@pytest.mark.parametrize("table", LOADS)
 def test_load_merges_a_batch(shop, tmp_path, table):
     main(["load", table, "7", shop, str(tmp_path)])
     assert pq.read_table(tmp_path / table / "load=7").num_rows > 0

@@ -25,7 +25,8 @@ def to_cents(value: Fraction) -> Fraction:
 def test_quotients_and_percentages_round_the_exact_value_once(spark, pairs):
     a, b = F.col("a"), F.col("b")
     rows = frame(spark, pairs, "a decimal(38,6), b decimal(38,6)")
-    for part, whole, *found in rows_of(rows.select(a, b, money.quotient(a, b), money.percent(a, b))):
+    results = rows.select(a, b, money.quotient(a, b), money.percent(a, b))
+    for part, whole, *found in rows_of(results):
         if whole == 0:
             assert found == [None, None]
         else:

@@ -25,13 +25,13 @@ from tests.support import (
 def batch(spark):
     def frames(headers: list[tuple], lines: list[tuple]):
         tables = {"sales_order_header": headers, "sales_order_detail": lines}
-        return [spark.createDataFrame(arrow_table(n, rows), TABLES[n]) for n, rows in tables.items()]
+        return [spark.createDataFrame(arrow_table(t, tables[t]), TABLES[t]) for t in tables]
 
     return frames
 
 
 def test_lines_enter_the_fact_once_whichever_side_comes_first(spark, shop, batch, tmp_path):
-    loader = FactLoader(spark, shop, str(tmp_path / "fact"))
+    loader = FactLoader(load_sources(spark, shop), str(tmp_path / "fact"))
     first, second = header(1, "2024-01-01"), header(2, "2024-01-02")
     loader.apply(1, *batch([first, first], [line(1, 1), line(1, 1), line(2, 2), line(9, 9)]))
     loader.apply(2, *batch([], [line(1, 1), line(2, 2), line(3, 1), line(4, 1, product=7)]))
@@ -42,7 +42,7 @@ def test_lines_enter_the_fact_once_whichever_side_comes_first(spark, shop, batch
     assert sorted_rows(loader.waiting.read().select("sales_order_detail_id")) == [(9,)]
 
 
-@pytest.mark.parametrize("stopped_at", ["waiting/load=2022", "incremental/load=2022"])
+@pytest.mark.parametrize("stopped_at", ["waiting/_loads/2022", "incremental/_loads/2022"])
 def test_the_backfill_continues_with_the_first_unfinished_year(spark, shop, tmp_path, stopped_at):
     with stop_at_marker(stopped_at), pytest.raises(Stopped):
         fact_sales_incremental(spark, shop, str(tmp_path))
@@ -61,7 +61,7 @@ def test_a_shipment_merge_upserts_and_survives_a_stop_and_a_repeat(spark, batch,
         [header(2, "2024-06-28", shipped="2024-07-02"), header(3, "2024-07-03")],
         [line(2, 2), line(3, 3), line(3, 3), line(4, 404)],
     )
-    with stop_at_marker("load=2"), pytest.raises(Stopped):
+    with stop_at_marker("2.done"), pytest.raises(Stopped):
         fact.apply(2, *extract)
     assert sorted_rows(fact.read()) == stored
     for load in (2, 2, 3):

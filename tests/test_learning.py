@@ -17,7 +17,8 @@ from tests.samples import SHOP, awkward_tables, header, line
 from tests.support import rows_of, run_sql, sorted_rows, write_sources
 
 PURCHASES = """
-    sales_order_detail JOIN sales_order_header USING (sales_order_id) JOIN product USING (product_id)
+    sales_order_detail JOIN sales_order_header USING (sales_order_id)
+    JOIN product USING (product_id)
 """
 
 
@@ -102,7 +103,8 @@ def test_orders_from_the_cutoff_on_change_no_prediction(spark, awkward, tmp_path
     tables = awkward_tables()
     earlier = [row for row in tables["sales_order_header"] if row[1] < datetime(2024, 7, 1)]
     blind = write_sources(tmp_path, tables | {"sales_order_header": earlier})
-    found, expected = (sorted_rows(job(spark, source).drop(*outcome)) for source in (awkward, blind))
+    found = sorted_rows(job(spark, awkward).drop(*outcome))
+    expected = sorted_rows(job(spark, blind).drop(*outcome))
     assert found and found == [pytest.approx(row) for row in expected]
     floats = [value for row in found for value in row if isinstance(value, float)]
     assert len(floats) == len(found) and all(0 <= value < math.inf for value in floats)

@@ -71,9 +71,8 @@ def test_top_per_group_cuts_ties(spark):
 
 def test_running_totals_with_a_third_of_the_rows_on_one_value(spark, rng):
     values = [(0 if n % 3 == 0 else rng.randint(-50, 50), n) for n in range(600)]
-    totals = with_running_totals(
-        frame(spark, values, "value long, id long"), [F.desc("value"), "id"], {"sum": F.col("value")}
-    )
+    rows = frame(spark, values, "value long, id long")
+    totals = with_running_totals(rows, [F.desc("value"), "id"], {"sum": F.col("value")})
     in_order = sorted(values, key=lambda row: (-row[0], row[1]))
     sums = accumulate(value for value, _ in in_order)
     assert sorted_rows(totals) == sorted((*row, total) for row, total in zip(in_order, sums))

@@ -15,8 +15,9 @@ from tallymart.plans.catalog import JOBS
 from tallymart.reports.markets import top_resellers
 from tallymart.reports.periods import best_sales_year
 from tallymart.sources import load_sources
+from tallymart.sources.bucketing import bucket_sources
 from tallymart.storage.tables import cached
-from tests.support import settings
+from tests.support import assert_same, settings
 
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
@@ -71,6 +72,14 @@ def test_reports_pick_up_cached_totals(spark, shop, plan):
         assert "InMemoryTableScan" in plan(top_resellers(spark, src))
 
 
+def test_bucketed_sources_join_orders_without_a_shuffle(spark, shop, plan, tmp_path):
+    bucketed = bucket_sources(spark, shop, "bucketed", str(tmp_path), buckets=4)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning(sales_order_id" in plan(best_sales_year(spark, shop))
+        assert "hashpartitioning(sales_order_id" not in plan(best_sales_year(spark, bucketed))
+        assert_same(top_resellers(spark, bucketed), top_resellers(spark, shop))
+
+
 def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(spark):
     rows = spark.range(90_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     totals = rows.groupBy("key").count()
@@ -83,7 +92,7 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(spark):
     }
 
     def busiest_task(joined) -> int:
-        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id"), F.sum("count"))
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
         return max(row[1] for row in tasks.collect())
 
     with settings(spark, cluster_in_miniature):

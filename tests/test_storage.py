@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallymart.storage import files
 from tallymart.storage.loads import AppendTable, MergeTable, SnapshotTable
-from tallymart.storage.tables import materialize, shared_folder
+from tallymart.storage.tables import materialize, scratch_scope, shared_folder, write_table
 from tests.support import Stopped, frame, rows_of, sorted_rows, stop_at_marker
 
 SCHEMA = "part int, key string, amount long"
@@ -17,6 +17,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_a_scope_removes_its_own_scratch_and_nothing_else(spark, tmp_path):
+    earlier = materialize(spark.range(1))
+    with scratch_scope():
+        inside, result = materialize(spark.range(1)), write_table(earlier, str(tmp_path), "kept")
+    still_there = [files.exists(spark, rows.inputFiles()[0]) for rows in (earlier, inside, result)]
+    assert still_there == [True, False, True]
+
+
 def unconfigured_session(master: str) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)
@@ -32,13 +40,14 @@ def test_a_local_session_gets_a_folder_of_its_own():
     assert Path(shared_folder(unconfigured_session("local[2]"))).is_dir()
 
 
-def test_a_marker_is_created_only_once_and_found_under_any_folder_name(spark, tmp_path):
-    folder = f"{tmp_path}/odd [name] {{1}}"
-    assert files.read_text(spark, f"{folder}/marker") is None
-    files.create_text(spark, f"{folder}/marker", "año")
+def test_a_marker_is_created_only_once(spark, tmp_path):
+    marker = f"{tmp_path}/markers/7.done"
+    assert files.read_text(spark, marker) is None
+    files.create_text(spark, marker, "año")
     with pytest.raises(FileExistsError):
-        files.create_text(spark, f"{folder}/marker", "other")
-    assert [files.read_text(spark, path) for path in files.find(spark, folder, "m*r")] == ["año"]
+        files.create_text(spark, marker, "other")
+    assert files.read_text(spark, marker) == "año"
+    assert files.numbers_in(spark, f"{tmp_path}/markers", ".done") == [7]
 
 
 def test_loads_append_once_and_in_order(spark, tmp_path):
@@ -57,7 +66,7 @@ def test_loads_append_once_and_in_order(spark, tmp_path):
 def test_a_stopped_load_stays_invisible_until_it_is_retried(spark, tmp_path, kind):
     table = kind(spark, str(tmp_path), "id long")
     table.write(1, spark.range(1))
-    with stop_at_marker("load=2"), pytest.raises(Stopped):
+    with stop_at_marker("2.done"), pytest.raises(Stopped):
         table.write(2, spark.range(5, 9))
     assert rows_of(table.read()) == [(0,)]
     table.write(2, spark.range(1, 2))
@@ -76,13 +85,15 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
         (2, "c", 3, 2),
         (3, "d", 4, 2),
     ]
+    table.upsert(20, frame(spark, [(1, "a", 5)], SCHEMA), ["key"])
+    assert table.superseded() == [f"{tmp_path}/load=1", f"{tmp_path}/load=3"]
 
 
 def test_totals_take_each_load_once_even_after_a_stop(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), SCHEMA, "part")
     change = frame(spark, [(1, "a", 5)], SCHEMA)
     table.add(1, change, ["amount"])
-    with stop_at_marker("load=2"), pytest.raises(Stopped):
+    with stop_at_marker("2.done"), pytest.raises(Stopped):
         table.add(2, change, ["amount"])
     assert rows_of(table.read()) == [(1, "a", 5)]
     table.add(2, change, ["amount"])

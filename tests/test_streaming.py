@@ -39,12 +39,12 @@ class Site:
         return read_stream(self._spark, str(self._folder / table), table, max_files=1)
 
     def run_with_stops(self, start):
-        """Feed the awkward tables in three batches, stopping before one commit and after another."""
+        """Feed the awkward tables in three batches; stop before one commit and after another."""
         for part in range(3):
             self.land(HEADERS, ROWS[HEADERS][part::3])
             self.land(LINES, ROWS[LINES][part::3])
         for load, after in ((1, False), (2, True)):
-            with stop_at_marker(f"output/load={load}", after):
+            with stop_at_marker(f"output/_loads/{load}", after):
                 with pytest.raises(StreamingQueryException, match="Stopped"):
                     start().result()
         return start().result()
@@ -127,7 +127,7 @@ def test_a_late_order_unites_two_runs_in_a_running_stream(site):
     middle, last = first + timedelta(days=30), first + timedelta(days=60)
     too_late = last + timedelta(days=30, microseconds=1)
     site.land(HEADERS, [header(1, first), header(3, last), header(4, too_late)])
-    feed = entities.stream_customer_order_runs(site.stream(HEADERS), site.output, "100 milliseconds")
+    feed = entities.stream_customer_order_runs(site.stream(HEADERS), site.output, "0 seconds")
     try:
         feed.query.processAllAvailable()
         assert feed.read().count() == 3
