@@ -20,16 +20,7 @@ from tallymart.streaming.feed import read_stream
 
 # A stream job's input parameters, and the tables that feed them.
 STREAM_INPUTS = {"headers": "sales_order_header", "lines": "sales_order_detail"}
-
-# For each table that takes numbered loads: how to apply one, given its sources, path and number.
-LOADS = {
-    "fact_sales_incremental": lambda src, path, n: FactLoader(src, path).apply(n, *_orders(src)),
-    "fact_shipment": lambda src, path, n: ShipmentFact(src.spark, path).apply(n, *_orders(src)),
-    "monthly_sales": lambda src, path, n: MonthlySales(src.spark, path).apply(n, *_orders(src)),
-    "dim_product_stable_keys": lambda src, path, n: StableProductDimension(src.spark, path).apply(
-        n, product_versions(src)
-    ),
-}
+LOADS = ("fact_sales_incremental", "fact_shipment", "monthly_sales", "dim_product_stable_keys")
 
 
 class UsageError(Exception):
@@ -117,8 +108,17 @@ def _run(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Merge one batch into a stored table."""
-    src = load_sources(build_session(), args.source)
-    LOADS[args.table](src, f"{args.output}/{args.table}", args.number)
+    spark, path = build_session(), f"{args.output}/{args.table}"
+    src = load_sources(spark, args.source)
+    match args.table:
+        case "fact_sales_incremental":
+            FactLoader(src, path).apply(args.number, *_orders(src))
+        case "fact_shipment":
+            ShipmentFact(spark, path).apply(args.number, *_orders(src))
+        case "monthly_sales":
+            MonthlySales(spark, path).apply(args.number, *_orders(src))
+        case "dim_product_stable_keys":
+            StableProductDimension(spark, path).apply(args.number, product_versions(src))
 
 
 def _orders(src: Sources) -> tuple[DataFrame, DataFrame]:

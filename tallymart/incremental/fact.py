@@ -8,7 +8,7 @@ from tallymart.model.facts import FACT_SCHEMA, fact_lines, header_keys
 from tallymart.operators.joins import key_ranges, skew_join
 from tallymart.operators.ranking import top_per_group
 from tallymart.sources import TABLES, Source, Sources, load_sources
-from tallymart.storage.loads import AppendTable, SnapshotTable
+from tallymart.storage.loads import LoadedTable, MergeTable
 from tallymart.storage.tables import cached, scratch_folder
 
 ORDER, LINE = "sales_order_id", "sales_order_detail_id"
@@ -24,18 +24,21 @@ class FactLoader:
 
     def __init__(self, src: Sources, path: str, keep_repeats: bool = False):
         self._src, self._keep_repeats = src, keep_repeats
-        self.fact = AppendTable(src.spark, path, f"{FACT_SCHEMA}, load_number bigint")
-        self.headers = AppendTable(src.spark, f"{path}_headers", TABLES["sales_order_header"])
-        self.waiting = SnapshotTable(src.spark, f"{path}_waiting", TABLES["sales_order_detail"])
+        self.fact = LoadedTable(src.spark, path, f"{FACT_SCHEMA}, load_number bigint")
+        self.headers = LoadedTable(src.spark, f"{path}_headers", TABLES["sales_order_header"])
+        self.waiting = MergeTable(src.spark, f"{path}_waiting", TABLES["sales_order_detail"])
 
     def apply(self, load: int, headers: DataFrame, lines: DataFrame) -> None:
         """Merge one batch. The fact is written last, so a load that it holds is complete."""
         if self.fact.has(load):
             return
+        stopped = set(self.headers.loads()) - {*self.fact.loads(), load}
+        if stopped:
+            raise ValueError(f"load {min(stopped)} was stopped halfway and must be run again first")
         self.headers.write(load, headers)
         ranges = key_ranges(lines, ORDER, LINE)
-        wanted = lines.select(ORDER).distinct()
-        earlier = self.headers.read(before=load).where(ranges[ORDER]).join(wanted, ORDER, "semi")
+        earlier = self.headers.read(before=load).where(ranges[ORDER])
+        earlier = earlier.join(lines.select(ORDER).distinct(), ORDER, "left_semi")
         # Of a header that was sent twice, the later version counts.
         known = top_per_group(earlier.unionByName(headers), [ORDER], [F.desc("modified_date")], 1)
 

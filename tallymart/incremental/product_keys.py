@@ -8,7 +8,7 @@ from tallymart.functions.dates import moment
 from tallymart.model.dimensions import product_versions, with_product_key
 from tallymart.operators.joins import null_safe_join
 from tallymart.sources import Source, load_sources
-from tallymart.storage.loads import AppendTable
+from tallymart.storage.loads import LoadedTable
 from tallymart.storage.tables import scratch_folder
 
 SCHEMA = """
@@ -21,7 +21,7 @@ class StableProductDimension:
     """Product versions stored at `path`. Each load numbers on from the highest key in use."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(spark, path, SCHEMA)
+        self.table = LoadedTable(spark, path, SCHEMA)
 
     def apply(self, load: int, versions: DataFrame) -> None:
         """Add those rows of `product_versions` whose product and start are not stored yet."""

@@ -43,7 +43,7 @@ class ShipmentFact:
             month_start("order_date").alias("order_month"),
         )
         if self.table.loads():
-            self.table.upsert(load, self._changes(materialize(extract)), [KEY])
+            self.table.upsert(load, self._changes(materialize(extract)), KEY)
         else:
             self.table.write(load, extract.withColumn("merge_action", F.lit("unchanged")))
 

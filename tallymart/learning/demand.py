@@ -14,7 +14,9 @@ from tallymart.sources import Source, load_sources
 
 # Last year's growth factor is held within these bounds and carried forward at this power.
 GROWTH_BOUNDS = (0.5, 2.0)
-GROWTH_DAMPING = 0.5
+GROWTH_DAMPING = 0.25
+# A calendar month borrows this much from each neighbour, which steadies thin series.
+NEIGHBOUR_WEIGHT = 0.15
 
 
 def subcategory_demand_forecast(
@@ -51,7 +53,12 @@ def subcategory_demand_forecast(
     growth = F.coalesce(F.when(history >= 24, F.try_divide(last_year, year_before)), F.lit(1.0))
     growth = F.least(F.greatest(growth, F.lit(GROWTH_BOUNDS[0])), F.lit(GROWTH_BOUNDS[1]))
     whole_years = age.between(1, history - history % 12) & (F.col("units") > 0)
-    season = F.try_divide(units(whole_years & ((age + ahead) % 12 == 0)), units(whole_years))
+    months_apart = (age + ahead) % 12
+    weight = F.when(months_apart == 0, 1 - 2 * NEIGHBOUR_WEIGHT).when(
+        months_apart.isin(1, 11), NEIGHBOUR_WEIGHT
+    )
+    in_season = or_zero(F.sum(F.when(whole_years, weight * F.col("units"))))
+    season = F.try_divide(in_season, units(whole_years))
     forecast = F.coalesce(last_year * growth**GROWTH_DAMPING * season, demand(age >= 1) / history)
     return (
         series.groupBy("product_subcategory_id", "history", "ahead")

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark records average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Cached results get the same merging of small partitions as any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A publishing run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression triples the time spent building plans.

@@ -4,6 +4,8 @@ Load n is written to the folder `load=n` and counts only once the marker `_loads
 load that was cut short is invisible and gets overwritten by its retry. A finished load is never
 written again, so applying one twice changes nothing. Loads are numbered in rising order by a
 single writer.
+
+A marker holds the table's schema and, where loads replace earlier rows, the folders still in use.
 """
 
 import json
@@ -13,15 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.operators.joins import null_safe_join
 from tallymart.storage import files
 from tallymart.storage.tables import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class AppendTable:
-    """A table that holds the rows of all its loads, optionally partitioned by one column."""
+def read_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that loads or a stream have written to `path`."""
+    loads = _finished_loads(spark, path)
+    if not loads:
+        raise FileNotFoundError(f"no load has finished in {path}")
+    marker = json.loads(files.read_text(spark, _marker(path, loads[-1])))
+    return LoadedTable(spark, path, StructType.fromJson(marker["schema"])).read()
+
+
+def _finished_loads(spark: SparkSession, path: str) -> list[int]:
+    return files.numbers_in(spark, f"{path}/_loads", ".done")
+
+
+def _marker(path: str, load: int) -> str:
+    return f"{path}/_loads/{load}.done"
+
+
+class LoadedTable:
+    """A table to which each load adds rows, optionally partitioned by one column."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None
@@ -31,15 +49,15 @@ class AppendTable:
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads, in order."""
-        return files.numbers_in(self.spark, f"{self.path}/_loads", ".done")
+        return _finished_loads(self.spark, self.path)
 
     def has(self, load: int) -> bool:
         """Whether the load has finished."""
-        return files.exists(self.spark, self._marker(load))
+        return files.exists(self.spark, _marker(self.path, load))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the load `before`."""
-        folders = self._folders([n for n in self.loads() if before is None or n < before])
+        folders = [f"{self.path}/{folder}" for folder in self._in_use(before)]
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -59,47 +77,41 @@ class AppendTable:
             raise ValueError(f"load {load} cannot follow load {finished[-1]} in {self.path}")
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.partition:
-            writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        else:
-            writer = rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(load))
-        files.create_text(self.spark, self._marker(load), self._note(finished, load))
-
-    def superseded(self) -> list[str]:
-        """The folders of loads that later ones have wholly replaced, for a retention job."""
-        loads = self.loads()
-        in_use = [f"{folder}/" for folder in self._folders(loads)]
-        folders = map(self._folder, loads)
-        return [f for f in folders if not any(used.startswith(f"{f}/") for used in in_use)]
-
-    def _marker(self, load: int) -> str:
-        return f"{self.path}/_loads/{load}.done"
-
-    def _folder(self, load: int) -> str:
-        return f"{self.path}/load={load}"
-
-    def _folders(self, loads: list[int]) -> list[str]:
-        """The folders that make up the table after the given loads."""
-        return [self._folder(load) for load in loads]
+            rows = rows.hint("rebalance", self.partition)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/load={load}", partitionBy=self.partition)
+        files.create_text(self.spark, _marker(self.path, load), json.dumps(self._describe(load)))
+
+    def _describe(self, load: int) -> dict:
+        """The content of the marker for a load that has just been written."""
+        return {"schema": self.schema.jsonValue()}
+
+    def _in_use(self, before: int | None = None) -> list[str]:
+        """The folders that make up the table, relative to its path."""
+        loads = [load for load in self.loads() if before is None or load < before]
+        if not loads:
+            return []
+        marker = json.loads(files.read_text(self.spark, _marker(self.path, loads[-1])))
+        return marker.get("in_use", [f"load={load}" for load in loads])
 
-    def _note(self, earlier: list[int], load: int) -> str:
-        """What to record in a load's marker."""
-        return ""
 
+class MergeTable(LoadedTable):
+    """A table in which a load replaces the partitions it writes, or all rows if there are none.
 
-class SnapshotTable(AppendTable):
-    """A table that each load replaces as a whole. It suits tables that stay small."""
+    A row must stay in its partition, and a merge must not empty one.
+    """
 
     def merge(self, load: int, changes: DataFrame, combine: Combine) -> None:
-        """Replace the stored rows with `combine(stored rows, changes)`."""
-        self.write(load, combine(self.read(), changes))
+        """Rewrite the partitions that `changes` touch as `combine(stored rows, changes)`."""
+        if self.partition is None:
+            self.write(load, combine(self.read(), changes))
+        elif not self.has(load):
+            with cached(changes):
+                self.write(load, combine(self.read_partitions_of(changes), changes))
 
-    def upsert(self, load: int, changes: DataFrame, keys: list[str]) -> None:
-        """Insert `changes`, replacing the stored rows with the same keys; null equals null."""
-        self.merge(
-            load, changes, lambda old, new: null_safe_join(old, new, keys, "anti").unionByName(new)
-        )
+    def upsert(self, load: int, changes: DataFrame, key: str) -> None:
+        """Insert `changes`, replacing the stored rows with the same key."""
+        self.merge(load, changes, lambda old, new: old.join(new, key, "left_anti").unionByName(new))
 
     def add(self, load: int, changes: DataFrame, sums: list[str]) -> None:
         """Add `changes` to the stored totals: the columns `sums` are summed per all the others."""
@@ -107,36 +119,16 @@ class SnapshotTable(AppendTable):
         totals = [F.sum(name).alias(name) for name in sums]
         self.merge(load, changes, lambda old, new: old.unionByName(new).groupBy(keys).agg(*totals))
 
-    def _folders(self, loads: list[int]) -> list[str]:
-        return super()._folders(loads[-1:])
-
-
-class MergeTable(SnapshotTable):
-    """A partitioned table in which a load replaces only the partitions it changes.
-
-    Each marker records which load holds the current version of every partition. A row must stay
-    in its partition, and a merge must not empty one.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
-        super().__init__(spark, path, schema, partition)
-
-    def merge(self, load: int, changes: DataFrame, combine: Combine) -> None:
-        """Rewrite the partitions that `changes` touch as `combine(stored rows, changes)`."""
-        if self.has(load):
-            return
-        with cached(changes):
-            self.write(load, combine(self.read_partitions_of(changes), changes))
-
-    def _holders(self, loads: list[int]) -> dict[str, int]:
-        """For each partition's folder name, the load that holds it after the given loads."""
-        if not loads:
-            return {}
-        return json.loads(files.read_text(self.spark, self._marker(loads[-1])))
-
-    def _folders(self, loads: list[int]) -> list[str]:
-        return [f"{self._folder(load)}/{name}" for name, load in self._holders(loads).items()]
+    def superseded(self) -> list[str]:
+        """The folders of loads that later ones have wholly replaced, for a retention job."""
+        written = [f"load={load}" for load in self.loads()]
+        in_use = {folder.partition("/")[0] for folder in self._in_use()}
+        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
 
-    def _note(self, earlier: list[int], load: int) -> str:
-        written = files.names_in(self.spark, self._folder(load), f"{self.partition}=*")
-        return json.dumps(self._holders(earlier) | dict.fromkeys(written, load))
+    def _describe(self, load: int) -> dict:
+        in_use = [f"load={load}"]
+        if self.partition:
+            written = files.names_in(self.spark, f"{self.path}/load={load}", f"{self.partition}=*")
+            kept = [folder for folder in self._in_use() if folder.partition("/")[2] not in written]
+            in_use = kept + [f"load={load}/{name}" for name in written]
+        return super()._describe(load) | {"in_use": in_use}

@@ -35,10 +35,10 @@ def stream_product_profit(
 
     The table holds exact sums, which are rounded when read, so rounding never accumulates.
     """
-    src = load_sources(lines.sparkSession, source)
     table = MergeTable(lines.sparkSession, path, PROFIT_SCHEMA, "bucket")
 
     def add_profit(load: int, batch: DataFrame) -> None:
+        src = load_sources(table.spark, source)
         added = product_profit(src, batch).withColumn("bucket", _bucket("product_id", buckets))
         table.add(load, added, ["units", "sales", "cost"])
 

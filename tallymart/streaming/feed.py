@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.sources.schemas import TABLES, check_schema
 from tallymart.storage import files
-from tallymart.storage.loads import AppendTable
+from tallymart.storage.loads import LoadedTable
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1000) -> DataFrame:
@@ -38,7 +38,7 @@ class Feed:
 
 
 def start_query(
-    rows: DataFrame, table: AppendTable, apply: Callable[[int, DataFrame], None], every: str | None
+    rows: DataFrame, table: LoadedTable, apply: Callable[[int, DataFrame], None], every: str | None
 ) -> StreamingQuery:
     """Call `apply(load, batch)` for each batch of `rows` that `table` does not hold yet.
 

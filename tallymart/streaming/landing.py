@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import month_start
 from tallymart.incremental.fact import FactLoader
 from tallymart.sources import Source, load_sources
-from tallymart.storage.loads import AppendTable
+from tallymart.storage.loads import LoadedTable
 from tallymart.streaming.feed import Feed, start_query
 
 
@@ -17,7 +17,7 @@ def stream_line_dedup(lines: DataFrame, path: str, every: str | None = None) ->
     entry months that it contains.
     """
     lines = lines.withColumn("entry_month", month_start("modified_date"))
-    table = AppendTable(lines.sparkSession, path, lines.schema, "entry_month")
+    table = LoadedTable(lines.sparkSession, path, lines.schema, "entry_month")
 
     def append_unseen(load: int, batch: DataFrame) -> None:
         stored = table.read_partitions_of(batch)
@@ -35,16 +35,17 @@ def stream_fact_sales(
     A stream-to-stream join without a watermark would keep every line in state for good. The two
     streams are instead read as one, and only the lines that still lack a header are kept waiting.
     """
-    loader = FactLoader(load_sources(lines.sparkSession, source), path, keep_repeats=True)
     arrivals = headers.select(F.struct("*").alias("header")).unionByName(
         lines.select(F.struct("*").alias("line")), allowMissingColumns=True
     )
 
-    def match(load: int, batch: DataFrame) -> None:
-        def arrived(kind: str) -> DataFrame:
-            return batch.where(F.isnotnull(kind)).select(f"{kind}.*")
+    def loader() -> FactLoader:
+        return FactLoader(load_sources(lines.sparkSession, source), path, keep_repeats=True)
 
-        loader.apply(load, arrived("header"), arrived("line"))
+    def match(load: int, batch: DataFrame) -> None:
+        new_headers = batch.where(F.isnotnull("header")).select("header.*")
+        new_lines = batch.where(F.isnotnull("line")).select("line.*")
+        loader().apply(load, new_headers, new_lines)
 
-    query = start_query(arrivals, loader.fact, match, every)
-    return Feed(query, lambda: loader.fact.read().drop("load_number"))
+    fact = loader().fact
+    return Feed(start_query(arrivals, fact, match, every), lambda: fact.read().drop("load_number"))

@@ -12,7 +12,7 @@ from tallymart.model.rollups import order_year, sum_lines
 from tallymart.operators.joins import skew_join
 from tallymart.reports.periods import best_months
 from tallymart.sources import Source, load_sources
-from tallymart.storage.loads import SnapshotTable
+from tallymart.storage.loads import MergeTable
 from tallymart.streaming.feed import Feed, start_query
 
 MONTHS_SCHEMA = "year int, month int, sales decimal(38,6)"
@@ -33,11 +33,11 @@ def stream_best_month(
     The exact sales of all months are kept beside the winners, in `<path>_months`.
     """
     spark = lines.sparkSession
-    headers = load_sources(spark, source).sales_order_header
-    months = SnapshotTable(spark, f"{path}_months", MONTHS_SCHEMA)
-    winners = SnapshotTable(spark, path, WINNERS_SCHEMA)
+    months = MergeTable(spark, f"{path}_months", MONTHS_SCHEMA)
+    winners = MergeTable(spark, path, WINNERS_SCHEMA)
 
     def replace_winners(load: int, batch: DataFrame) -> None:
+        headers = load_sources(spark, source).sales_order_header
         orders = sum_lines(batch, "sales_order_id").join(headers, "sales_order_id")
         added = orders.select(order_year(), F.month("order_date").alias("month"), "sales")
         months.add(load, added, ["sales"])
@@ -53,12 +53,12 @@ def stream_restock_demand(
 
     A line counts by the time it was entered, and needs no header.
     """
-    subcategories = product_subcategories(load_sources(lines.sparkSession, source))
-    table = SnapshotTable(lines.sparkSession, path, DEMAND_SCHEMA)
+    table = MergeTable(lines.sparkSession, path, DEMAND_SCHEMA)
     monday = F.to_date("modified_date") - F.weekday("modified_date")
     open_windows = F.array(*[F.col("week") - days for days in (0, 7, 14, 21)])
 
     def add_demand(load: int, batch: DataFrame) -> None:
+        subcategories = product_subcategories(load_sources(table.spark, source))
         filed = skew_join(batch, subcategories, "product_id")
         windows = sum_lines(filed, "product_subcategory_id", monday.alias("week")).select(
             "product_subcategory_id",
@@ -75,10 +75,10 @@ def stream_payment_usage(
     headers: DataFrame, source: Source, path: str, every: str | None = None
 ) -> Feed:
     """Keep the number of orders per day and payment method current."""
-    cards = load_sources(headers.sparkSession, source).credit_card
-    table = SnapshotTable(headers.sparkSession, path, PAYMENTS_SCHEMA)
+    table = MergeTable(headers.sparkSession, path, PAYMENTS_SCHEMA)
 
     def add_orders(load: int, batch: DataFrame) -> None:
+        cards = load_sources(table.spark, source).credit_card
         orders = skew_join(batch, cards, "credit_card_id", "left").select(
             F.to_date("order_date").alias("order_day"),
             "card_type",

@@ -42,6 +42,14 @@ def test_lines_enter_the_fact_once_whichever_side_comes_first(spark, shop, batch
     assert sorted_rows(loader.waiting.read().select("sales_order_detail_id")) == [(9,)]
 
 
+def test_a_stopped_load_cannot_be_skipped(spark, shop, batch, tmp_path):
+    loader = FactLoader(load_sources(spark, shop), str(tmp_path / "fact"))
+    with stop_at_marker("fact/_loads/1"), pytest.raises(Stopped):
+        loader.apply(1, *batch([header(1, "2024-01-01")], [line(1, 1)]))
+    with pytest.raises(ValueError, match="load 1 was stopped halfway"):
+        loader.apply(2, *batch([], []))
+
+
 @pytest.mark.parametrize("stopped_at", ["waiting/_loads/2022", "incremental/_loads/2022"])
 def test_the_backfill_continues_with_the_first_unfinished_year(spark, shop, tmp_path, stopped_at):
     with stop_at_marker(stopped_at), pytest.raises(Stopped):

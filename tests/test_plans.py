@@ -35,9 +35,9 @@ def plan(capsys):
 def test_no_job_joins_without_a_key_or_calls_python(spark, shop, plan, name):
     plans, write = [], DataFrameWriter.parquet
 
-    def record(writer, path):
+    def record(writer, path, **options):
         plans.append(plan(writer._df))
-        write(writer, path)
+        write(writer, path, **options)
 
     with mock.patch.object(DataFrameWriter, "parquet", record):
         plans.append(plan(JOBS[name](spark, shop)))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.storage import files
-from tallymart.storage.loads import AppendTable, MergeTable, SnapshotTable
+from tallymart.storage.loads import LoadedTable, MergeTable, read_loaded
 from tallymart.storage.tables import materialize, scratch_scope, shared_folder, write_table
 from tests.support import Stopped, frame, rows_of, sorted_rows, stop_at_marker
 
@@ -51,8 +51,10 @@ def test_a_marker_is_created_only_once(spark, tmp_path):
 
 
 def test_loads_append_once_and_in_order(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "id long")
+    table = LoadedTable(spark, str(tmp_path), "id long")
     assert rows_of(table.read()) == []
+    with pytest.raises(FileNotFoundError):
+        read_loaded(spark, str(tmp_path))
     table.write(2, spark.range(2))
     table.write(2, spark.range(50))
     table.write(10, spark.range(2, 3))
@@ -62,7 +64,7 @@ def test_loads_append_once_and_in_order(spark, tmp_path):
         table.write(5, spark.range(1))
 
 
-@pytest.mark.parametrize("kind", [AppendTable, SnapshotTable])
+@pytest.mark.parametrize("kind", [LoadedTable, MergeTable])
 def test_a_stopped_load_stays_invisible_until_it_is_retried(spark, tmp_path, kind):
     table = kind(spark, str(tmp_path), "id long")
     table.write(1, spark.range(1))
@@ -70,22 +72,22 @@ def test_a_stopped_load_stays_invisible_until_it_is_retried(spark, tmp_path, kin
         table.write(2, spark.range(5, 9))
     assert rows_of(table.read()) == [(0,)]
     table.write(2, spark.range(1, 2))
-    assert sorted_rows(table.read()) == ([(0,), (1,)] if kind is AppendTable else [(1,)])
+    assert sorted_rows(table.read()) == ([(0,), (1,)] if kind is LoadedTable else [(1,)])
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), SCHEMA, "part")
-    table.upsert(1, frame(spark, [(1, "a", 1), (2, None, 2), (2, "c", 3)], SCHEMA), ["key"])
-    table.upsert(2, frame(spark, [(2, None, 20), (3, "d", 4)], SCHEMA), ["key"])
-    table.upsert(3, frame(spark, [], SCHEMA), ["key"])
+    table.upsert(1, frame(spark, [(1, "a", 1), (2, "b", 2), (2, "c", 3)], SCHEMA), "key")
+    table.upsert(2, frame(spark, [(2, "b", 20), (3, "d", 4)], SCHEMA), "key")
+    table.upsert(3, frame(spark, [], SCHEMA), "key")
     load = F.regexp_extract(F.input_file_name(), r"load=(\d)", 1).cast("int")
-    assert sorted_rows(table.read().withColumn("load", load)) == [
+    assert sorted_rows(read_loaded(spark, str(tmp_path)).withColumn("load", load)) == [
         (1, "a", 1, 1),
-        (2, None, 20, 2),
+        (2, "b", 20, 2),
         (2, "c", 3, 2),
         (3, "d", 4, 2),
     ]
-    table.upsert(20, frame(spark, [(1, "a", 5)], SCHEMA), ["key"])
+    table.upsert(20, frame(spark, [(1, "a", 5)], SCHEMA), "key")
     assert table.superseded() == [f"{tmp_path}/load=1", f"{tmp_path}/load=3"]
 
 
