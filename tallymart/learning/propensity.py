@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tallymart.analysis.shipping import shipped_late
 from tallymart.functions.dates import days_between, moment
+from tallymart.functions.money import or_zero
 from tallymart.model.rollups import all_orders
 from tallymart.sources import Source, load_sources
 from tallymart.storage.tables import materialize
 
 HALF_YEAR_MONTHS = 6
+# The gap between orders that is assumed for a customer who has ordered only once.
+ASSUMED_GAP_DAYS = 90
 
 
 def with_probability(
@@ -23,17 +26,21 @@ def with_probability(
 ) -> DataFrame:
     """Add to `rows` the chance that the boolean `outcome` is true, learned from `training`.
 
-    Text features are hashed, so null and unseen values need no special care. Unless `training`
-    shows both outcomes, every row gets their smoothed overall rate.
+    A training row stands for `count` equal cases. Text features are hashed, so null and unseen
+    values need no special care. Unless `training` shows both outcomes, every row gets their
+    smoothed overall rate.
     """
-    cases, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
+    training = training.withColumn("label", F.col(outcome).cast("int"))
+    cases, positives = training.agg(
+        or_zero(F.sum("count")), or_zero(F.sum(F.col("count") * F.col("label")))
+    ).first()
     if positives in (0, cases):
         return rows.withColumn(name, F.lit((positives + 1) / (cases + 2)))
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**13),
-        LogisticRegression(regParam=1e-3, tol=1e-4),
+        LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4),
     ]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", F.col(outcome).cast("int")))
+    model = Pipeline(stages=stages).fit(training)
     chance = vector_to_array("probability")[1]
     return model.transform(rows).select(*rows.columns, chance.alias(name))
 
@@ -44,7 +51,8 @@ def late_shipment_risk(
     """For each order from `cutoff` on, the chance that it ships late, beside whether it did.
 
     Learns from orders placed and shipped before the cutoff, using only what is known when an
-    order is placed: territory, season, channel, days until due and number of lines.
+    order is placed: territory, season, channel, days until due and number of lines. These take few
+    values, so the model is fitted to one count per combination rather than to every order.
     """
     features = {
         "territory": F.col("territory_id").cast("string"),
@@ -61,7 +69,8 @@ def late_shipment_risk(
         )
     )
     is_past = F.col("order_date") < moment(cutoff)
-    training = orders.where(is_past & (F.col("ship_date") < moment(cutoff)))
+    shipped = orders.where(is_past & (F.col("ship_date") < moment(cutoff)))
+    training = materialize(shipped.groupBy(*features, "was_late").count())
     scored = with_probability(orders.where(~is_past), training, features, "was_late", "risk")
     return scored.select("sales_order_id", F.col("risk").alias("late_probability"), "was_late")
 
@@ -88,7 +97,7 @@ def repurchase_propensity(
         .withColumn("age", F.when(is_past, days_between("order_date", as_of)))
         .groupBy("customer_id", "view")
     )
-    usual_gap = (F.max(age) - F.min(age) + 90) / F.greatest(F.count(age), F.lit(1))
+    usual_gap = (F.max(age) - F.min(age) + ASSUMED_GAP_DAYS) / F.greatest(F.count(age), F.lit(1))
     order_value = F.avg(F.when(is_past, F.col("sales").cast("double")))
     features = {
         "orders": F.log1p(F.count(age)),
@@ -107,7 +116,8 @@ def repurchase_propensity(
             *[feature.alias(name) for name, feature in features.items()],
         ).where(F.col("prior_orders") > 0)
     )
-    current, earlier = customers.where(F.col("view") == 0), customers.where(F.col("view") < 0)
+    current = customers.where(F.col("view") == 0)
+    earlier = customers.where(F.col("view") < 0).withColumn("count", F.lit(1))
     return with_probability(
         current, earlier, features, "did_repurchase", "repurchase_probability"
     ).select("customer_id", "prior_orders", "repurchase_probability", "did_repurchase")

@@ -54,14 +54,19 @@ def costed_lines(src: Sources) -> DataFrame:
     )
 
 
-def product_profit(src: Sources, lines: DataFrame | None = None) -> DataFrame:
-    """Unrounded `units`, `sales` and `cost` per product in the catalog; `lines` defaults to all.
+def product_profit(src: Sources) -> DataFrame:
+    """Unrounded `units`, `sales` and `cost` per product, over all lines that have a header."""
+    return profit_of_lines(order_lines(src), src)
+
+
+def profit_of_lines(lines: DataFrame, src: Sources) -> DataFrame:
+    """Unrounded `units`, `sales` and `cost` per catalog product, for lines with an order_date.
 
     Units that no version covers are summed apart and priced afterwards, so the catalog is joined
     to one row per product instead of to every line.
     """
     totals = (
-        with_cost_versions(order_lines(src, lines), src)
+        with_cost_versions(lines, src)
         .groupBy("product_id")
         .agg(
             F.sum("order_qty").alias("units"),

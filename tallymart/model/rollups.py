@@ -18,13 +18,10 @@ def order_year() -> Column:
     return F.year("order_date").alias("year")
 
 
-def order_lines(src: Sources, lines: DataFrame | None = None) -> DataFrame:
-    """The lines that have a header, with its columns; modified_date is the line's own.
-
-    `lines` defaults to all order lines.
-    """
-    lines = src.sales_order_detail if lines is None else lines
-    return skew_join(lines, src.sales_order_header.drop("modified_date"), "sales_order_id")
+def order_lines(src: Sources) -> DataFrame:
+    """The lines that have a header, with its columns; modified_date is the line's own."""
+    headers = src.sales_order_header.drop("modified_date")
+    return skew_join(src.sales_order_detail, headers, "sales_order_id")
 
 
 def sum_lines(lines: DataFrame, *keys: Column | str) -> DataFrame:

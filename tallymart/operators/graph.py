@@ -55,20 +55,18 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(
-    edges: DataFrame, iterations: int, damping: float, links_per_row: int = LINKS_PER_ROW
-) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """`node`, `neighbours` and weighted PageRank `score` in an undirected graph.
 
     `edges` gives each edge once, as node, target and weight. Scores start equal and add up to 1
-    after every iteration. A node's links are packed into rows of about `links_per_row`, so an
+    after every iteration. A node's links are packed into rows of bounded size, so an
     iteration joins far fewer rows than there are edges and a hub still spreads over many.
     """
     links = both_ways(materialize(edges), "node", "target")
     nodes = materialize(
         links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
     )
-    part = F.pmod(F.xxhash64("target"), F.ceil(F.col("neighbours") / links_per_row))
+    part = F.pmod(F.xxhash64("target"), F.ceil(F.col("neighbours") / LINKS_PER_ROW))
     link = F.struct("target", (F.col("weight") / F.col("total")).alias("share"))
     adjacency = materialize(
         skew_join(links, nodes, "node")

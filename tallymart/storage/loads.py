@@ -11,13 +11,14 @@ A marker holds the table's schema and, where loads replace earlier rows, the fol
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallymart.storage import files
 from tallymart.storage.tables import cached
 
+Schema = StructType | str
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -27,7 +28,10 @@ def read_loaded(spark: SparkSession, path: str) -> DataFrame:
     if not loads:
         raise FileNotFoundError(f"no load has finished in {path}")
     marker = json.loads(files.read_text(spark, _marker(path, loads[-1])))
-    return LoadedTable(spark, path, StructType.fromJson(marker["schema"])).read()
+    schema = StructType.fromJson(marker["schema"])
+    if "key" in marker:
+        return KeyedTable(spark, path, schema, marker["key"]).read()
+    return LoadedTable(spark, path, schema).read()
 
 
 def _finished_loads(spark: SparkSession, path: str) -> list[int]:
@@ -42,7 +46,7 @@ class LoadedTable:
     """A table to which each load adds rows, optionally partitioned by one column."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None
+        self, spark: SparkSession, path: str, schema: Schema, partition: str | None = None
     ):
         self.spark, self.path, self.partition = spark, path, partition
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -57,11 +61,7 @@ class LoadedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the load `before`."""
-        folders = [f"{self.path}/{folder}" for folder in self._in_use(before)]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
+        return self._scan(before).select(self.schema.names)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows in those partitions that `rows` fall into."""
@@ -82,6 +82,14 @@ class LoadedTable:
         writer.parquet(f"{self.path}/load={load}", partitionBy=self.partition)
         files.create_text(self.spark, _marker(self.path, load), json.dumps(self._describe(load)))
 
+    def _scan(self, before: int | None = None) -> DataFrame:
+        """The rows in the folders in use, each with the number of its `load`."""
+        folders = [f"{self.path}/{folder}" for folder in self._in_use(before)]
+        schema = StructType([*self.schema, StructField("load", LongType())])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
     def _describe(self, load: int) -> dict:
         """The content of the marker for a load that has just been written."""
         return {"schema": self.schema.jsonValue()}
@@ -96,7 +104,7 @@ class LoadedTable:
 
 
 class MergeTable(LoadedTable):
-    """A table in which a load replaces the partitions it writes, or all rows if there are none.
+    """A table in which a load replaces the partitions it writes, or, unpartitioned, all rows.
 
     A row must stay in its partition, and a merge must not empty one.
     """
@@ -132,3 +140,40 @@ class MergeTable(LoadedTable):
             kept = [folder for folder in self._in_use() if folder.partition("/")[2] not in written]
             in_use = kept + [f"load={load}/{name}" for name in written]
         return super()._describe(load) | {"in_use": in_use}
+
+
+class KeyedTable(MergeTable):
+    """A table in which a load holds only the keys it changes, for changes that no partition bounds.
+
+    A key's rows are those in the latest load that has it. Once `max_loads` have piled up, the next
+    merge writes all keys, so reading never has to resolve more than that many.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, key: str, max_loads: int = 20
+    ):
+        super().__init__(spark, path, schema)
+        self.key, self.max_loads = key, max_loads
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Each key's latest rows, now or before the load `before`."""
+        return self._latest(self._scan(before))
+
+    def merge(self, load: int, changes: DataFrame, combine: Combine) -> None:
+        """Replace the rows of the keys in `changes` with `combine(their stored rows, changes)`."""
+        stored = self._scan()
+        if not self._is_full():
+            stored = stored.join(changes, self.key, "left_semi")
+        with cached(changes):
+            self.write(load, combine(self._latest(stored), changes))
+
+    def _is_full(self) -> bool:
+        return len(self._in_use()) >= self.max_loads
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        is_latest = F.col("load") == F.max("load").over(Window.partitionBy(self.key))
+        return rows.withColumn("_latest", is_latest).where("_latest").select(self.schema.names)
+
+    def _describe(self, load: int) -> dict:
+        kept = [] if self._is_full() else self._in_use()
+        return super()._describe(load) | {"key": self.key, "in_use": [*kept, f"load={load}"]}

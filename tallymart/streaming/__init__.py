@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep tables current as headers and lines arrive.
 
 No row may be dropped however late it is, so there is no watermark that could ever clear Spark's
-state store. The output table is the state instead, and each batch is merged into the partitions
-it touches. That also keeps adaptive execution on, which stateful operators switch off, so a hot
-order, product or card in a batch is still split over many tasks.
+state store. The output table is the state instead, and each batch is merged into it. That also
+keeps adaptive execution on, which stateful operators switch off, so a hot order, product or card
+in a batch is still split over many tasks.
 
 The static tables in a `source` folder are opened afresh for each batch, so they can be refreshed
 between batches.

@@ -1,46 +1,37 @@
-"""Streams with a running result per product or customer, kept in hash buckets of the table.
-
-A batch rewrites only the buckets it touches. Choose `buckets` so that one holds a few gigabytes at
-most, and keep the number for the life of the table.
-"""
+"""Streams with a running result per product or customer. A batch writes only those it changes."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import cents
-from tallymart.model.costing import product_profit
+from tallymart.model.costing import profit_of_lines
+from tallymart.operators.joins import skew_join
 from tallymart.sources import Source, load_sources
-from tallymart.storage.loads import MergeTable
-from tallymart.streaming.feed import Feed, start_query
+from tallymart.storage.loads import KeyedTable
+from tallymart.streaming.feed import Feed, order_dates_for, start_query
 
-PROFIT_SCHEMA = """
-    product_id bigint, units bigint, sales decimal(38,6), cost decimal(38,4), bucket int
-"""
+PROFIT_SCHEMA = "product_id bigint, units bigint, sales decimal(38,6), cost decimal(38,4)"
 RUNS_SCHEMA = """
     customer_id bigint, first_order_date timestamp_ntz, last_order_date timestamp_ntz,
-    order_count bigint, bucket int
+    order_count bigint
 """
 
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
 def stream_product_profit(
-    lines: DataFrame, source: Source, path: str, every: str | None = None, buckets: int = 8
+    lines: DataFrame, source: Source, path: str, every: str | None = None
 ) -> Feed:
     """Keep every product's running sales and profit current, at the cost on each order date.
 
     The table holds exact sums, which are rounded when read, so rounding never accumulates.
     """
-    table = MergeTable(lines.sparkSession, path, PROFIT_SCHEMA, "bucket")
+    table = KeyedTable(lines.sparkSession, path, PROFIT_SCHEMA, "product_id")
 
-    def add_profit(load: int, batch: DataFrame) -> None:
+    def upsert_products(load: int, batch: DataFrame) -> None:
         src = load_sources(table.spark, source)
-        added = product_profit(src, batch).withColumn("bucket", _bucket("product_id", buckets))
-        table.add(load, added, ["units", "sales", "cost"])
+        dated = skew_join(batch, order_dates_for(batch, src), "sales_order_id")
+        table.add(load, profit_of_lines(dated, src), ["units", "sales", "cost"])
 
     def read() -> DataFrame:
         return table.read().select(
@@ -51,11 +42,11 @@ def stream_product_profit(
             cents(F.col("sales") - F.col("cost")).alias("net_profit"),
         )
 
-    return Feed(start_query(lines, table, add_profit, every), read)
+    return Feed(start_query(lines, table, upsert_products, every), read)
 
 
 def stream_customer_order_runs(
-    headers: DataFrame, path: str, every: str | None = None, gap_days: int = 30, buckets: int = 8
+    headers: DataFrame, path: str, every: str | None = None, gap_days: int = 30
 ) -> Feed:
     """Group each customer's orders into runs of activity, to see when accounts lapse and return.
 
@@ -64,7 +55,7 @@ def stream_customer_order_runs(
     summed per customer and period. The calendar then bounds a customer's rows, however many orders
     they place.
     """
-    table = MergeTable(headers.sparkSession, path, RUNS_SCHEMA, "bucket")
+    table = KeyedTable(headers.sparkSession, path, RUNS_SCHEMA, "customer_id")
 
     def extend_runs(load: int, batch: DataFrame) -> None:
         periods = batch.groupBy("customer_id", F.window("order_date", f"{gap_days} days")).agg(
@@ -72,11 +63,10 @@ def stream_customer_order_runs(
             F.max("order_date").alias("last_order_date"),
             F.count("*").alias("order_count"),
         )
-        spans = periods.drop("window").withColumn("bucket", _bucket("customer_id", buckets))
+        spans = periods.drop("window")
         table.merge(load, spans, lambda runs, new: _unite(runs.unionByName(new), gap_days))
 
-    query = start_query(headers, table, extend_runs, every)
-    return Feed(query, lambda: table.read().drop("bucket"))
+    return Feed(start_query(headers, table, extend_runs, every), table.read)
 
 
 def _unite(spans: DataFrame, gap_days: int) -> DataFrame:
@@ -87,7 +77,7 @@ def _unite(spans: DataFrame, gap_days: int) -> DataFrame:
     return (
         spans.withColumn("after_gap", after_gap)
         .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy("customer_id", "bucket", "run")
+        .groupBy("customer_id", "run")
         .agg(
             F.min("first_order_date").alias("first_order_date"),
             F.max("last_order_date").alias("last_order_date"),

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymart.operators.joins import key_ranges
+from tallymart.sources import Sources
 from tallymart.sources.schemas import TABLES, check_schema
 from tallymart.storage import files
 from tallymart.storage.loads import LoadedTable
@@ -24,6 +26,12 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
+def order_dates_for(lines: DataFrame, src: Sources) -> DataFrame:
+    """sales_order_id and order_date of the static headers in the id range of a batch of lines."""
+    in_range = key_ranges(lines, "sales_order_id")["sales_order_id"]
+    return src.sales_order_header.where(in_range).select("sales_order_id", "order_date")
+
+
 @dataclass(frozen=True)
 class Feed:
     """A running stream. `read()` gives its table as of the last finished batch."""

@@ -13,7 +13,7 @@ from tallymart.operators.joins import skew_join
 from tallymart.reports.periods import best_months
 from tallymart.sources import Source, load_sources
 from tallymart.storage.loads import MergeTable
-from tallymart.streaming.feed import Feed, start_query
+from tallymart.streaming.feed import Feed, order_dates_for, start_query
 
 MONTHS_SCHEMA = "year int, month int, sales decimal(38,6)"
 WINNERS_SCHEMA = "year int, month_name string, total_sales decimal(38,2)"
@@ -37,7 +37,7 @@ def stream_best_month(
     winners = MergeTable(spark, path, WINNERS_SCHEMA)
 
     def replace_winners(load: int, batch: DataFrame) -> None:
-        headers = load_sources(spark, source).sales_order_header
+        headers = order_dates_for(batch, load_sources(spark, source))
         orders = sum_lines(batch, "sales_order_id").join(headers, "sales_order_id")
         added = orders.select(order_year(), F.month("order_date").alias("month"), "sales")
         months.add(load, added, ["sales"])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.operators.frames import repeat_rows
-from tallymart.operators.graph import connected_components
+from tallymart.operators.graph import connected_components, pagerank
 from tallymart.operators.joins import key_ranges, null_safe_join, skew_join
 from tallymart.operators.pairs import co_occurrences
 from tallymart.operators.ranking import top_per_group, with_running_totals, with_surrogate_key
@@ -159,3 +159,15 @@ def test_connected_components_over_a_long_chain_a_hub_and_a_ring(spark, rng):
     found = connected_components(frame(spark, edges, "a long, b long"), "a", "b")
     expected = [(node, min(part)) for part in (chain, hub, ring) for node in sorted(part)[1:]]
     assert sorted_rows(found) == sorted(expected)
+
+
+def test_pagerank_of_a_hub_whose_links_fill_several_rows(spark):
+    spokes = 1000
+    star = spark.range(1, spokes + 1).selectExpr("0L AS node", "id AS target", "2L AS weight")
+    hub = 1 / (spokes + 1)
+    for _ in range(3):
+        hub = 0.15 / (spokes + 1) + 0.85 * (1 - hub)
+    assert sorted_rows(pagerank(star, 3, 0.85)) == [
+        (0, spokes, pytest.approx(hub)),
+        *[(spoke + 1, 1, pytest.approx((1 - hub) / spokes)) for spoke in range(spokes)],
+    ]

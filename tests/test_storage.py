@@ -1,11 +1,13 @@
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallymart.storage import files
-from tallymart.storage.loads import LoadedTable, MergeTable, read_loaded
+from tallymart.storage.loads import KeyedTable, LoadedTable, MergeTable, read_loaded
 from tallymart.storage.tables import materialize, scratch_scope, shared_folder, write_table
 from tests.support import Stopped, frame, rows_of, sorted_rows, stop_at_marker
 
@@ -91,8 +93,9 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/load=1", f"{tmp_path}/load=3"]
 
 
-def test_totals_take_each_load_once_even_after_a_stop(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), SCHEMA, "part")
+@pytest.mark.parametrize("kind", [MergeTable, KeyedTable])
+def test_totals_take_each_load_once_even_after_a_stop(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path), SCHEMA, "part")
     change = frame(spark, [(1, "a", 5)], SCHEMA)
     table.add(1, change, ["amount"])
     with stop_at_marker("2.done"), pytest.raises(Stopped):
@@ -101,3 +104,15 @@ def test_totals_take_each_load_once_even_after_a_stop(spark, tmp_path):
     table.add(2, change, ["amount"])
     table.add(2, change, ["amount"])
     assert rows_of(table.read()) == [(1, "a", 10)]
+
+
+def test_a_keyed_table_writes_only_changed_keys_until_its_loads_pile_up(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key", max_loads=2)
+    totals = Counter()
+    for load, keys in enumerate(["abc", "a", "d", "b"]):
+        table.add(load, frame(spark, [(1, key, 1) for key in keys], SCHEMA), ["amount"])
+        totals.update(keys)
+        expected = [(1, *total) for total in sorted(totals.items())]
+        assert sorted_rows(read_loaded(spark, str(tmp_path))) == expected
+    assert [pq.read_table(tmp_path / f"load={n}").num_rows for n in range(4)] == [3, 1, 4, 1]
+    assert table.superseded() == [f"{tmp_path}/load=0", f"{tmp_path}/load=1"]
