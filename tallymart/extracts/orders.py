@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import date_key, month_name
 from tallymart.functions.labels import channel_label
 from tallymart.functions.money import cents
-from tallymart.model.costing import with_cost_versions
+from tallymart.model.costing import cost_versions, with_cost_versions
 from tallymart.model.lookups import with_product_hierarchy
 from tallymart.model.rollups import order_lines, order_totals, order_year
 from tallymart.operators.joins import skew_join
@@ -93,7 +93,7 @@ def line_categories(spark: SparkSession, source: Source) -> DataFrame:
 def line_cost_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Each line with a header, once per cost version in force; with nulls when there is none."""
     src = load_sources(spark, source)
-    return with_cost_versions(order_lines(src), src).select(
+    return with_cost_versions(order_lines(src), cost_versions(src)).select(
         "sales_order_detail_id", "product_id", "order_date", "version_start", "version_cost"
     )
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import moment
-from tallymart.model.facts import FACT_SCHEMA, fact_lines, header_keys
+from tallymart.model.costing import with_current_cost
+from tallymart.model.facts import FACT_SCHEMA, fact_rows, header_keys
 from tallymart.operators.joins import key_ranges, skew_join
 from tallymart.operators.ranking import top_per_group
 from tallymart.sources import TABLES, Source, Sources, load_sources
@@ -51,7 +52,7 @@ class FactLoader:
         matched = skew_join(open_lines, header_keys(known, self._src), ORDER, "left")
         with cached(matched):
             self.waiting.write(load, matched.where(F.isnull("order_date_key")))
-            rows = fact_lines(matched, self._src)
+            rows = fact_rows(with_current_cost(matched, self._src))
             self.fact.write(load, rows.withColumn("load_number", F.lit(load)))
 
 

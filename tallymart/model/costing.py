@@ -27,25 +27,31 @@ def current_costs(src: Sources) -> DataFrame:
     return src.product.select("product_id", "standard_cost")
 
 
-def with_cost_versions(lines: DataFrame, src: Sources) -> DataFrame:
-    """Add version_start and version_cost by product_id and order_date; null without a version."""
-    versions = src.product_cost_history.select(
+def with_current_cost(lines: DataFrame, src: Sources) -> DataFrame:
+    """Add the product's standard_cost to each line, dropping lines without a product."""
+    return skew_join(lines, current_costs(src), "product_id")
+
+
+def cost_versions(src: Sources) -> DataFrame:
+    """product_id, version_start, version_end and version_cost of the versions that can apply."""
+    return src.product_cost_history.where(F.col("start_date") <= version_end()).select(
         "product_id",
         F.col("start_date").alias("version_start"),
         version_end().alias("version_end"),
         F.col("standard_cost").alias("version_cost"),
     )
-    matched = effective_at(
-        lines, versions, "product_id", "order_date", "version_start", "version_end"
-    )
-    return matched.drop("version_end")
+
+
+def with_cost_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Repeat each line for every cost version in force on its order_date; nulls without one."""
+    return effective_at(lines, versions, "product_id", "order_date", "version_start", "version_end")
 
 
 def costed_lines(src: Sources) -> DataFrame:
     """Lines with a header and a product, with their `unit_cost`, `sales` and `cost`."""
-    lines = skew_join(order_lines(src), current_costs(src), "product_id")
+    lines = with_current_cost(order_lines(src), src)
     unit_cost = F.coalesce("version_cost", "standard_cost")
-    return with_cost_versions(lines, src).withColumns(
+    return with_cost_versions(lines, cost_versions(src)).withColumns(
         {
             "unit_cost": unit_cost,
             "sales": F.col("line_total"),
@@ -66,7 +72,7 @@ def profit_of_lines(lines: DataFrame, src: Sources) -> DataFrame:
     to one row per product instead of to every line.
     """
     totals = (
-        with_cost_versions(lines, src)
+        with_cost_versions(lines, cost_versions(src))
         .groupBy("product_id")
         .agg(
             F.sum("order_qty").alias("units"),

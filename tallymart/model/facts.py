@@ -7,13 +7,13 @@ from tallymart.conventions import MISSING_START
 from tallymart.functions.dates import date_key, moment
 from tallymart.functions.labels import account_code
 from tallymart.functions.money import EXACT_COST
-from tallymart.model.costing import current_costs
+from tallymart.model.costing import with_current_cost
 from tallymart.model.dimensions import product_versions, with_product_key
 from tallymart.model.lookups import with_person_flag, with_store_flag
 from tallymart.operators.joins import skew_join
 from tallymart.operators.temporal import latest_at
 from tallymart.sources import Source, Sources, load_sources
-from tallymart.storage.tables import write_table
+from tallymart.storage.tables import materialize, write_table
 
 FACT_SCHEMA = """
     sales_order_line_key bigint, reseller_key bigint, customer_key bigint, product_key bigint,
@@ -51,10 +51,9 @@ def header_keys(headers: DataFrame, src: Sources) -> DataFrame:
     )
 
 
-def fact_lines(keyed_lines: DataFrame, src: Sources) -> DataFrame:
-    """Turn lines joined to `header_keys` into fact rows, dropping those with a broken link."""
-    complete = keyed_lines.where(F.isnotnull("customer_key") & F.isnotnull("sales_territory_key"))
-    return skew_join(complete, current_costs(src), "product_id").select(
+def fact_rows(lines: DataFrame) -> DataFrame:
+    """Fact rows for lines with their `header_keys` and current cost; a missing key drops one."""
+    return lines.where(F.isnotnull("customer_key") & F.isnotnull("sales_territory_key")).select(
         F.col("sales_order_detail_id").alias("sales_order_line_key"),
         F.col("customer_key").alias("reseller_key"),
         "customer_key",
@@ -81,8 +80,8 @@ def sales_rows(spark: SparkSession, source: Source) -> DataFrame:
     they do not join to the dimensions. Those of `conformed_sales_rows` do.
     """
     src = load_sources(spark, source)
-    headers = header_keys(src.sales_order_header, src)
-    return fact_lines(skew_join(src.sales_order_detail, headers, "sales_order_id"), src)
+    lines = with_current_cost(src.sales_order_detail, src)
+    return fact_rows(skew_join(lines, header_keys(src.sales_order_header, src), "sales_order_id"))
 
 
 def conformed_sales_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,19 +99,11 @@ def conformed_sales_rows(spark: SparkSession, source: Source) -> DataFrame:
     )
     listed = src.sales_order_header.join(src.sales_territory, "territory_id", "left_semi")
     headers = skew_join(listed.drop("modified_date"), accounts, "customer_id")
-
-    keys = with_product_key(product_versions(src).select("product_id", "version_start"))
-    first_keys = keys.groupBy("product_id").agg(F.min("product_key").alias("first_key"))
-    products = src.product.select("product_id").join(first_keys, "product_id", "left")
-    dated_keys = keys.groupBy(
-        "product_id", F.coalesce("version_start", moment(MISSING_START)).alias("key_start")
-    ).agg(F.max("product_key").alias("dated_key"))
-
     lines = skew_join(src.sales_order_detail, headers, "sales_order_id")
-    lines = skew_join(lines, products, "product_id")
-    return latest_at(lines, dated_keys, "product_id", "order_date", "key_start").select(
+    keyed = latest_at(lines, _product_key_periods(src), "product_id", "order_date", "key_start")
+    return keyed.where(F.isnotnull("key_start")).select(
         F.col("sales_order_detail_id").alias("sales_order_line_key"),
-        F.coalesce("dated_key", "first_key").alias("product_key"),
+        "product_key",
         F.col("account_code").alias("customer_id"),
         "reseller_key",
         F.col("territory_id").alias("sales_territory_key"),
@@ -120,3 +111,25 @@ def conformed_sales_rows(spark: SparkSession, source: Source) -> DataFrame:
         F.col("order_qty").alias("order_quantity"),
         F.col("line_total").alias("sales_amount"),
     )
+
+
+def _product_key_periods(src: Sources) -> DataFrame:
+    """product_id, key_start and the product_key that applies from then on.
+
+    Every product also gets a period that reaches back to the earliest order, under its first key
+    or none. One join then finds a line's key and tells whether its product exists.
+    """
+    dated = with_product_key(product_versions(src).select("product_id", "version_start")).select(
+        "product_id",
+        F.coalesce("version_start", moment(MISSING_START)).alias("key_start"),
+        "product_key",
+    )
+    earliest_order = src.sales_order_header.agg(F.min("order_date")).scalar()
+    firsts = (
+        src.product.select("product_id", earliest_order.alias("key_start"))
+        .unionByName(dated, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(F.min("key_start").alias("key_start"), F.min("product_key").alias("product_key"))
+    )
+    periods = dated.unionByName(firsts).groupBy("product_id", "key_start")
+    return materialize(periods.agg(F.max("product_key").alias("product_key")))

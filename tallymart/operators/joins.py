@@ -1,34 +1,53 @@
 """Joins on keys that may be hot."""
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
-    """An equi-join whose hot keys on the left are split over many tasks.
+    """An equi-join, with an optional further `condition`, that splits hot keys on the left.
 
     Adaptive execution splits an oversized partition only if both sides come straight from a
     shuffle and the next step does not rely on the join's partitioning. An aggregation or another
     join on the same key, just before or after, silently turns the splitting off. Joining on one
     more column, derived from the key and then dropped, gives this join a partitioning of its own,
-    so both conditions always hold. A side that measures small is still broadcast.
+    so both requirements always hold. A side that measures small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else on
     # Equal keys must hash alike even where the two sides store them in different types.
     lane = F.hash(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys]) > 0
-    joined = left.withColumn("_lane", lane).join(
-        right.withColumn("_lane", lane), [*keys, "_lane"], how
-    )
-    return joined.drop("_lane")
+    left, right = left.withColumn("_lane", lane), right.withColumn("_lane", lane)
+    if condition is None:
+        return left.join(right, [*keys, "_lane"], how).drop("_lane")
+    return _join_by_name(left, right, [*keys, "_lane"], operator.eq, how, condition).drop("_lane")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
-    """An inner, left or anti equi-join in which null matches null. The key columns appear once."""
-    right_names = {name: f"_right_{name}" for name in on}
-    same_keys = [F.col(name).eqNullSafe(F.col(other)) for name, other in right_names.items()]
-    joined = left.join(right.withColumnsRenamed(right_names), same_keys, how)
+    """An inner, left or anti equi-join in which null matches null."""
+    return _join_by_name(left, right, on, F.equal_null, how)
+
+
+def _join_by_name(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    equal: Callable[[Column, Column], Column],
+    how: str,
+    *conditions: Column,
+) -> DataFrame:
+    """Join on columns that have the same names on both sides, keeping only the left ones."""
+    right_names = {key: f"_right_{key}" for key in keys}
+    same_keys = [equal(F.col(key), F.col(other)) for key, other in right_names.items()]
+    joined = left.join(right.withColumnsRenamed(right_names), [*same_keys, *conditions], how)
     return joined.drop(*right_names.values())
 
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import epoch_seconds
 from tallymart.operators.joins import skew_join
+from tallymart.storage.tables import materialize
 
 VERSIONS_PER_SLICE = 128
+# A grid is four numbers, so this many take about 40 MB.
+MAX_BROADCAST_GRIDS = 1_000_000
 
 
 def effective_at(
@@ -31,17 +34,11 @@ def effective_at(
     the versions that touch its slice. Short histories, the usual case, stay in one slice.
     """
     versions = versions.where(F.col(start) <= F.coalesce(end, start))
-    first, last = F.min(epoch_seconds(start)), F.max(epoch_seconds(start))
-    slices = F.ceil(F.count("*") / versions_per_slice)
-    grids = (
-        versions.groupBy(key)
-        .agg(
-            first.alias("_origin"),
-            F.ceil((last - first + 1) / slices).alias("_width"),
-            (slices - 1).alias("_last_slice"),
-        )
-        .where(F.col("_last_slice") > 0)
-    )
+    grids = _slice_grids(versions, key, start, versions_per_slice)
+    not_expired = F.col(at) <= F.col(end) if include_end else F.col(at) < F.col(end)
+    in_force = (F.col(at) >= F.col(start)) & (F.isnull(end) | not_expired)
+    if grids is None:
+        return skew_join(events, versions, key, "left", in_force)
 
     def slice_of(column: str) -> Column:
         unbounded = F.floor((epoch_seconds(column) - F.col("_origin")) / F.col("_width"))
@@ -49,22 +46,35 @@ def effective_at(
         return F.greatest(F.least(unbounded, "_last_slice"), F.lit(0))
 
     sliced_versions = skew_join(versions, grids, key, "left").select(
-        F.col(key).alias("_version_key"),
-        F.explode(F.sequence(slice_of(start), slice_of(end))).alias("_version_slice"),
-        *[name for name in versions.columns if name != key],
+        *versions.columns, F.explode(F.sequence(slice_of(start), slice_of(end))).alias("_slice")
     )
     sliced_events = skew_join(events, grids, key, "left").select(
         *events.columns, slice_of(at).alias("_slice")
     )
-    not_expired = F.col(at) <= F.col(end) if include_end else F.col(at) < F.col(end)
-    in_force = [
-        F.col(key) == F.col("_version_key"),
-        F.col("_slice") == F.col("_version_slice"),
-        F.col(at) >= F.col(start),
-        F.isnull(end) | not_expired,
-    ]
-    joined = sliced_events.join(sliced_versions, in_force, "left")
-    return joined.drop("_slice", "_version_key", "_version_slice")
+    joined = skew_join(sliced_events, sliced_versions, [key, "_slice"], "left", in_force)
+    return joined.drop("_slice")
+
+
+def _slice_grids(versions: DataFrame, key: str, start: str, per_slice: int) -> DataFrame | None:
+    """How to slice each long history, or None when there is none.
+
+    A broadcast saves the events a shuffle, so the grids are counted to see whether one is safe.
+    """
+    first, last = F.min(epoch_seconds(start)), F.max(epoch_seconds(start))
+    slices = F.ceil(F.count("*") / per_slice)
+    grids = (
+        versions.groupBy(key)
+        .agg(
+            first.alias("_origin"),
+            F.ceil((last - first + 1) / slices).alias("_width"),
+            (slices - 1).alias("_last_slice"),
+        )
+        .where(F.col("_last_slice") > 0)
+    )
+    long_histories = grids.count()
+    if long_histories == 0:
+        return None
+    return F.broadcast(grids) if long_histories <= MAX_BROADCAST_GRIDS else grids
 
 
 def latest_at(events: DataFrame, versions: DataFrame, key: str, at: str, start: str) -> DataFrame:
@@ -73,6 +83,7 @@ def latest_at(events: DataFrame, versions: DataFrame, key: str, at: str, start:
     Starts must differ within a key; versions with a null start never apply.
     """
     periods = with_next_moment(versions.where(F.isnotnull(start)), key, start, "_until")
+    periods = materialize(periods)
     return effective_at(events, periods, key, at, start, "_until", include_end=False).drop("_until")
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import days_between
 from tallymart.functions.money import EXACT_COST, or_zero
-from tallymart.model.costing import current_costs, version_end, with_cost_versions
-from tallymart.model.rollups import order_lines, order_year, sum_lines
+from tallymart.model.costing import cost_versions, current_costs, version_end, with_cost_versions
+from tallymart.model.rollups import order_lines, order_year
 from tallymart.operators.temporal import with_earlier_max
 from tallymart.sources import Source, load_sources
+from tallymart.storage.tables import materialize
 
 
 def cost_history_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,20 +47,25 @@ def cost_basis_variance(spark: SparkSession, source: Source) -> DataFrame:
     and are charged once for each. Nothing is rounded.
     """
     src = load_sources(spark, source)
-    moments = sum_lines(order_lines(src), "product_id", "order_date")
-    matched = (
-        with_cost_versions(moments, src)
-        .groupBy("product_id", "order_date", "line_count", "units")
-        .agg(F.count("version_cost").alias("versions"), F.sum("version_cost").alias("unit_costs"))
+    # Each joined row can tell whether it is its line's first or second match, so the rows of a
+    # line never have to be shuffled back together.
+    earlier_matches = (
+        F.when(F.col("order_date") <= F.col("covered_twice"), 2)
+        .when(F.col("order_date") <= F.col("covered"), 1)
+        .otherwise(0)
     )
-    uncovered, overlapped = F.col("versions") == 0, F.col("versions") > 1
-    years = matched.groupBy("product_id", order_year()).agg(
-        F.sum("line_count").alias("line_count"),
-        or_zero(F.sum(F.when(uncovered, F.col("line_count")))).alias("fallback_lines"),
-        or_zero(F.sum(F.when(overlapped, F.col("line_count")))).alias("overlap_lines"),
-        F.sum("units").alias("units"),
-        or_zero(F.sum(F.when(uncovered, F.col("units")))).alias("uncovered_units"),
-        or_zero(F.sum(F.col("unit_costs") * F.col("units"))).alias("covered_cost"),
+    is_first, uncovered = earlier_matches == 0, F.isnull("version_cost")
+    years = (
+        with_cost_versions(order_lines(src), _with_earlier_cover(cost_versions(src)))
+        .groupBy("product_id", order_year())
+        .agg(
+            F.count_if(is_first).alias("line_count"),
+            F.count_if(uncovered).alias("fallback_lines"),
+            F.count_if(earlier_matches == 1).alias("overlap_lines"),
+            F.sum(F.when(is_first, F.col("order_qty"))).alias("units"),
+            or_zero(F.sum(F.when(uncovered, F.col("order_qty")))).alias("uncovered_units"),
+            or_zero(F.sum(F.col("version_cost") * F.col("order_qty"))).alias("covered_cost"),
+        )
     )
     current_cost = F.col("units") * F.col("standard_cost")
     dated_cost = F.col("covered_cost") + F.col("uncovered_units") * F.col("standard_cost")
@@ -73,3 +79,11 @@ def cost_basis_variance(spark: SparkSession, source: Source) -> DataFrame:
         dated_cost.cast(EXACT_COST).alias("dated_cost"),
         (current_cost - dated_cost).cast(EXACT_COST).alias("variance"),
     )
+
+
+def _with_earlier_cover(versions: DataFrame) -> DataFrame:
+    """Add `covered` and `covered_twice`: the latest and second latest end of earlier versions."""
+    history = ("product_id", "version_start")
+    versions = with_earlier_max(versions, *history, {"covered": F.col("version_end")})
+    shared_until = F.when(F.isnotnull("covered"), F.least("covered", "version_end"))
+    return materialize(with_earlier_max(versions, *history, {"covered_twice": shared_until}))

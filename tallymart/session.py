@@ -4,27 +4,37 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that must be in place when the session starts.
+STARTUP = {
     "spark.ui.enabled": "false",
-    # Adaptive execution splits hot join keys and broadcasts a side only after measuring it.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A join hashes instead of sorting once all partitions of one side have measured this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark records average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Cached results get the same merging of small partitions as any other.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A publishing run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a call site for every column expression triples the time spent building plans.
+    # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that give way to whatever the cluster or spark-submit says.
+DEFAULTS = {
+    # Adaptive execution is what splits hot join keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # File sizes understate a table in memory, so they are trusted less than measured sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Cached results get the same merging of small partitions as any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("tallymart").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallymart").config(map={**STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -84,8 +84,9 @@ def test_surrogate_keys_have_no_gaps_and_ignore_input_order(spark, rng):
     assert sorted_rows(keyed) == [(n, key) for key, n in enumerate(sorted(ids), 210)]
 
 
-@pytest.mark.parametrize("versions_per_slice", [1, 4, 1000])
-def test_effective_at_finds_every_version_in_force(spark, rng, versions_per_slice):
+@pytest.mark.parametrize(("per_slice", "max_broadcast"), [(1, 9), (4, 9), (4, 0), (1000, 9)])
+def test_effective_at_finds_versions_in_force(spark, rng, monkeypatch, per_slice, max_broadcast):
+    monkeypatch.setattr("tallymart.operators.temporal.MAX_BROADCAST_GRIDS", max_broadcast)
     starts = [rng.choice([None, *range(100)]) for _ in range(80)]
     ends = [None if rng.random() < 0.1 else (n or 0) + rng.randint(-2, 9) for n in starts]
     versions = [(rng.choice([1, 1, 1, 2, 3]), hour(a), hour(b)) for a, b in zip(starts, ends)]
@@ -94,7 +95,7 @@ def test_effective_at_finds_every_version_in_force(spark, rng, versions_per_slic
         frame(spark, events, "key int, at timestamp_ntz"),
         frame(spark, versions, "key int, start timestamp_ntz, end timestamp_ntz"),
         *("key", "at", "start", "end"),
-        versions_per_slice=versions_per_slice,
+        versions_per_slice=per_slice,
     )
     expected = []
     for key, at in events:

@@ -85,6 +85,7 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(spark):
     totals = rows.groupBy("key").count()
     cluster_in_miniature = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "50",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
