@@ -21,6 +21,9 @@ def skew_join(
     join on the same key, just before or after, silently turns the splitting off. Joining on one
     more column, derived from the key and then dropped, gives this join a partitioning of its own,
     so both requirements always hold. A side that measures small is still broadcast.
+
+    Oversized means several times the median in compressed bytes. Identical rows compress so well
+    that they stand out only when there are hundreds of partitions or more.
     """
     keys = [on] if isinstance(on, str) else on
     # Equal keys must hash alike even where the two sides store them in different types.

@@ -11,16 +11,27 @@ from tallymart.analysis.assortment import top_products_per_territory
 from tallymart.model.facts import sales_rows
 from tallymart.model.rollups import order_totals
 from tallymart.operators.joins import skew_join
-from tallymart.plans.catalog import JOBS
+from tallymart.plans.catalog import JOBS, check_sql
 from tallymart.reports.markets import top_resellers
 from tallymart.reports.periods import best_sales_year
 from tallymart.sources import load_sources
 from tallymart.sources.bucketing import bucket_sources
 from tallymart.storage.tables import cached
-from tests.support import assert_same, settings
+from tests.samples import awkward_tables
+from tests.support import assert_same, run_sql, settings, write_sources
 
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
+# Nothing is broadcast, and a few thousand rows already make a partition oversized.
+CLUSTER_IN_MINIATURE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "50",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 
 @pytest.fixture
 def plan(capsys):
@@ -83,19 +94,20 @@ def test_bucketed_sources_join_orders_without_a_shuffle(spark, shop, plan, tmp_p
 def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(spark):
     rows = spark.range(90_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     totals = rows.groupBy("key").count()
-    cluster_in_miniature = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "50",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    }
 
     def busiest_task(joined) -> int:
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
         return max(row[1] for row in tasks.collect())
 
-    with settings(spark, cluster_in_miniature):
+    with settings(spark, CLUSTER_IN_MINIATURE):
         assert busiest_task(rows.join(totals, "key")) > 30_000
         assert busiest_task(skew_join(rows, totals, "key")) < 6_000
+
+
+@pytest.mark.parametrize("name", ["category_margin", "order_line_costs", "price_realization"])
+def test_results_stay_whole_when_a_hot_product_is_split(spark, plan, tmp_path, name):
+    folder = write_sources(tmp_path, awkward_tables(orders=4000))
+    with settings(spark, CLUSTER_IN_MINIATURE):
+        result = JOBS[name](spark, folder)
+        assert_same(result, run_sql(check_sql(JOBS[name]), folder))
+        assert "skew=true" in plan(result)
