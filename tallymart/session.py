@@ -38,3 +38,8 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for steps that Spark must not merge."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
