@@ -1,0 +1,173 @@
+"""TF-IDF passages and a latent semantic space in which to search them for a set of queries.
+
+Words are lower-cased runs of letters and digits, hashed into a fixed number of terms. A text is cut
+into blocks of 16 words, and every two neighbouring blocks make a passage.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymart.llm import arrays
+from tallymart.llm.corpus import or_empty
+from tallymart.llm.randomised_svd import SPARSE_ROWS, right_singular_vectors
+from tallymart.llm.staging import stage
+
+TERM_BITS = 20
+# The term that pads the last block of a text. It has no weight.
+BLANK = 1 << TERM_BITS
+BLOCK_WORDS = 16
+PASSAGE_WORDS = 2 * BLOCK_WORDS
+PASSAGES_PER_PRODUCT = 256
+SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+
+
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and each text's bounds among them."""
+    ascii_punctuation = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
+    return arrays.hash_words(ascii_punctuation, SEPARATORS)
+
+
+def inverse_frequencies(docs: DataFrame) -> np.ndarray:
+    """Every term's inverse frequency among the blocks of all documents. Its size is fixed."""
+    counts = (
+        docs.select(or_empty().alias("text"))
+        .mapInArrow(_count_terms, "term bigint, blocks bigint")
+        .groupBy("term")
+        .agg(F.sum("blocks").alias("blocks"))
+        .toArrow()
+    )
+    blocks = np.zeros(BLANK + 1)
+    blocks[counts["term"].to_numpy()] = counts["blocks"].to_numpy()
+    idf = 1 + np.log((blocks[BLANK] + 1) / (blocks + 1))
+    idf[BLANK] = 0
+    return idf.astype(np.float32)
+
+
+def sample_passages(docs: DataFrame, size: int) -> DataFrame:
+    """The `terms` of the middle passage of about `size` documents, chosen by hash."""
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), max(docs.count(), 1)) < size
+    texts = docs.where(chosen).select(or_empty().alias("text"))
+    return stage(texts.mapInArrow(_middle_passages, "terms array<int>").distinct())
+
+
+@dataclass(frozen=True)
+class LatentSpace:
+    """A basis over the queries' vocabulary, and the queries in it."""
+
+    idf: np.ndarray
+    # Each term's row in `vectors`. Terms outside the vocabulary share the last row, of zeros.
+    rows: np.ndarray
+    vectors: np.ndarray
+    queries: np.ndarray
+    query_norms: np.ndarray
+
+    def search(
+        self, words: np.ndarray, bounds: np.ndarray, min_cosine: float
+    ) -> Iterator[tuple[int, int, int]]:
+        """The text, first word and query of each passage that is near a query.
+
+        Dot products are taken in the latent space and divided by the passage's full length, so that
+        words unknown to the space still count against it. A query much shorter than a passage
+        cannot reach a high cosine; it needs only half of what its exact copy would score.
+        """
+        blocks, block_bounds = _blocks(words, bounds)
+        passages = arrays.ranges(block_bounds[:-1], np.diff(block_bounds) - 1)
+        for start in range(0, len(passages), PASSAGES_PER_PRODUCT):
+            firsts = passages[start : start + PASSAGES_PER_PRODUCT]
+            terms, local = blocks[firsts[0] : firsts[-1] + 2], firsts - firsts[0]
+            folded = np.zeros((len(terms), self.vectors.shape[1]), np.float32)
+            for column in self.rows[terms.T]:
+                folded += self.vectors.take(column, axis=0)
+            products = (folded[local] + folded[local + 1]) @ self.queries.T
+            norms = _norms(np.hstack([terms[local], terms[local + 1]]), self.idf)
+            needed = np.minimum(min_cosine * norms[:, None], self.query_norms / 2)
+            for passage, query in zip(*np.nonzero(products > needed)):
+                text = np.searchsorted(block_bounds, firsts[passage], "right") - 1
+                yield int(text), int(firsts[passage] - block_bounds[text]) * BLOCK_WORDS, int(query)
+
+
+def fit_space(
+    queries: Sequence[np.ndarray], sample: DataFrame, idf: np.ndarray, rank: int
+) -> LatentSpace:
+    """Factorise the TF-IDF rows of the queries and of a sample of passages, weighted alike in all.
+
+    Queries are given as word hashes. The sample shows which of their words go together in the
+    corpus, and their own rows keep rare words in the space, which the corpus alone would lose.
+    """
+    query_terms = [_terms(words) for words in queries]
+    vocabulary = np.unique(np.concatenate(query_terms))
+    rows = np.full(BLANK + 1, -1, np.int32)
+    rows[vocabulary] = np.arange(len(vocabulary))
+
+    own = sample.sparkSession.createDataFrame(pa.table({"terms": query_terms}))
+    weight = F.lit(max(sample.count() / len(queries), 1) ** 0.5)
+    passages = sample.withColumn("weight", F.lit(1.0)).union(own.withColumn("weight", weight))
+    matrix = stage(passages.mapInArrow(partial(_tf_idf, idf=idf, rows=rows), SPARSE_ROWS))
+    basis = right_singular_vectors(matrix, len(vocabulary), rank)
+
+    vectors = np.vstack([basis * idf[vocabulary, None], np.zeros(basis.shape[1])], dtype=np.float32)
+    norms = np.concatenate([_norms(terms[None], idf) for terms in query_terms])
+    folded = np.stack([vectors[rows[terms]].sum(axis=0) for terms in query_terms]) / norms[:, None]
+    # Dividing by the share of a query that the space retains lets its exact copy score 1.
+    retained = np.maximum((folded**2).sum(axis=1, keepdims=True), 1e-6)
+    return LatentSpace(idf, rows, vectors, folded / retained, norms)
+
+
+def _terms(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - TERM_BITS)).astype(np.int32)
+
+
+def _blocks(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of every block, at least two for each text, and each text's bounds among them."""
+    lengths = np.diff(bounds)
+    block_bounds = arrays.bounds_of(np.maximum(-(-lengths // BLOCK_WORDS), 2))
+    terms = np.full(block_bounds[-1] * BLOCK_WORDS, BLANK, np.int32)
+    terms[arrays.ranges(block_bounds[:-1] * BLOCK_WORDS, lengths)] = _terms(words)
+    return terms.reshape(-1, BLOCK_WORDS), block_bounds
+
+
+def _norms(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The length of each row's TF-IDF vector."""
+    terms = np.sort(passages, axis=1)
+    firsts = np.flatnonzero(np.diff(terms, axis=1, prepend=-1))
+    weights = idf[terms.ravel()[firsts]] * np.diff(firsts, append=terms.size)
+    return np.sqrt(np.bincount(firsts // terms.shape[1], weights**2)).astype(np.float32)
+
+
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks that hold each term, and under `BLANK` the number of all blocks."""
+    counts = np.zeros(BLANK + 1, np.int64)
+    for batch in arrays.slices(batches, "text"):
+        blocks = np.sort(_blocks(*words_of(batch["text"]))[0], axis=1)
+        np.add.at(counts, blocks[(np.diff(blocks, axis=1, prepend=-1) != 0) & (blocks != BLANK)], 1)
+        counts[BLANK] += len(blocks)
+    seen = np.flatnonzero(counts)
+    yield pa.record_batch({"term": seen, "blocks": counts[seen]})
+
+
+def _middle_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.slices(batches, "text"):
+        blocks, bounds = _blocks(*words_of(batch["text"]))
+        seconds = (bounds[:-1] + bounds[1:]) // 2
+        yield pa.record_batch({"terms": list(np.hstack([blocks[seconds - 1], blocks[seconds]]))})
+
+
+def _tf_idf(
+    batches: Iterable[pa.RecordBatch], idf: np.ndarray, rows: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Each passage's vector, of the length `weight`, without the terms that have no row."""
+    for batch in filter(len, batches):
+        columns, values = [], []
+        for listed, weight in zip(batch["terms"], batch["weight"].to_pylist()):
+            terms = listed.values.to_numpy()
+            known = terms[rows[terms] >= 0]
+            columns.append(rows[known])
+            values.append(idf[known] * (weight / max(_norms(terms[None], idf)[0], 1)))
+        yield pa.record_batch({"columns": columns, "values": values})
