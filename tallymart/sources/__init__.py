@@ -1,9 +1,10 @@
 """The order database extract: declared schemas and checked loading."""
 
 from tallymart.sources.loader import CatalogSources, FolderSources, Source, Sources, load_sources
-from tallymart.sources.schemas import SOURCE_NAMES, TABLES, SchemaError
+from tallymart.sources.schemas import ORDER_TABLES, SOURCE_NAMES, TABLES, SchemaError
 
 __all__ = [
+    "ORDER_TABLES",
     "SOURCE_NAMES",
     "TABLES",
     "CatalogSources",

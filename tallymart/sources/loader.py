@@ -4,10 +4,21 @@ import hashlib
 import os
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tallymart.sources.schemas import SOURCE_NAMES, STACKED, TABLES, SchemaError, check_schema
+from pyspark.sql.types import StructField
+
+from tallymart.functions.dates import moment
+from tallymart.sources.footers import check_files
+from tallymart.sources.schemas import (
+    SCHEMAS,
+    SOURCE_NAMES,
+    STACKED,
+    TABLES,
+    SchemaError,
+    check_schema,
+)
 from tallymart.storage import files
 
 
@@ -23,7 +34,7 @@ class Sources(ABC):
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """One of the twelve stored tables, whole."""
+        """One of the stored tables or change logs, whole."""
         if name not in self._tables:
             self._tables[name] = self._open(name)
         return self._tables[name]
@@ -33,9 +44,10 @@ class Sources(ABC):
         for name in TABLES:
             self.table(name)
 
-    def version(self) -> str:
-        """A digest that changes when the files behind any table do."""
-        return hashlib.sha256("\n".join(map(self._fingerprint, TABLES)).encode()).hexdigest()
+    def version(self, *tables: str) -> str:
+        """A digest that changes when the files behind any of these tables do, by default all."""
+        fingerprints = map(self._fingerprint, tables or TABLES)
+        return hashlib.sha256("\n".join(fingerprints).encode()).hexdigest()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SOURCE_NAMES:
@@ -78,11 +90,11 @@ class FolderSources(Sources):
 
     def _open(self, table: str) -> DataFrame:
         path = self.path(table)
-        stamp = files.stamp(self.spark, path)
-        if stamp not in self._checked:
-            check_schema(table, self.spark.read.parquet(path).schema)
-            self._checked.add(stamp)
-        return self.spark.read.schema(TABLES[table]).parquet(path).select(TABLES[table].names)
+        fingerprint = files.fingerprint(self.spark, path)
+        if fingerprint not in self._checked:
+            check_files(self.spark, path, table)
+            self._checked.add(fingerprint)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(path).select(SCHEMAS[table].names)
 
     def _fingerprint(self, table: str) -> str:
         return files.fingerprint(self.spark, self.path(table))
@@ -100,10 +112,26 @@ class CatalogSources(Sources):
             raise SchemaError(f"table {table} is missing from {self.database}")
         rows = self.spark.table(f"{self.database}.{table}")
         check_schema(table, rows.schema)
-        return rows.select([F.col(field.name).cast(field.dataType) for field in TABLES[table]])
+        zoned = {name.lower() for name, kind in rows.dtypes if kind == "timestamp"}
+
+        def conform(field: StructField) -> Column:
+            """A cast would read an instant in the session's zone. Like Parquet files, use UTC."""
+            if field.name in zoned:
+                since = F.unix_micros(field.name)
+                return F.timestamp_add("MICROSECOND", since, moment("1970-01-01")).alias(field.name)
+            return F.col(field.name).cast(field.dataType)
+
+        return rows.select([conform(field) for field in SCHEMAS[table]])
 
     def _fingerprint(self, table: str) -> str:
-        return " ".join([self.database, *sorted(self.table(table).inputFiles())])
+        """A sum of hashes over the table's files or, where it has none, over its rows."""
+        rows = self.spark.table(f"{self.database}.{table}")
+        try:
+            file = rows.metadataColumn("_metadata")
+            rows = rows.select(file.file_path, file.file_modification_time).distinct()
+        except AnalysisException:
+            rows = self.table(table)
+        return f"{self.database} {rows.agg(F.sum(F.xxhash64('*').cast('decimal(20)'))).first()[0]}"
 
 
 Source = str | os.PathLike | Sources

@@ -1,4 +1,4 @@
-"""The twelve stored tables and the seventeen sources they hold."""
+"""The twelve stored tables, the seventeen sources they hold, and the three change logs."""
 
 from typing import NamedTuple
 
@@ -69,6 +69,23 @@ TABLES = {
 }
 
 
+def _log(**columns: T.DataType) -> T.StructType:
+    return _table(change_id=ID, **columns, change_date=MOMENT, modified_date=MOMENT)
+
+
+# Only the jobs on customer history need these.
+CHANGE_LOGS = {
+    "business_entity_change": _log(
+        business_entity_id=ID, name=TEXT, first_name=TEXT, middle_name=TEXT, last_name=TEXT
+    ),
+    "business_entity_address_change": _log(
+        business_entity_id=ID, address_id=ID, linked=T.BooleanType()
+    ),
+    "address_change": _log(address_id=ID, city=TEXT, state_province_id=ID, postal_code=TEXT),
+}
+SCHEMAS = TABLES | CHANGE_LOGS
+
+
 class Stacked(NamedTuple):
     """A source kept as the rows of one `kind` in a table that it shares with others."""
 
@@ -93,6 +110,7 @@ STACKED = {
     "product_model": Stacked("code_list", ("code_id AS product_model_id", "name")),
 }
 
+ORDER_TABLES = ("sales_order_header", "sales_order_detail")
 STACKED_TABLES = frozenset(source.table for source in STACKED.values())
 SOURCE_NAMES = (*(table for table in TABLES if table not in STACKED_TABLES), *STACKED)
 
@@ -105,7 +123,7 @@ def check_schema(table: str, stored: T.StructType) -> None:
     """Raise SchemaError unless every declared column can be read without losing anything."""
     stored_types = {field.name.lower(): field.dataType for field in stored}
     faults = []
-    for field in TABLES[table]:
+    for field in SCHEMAS[table]:
         found = stored_types.get(field.name)
         if found is None:
             faults.append(f"{table}.{field.name} is missing")

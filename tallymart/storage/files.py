@@ -3,8 +3,12 @@
 import fnmatch
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What a file system's own failures arrive as.
+StoreError = Py4JJavaError
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path object for a path."""
@@ -18,18 +22,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def stamp(spark: SparkSession, path: str) -> str:
-    """A cheap text that changes when the file is rewritten or the folder's entries change."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes with a path's time, and with the number or size of the files below it."""
     system, location = resolve(spark, path)
-    status = system.getFileStatus(location)
-    return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+    status, content = system.getFileStatus(location), system.getContentSummary(location)
+    sizes = f"{content.getFileCount()}:{content.getLength()}"
+    return f"{status.getPath()}:{status.getModificationTime()}:{sizes}"
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A `stamp` that also covers the number and size of all files below a folder."""
-    system, location = resolve(spark, path)
-    content = system.getContentSummary(location)
-    return f"{stamp(spark, path)}:{content.getFileCount()}:{content.getLength()}"
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    (system, location), (_, destination) = resolve(spark, path), resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise FileExistsError(f"{target} was created by another writer")
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -56,14 +62,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that readers see either all of it or no file at all."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place. A reader may find it incomplete meanwhile."""
     system, location = resolve(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was created by another writer")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file so that readers see either all of it or no file at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    move(spark, draft, path)

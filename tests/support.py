@@ -16,9 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymart import build_session
-from tallymart.sources import TABLES
+from tallymart.sources.schemas import SCHEMAS
 from tallymart.storage import files
 
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def start_session(folder: Path) -> SparkSession:
     """A local session in a zone with daylight saving, which no result may depend on."""
@@ -46,7 +51,7 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFr
 
 def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows as a source table. Dates and amounts may be text, and trailing nulls left out."""
-    schema = to_arrow_schema(TABLES[table])
+    schema = to_arrow_schema(SCHEMAS[table])
 
     def parse(value, field: pa.Field):
         if isinstance(value, str) and pa.types.is_timestamp(field.type):
@@ -62,7 +67,7 @@ def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
 def write_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write a source folder in which the tables not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in TABLES:
+    for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -70,8 +75,8 @@ def write_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the tables in a source folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for file in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return pa.table(database.sql(sql))
 
 

@@ -70,3 +70,27 @@ def test_jobs_run_on_a_catalog_database(spark, shop):
     assert_same(best_month_per_year(spark, database), best_month_per_year(spark, shop))
     with pytest.raises(SchemaError, match="sales_customer is missing from shop"):
         database.check()
+
+
+@pytest.mark.parametrize("faulty", [0, 3])
+@pytest.mark.parametrize("scheme", ["", "viewfs://mounted"])
+def test_a_column_missing_from_any_one_file_is_named(spark, tmp_path, faulty, scheme):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.linkFallback", "file:///")
+    folder, products = tmp_path / "a b" / "product", arrow_table("product", SHOP["product"])
+    folder.mkdir(parents=True)
+    for part in range(5):
+        rows = products.drop_columns("color") if part == faulty else products
+        pq.write_table(rows, folder / f"part-{part}.parquet")
+    with pytest.raises(SchemaError, match=r"product\.color is missing"):
+        load_sources(spark, f"{scheme}{folder.parent}").table("product")
+
+
+def test_zoned_timestamps_in_a_catalog_are_read_in_utc(spark):
+    spark.sql("CREATE DATABASE zoned")
+    price = "SELECT 1L product_id, TIMESTAMP '2021-01-01 00:00:00Z' start_date, 2.5 list_price"
+    spark.sql(price).write.saveAsTable("zoned.product_list_price_history")
+    database = CatalogSources(spark, "zoned")
+    assert rows_of(database.product_list_price_history) == [(1, datetime(2021, 1, 1), 2.5)]
+    version = database.version("product_list_price_history")
+    spark.sql(price).write.insertInto("zoned.product_list_price_history")
+    assert database.version("product_list_price_history") != version
