@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 from tallymart.incremental.fact import FactLoader
 from tallymart.incremental.monthly import MonthlySales
-from tallymart.incremental.product_keys import StableProductDimension
+from tallymart.incremental.product_keys import PRODUCT_TABLES, StableProductDimension
 from tallymart.incremental.shipments import ShipmentFact
 from tallymart.model.dimensions import product_versions
+from tallymart.operators.joins import skew_join
 from tallymart.plans.catalog import GROUPS, JOBS, STREAMS
 from tallymart.plans.publish import RESULTS, publish_results
 from tallymart.session import build_session
-from tallymart.sources import SchemaError, Sources, load_sources
+from tallymart.sources import ORDER_TABLES, SchemaError, Sources, load_sources
+from tallymart.storage.loads import LoadConflict
 from tallymart.storage.tables import scratch_scope, write_table
 from tallymart.streaming.feed import read_stream
 
@@ -34,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope():
             args.command(args)
-    except (UsageError, SchemaError) as error:
+    except (UsageError, SchemaError, LoadConflict) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -115,14 +117,22 @@ def _load(args: argparse.Namespace) -> None:
             FactLoader(src, path).apply(args.number, *_orders(src))
         case "fact_shipment":
             ShipmentFact(spark, path).apply(args.number, *_orders(src))
+            _count_left_out(src)
         case "monthly_sales":
             MonthlySales(spark, path).apply(args.number, *_orders(src))
+            _count_left_out(src)
         case "dim_product_stable_keys":
-            StableProductDimension(spark, path).apply(args.number, product_versions(src))
+            versions, origin = product_versions(src), src.version(*PRODUCT_TABLES)
+            StableProductDimension(spark, path).apply(args.number, versions, origin)
 
 
-def _orders(src: Sources) -> tuple[DataFrame, DataFrame]:
-    return src.sales_order_header, src.sales_order_detail
+def _orders(src: Sources) -> tuple[DataFrame, DataFrame, str]:
+    return src.sales_order_header, src.sales_order_detail, src.version(*ORDER_TABLES)
+
+
+def _count_left_out(src: Sources) -> None:
+    alone = skew_join(src.sales_order_detail, src.sales_order_header, "sales_order_id", "left_anti")
+    print(f"{alone.count()} lines were left out because the batch has no header for them")
 
 
 def _stream(args: argparse.Namespace) -> None:

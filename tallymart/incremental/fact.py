@@ -6,54 +6,57 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import moment
 from tallymart.model.costing import with_current_cost
 from tallymart.model.facts import FACT_SCHEMA, fact_rows, header_keys
-from tallymart.operators.joins import key_ranges, skew_join
+from tallymart.operators.joins import skew_join
 from tallymart.operators.ranking import top_per_group
-from tallymart.sources import TABLES, Source, Sources, load_sources
+from tallymart.sources import ORDER_TABLES, TABLES, Source, Sources, load_sources
 from tallymart.storage.loads import LoadedTable, MergeTable
+from tallymart.storage.ranges import KeyRanges
 from tallymart.storage.tables import cached, scratch_folder
 
-ORDER, LINE = "sales_order_id", "sales_order_detail_id"
+HEADERS, LINES = ORDER_TABLES
+ORDER, LINE, LINE_KEY = "sales_order_id", "sales_order_detail_id", "sales_order_line_key"
 
 
 class FactLoader:
     """Appends each line to the fact at `path` in the load by which it and its header are both in.
 
-    Two tables beside the fact carry state between loads: `<path>_headers`, every header so far,
-    and `<path>_waiting`, the lines still without one. Products, customers and territories come
-    from `src`. Copies of a line add nothing unless `keep_repeats` is set.
+    Two tables in `<path>/_state` carry over between loads: every header so far, and the lines still
+    without one. All three are kept by ranges of their ids, and a load reads only the ranges of its
+    own rows. Products, customers and territories come from `src`. Copies of a line add nothing
+    unless `keep_repeats` is set.
     """
 
     def __init__(self, src: Sources, path: str, keep_repeats: bool = False):
         self._src, self._keep_repeats = src, keep_repeats
-        self.fact = LoadedTable(src.spark, path, f"{FACT_SCHEMA}, load_number bigint")
-        self.headers = LoadedTable(src.spark, f"{path}_headers", TABLES["sales_order_header"])
-        self.waiting = MergeTable(src.spark, f"{path}_waiting", TABLES["sales_order_detail"])
+        spark, columns, state = src.spark, f"{FACT_SCHEMA}, load_number bigint", f"{path}/_state"
+        self.fact = LoadedTable(spark, path, columns, range_key=LINE_KEY)
+        self.headers = LoadedTable(spark, f"{state}/headers", TABLES[HEADERS], range_key=ORDER)
+        self.waiting = MergeTable(spark, f"{state}/waiting", TABLES[LINES], range_key=ORDER)
 
-    def apply(self, load: int, headers: DataFrame, lines: DataFrame) -> None:
+    def apply(self, load: int, headers: DataFrame, lines: DataFrame, origin: str = "") -> None:
         """Merge one batch. The fact is written last, so a load that it holds is complete."""
-        if self.fact.has(load):
+        if self.fact.has(load, origin):
             return
-        stopped = set(self.headers.loads()) - {*self.fact.loads(), load}
-        if stopped:
-            raise ValueError(f"load {min(stopped)} was stopped halfway and must be run again first")
-        self.headers.write(load, headers)
-        ranges = key_ranges(lines, ORDER, LINE)
-        earlier = self.headers.read(before=load).where(ranges[ORDER])
+        begun = self.headers.latest()
+        if begun not in (self.fact.latest(), load):
+            raise ValueError(f"load {begun} was stopped halfway and must be run again first")
+        self.headers.write(load, headers, origin)
+        orders = KeyRanges(lines.select(ORDER).union(headers.select(ORDER)), ORDER)
+        earlier = self.headers.read_ranges(orders, before=load)
         earlier = earlier.join(lines.select(ORDER).distinct(), ORDER, "left_semi")
         # Of a header that was sent twice, the later version counts.
         known = top_per_group(earlier.unionByName(headers), [ORDER], [F.desc("modified_date")], 1)
 
-        open_lines = self.waiting.read(before=load).unionByName(lines)
+        open_lines = self.waiting.read_ranges(orders, before=load).unionByName(lines)
         if not self._keep_repeats:
-            loaded = self.fact.read().select(F.col("sales_order_line_key").alias(LINE))
-            open_lines = open_lines.dropDuplicates([LINE])
-            open_lines = open_lines.join(loaded.where(ranges[LINE]), LINE, "left_anti")
+            loaded = self.fact.read_ranges(KeyRanges(lines, LINE)).select(LINE_KEY).toDF(LINE)
+            open_lines = open_lines.dropDuplicates([LINE]).join(loaded, LINE, "left_anti")
 
         matched = skew_join(open_lines, header_keys(known, self._src), ORDER, "left")
         with cached(matched):
-            self.waiting.write(load, matched.where(F.isnull("order_date_key")))
+            self.waiting.replace_ranges(load, orders, matched.where(F.isnull("order_date_key")))
             rows = fact_rows(with_current_cost(matched, self._src))
-            self.fact.write(load, rows.withColumn("load_number", F.lit(load)))
+            self.fact.write(load, rows.withColumn("load_number", F.lit(load)), origin)
 
 
 def fact_sales_incremental(
@@ -62,17 +65,19 @@ def fact_sales_incremental(
     """Backfill the incrementally kept sales fact, one batch per year in which rows were entered.
 
     A restart continues with the first unfinished year. Returns one row per line, with the year of
-    the batch that loaded it. Use `FactLoader` on the same table for the batches that follow.
+    the batch that loaded it. A rerun on changed orders raises LoadConflict: use `FactLoader` on the
+    same table for the batches that follow.
     """
     src = load_sources(spark, source)
     loader = FactLoader(src, f"{output or scratch_folder(spark)}/fact_sales_incremental")
     headers, lines = src.sales_order_header, src.sales_order_detail
+    origin = src.version(*ORDER_TABLES)
     entered = headers.select("modified_date").union(lines.select("modified_date"))
     for year in sorted(entered.agg(F.collect_set(F.year("modified_date"))).first()[0]):
         in_year = F.col("modified_date").between(
             moment(f"{year:04}-01-01"), moment(f"{year:04}-12-31 23:59:59.999999")
         )
-        loader.apply(year, headers.where(in_year), lines.where(in_year))
+        loader.apply(year, headers.where(in_year), lines.where(in_year), origin)
     return loader.fact.read().select(
         "sales_order_line_key",
         "customer_key",

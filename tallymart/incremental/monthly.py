@@ -7,7 +7,7 @@ from tallymart.functions.dates import moment, month_start
 from tallymart.functions.money import or_zero
 from tallymart.model.rollups import sum_lines
 from tallymart.operators.joins import null_safe_join
-from tallymart.sources import Source, load_sources
+from tallymart.sources import ORDER_TABLES, Source, load_sources
 from tallymart.storage.loads import MergeTable
 from tallymart.storage.tables import scratch_folder
 
@@ -21,7 +21,7 @@ class MonthlySales:
     def __init__(self, spark: SparkSession, path: str):
         self.table = MergeTable(spark, path, SCHEMA, "order_month")
 
-    def apply(self, load: int, headers: DataFrame, lines: DataFrame) -> None:
+    def apply(self, load: int, headers: DataFrame, lines: DataFrame, origin: str = "") -> None:
         """Add newly entered lines to their orders' months and leave all other months untouched."""
         added = (
             sum_lines(lines, "sales_order_id")
@@ -29,7 +29,7 @@ class MonthlySales:
             .groupBy(month_start("order_date").alias("order_month"), "territory_id")
             .agg(F.sum("sales").alias("total_sales"), F.sum("line_count").alias("line_count"))
         )
-        self.table.add(load, added, ["total_sales", "line_count"])
+        self.table.add(load, added, ["total_sales", "line_count"], origin)
 
     def restatement(self, load: int) -> DataFrame:
         """Every row's sales before and after a load, and the number of lines that it added."""
@@ -45,10 +45,14 @@ class MonthlySales:
 def monthly_sales_restatement(
     spark: SparkSession, source: Source, output: str | None = None, cutoff: str = "2024-07-01"
 ) -> DataFrame:
-    """Store monthly sales as they stood at `cutoff`, merge in later lines and show what moved."""
+    """Store monthly sales as they stood at `cutoff`, merge in later lines and show what moved.
+
+    A rerun on changed orders or with another cutoff raises LoadConflict.
+    """
     src = load_sources(spark, source)
     sales = MonthlySales(spark, f"{output or scratch_folder(spark)}/monthly_sales")
     closed = F.col("modified_date") < moment(cutoff)
-    sales.apply(1, src.sales_order_header, src.sales_order_detail.where(closed))
-    sales.apply(2, src.sales_order_header, src.sales_order_detail.where(~closed))
+    origin = f"{src.version(*ORDER_TABLES)} {cutoff}"
+    sales.apply(1, src.sales_order_header, src.sales_order_detail.where(closed), origin)
+    sales.apply(2, src.sales_order_header, src.sales_order_detail.where(~closed), origin)
     return sales.restatement(2)

@@ -11,6 +11,7 @@ from tallymart.sources import Source, load_sources
 from tallymart.storage.loads import LoadedTable
 from tallymart.storage.tables import scratch_folder
 
+PRODUCT_TABLES = ("product", "product_cost_history", "code_list")
 SCHEMA = """
     product_key bigint, product_id bigint, version_start timestamp_ntz, sku string, product string,
     standard_cost decimal(19,4), subcategory string, load_number int
@@ -23,25 +24,30 @@ class StableProductDimension:
     def __init__(self, spark: SparkSession, path: str):
         self.table = LoadedTable(spark, path, SCHEMA)
 
-    def apply(self, load: int, versions: DataFrame) -> None:
+    def apply(self, load: int, versions: DataFrame, origin: str = "") -> None:
         """Add those rows of `product_versions` whose product and start are not stored yet."""
-        if self.table.has(load):
+        if self.table.has(load, origin):
             return
         stored = self.table.read()
         last_key = stored.agg(F.max("product_key")).first()[0]
         new = null_safe_join(versions, stored, ["product_id", "version_start"], "anti")
         keyed = with_product_key(new, FIRST_PRODUCT_KEY if last_key is None else last_key + 1)
-        self.table.write(load, keyed.withColumn("load_number", F.lit(load)))
+        self.table.write(load, keyed.withColumn("load_number", F.lit(load)), origin)
 
 
 def dim_product_stable_keys(
     spark: SparkSession, source: Source, output: str | None = None, cutoff: str = "2024-01-01"
 ) -> DataFrame:
-    """Store the product dimension as of `cutoff`, then add later versions without renumbering."""
-    versions = product_versions(load_sources(spark, source))
+    """Store the product dimension as of `cutoff`, then add later versions without renumbering.
+
+    A rerun on changed products or with another cutoff raises LoadConflict: use
+    `StableProductDimension` on the same table for the loads that follow.
+    """
+    src = load_sources(spark, source)
+    versions, origin = product_versions(src), f"{src.version(*PRODUCT_TABLES)} {cutoff}"
     path = f"{output or scratch_folder(spark)}/dim_product_stable_keys"
     dimension = StableProductDimension(spark, path)
     start = F.col("version_start")
-    dimension.apply(1, versions.where(start.isNull() | (start < moment(cutoff))))
-    dimension.apply(2, versions)
+    dimension.apply(1, versions.where(start.isNull() | (start < moment(cutoff))), origin)
+    dimension.apply(2, versions, origin)
     return dimension.table.read()

@@ -3,36 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import date_key, month_start
+from tallymart.functions.dates import date_key
 from tallymart.operators.joins import skew_join
 from tallymart.storage.loads import MergeTable
+from tallymart.storage.ranges import KeyRanges
 from tallymart.storage.tables import materialize
 
 KEY = "sales_order_line_key"
 VALUES = ["order_date_key", "ship_date_key", "sales_amount"]
 SCHEMA = """
     sales_order_line_key bigint, order_date_key int, ship_date_key int, sales_amount decimal(19,6),
-    merge_action string, order_month date
+    merge_action string
 """
 
 
 class ShipmentFact:
-    """One row per order line, stored at `path` by order month, which never changes for a line.
+    """One row per order line, stored at `path` by ranges of the line id, which never changes.
 
     merge_action is 'inserted' or 'updated' on a row that a merge added or changed, and
     'unchanged' on one that is still as the first load stored it. Nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, SCHEMA, "order_month")
+        self.table = MergeTable(spark, path, SCHEMA, range_key=KEY)
 
-    def apply(self, load: int, headers: DataFrame, lines: DataFrame) -> None:
+    def apply(self, load: int, headers: DataFrame, lines: DataFrame, origin: str = "") -> None:
         """Upsert an extract's distinct lines that have a header in it.
 
-        Only months with a new or changed row are rewritten, so merging the same extract again
+        Only ranges with a new or changed row are rewritten, so merging the same extract again
         changes nothing, even under a new load number.
         """
-        if self.table.has(load):
+        if self.table.has(load, origin):
             return
         lines = lines.select("sales_order_detail_id", "sales_order_id", "line_total").distinct()
         extract = skew_join(lines, headers, "sales_order_id").select(
@@ -40,19 +41,19 @@ class ShipmentFact:
             date_key("order_date").alias("order_date_key"),
             date_key("ship_date").alias("ship_date_key"),
             F.col("line_total").alias("sales_amount"),
-            month_start("order_date").alias("order_month"),
         )
-        if self.table.loads():
-            self.table.upsert(load, self._changes(materialize(extract)), KEY)
+        if self.table.latest() is not None:
+            self.table.upsert(load, self._changes(materialize(extract)), KEY, origin)
         else:
-            self.table.write(load, extract.withColumn("merge_action", F.lit("unchanged")))
+            self.table.write(load, extract.withColumn("merge_action", F.lit("unchanged")), origin)
 
     def read(self) -> DataFrame:
         """The merged fact."""
-        return self.table.read().drop("order_month")
+        return self.table.read()
 
     def _changes(self, extract: DataFrame) -> DataFrame:
-        stored = self.table.read_partitions_of(extract).select(KEY, F.struct(VALUES).alias("old"))
+        stored = self.table.read_ranges(KeyRanges(extract, KEY))
+        stored = stored.select(KEY, F.struct(VALUES).alias("old"))
         differs = F.col("old") != F.struct(VALUES)
         action = F.when(F.isnull("old"), "inserted").when(differs, "updated")
         compared = extract.join(stored, KEY, "left").withColumn("merge_action", action)

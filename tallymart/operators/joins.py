@@ -13,6 +13,7 @@ def skew_join(
     on: str | list[str],
     how: str = "inner",
     condition: Column | None = None,
+    spread_nulls_by: str | None = None,
 ) -> DataFrame:
     """An equi-join, with an optional further `condition`, that splits hot keys on the left.
 
@@ -24,11 +25,17 @@ def skew_join(
 
     Oversized means several times the median in compressed bytes. Identical rows compress so well
     that they stand out only when there are hundreds of partitions or more.
+
+    A null key matches nothing, so rows that have one may go to any task. `spread_nulls_by` names a
+    column on the left by which a left join deals them out, however many or few they are.
     """
     keys = [on] if isinstance(on, str) else on
     # Equal keys must hash alike even where the two sides store them in different types.
-    lane = F.hash(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys]) > 0
-    left, right = left.withColumn("_lane", lane), right.withColumn("_lane", lane)
+    lane = F.hash(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys]) % 2
+    right = right.withColumn("_lane", lane)
+    if spread_nulls_by:
+        lane = F.when(F.isnull(keys[0]), F.hash(spread_nulls_by)).otherwise(lane)
+    left = left.withColumn("_lane", lane)
     if condition is None:
         return left.join(right, [*keys, "_lane"], how).drop("_lane")
     return _join_by_name(left, right, [*keys, "_lane"], operator.eq, how, condition).drop("_lane")
@@ -52,13 +59,3 @@ def _join_by_name(
     same_keys = [equal(F.col(key), F.col(other)) for key, other in right_names.items()]
     joined = left.join(right.withColumnsRenamed(right_names), [*same_keys, *conditions], how)
     return joined.drop(*right_names.values())
-
-
-def key_ranges(batch: DataFrame, *keys: str) -> dict[str, Column]:
-    """For each key, a filter to the range that it spans in a batch.
-
-    Applied to a large stored table before joining the batch to it, the filter reaches the scan.
-    Where ids rise over time, Parquet statistics then skip nearly all that earlier batches wrote.
-    """
-    bounds = batch.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
-    return {key: F.col(key).between(*map(F.lit, ends)) for key, ends in zip(keys, bounds)}

@@ -1,179 +1,263 @@
 """Parquet tables that are filled load by load and survive a stop at any point.
 
 Load n is written to the folder `load=n` and counts only once the marker `_loads/n.done` exists. A
-load that was cut short is invisible and gets overwritten by its retry. A finished load is never
-written again, so applying one twice changes nothing. Loads are numbered in rising order by a
-single writer.
+load that was cut short is invisible and is set aside by its retry. A finished load is never written
+again, so applying one twice changes nothing. Loads are numbered in rising order by a single writer.
 
-A marker holds the table's schema and, where loads replace earlier rows, the folders still in use.
+A marker holds the table's schema, the folders in use and the load's `origin`, a text by which the
+caller identifies its input. `_loads/latest` points to the last marker, so none has to be listed.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from tallymart.storage import files
-from tallymart.storage.tables import cached
+from tallymart.storage.ranges import KeyRanges, range_of
+from tallymart.storage.tables import cached, write_folder
 
 Schema = StructType | str
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Folders relative to a table, oldest first, and how often the rows in each have been folded.
+Folders = dict[str, int]
+RANGE_COLUMN = "key_range"
+
+
+class LoadConflict(ValueError):
+    """A load's number has been used for other input."""
 
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that loads or a stream have written to `path`."""
-    loads = _finished_loads(spark, path)
-    if not loads:
+    marker = _read_marker(spark, path, _latest_load(spark, path))
+    if not marker:
         raise FileNotFoundError(f"no load has finished in {path}")
-    marker = json.loads(files.read_text(spark, _marker(path, loads[-1])))
     schema = StructType.fromJson(marker["schema"])
-    if "key" in marker:
+    if marker["key"]:
         return KeyedTable(spark, path, schema, marker["key"]).read()
     return LoadedTable(spark, path, schema).read()
 
 
-def _finished_loads(spark: SparkSession, path: str) -> list[int]:
-    return files.numbers_in(spark, f"{path}/_loads", ".done")
+def _read_marker(spark: SparkSession, path: str, load: int | None) -> dict:
+    text = None if load is None else files.read_text(spark, f"{path}/_loads/{load}.done")
+    return json.loads(text or "{}")
+
+
+def _latest_load(spark: SparkSession, path: str) -> int | None:
+    """The pointer is set before a marker is created, so it also names the load before that one."""
+    try:
+        previous, attempted = json.loads(files.read_text(spark, f"{path}/_loads/latest") or "")
+    except (ValueError, files.StoreError):
+        return max(files.numbers_in(spark, f"{path}/_loads", ".done"), default=None)
+    return attempted if files.exists(spark, f"{path}/_loads/{attempted}.done") else previous
 
 
-def _marker(path: str, load: int) -> str:
-    return f"{path}/_loads/{load}.done"
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
 
 
 class LoadedTable:
-    """A table to which each load adds rows, optionally partitioned by one column."""
+    """A table to which each load adds rows, partitioned by a column, by ranges of an id or not.
+
+    Once `max_loads` folders of like age pile up in a partition, the next load folds them into its
+    own. A partition thus has logarithmically many folders, and a row is rewritten as seldom.
+    """
+
+    key: str | None = None
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition: str | None = None,
+        range_key: str | None = None,
+        max_loads: int = 4,
     ):
-        self.spark, self.path, self.partition = spark, path, partition
+        self.spark, self.path, self.max_loads = spark, path, max_loads
+        self.partition, self.range_key = RANGE_COLUMN if range_key else partition, range_key
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def loads(self) -> list[int]:
-        """The numbers of the finished loads, in order."""
-        return _finished_loads(self.spark, self.path)
+    def latest(self) -> int | None:
+        """The number of the last finished load."""
+        return _latest_load(self.spark, self.path)
 
-    def has(self, load: int) -> bool:
-        """Whether the load has finished."""
-        return files.exists(self.spark, _marker(self.path, load))
+    def has(self, load: int, origin: str = "") -> bool:
+        """Whether the load has finished. Raises LoadConflict if it had another origin."""
+        marker = _read_marker(self.spark, self.path, load)
+        if marker and marker["origin"] != origin:
+            raise LoadConflict(
+                f"load {load} of {self.path} was made from other input; apply what is new under "
+                f"a number above {self.latest()}, or build the table in a new folder"
+            )
+        return bool(marker)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the load `before`."""
-        return self._scan(before).select(self.schema.names)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in those partitions that `rows` fall into."""
-        touched = rows.agg(F.collect_set(self.partition)).first()[0]
-        return self.read().where(F.col(self.partition).isin(touched))
-
-    def write(self, load: int, rows: DataFrame) -> None:
-        """Store `rows` as the given load, unless that has finished already."""
-        finished = self.loads()
-        if load in finished:
-            return
-        if finished and load < finished[-1]:
-            raise ValueError(f"load {load} cannot follow load {finished[-1]} in {self.path}")
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        if self.partition:
-            rows = rows.hint("rebalance", self.partition)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/load={load}", partitionBy=self.partition)
-        files.create_text(self.spark, _marker(self.path, load), json.dumps(self._describe(load)))
-
-    def _scan(self, before: int | None = None) -> DataFrame:
-        """The rows in the folders in use, each with the number of its `load`."""
-        folders = [f"{self.path}/{folder}" for folder in self._in_use(before)]
+        return self._current(self._scan(self._in_use(before)))
+
+    def read_ranges(self, ranges: KeyRanges, before: int | None = None) -> DataFrame:
+        """The rows whose `range_key` is near those of a batch. No other folder is even listed."""
+        folders = self._within(self._in_use(before), ranges.bounds)
+        return self._current(self._scan(folders).where(ranges.cover(self.range_key)))
+
+    def write(self, load: int, rows: DataFrame, origin: str = "") -> None:
+        """Add `rows` as the given load, unless that has finished already."""
+        if not self.has(load, origin):
+            self._append(load, rows, origin)
+
+    def superseded(self) -> list[str]:
+        """The folders of loads that later ones have wholly replaced, for a retention job."""
+        loads = files.numbers_in(self.spark, f"{self.path}/_loads", ".done")
+        in_use = {folder.partition("/")[0] for folder in self._in_use()}
+        return [f"{self.path}/load={load}" for load in loads if f"load={load}" not in in_use]
+
+    def _append(self, load: int, rows: DataFrame, origin: str) -> None:
+        piles: dict[tuple[str, int], Folders] = {}
+        for folder, folds in self._in_use().items():
+            piles.setdefault((_partition_of(folder), folds), {})[folder] = folds
+        full = [pile for pile in piles.values() if len(pile) >= self.max_loads]
+        folded = {folder: folds for pile in full for folder, folds in pile.items()}
+        if folded:
+            rows = self._fold(self._current(self._scan(folded)), self._conform(rows))
+        self._commit(load, rows, origin, folded)
+
+    def _commit(self, load: int, rows: DataFrame, origin: str, replaced: Folders) -> None:
+        previous = self.latest()
+        if previous is not None and load < previous:
+            raise ValueError(f"load {load} cannot follow load {previous} in {self.path}")
+        folds = {_partition_of(folder): count + 1 for folder, count in replaced.items()}
+        in_use = {name: count for name, count in self._in_use().items() if name not in replaced}
+        for folder in self._write(f"load={load}", self._conform(rows)):
+            in_use[folder] = folds.get(_partition_of(folder), 0)
+        marker = {
+            "schema": self.schema.jsonValue(),
+            "key": self.key,
+            "origin": origin,
+            "previous": previous,
+            "in_use": in_use,
+        }
+        files.write_text(self.spark, f"{self.path}/_loads/latest", json.dumps([previous, load]))
+        files.create_text(self.spark, f"{self.path}/_loads/{load}.done", json.dumps(marker))
+
+    def _write(self, folder: str, rows: DataFrame) -> list[str]:
+        """Write a load's rows and return the folders that hold them."""
+        if not self.partition:
+            write_folder(rows, self.path, folder)
+            return [folder]
+        if self.range_key:
+            rows = rows.withColumn(RANGE_COLUMN, range_of(self.range_key))
+        order = filter(None, (self.partition, self.range_key))
+        rows = rows.hint("rebalance", self.partition).sortWithinPartitions(*order)
+        write_folder(rows, self.path, folder, partitionBy=self.partition)
+        names = files.names_in(self.spark, f"{self.path}/{folder}", f"{self.partition}=*")
+        return [f"{folder}/{name}" for name in names]
+
+    def _in_use(self, before: int | None = None) -> Folders:
+        load = self.latest()
+        while None not in (load, before) and load >= before:
+            load = _read_marker(self.spark, self.path, load)["previous"]
+        return _read_marker(self.spark, self.path, load).get("in_use", {})
+
+    def _within(self, folders: Folders, partitions: Iterable) -> Folders:
+        names = {f"{self.partition}={value}" for value in partitions}
+        return {folder: folders[folder] for folder in folders if _partition_of(folder) in names}
+
+    def _scan(self, folders: Folders) -> DataFrame:
+        """The rows in some folders, each with the number of its `load`."""
         schema = StructType([*self.schema, StructField("load", LongType())])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _describe(self, load: int) -> dict:
-        """The content of the marker for a load that has just been written."""
-        return {"schema": self.schema.jsonValue()}
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
 
-    def _in_use(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table, relative to its path."""
-        loads = [load for load in self.loads() if before is None or load < before]
-        if not loads:
-            return []
-        marker = json.loads(files.read_text(self.spark, _marker(self.path, loads[-1])))
-        return marker.get("in_use", [f"load={load}" for load in loads])
+    def _current(self, scanned: DataFrame) -> DataFrame:
+        return scanned.select(self.schema.names)
+
+    def _fold(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.unionByName(rows)
 
 
 class MergeTable(LoadedTable):
-    """A table in which a load replaces the partitions it writes, or, unpartitioned, all rows.
+    """A table in which a load replaces the partitions it touches, or, unpartitioned, all rows.
 
-    A row must stay in its partition, and a merge must not empty one.
+    A row must stay in its partition.
     """
 
-    def merge(self, load: int, changes: DataFrame, combine: Combine) -> None:
+    def write(self, load: int, rows: DataFrame, origin: str = "") -> None:
+        """Replace all rows in the given load, unless that has finished already."""
+        if not self.has(load, origin):
+            self._commit(load, rows, origin, self._in_use())
+
+    def merge(self, load: int, changes: DataFrame, combine: Combine, origin: str = "") -> None:
         """Rewrite the partitions that `changes` touch as `combine(stored rows, changes)`."""
-        if self.partition is None:
-            self.write(load, combine(self.read(), changes))
-        elif not self.has(load):
+        if not self.has(load, origin):
             with cached(changes):
-                self.write(load, combine(self.read_partitions_of(changes), changes))
+                self._merge(load, changes, combine, origin)
 
-    def upsert(self, load: int, changes: DataFrame, key: str) -> None:
+    def replace_ranges(self, load: int, ranges: KeyRanges, rows: DataFrame) -> None:
+        """Put `rows` in the place of those that `read_ranges` gives."""
+        if not self.has(load):
+            folders = self._within(self._in_use(), ranges.bounds)
+            others = self._current(self._scan(folders).where(~ranges.cover(self.range_key)))
+            self._commit(load, others.unionByName(self._conform(rows)), "", folders)
+
+    def upsert(self, load: int, changes: DataFrame, key: str, origin: str = "") -> None:
         """Insert `changes`, replacing the stored rows with the same key."""
-        self.merge(load, changes, lambda old, new: old.join(new, key, "left_anti").unionByName(new))
 
-    def add(self, load: int, changes: DataFrame, sums: list[str]) -> None:
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, key, "left_anti").unionByName(new)
+
+        self.merge(load, changes, replace, origin)
+
+    def add(self, load: int, changes: DataFrame, sums: list[str], origin: str = "") -> None:
         """Add `changes` to the stored totals: the columns `sums` are summed per all the others."""
         keys = [name for name in self.schema.names if name not in sums]
-        totals = [F.sum(name).alias(name) for name in sums]
-        self.merge(load, changes, lambda old, new: old.unionByName(new).groupBy(keys).agg(*totals))
 
-    def superseded(self) -> list[str]:
-        """The folders of loads that later ones have wholly replaced, for a retention job."""
-        written = [f"load={load}" for load in self.loads()]
-        in_use = {folder.partition("/")[0] for folder in self._in_use()}
-        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+        def totals(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(keys).agg(*[F.sum(name).alias(name) for name in sums])
+
+        self.merge(load, totals(changes), lambda old, new: totals(old.unionByName(new)), origin)
 
-    def _describe(self, load: int) -> dict:
-        in_use = [f"load={load}"]
+    def _merge(self, load: int, changes: DataFrame, combine: Combine, origin: str) -> None:
+        folders = self._in_use()
         if self.partition:
-            written = files.names_in(self.spark, f"{self.path}/load={load}", f"{self.partition}=*")
-            kept = [folder for folder in self._in_use() if folder.partition("/")[2] not in written]
-            in_use = kept + [f"load={load}/{name}" for name in written]
-        return super()._describe(load) | {"in_use": in_use}
+            partition = range_of(self.range_key) if self.range_key else F.col(self.partition)
+            folders = self._within(folders, changes.agg(F.collect_set(partition)).first()[0])
+        self._commit(load, combine(self._current(self._scan(folders)), changes), origin, folders)
 
 
 class KeyedTable(MergeTable):
     """A table in which a load holds only the keys it changes, for changes that no partition bounds.
 
-    A key's rows are those in the latest load that has it. Once `max_loads` have piled up, the next
-    merge writes all keys, so reading never has to resolve more than that many.
+    A key's rows are those in the latest load that has it. Whole numbers are kept by their ranges.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, key: str, max_loads: int = 20
+        self, spark: SparkSession, path: str, schema: Schema, key: str, max_loads: int = 4
     ):
-        super().__init__(spark, path, schema)
-        self.key, self.max_loads = key, max_loads
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Each key's latest rows, now or before the load `before`."""
-        return self._latest(self._scan(before))
-
-    def merge(self, load: int, changes: DataFrame, combine: Combine) -> None:
-        """Replace the rows of the keys in `changes` with `combine(their stored rows, changes)`."""
-        stored = self._scan()
-        if not self._is_full():
-            stored = stored.join(changes, self.key, "left_semi")
-        with cached(changes):
-            self.write(load, combine(self._latest(stored), changes))
-
-    def _is_full(self) -> bool:
-        return len(self._in_use()) >= self.max_loads
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        range_key = key if isinstance(schema[key].dataType, IntegralType) else None
+        super().__init__(spark, path, schema, range_key=range_key, max_loads=max_loads)
+        self.key = key
+
+    def _merge(self, load: int, changes: DataFrame, combine: Combine, origin: str) -> None:
+        folders, near = self._in_use(), F.lit(True)
+        if self.range_key and folders:
+            ranges = KeyRanges(changes, self.key)
+            folders, near = self._within(folders, ranges.bounds), ranges.cover(self.key)
+        stored = self._scan(folders).where(near).join(changes, self.key, "left_semi")
+        self._append(load, combine(self._current(stored), changes), origin)
+
+    def _current(self, scanned: DataFrame) -> DataFrame:
         is_latest = F.col("load") == F.max("load").over(Window.partitionBy(self.key))
-        return rows.withColumn("_latest", is_latest).where("_latest").select(self.schema.names)
+        return scanned.withColumn("_latest", is_latest).where("_latest").select(self.schema.names)
 
-    def _describe(self, load: int) -> dict:
-        kept = [] if self._is_full() else self._in_use()
-        return super()._describe(load) | {"key": self.key, "in_use": [*kept, f"load={load}"]}
+    def _fold(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.join(rows, self.key, "left_anti").unionByName(rows)

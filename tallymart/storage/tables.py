@@ -64,11 +64,27 @@ def write_table(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
     Without a folder the table goes to a new scratch folder.
     """
     spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark)}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    path = write_folder(rows, folder or scratch_folder(spark), name)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_folder(rows: DataFrame, folder: str, name: str, **options) -> str:
+    """Write `rows` to `folder/name`, with any options of the Parquet writer, and return that path.
+
+    An earlier table there stays in place until the new one is complete, and then moves into
+    `folder/_replaced`, where a retention job may remove it.
+    """
+    spark, path, unique = rows.sparkSession, f"{folder}/{name}", uuid.uuid4().hex
+    if not files.exists(spark, path):
+        rows.write.parquet(path, **options)
+        return path
+    draft = f"{folder}/_drafts/{unique}"
+    rows.write.parquet(draft, **options)
+    files.move(spark, path, f"{folder}/_replaced/{unique}/{name}")
+    files.move(spark, draft, path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage in a way that outlives any executor.
 

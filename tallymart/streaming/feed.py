@@ -3,32 +3,55 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
-from tallymart.operators.joins import key_ranges
-from tallymart.sources import Sources
-from tallymart.sources.schemas import TABLES, check_schema
+from tallymart.sources import TABLES, Sources
+from tallymart.sources.footers import check_files
 from tallymart.storage import files
 from tallymart.storage.loads import LoadedTable
+from tallymart.storage.ranges import KeyRanges
+
+# For each type, a value that no row holds. Spark fills it in where a file lacks the column.
+ABSENT = {
+    "bigint": "-9223372036854775807",
+    "int": "-2147483647",
+    "decimal(19,4)": "-999999999999999.9999",
+    "decimal(19,6)": "-9999999999999.999999",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00.000001'",
+}
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1000) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the declared schema of `table`.
 
-    Files already there are checked against that schema. A batch takes up to `max_files`; the rest
-    wait for the next one.
+    Files already there are checked against that schema, and a later one that lacks an id, amount or
+    date stops the stream. A batch takes up to `max_files`; the rest wait for the next one.
     """
+
+    def marked(field: StructField) -> StructField:
+        absent = ABSENT.get(field.dataType.simpleString())
+        metadata = {"EXISTS_DEFAULT": absent} if absent else {}
+        return StructField(field.name, field.dataType, metadata=metadata)
+
+    def checked(field: StructField) -> Column:
+        value, absent = F.col(field.name), F.expr(field.metadata.get("EXISTS_DEFAULT", "NULL"))
+        error = F.raise_error(f"{table}.{field.name} is missing from a file in {folder}")
+        return F.when(value == absent, error).otherwise(value).alias(field.name)
+
     if files.names_in(spark, folder, "*.parquet"):
-        check_schema(table, spark.read.parquet(folder).schema)
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", max_files)
+        check_files(spark, folder, table)
+    schema = StructType([marked(field) for field in TABLES[table]])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     # Spark would otherwise skip a file that lands with a timestamp over a week behind the newest.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.option("maxFileAge", "36500d").parquet(folder).select(*map(checked, schema))
 
 
 def order_dates_for(lines: DataFrame, src: Sources) -> DataFrame:
-    """sales_order_id and order_date of the static headers in the id range of a batch of lines."""
-    in_range = key_ranges(lines, "sales_order_id")["sales_order_id"]
+    """sales_order_id and order_date of the static headers in the id ranges of a batch of lines."""
+    in_range = KeyRanges(lines, "sales_order_id").cover("sales_order_id")
     return src.sales_order_header.where(in_range).select("sales_order_id", "order_date")
 
 
@@ -52,8 +75,8 @@ def start_query(
 
     With `every`, such as "1 minute", the stream runs until stopped. Without, it works through what
     has landed and ends. The batch number is the load number, so a batch that Spark replays after a
-    stop is not applied twice. The stream's checkpoint lies inside the table's folder, so that
-    neither is reset without the other.
+    stop is not applied twice. The stream's checkpoint and any further state lie inside the table's
+    folder, so that none is reset without the others.
     """
 
     def on_batch(batch: DataFrame, load: int) -> None:

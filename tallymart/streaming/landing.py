@@ -3,31 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import epoch_seconds, month_start
+from tallymart.functions.dates import month_start
 from tallymart.incremental.fact import FactLoader
 from tallymart.sources import Source, load_sources
 from tallymart.storage.loads import LoadedTable
-from tallymart.storage.tables import cached
+from tallymart.storage.ranges import KeyRanges
 from tallymart.streaming.feed import Feed, start_query
 
 
 def stream_line_dedup(lines: DataFrame, path: str, every: str | None = None) -> Feed:
     """Land each order line exactly once, however long after the first copy another arrives.
 
-    Copies share their modified_date. A batch therefore reads only the stored months that it
-    contains, and is joined only to the stored lines that were entered in the same hours.
+    The table is kept by ranges of the line id, and a batch reads only the ranges of its own lines.
     """
     lines = lines.withColumn("entry_month", month_start("modified_date"))
-    table = LoadedTable(lines.sparkSession, path, lines.schema, "entry_month")
-    hour = F.floor(epoch_seconds("modified_date") / 3600)
+    key = "sales_order_detail_id"
+    table = LoadedTable(lines.sparkSession, path, lines.schema, range_key=key)
 
     def append_unseen(load: int, batch: DataFrame) -> None:
-        hours = batch.select("entry_month", hour.alias("hour")).distinct()
-        with cached(hours):
-            stored = table.read_partitions_of(hours).withColumn("hour", hour)
-            same_hours = stored.join(hours, "hour", "left_semi")
-            once_each = batch.dropDuplicates(["sales_order_detail_id"])
-            table.write(load, once_each.join(same_hours, "sales_order_detail_id", "left_anti"))
+        stored = table.read_ranges(KeyRanges(batch, key))
+        table.write(load, batch.distinct().join(stored, key, "left_anti"))
 
     return Feed(start_query(lines, table, append_unseen, every), table.read)
 

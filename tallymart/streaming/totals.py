@@ -30,10 +30,10 @@ def stream_best_month(
 ) -> Feed:
     """Keep each year's best sales month current; a late line can change an old year's winner.
 
-    The exact sales of all months are kept beside the winners, in `<path>_months`.
+    The exact sales of all months are kept with the winners, in `<path>/_state/months`.
     """
     spark = lines.sparkSession
-    months = MergeTable(spark, f"{path}_months", MONTHS_SCHEMA)
+    months = MergeTable(spark, f"{path}/_state/months", MONTHS_SCHEMA)
     winners = MergeTable(spark, path, WINNERS_SCHEMA)
 
     def replace_winners(load: int, batch: DataFrame) -> None:
@@ -79,7 +79,8 @@ def stream_payment_usage(
 
     def add_orders(load: int, batch: DataFrame) -> None:
         cards = load_sources(table.spark, source).credit_card
-        orders = skew_join(batch, cards, "credit_card_id", "left").select(
+        paid = skew_join(batch, cards, "credit_card_id", "left", spread_nulls_by="sales_order_id")
+        orders = paid.select(
             F.to_date("order_date").alias("order_day"),
             "card_type",
             payment_label("card_type").alias("payment_method"),

@@ -3,12 +3,13 @@ from datetime import date
 import pytest
 
 from tallymart.incremental.fact import FactLoader, fact_sales_incremental
-from tallymart.incremental.monthly import MonthlySales
-from tallymart.incremental.product_keys import StableProductDimension
+from tallymart.incremental.monthly import MonthlySales, monthly_sales_restatement
+from tallymart.incremental.product_keys import StableProductDimension, dim_product_stable_keys
 from tallymart.incremental.shipments import ShipmentFact
 from tallymart.model.dimensions import product_versions
 from tallymart.plans.catalog import check_sql
 from tallymart.sources import TABLES, load_sources
+from tallymart.storage.loads import LoadConflict
 from tests.samples import header, line, shop_with
 from tests.support import (
     Stopped,
@@ -79,7 +80,38 @@ def test_a_shipment_merge_upserts_and_survives_a_stop_and_a_repeat(spark, batch,
             (2, 20240628, 20240702, 10, "updated"),
             (3, 20240703, None, 10, "inserted"),
         ]
-    assert not list(tmp_path.glob("load=3/order_month=*"))
+    assert not list(tmp_path.glob("load=3/key_range=*"))
+
+
+def test_a_line_stays_one_row_when_its_order_moves_to_another_month(spark, batch, tmp_path):
+    fact = ShipmentFact(spark, str(tmp_path))
+    for load, day in enumerate(["2024-01-31", "2024-02-01"]):
+        fact.apply(load, *batch([header(1, day)], [line(1, 1)]))
+    assert sorted_rows(fact.read()) == [(1, 20240201, None, 10, "updated")]
+
+
+@pytest.mark.parametrize(
+    "job", [dim_product_stable_keys, monthly_sales_restatement, fact_sales_incremental]
+)
+def test_a_rerun_changes_nothing_and_one_on_grown_sources_is_refused(spark, tmp_path, job):
+    source, output = write_sources(tmp_path / "source", shop_with()), str(tmp_path / "output")
+    assert sorted_rows(job(spark, source, output)) == sorted_rows(job(spark, source, output))
+    version = (100, "2020-01-01", None, 40)
+    grown = shop_with(product_cost_history=[version], sales_order_detail=[line(10, 1)])
+    with pytest.raises(LoadConflict):
+        job(spark, write_sources(tmp_path / "source", grown), output)
+
+
+def test_an_orphan_waits_untouched_until_its_header_comes(spark, shop, batch, tmp_path):
+    loader, far = FactLoader(load_sources(spark, shop), str(tmp_path)), 1 << 25
+    loader.apply(1, *batch([], [line(1, 1), line(2, 7)]))
+    waiting = loader.waiting.read().inputFiles()
+    loader.apply(2, *batch([header(far, "2024-01-01")], [line(far, far)]))
+    assert loader.waiting.read().inputFiles() == waiting
+    loader.apply(3, *batch([header(1, "2024-01-01")], []))
+    loader.apply(4, *batch([header(7, "2024-01-01")], []))
+    loaded = loader.fact.read().select("sales_order_line_key", "load_number")
+    assert sorted_rows(loaded) == [(1, 3), (2, 4), (far, 2)] and loader.waiting.read().isEmpty()
 
 
 def test_a_late_line_restates_its_month_once_and_no_other(spark, batch, tmp_path):

@@ -1,13 +1,16 @@
+import math
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallymart.storage import files
-from tallymart.storage.loads import KeyedTable, LoadedTable, MergeTable, read_loaded
+from tallymart.storage.loads import KeyedTable, LoadConflict, LoadedTable, MergeTable, read_loaded
+from tallymart.storage.ranges import KeyRanges
 from tallymart.storage.tables import materialize, scratch_scope, shared_folder, write_table
 from tests.support import Stopped, frame, rows_of, sorted_rows, stop_at_marker
 
@@ -27,6 +30,15 @@ def test_a_scope_removes_its_own_scratch_and_nothing_else(spark, tmp_path):
     assert still_there == [True, False, True]
 
 
+def test_a_failed_write_leaves_the_earlier_table_in_place(spark, tmp_path):
+    write_table(spark.range(2), str(tmp_path), "table")
+    with pytest.raises(Exception, match="made up"):
+        write_table(spark.range(1).where("raise_error('made up') is null"), str(tmp_path), "table")
+    assert pq.read_table(tmp_path / "table").num_rows == 2
+    assert write_table(spark.range(3), str(tmp_path), "table").count() == 3
+    assert [pq.read_table(path).num_rows for path in tmp_path.glob("_replaced/*/table")] == [2]
+
+
 def unconfigured_session(master: str) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)
@@ -116,3 +128,51 @@ def test_a_keyed_table_writes_only_changed_keys_until_its_loads_pile_up(spark, t
         assert sorted_rows(read_loaded(spark, str(tmp_path))) == expected
     assert [pq.read_table(tmp_path / f"load={n}").num_rows for n in range(4)] == [3, 1, 4, 1]
     assert table.superseded() == [f"{tmp_path}/load=0", f"{tmp_path}/load=1"]
+
+
+def test_a_used_number_is_refused_for_other_input(spark, tmp_path):
+    table = LoadedTable(spark, str(tmp_path), "id long")
+    for _ in range(2):
+        table.write(1, spark.range(1), origin="monday")
+    with pytest.raises(LoadConflict, match="load 1 .* other input"):
+        table.write(1, spark.range(2), origin="tuesday")
+
+
+def test_a_torn_pointer_falls_back_on_the_markers(spark, tmp_path):
+    table = LoadedTable(spark, str(tmp_path), "id long")
+    table.write(4, spark.range(1))
+    # Made up to stand for a write that was cut short.
+    (tmp_path / "_loads" / "latest").write_text("[4")
+    assert table.latest() == 4
+
+
+def test_key_ranges_cover_a_batch_and_skip_what_lies_between(spark):
+    far = 5 << 20
+    stored, batch = spark.range(far + 9), frame(spark, [(2,), (4,), (None,), (far,)], "id long")
+    covered = stored.where(KeyRanges(batch, "id").cover("id"))
+    assert sorted_rows(covered) == [(2,), (3,), (4,), (far,)]
+    assert rows_of(stored.where(KeyRanges(batch.limit(0), "id").cover("id"))) == []
+    scattered = spark.range(20_000).select(F.xxhash64("id").alias("id"))
+    assert scattered.where(KeyRanges(scattered, "id").cover("id")).count() == 20_000
+
+
+def test_a_batch_with_a_late_row_reads_a_few_files_even_after_fifty_loads(spark, tmp_path):
+    table, step = LoadedTable(spark, str(tmp_path), "id long", range_key="id"), 1 << 18
+    table.write(0, spark.range(1))
+    files_read = []
+    with mock.patch.object(files, "numbers_in", side_effect=AssertionError("markers were listed")):
+        for load in range(1, 51):
+            batch = frame(spark, [(load * step,), (load,)], "id long")
+            files_read.append(len(table.read_ranges(KeyRanges(batch, "id")).inputFiles()))
+            table.write(load, batch)
+    assert max(files_read) <= table.max_loads * math.log(50, table.max_loads)
+    assert table.read().distinct().count() == table.read().count() == 101
+
+
+def test_a_keyed_table_folds_each_range_of_ids_on_its_own(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, amount long", "id", max_loads=2)
+    totals = Counter()
+    for load, ids in enumerate([[1, 2, 1 << 30], [1], [1 << 30], [2], [1, 3], [], [1 << 30, 3]]):
+        table.add(load, frame(spark, [(n, 1) for n in ids], "id long, amount long"), ["amount"])
+        totals.update(ids)
+        assert sorted_rows(read_loaded(spark, str(tmp_path))) == sorted(totals.items())

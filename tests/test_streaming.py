@@ -151,3 +151,21 @@ def test_a_late_line_replaces_an_old_winner(site, shop):
 def test_landed_files_of_another_table_are_refused(spark, shop):
     with pytest.raises(SchemaError, match="sales_order_detail.order_qty is missing"):
         read_stream(spark, shop, LINES)
+
+
+def test_a_file_that_lands_without_a_column_stops_the_stream(site, tmp_path):
+    site.land(LINES, [line(1, 1)])
+    lines = site.stream(LINES)
+    incomplete = arrow_table(LINES, [line(2, 1)]).drop_columns("line_total")
+    pq.write_table(incomplete, tmp_path / LINES / "late.parquet")
+    with pytest.raises(StreamingQueryException, match="sales_order_detail.line_total is missing"):
+        landing.stream_line_dedup(lines, site.output).result()
+
+
+@pytest.mark.parametrize("job", [totals.stream_best_month, landing.stream_fact_sales])
+def test_a_stream_keeps_all_its_state_inside_its_table(site, shop, tmp_path, job):
+    site.land(HEADERS, [header(2, "2021-01-01")])
+    site.land(LINES, [line(1, 2), line(2, 99)])
+    inputs = [HEADERS, LINES] if job is landing.stream_fact_sales else [LINES]
+    assert job(*map(site.stream, inputs), shop, site.output).result().count() == 1
+    assert {path.name for path in tmp_path.iterdir()} == {HEADERS, LINES, "output"}
