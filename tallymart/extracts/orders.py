@@ -56,7 +56,8 @@ def order_channels(spark: SparkSession, source: Source) -> DataFrame:
 def order_card_types(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's card type, which is null when it has no card or the card is unknown."""
     src = load_sources(spark, source)
-    paid = skew_join(src.sales_order_header, src.credit_card, "credit_card_id", "left")
+    orders, cards = src.sales_order_header, src.credit_card
+    paid = skew_join(orders, cards, "credit_card_id", "left", spread_nulls_by="sales_order_id")
     return paid.select("sales_order_id", "credit_card_id", "card_type")
 
 

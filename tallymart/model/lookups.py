@@ -92,7 +92,7 @@ def with_store_flag(accounts: DataFrame, src: Sources) -> DataFrame:
     known = src.store.select(
         F.col("business_entity_id").alias("store_id"), F.lit(True).alias("has_store")
     )
-    return skew_join(accounts, known, "store_id", "left")
+    return skew_join(accounts, known, "store_id", "left", spread_nulls_by="customer_id")
 
 
 def with_person_flag(accounts: DataFrame, src: Sources) -> DataFrame:
@@ -100,4 +100,4 @@ def with_person_flag(accounts: DataFrame, src: Sources) -> DataFrame:
     known = src.person.select(
         F.col("business_entity_id").alias("person_id"), F.lit(True).alias("has_person")
     )
-    return skew_join(accounts, known, "person_id", "left")
+    return skew_join(accounts, known, "person_id", "left", spread_nulls_by="customer_id")

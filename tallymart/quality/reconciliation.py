@@ -70,7 +70,8 @@ def _lines_by_reach(src: Sources) -> DataFrame:
         .groupBy(F.col("reseller_id").alias("store_id"))
         .agg(F.sum("paths").alias("store_paths"))
     )
-    accounts = skew_join(with_store_flag(src.sales_customer, src), store_paths, "store_id", "left")
+    accounts = with_store_flag(src.sales_customer, src)
+    accounts = skew_join(accounts, store_paths, "store_id", "left", spread_nulls_by="customer_id")
     accounts = accounts.withColumn("has_customer", F.lit(True))
     orders = skew_join(src.sales_order_header, accounts, "customer_id", "left")
     lines = skew_join(src.sales_order_detail, products, "product_id", "left")

@@ -20,6 +20,9 @@ DEFAULTS = {
     # Adaptive execution is what splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # It judges by compressed bytes, in which a flood of equal rows looks small.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # File sizes understate a table in memory, so they are trusted less than measured sizes.
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
@@ -27,6 +30,10 @@ DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Unless a number of partitions is given, shuffles start with this many and Spark merges the small
+# ones. A hot key stands out only among many.
+INITIAL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,7 +41,8 @@ def build_session(
     """Start or fetch a session. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("tallymart").config(map={**STARTUP, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in DEFAULTS.items():
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    for key, value in (DEFAULTS if chosen else DEFAULTS | INITIAL_PARTITIONS).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

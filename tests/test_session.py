@@ -8,3 +8,12 @@ def test_defaults_apply_only_where_nothing_is_set(spark):
     assert spark.conf.get(THRESHOLD) == "2m"
     with settings(spark, {THRESHOLD: "7m"}):
         assert build_session().conf.get(THRESHOLD) == "7m"
+
+
+def test_shuffles_start_with_many_partitions_unless_their_number_is_given(spark):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert spark.conf.get(initial, None) is None
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", initial: "1"}):
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        spark.conf.unset(initial)
+        assert build_session().conf.get(initial) == "1000"
