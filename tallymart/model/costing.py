@@ -5,6 +5,8 @@ at 10:00 misses a version that ended that midnight. A line counts once for every
 applies, sales and units included, and once at the product's current cost when none does.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,14 @@ from tallymart.functions.dates import moment
 from tallymart.functions.money import cents, or_zero, percent
 from tallymart.model.rollups import order_lines
 from tallymart.operators.joins import skew_join
-from tallymart.operators.temporal import effective_at
+from tallymart.operators.temporal import effective_at, with_earlier_max
 from tallymart.sources import Sources
+from tallymart.storage.tables import materialize
+
+PERIOD = ("period_start", "period_end")
+BEFORE_ALL, AFTER_ALL = "-99999-01-01", "99999-01-01"
+# The smallest step between two timestamps.
+TICK = timedelta(microseconds=1)
 
 
 def version_end() -> Column:
@@ -48,16 +56,36 @@ def with_cost_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def costed_lines(src: Sources) -> DataFrame:
-    """Lines with a header and a product, with their `unit_cost`, `sales` and `cost`."""
-    lines = with_current_cost(order_lines(src), src)
-    unit_cost = F.coalesce("version_cost", "standard_cost")
-    return with_cost_versions(lines, cost_versions(src)).withColumns(
-        {
-            "unit_cost": unit_cost,
-            "sales": F.col("line_total"),
-            "cost": unit_cost * F.col("order_qty"),
-        }
+    """Lines with a header and a product, with `version_start`, `unit_cost`, `sales` and `cost`."""
+    lines = effective_at(order_lines(src), _cost_periods(src), "product_id", "order_date", *PERIOD)
+    return lines.where(F.isnotnull("period_start")).withColumns(
+        {"sales": F.col("line_total"), "cost": F.col("unit_cost") * F.col("order_qty")}
+    )
+
+
+def _cost_periods(src: Sources) -> DataFrame:
+    """Each catalog product's versions, and the gaps around them at its current cost.
+
+    Together they cover all time, so one join finds a line's cost and whether its product exists.
+    """
+    closing = src.product.select("product_id", moment(AFTER_ALL).alias("version_start"))
+    starts = cost_versions(src).unionByName(closing, allowMissingColumns=True)
+    covered = {"until": F.col("version_end")}
+    starts = with_earlier_max(starts, "product_id", "version_start", covered)
+    gap = F.struct(
+        F.coalesce(F.col("until") + TICK, moment(BEFORE_ALL)).alias("period_start"),
+        (F.col("version_start") - TICK).alias("period_end"),
+        F.lit(None).alias("version_start"),
+        F.col("standard_cost").alias("unit_cost"),
+    )
+    version = F.struct(
+        F.col("version_start").alias("period_start"),
+        F.col("version_end").alias("period_end"),
+        "version_start",
+        F.coalesce("version_cost", "standard_cost").alias("unit_cost"),
     )
+    periods = with_current_cost(starts, src).select("product_id", F.inline(F.array(gap, version)))
+    return materialize(periods.where(F.col("period_start") <= F.col("period_end")))
 
 
 def product_profit(src: Sources) -> DataFrame:

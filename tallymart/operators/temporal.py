@@ -1,17 +1,18 @@
 """Operators over versioned attributes: histories keyed by an id and ordered in time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import epoch_seconds
 from tallymart.operators.joins import skew_join
+from tallymart.operators.ranking import with_surrogate_key
 from tallymart.storage.tables import materialize
 
 VERSIONS_PER_SLICE = 128
-# A grid is four numbers, so this many take about 40 MB.
-MAX_BROADCAST_GRIDS = 1_000_000
+CUTS_PER_GRID = 128
+# This many cuts take about 60 MB at most.
+MAX_BROADCAST_CUTS = 1_000_000
 
 
 def effective_at(
@@ -34,47 +35,109 @@ def effective_at(
     the versions that touch its slice. Short histories, the usual case, stay in one slice.
     """
     versions = versions.where(F.col(start) <= F.coalesce(end, start))
-    grids = _slice_grids(versions, key, start, versions_per_slice)
+    grids = slice_grids(versions, key, start, versions_per_slice)
     not_expired = F.col(at) <= F.col(end) if include_end else F.col(at) < F.col(end)
     in_force = (F.col(at) >= F.col(start)) & (F.isnull(end) | not_expired)
-    if grids is None:
+    if not grids:
         return skew_join(events, versions, key, "left", in_force)
+    events = _with_slice(events, grids, key, at, "_slice")
+    versions = in_slices(versions, grids, key, start, end).drop("_first_slice")
+    return skew_join(events, versions, [key, "_slice"], "left", in_force).drop("_slice")
 
-    def slice_of(column: str) -> Column:
-        unbounded = F.floor((epoch_seconds(column) - F.col("_origin")) / F.col("_width"))
-        # Both functions skip nulls: an open end gets the last slice, a short history slice 0.
-        return F.greatest(F.least(unbounded, "_last_slice"), F.lit(0))
 
-    sliced_versions = skew_join(versions, grids, key, "left").select(
-        *versions.columns, F.explode(F.sequence(slice_of(start), slice_of(end))).alias("_slice")
+def intersect_periods(
+    spans: DataFrame, history: DataFrame, key: str, versions_per_slice: int = VERSIONS_PER_SLICE
+) -> DataFrame:
+    """One row for each part that a span has in common with a period of its key's history.
+
+    Both sides and the result run from valid_from up to but excluding valid_to, which is null when
+    open. Long histories are sliced as in `effective_at`.
+    """
+    grids = slice_grids(history, key, "valid_from", versions_per_slice)
+    history = history.withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"})
+    start, end = F.greatest("valid_from", "_from"), F.least("valid_to", "_to")
+    keys, overlap = [key], F.isnull(end) | (start < end)
+    if grids:
+        spans = in_slices(spans, grids, key, "valid_from", "valid_to")
+        history = in_slices(history, grids, key, "_from", "_to")
+        history = history.withColumnRenamed("_first_slice", "_from_slice")
+        keys.append("_slice")
+        overlap &= F.col("_slice") == F.greatest("_first_slice", "_from_slice")
+    return (
+        skew_join(spans, history, keys, "inner", overlap)
+        .withColumns({"valid_from": start, "valid_to": end})
+        .drop("_from", "_to", "_slice", "_first_slice", "_from_slice")
     )
-    sliced_events = skew_join(events, grids, key, "left").select(
-        *events.columns, slice_of(at).alias("_slice")
+
+
+def unite_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join up a key's disjoint periods where one ends as the next begins, with equal other columns.
+
+    Each period opens and closes once. An end and a start that coincide cancel out, and what is left
+    marks the longest periods.
+    """
+    values = [name for name in periods.columns if name not in (*keys, "valid_from", "valid_to")]
+    ends = [
+        F.struct(F.col(name).alias("valid_from"), F.lit(step).alias("_step"))
+        for name, step in (("valid_from", 1), ("valid_to", -1))
+    ]
+    turns = materialize(
+        periods.select(F.struct(*keys).alias("_key"), *values, F.inline(F.array(*ends)))
+        .groupBy("_key", "valid_from", *values)
+        .agg(F.sum("_step").alias("_step"))
+        .where(F.isnotnull("valid_from") & (F.col("_step") != 0))
+        .groupBy("_key", "valid_from")
+        .agg(F.max(F.when(F.col("_step") > 0, F.struct(*values))).alias("_opened"))
     )
-    joined = skew_join(sliced_events, sliced_versions, [key, "_slice"], "left", in_force)
-    return joined.drop("_slice")
+    united = with_next_moment(turns, "_key", "valid_from", "valid_to").where(F.isnotnull("_opened"))
+    return united.select("_key.*", "valid_from", "valid_to", "_opened.*")
 
 
-def _slice_grids(versions: DataFrame, key: str, start: str, per_slice: int) -> DataFrame | None:
-    """How to slice each long history, or None when there is none.
+def slice_grids(versions: DataFrame, key: str, start: str, per_slice: int) -> list[DataFrame]:
+    """Where long histories are cut: at every `per_slice`th start, however the starts are spaced.
 
-    A broadcast saves the events a shuffle, so the grids are counted to see whether one is safe.
+    The cuts form a search tree, given as one table per level from the root down, so that no row
+    holds more than `CUTS_PER_GRID`. Most histories need one level, and short ones none. A broadcast
+    saves the events a shuffle, so the cuts are counted to see whether one is safe.
     """
-    first, last = F.min(epoch_seconds(start)), F.max(epoch_seconds(start))
-    slices = F.ceil(F.count("*") / per_slice)
-    grids = (
-        versions.groupBy(key)
-        .agg(
-            first.alias("_origin"),
-            F.ceil((last - first + 1) / slices).alias("_width"),
-            (slices - 1).alias("_last_slice"),
+    sizes = versions.groupBy(key).count().where(F.col("count") > per_slice)
+    longest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if not longest:
+        return []
+    starts = skew_join(versions.select(key, start), sizes, key, "left_semi").distinct()
+    numbered = with_surrogate_key(starts, [key, start], "_number")
+    firsts = numbered.groupBy(key).agg(F.min("_number").alias("_first"))
+    place = F.col("_number") - F.col("_first")
+    cuts = materialize(skew_join(numbered, firsts, key).where(place % per_slice == 0))
+    grids, stride = [], per_slice
+    while stride < longest:
+        span = stride * CUTS_PER_GRID
+        grid = (
+            cuts.where((place % stride == 0) & (place % span != 0))
+            .groupBy(key, F.floor(place / span).alias("_parent"))
+            .agg(F.sort_array(F.collect_list(start)).alias("_cuts"))
         )
-        .where(F.col("_last_slice") > 0)
-    )
-    long_histories = grids.count()
-    if long_histories == 0:
-        return None
-    return F.broadcast(grids) if long_histories <= MAX_BROADCAST_GRIDS else grids
+        grids.insert(0, F.broadcast(grid) if total <= MAX_BROADCAST_CUTS * per_slice else grid)
+        stride = span
+    return grids
+
+
+def in_slices(rows: DataFrame, grids: list[DataFrame], key: str, start: str, end: str) -> DataFrame:
+    """Repeat each period for every `_slice` that it touches, from its `_first_slice` on."""
+    rows = _with_slice(rows, grids, key, start, "_first_slice")
+    rows = _with_slice(rows, grids, key, end, "_slice")
+    return rows.withColumn("_slice", F.explode(F.sequence("_first_slice", "_slice")))
+
+
+def _with_slice(rows: DataFrame, grids: list[DataFrame], key: str, at: str, name: str) -> DataFrame:
+    """Add the number of the key's cuts before a moment. A null moment comes after them all."""
+    place = F.array_position(F.sort_array(F.array_append("_cuts", F.col(at))), F.col(at))
+    passed = F.coalesce(place - 1, F.array_size("_cuts"), F.lit(0))
+    rows = rows.withColumn("_parent", F.lit(0).cast("long"))
+    for grid in grids:
+        rows = skew_join(rows, grid, [key, "_parent"], "left")
+        rows = rows.withColumn("_parent", F.col("_parent") * CUTS_PER_GRID + passed).drop("_cuts")
+    return rows.withColumnRenamed("_parent", name)
 
 
 def latest_at(events: DataFrame, versions: DataFrame, key: str, at: str, start: str) -> DataFrame:

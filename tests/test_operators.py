@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.frames import repeat_rows
 from tallymart.operators.graph import connected_components, pagerank
-from tallymart.operators.joins import key_ranges, null_safe_join, skew_join
+from tallymart.operators.joins import null_safe_join, skew_join
 from tallymart.operators.pairs import co_occurrences
 from tallymart.operators.ranking import top_per_group, with_running_totals, with_surrogate_key
-from tallymart.operators.temporal import effective_at, latest_at, with_earlier_max, with_next_moment
-from tests.support import assert_same, frame, rows_of, settings, sorted_rows
+from tallymart.operators.temporal import (
+    effective_at,
+    in_slices,
+    intersect_periods,
+    latest_at,
+    slice_grids,
+    with_earlier_max,
+    with_next_moment,
+)
+from tests.support import NO_BROADCASTS, assert_same, frame, rows_of, settings, sorted_rows
 
 
 @pytest.fixture(autouse=True)
@@ -51,10 +59,14 @@ def test_null_safe_join_matches_null_with_null(spark):
     assert rows_of(null_safe_join(left, right, ["key"], "anti")) == [(2,)]
 
 
-def test_key_ranges_span_a_batch_and_nothing_for_an_empty_one(spark):
-    stored, batch = spark.range(10), frame(spark, [(2,), (2,), (4,)], "id long")
-    assert sorted_rows(stored.where(key_ranges(batch, "id")["id"])) == [(2,), (3,), (4,)]
-    assert rows_of(stored.where(key_ranges(batch.limit(0), "id")["id"])) == []
+def test_null_keys_are_spread_over_all_tasks(spark):
+    left = spark.range(3_000).selectExpr("id", "if(id % 10 = 0, id, null) AS key")
+    right = spark.range(100).selectExpr("id AS key", "true AS found")
+    with settings(spark, NO_BROADCASTS):
+        joined = skew_join(left, right, "key", "left", spread_nulls_by="id")
+        assert_same(joined, left.join(right, "key", "left"))
+        tasks = Counter(row[-1] for row in rows_of(joined.select("*", F.spark_partition_id())))
+    assert max(tasks.values()) < 700
 
 
 def test_repeat_rows_across_chunks(spark):
@@ -84,9 +96,10 @@ def test_surrogate_keys_have_no_gaps_and_ignore_input_order(spark, rng):
     assert sorted_rows(keyed) == [(n, key) for key, n in enumerate(sorted(ids), 210)]
 
 
-@pytest.mark.parametrize(("per_slice", "max_broadcast"), [(1, 9), (4, 9), (4, 0), (1000, 9)])
+@pytest.mark.parametrize(("per_slice", "max_broadcast"), [(1, 99), (4, 99), (4, 0), (1000, 9)])
 def test_effective_at_finds_versions_in_force(spark, rng, monkeypatch, per_slice, max_broadcast):
-    monkeypatch.setattr("tallymart.operators.temporal.MAX_BROADCAST_GRIDS", max_broadcast)
+    monkeypatch.setattr("tallymart.operators.temporal.MAX_BROADCAST_CUTS", max_broadcast)
+    monkeypatch.setattr("tallymart.operators.temporal.CUTS_PER_GRID", 8)
     starts = [rng.choice([None, *range(100)]) for _ in range(80)]
     ends = [None if rng.random() < 0.1 else (n or 0) + rng.randint(-2, 9) for n in starts]
     versions = [(rng.choice([1, 1, 1, 2, 3]), hour(a), hour(b)) for a, b in zip(starts, ends)]
@@ -117,6 +130,29 @@ def test_latest_at_over_a_long_history(spark, rng):
     assert sorted_rows(found) == [(1, hour(n), hour(latest[n])) for n in sorted(moments)]
 
 
+def test_one_early_start_does_not_crowd_a_history_into_one_slice(spark):
+    starts = [datetime(1900, 1, 1), *map(hour, range(2_900))]
+    periods = [(1, *period) for period in zip(starts, [*starts[1:], None])]
+    versions = frame(spark, periods, "key int, start timestamp_ntz, end timestamp_ntz")
+    sliced = in_slices(versions, slice_grids(versions, "key", "start", 128), "key", "start", "end")
+    assert max(count for _, count in rows_of(sliced.groupBy("_slice").count())) <= 129
+
+
+@pytest.mark.parametrize("per_slice", [3, 1000])
+def test_intersect_periods_finds_each_common_part_once(spark, rng, per_slice):
+    starts = sorted(rng.sample(range(60), 25))
+    history = list(zip(starts, [*starts[1:], None]))
+    spans = [(n, rng.choice([None, n + 1, n + rng.randint(1, 20)])) for n in range(-5, 65)]
+
+    def table(periods: list[tuple]):
+        rows = [(1, hour(start), hour(end)) for start, end in periods]
+        return frame(spark, rows, "key int, valid_from timestamp_ntz, valid_to timestamp_ntz")
+
+    parts = [(max(a, c), min({b, d} - {None}, default=None)) for a, b in spans for c, d in history]
+    expected = table([(start, end) for start, end in parts if end is None or start < end])
+    assert_same(intersect_periods(table(spans), table(history), "key", per_slice), expected)
+
+
 def test_history_scans_carry_within_and_across_days(spark, rng):
     histories = {
         key: [(n, rng.choice([None, *range(30)])) for n in sorted(rng.sample(range(200), size))]
