@@ -173,6 +173,18 @@ def test_customers_who_own_most_of_the_catalog_get_what_is_left(spark, request,
     assert min(map(len, picks.values())) < 10
 
 
+def test_a_customer_with_nearly_all_of_a_large_catalog_gets_the_rest(spark, tmp_path):
+    size = 20_000
+    lines = [line(n, 0, product=n) for n in range(3, size)]
+    lines += [line(-10 * order - n, order, product=n) for order in (1, 2, 3) for n in range(5)]
+    tables = {
+        "product": [(n, "SKU", "Thing", None, 1, 2) for n in range(size)],
+        "sales_order_header": [header(n, "2024-01-01", customer=n) for n in range(4)],
+        "sales_order_detail": lines,
+    }
+    assert checked_picks(spark, write_sources(tmp_path, tables))[0] == {0, 1, 2}
+
+
 def test_suggestions_agree_with_the_known_subcategories(spark, large):
     found = rows_of(subcategory_suggestions(spark, large))
     agreed = [known == suggested for _, known, suggested in found if known]
