@@ -19,11 +19,13 @@ def _basket_members(src: Sources) -> DataFrame:
 def product_pairs(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_orders` orders, for cross-selling.
 
-    Lift is how many times more often they meet than if they were ordered independently.
+    Lift is how many times more often they meet than if they were ordered independently. The lines
+    are read once, and a product in too few orders to be in any such pair is never paired up.
     """
-    members = _basket_members(load_sources(spark, source))
-    orders = materialize(members.distinct().groupBy("item").count())
-    pairs = co_occurrences(members, min_orders).toDF("product_a", "product_b", "pair_orders")
+    members = materialize(_basket_members(load_sources(spark, source)).distinct())
+    orders = materialize(members.groupBy("item").count().where(F.col("count") >= min_orders))
+    frequent = skew_join(members, orders, "item", "left_semi")
+    pairs = co_occurrences(frequent, min_orders).toDF("product_a", "product_b", "pair_orders")
     pairs = skew_join(pairs, orders.toDF("product_a", "a_orders"), "product_a")
     pairs = skew_join(pairs, orders.toDF("product_b", "b_orders"), "product_b")
     all_baskets = members.agg(F.count_distinct("basket").cast("double")).scalar()

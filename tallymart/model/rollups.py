@@ -74,5 +74,5 @@ def store_totals(src: Sources) -> DataFrame:
 
 
 def all_sales(src: Sources) -> Column:
-    """The sum of every line as a scalar subquery, whatever its order or product."""
-    return src.sales_order_detail.agg(F.sum("line_total")).scalar()
+    """The sum of every line as a scalar subquery, which reuses the shuffle of the totals."""
+    return product_totals(src).agg(F.sum("sales")).scalar()

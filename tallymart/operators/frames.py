@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.session import shuffle_partitions
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same columns."""
@@ -17,6 +19,11 @@ def one_row_each(spark: SparkSession, column: str, names: Iterable[str]) -> Data
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
 
 
+def merge_lane(lanes: int = 256) -> Column:
+    """A group for each task, so that sketches can be merged per lane first and not all in one."""
+    return F.spark_partition_id() % lanes
+
+
 def repeat_rows(
     rows: DataFrame, times: Column, number: str = "copy", chunk_size: int = 100_000
 ) -> DataFrame:
@@ -29,7 +36,7 @@ def repeat_rows(
     chunks = rows.where(times > 0).withColumn("_first", F.explode(firsts))
     last = F.least(F.col("_first") + (chunk_size - 1), times)
     return (
-        chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        chunks.repartition(shuffle_partitions(rows.sparkSession))
         .withColumn(number, F.explode(F.sequence("_first", last)))
         .drop("_first")
     )

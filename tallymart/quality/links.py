@@ -46,7 +46,7 @@ def broken_link_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def account_code_collisions(spark: SparkSession, source: Source) -> DataFrame:
-    """List the accounts that share their code, and so look like one in the customer dimension."""
+    """List the accounts that share their code, whether or not they have a person yet."""
     accounts = load_sources(spark, source).sales_customer.select(
         account_code("customer_id").alias("account_code"), "customer_id"
     )

@@ -1,12 +1,12 @@
 """What sells. These reports need no order header, so lines without one count too."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.labels import color_label
 from tallymart.functions.money import cents, percent
 from tallymart.model.lookups import categorized_products
-from tallymart.model.rollups import all_sales, product_totals, roll_up, sales_totals
+from tallymart.model.rollups import product_totals, roll_up, sales_totals
 from tallymart.operators.ranking import bottom_k, top_k
 from tallymart.sources import Source, load_sources
 
@@ -50,10 +50,12 @@ def sales_by_color(spark: SparkSession, source: Source) -> DataFrame:
     The base includes lines whose product is unknown, so the shares need not add up to 100.
     """
     src = load_sources(spark, source)
-    colors = roll_up(product_totals(src).join(src.product, "product_id"), "color")
-    return colors.select(
+    catalog = src.product.withColumn("known", F.lit(True))
+    colors = roll_up(product_totals(src).join(catalog, "product_id", "left"), "known", "color")
+    colors = colors.withColumn("all_sales", F.sum("sales").over(Window.partitionBy()))
+    return colors.where("known").select(
         color_label("color").alias("color"),
         F.col("units").alias("units_sold"),
         cents("sales").alias("total_sales"),
-        percent(F.col("sales"), all_sales(src)).alias("pct_of_total"),
+        percent(F.col("sales"), F.col("all_sales")).alias("pct_of_total"),
     ).orderBy(F.desc("total_sales"), "color")

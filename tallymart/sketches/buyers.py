@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.model.lookups import product_subcategories
 from tallymart.model.rollups import order_lines, order_year
+from tallymart.operators.frames import merge_lane
 from tallymart.operators.joins import skew_join
 from tallymart.sources import Source, load_sources
 from tallymart.storage.tables import materialize, write_table
@@ -52,8 +53,11 @@ def approx_buyer_overlap(spark: SparkSession, source: Source) -> DataFrame:
     src = load_sources(spark, source)
     sketches = materialize(
         skew_join(order_lines(src), product_subcategories(src), "product_id")
-        .groupBy("product_subcategory_id")
+        .withColumn("lane", merge_lane())
+        .groupBy("product_subcategory_id", "lane")
         .agg(F.theta_sketch_agg("customer_id", THETA_SIZE).alias("sketch"))
+        .groupBy("product_subcategory_id")
+        .agg(F.theta_union_agg("sketch", THETA_SIZE).alias("sketch"))
     )
     listed = src.product_subcategory.agg(F.collect_list("product_subcategory_id")).scalar()
     pairs = (

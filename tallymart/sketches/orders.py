@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.money import EXACT_AMOUNT
 from tallymart.model.rollups import order_year, sold_orders
+from tallymart.operators.frames import merge_lane
 from tallymart.operators.joins import null_safe_join
 from tallymart.sources import Source, load_sources
 
@@ -59,12 +60,17 @@ def approx_frequent_products(spark: SparkSession, source: Source) -> DataFrame:
     The year is the one in which a line was entered. Products estimated at 0.15% of its lines or
     more are reported, which includes all that truly reach 0.2% and none below 0.1%.
     """
-    room = F.lit(round(2 / REPORTED_SHARE))
-    leaders = F.call_function("approx_top_k", F.col("product_id"), room, F.lit(TRACKED_PRODUCTS))
+    room, tracked = F.lit(round(2 / REPORTED_SHARE)), F.lit(TRACKED_PRODUCTS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, room)
     return (
         load_sources(spark, source)
-        .sales_order_detail.groupBy(F.year("modified_date").alias("year"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("year_lines"))
+        .sales_order_detail.withColumn("lane", merge_lane())
+        .groupBy(F.year("modified_date").alias("year"), "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        .groupBy("year")
+        .agg(leaders.alias("leaders"), F.sum("lines").alias("year_lines"))
         .select("year", F.inline("leaders").alias("product_id", "estimated_lines"), "year_lines")
         .where(F.col("estimated_lines") >= F.col("year_lines") * REPORTED_SHARE)
     )

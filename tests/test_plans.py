@@ -18,14 +18,12 @@ from tallymart.sources import load_sources
 from tallymart.sources.bucketing import bucket_sources
 from tallymart.storage.tables import cached
 from tests.samples import awkward_tables
-from tests.support import assert_same, run_sql, settings, write_sources
+from tests.support import NO_BROADCASTS, assert_same, run_sql, settings, write_sources
 
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
 # Nothing is broadcast, and a few thousand rows already make a partition oversized.
-CLUSTER_IN_MINIATURE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+CLUSTER_IN_MINIATURE = NO_BROADCASTS | {
     "spark.sql.shuffle.partitions": "50",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -42,17 +40,38 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans(spark, shop, plan):
+    """The plans of a job's result and of every table that it writes on the way."""
+
+    def explain(name: str) -> str:
+        plans, write = [], DataFrameWriter.parquet
+
+        def record(writer, path, **options):
+            plans.append(plan(writer._df))
+            write(writer, path, **options)
+
+        with mock.patch.object(DataFrameWriter, "parquet", record):
+            plans.append(plan(JOBS[name](spark, shop)))
+        return "".join(plans)
+
+    return explain
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_no_job_joins_without_a_key_or_calls_python(spark, shop, plan, name):
-    plans, write = [], DataFrameWriter.parquet
+def test_no_job_joins_without_a_key_or_calls_python(all_plans, name):
+    assert not re.search(SLOW_OPERATORS, all_plans(name))
+
+
+@pytest.mark.parametrize("name", ["product_pairs", "product_recommendations", "sales_by_color"])
+def test_the_lines_are_scanned_once(all_plans, name):
+    assert len(re.findall(r"Location: .*sales_order_detail", all_plans(name))) == 1
 
-    def record(writer, path, **options):
-        plans.append(plan(writer._df))
-        write(writer, path, **options)
 
-    with mock.patch.object(DataFrameWriter, "parquet", record):
-        plans.append(plan(JOBS[name](spark, shop)))
-    assert not re.search(SLOW_OPERATORS, "".join(plans))
+def test_lines_meet_their_costs_in_one_shuffle(spark, all_plans):
+    with settings(spark, NO_BROADCASTS):
+        text = all_plans("order_line_costs")
+    assert len(re.findall(r"line_total.*\nArguments: hashpartitioning\(product_id", text)) == 1
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, shop, plan):
