@@ -8,11 +8,11 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from tallymart.model import dimensions, facts
+from tallymart.model import dimensions, facts, history
 from tallymart.plans.publish import publish_results
 from tallymart.sources.scan import source_scan
 from tallymart.streaming import entities, landing, totals
@@ -27,6 +27,7 @@ MODEL_JOBS = (
     dimensions.dim_product,
     dimensions.dim_reseller,
     dimensions.dim_date,
+    history.customer_dimension_history,
     facts.fact_sales,
     facts.fact_sales_conformed,
 )
@@ -66,5 +67,5 @@ def check_sql(job: Job) -> str | None:
 
     It lives in the `sql` folder of the job's package, and the tests compare the two.
     """
-    file = resources.files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -183,4 +183,18 @@ def awkward_tables(seed: int = 1, orders: int = 150) -> dict[str, list[tuple]]:
         "sales_order_detail": lines + rng.choices(lines[:20], k=40),
     }
     tables["business_entity_address"] += tables["business_entity_address"][:8]
+
+    def log(state) -> list[tuple]:
+        changes = [(number, *state(), moment(), moment()) for number in range(150)]
+        return changes + changes[:10]
+
+    def name() -> str | None:
+        return maybe(pick(TEXTS[:3]))
+
+    links = tables["business_entity_address"][10:] + [(1, 1), (2, 1)]
+    tables |= {
+        "business_entity_change": log(lambda: (between(2, 32), None, name(), None, name())),
+        "business_entity_address_change": log(lambda: (*pick(links), rng.random() < 0.7)),
+        "address_change": log(lambda: (between(2, 42), pick(TEXTS[2:4]), between(10, 16), "007")),
+    }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
