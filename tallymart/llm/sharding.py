@@ -17,6 +17,7 @@ from tallymart.llm.corpus import or_empty
 from tallymart.llm.staging import COMPRESSION, stage
 from tallymart.session import shuffle_partitions
 from tallymart.storage import files
+from tallymart.storage.tables import write_folder
 
 SECTIONS_PER_PARTITION = 4
 
@@ -36,18 +37,18 @@ class ShardMap:
     scattered: list[int]
 
     def slot(self) -> Column:
-        """The virtual slot of each document."""
-        content = F.xxhash64(or_empty())
-        spread = F.when(content.isin(self.scattered), F.col("doc_id"))
-        return F.pmod(F.xxhash64(content, spread), len(self.owners)).cast("int")
+        """The virtual slot of each row of `measure`."""
+        content = F.col("content")
+        key = F.when(content.isin(self.scattered), F.col("draw")).otherwise(content)
+        return F.pmod(key, len(self.owners)).cast("int")
 
     def shard(self, slot: Column) -> Column:
         """The shard that owns a slot."""
         return F.from_json(F.lit(json.dumps(self.owners)), "array<int>")[slot]
 
-    def slot_bytes(self, docs: DataFrame) -> list[int]:
-        """The size of the documents in each slot. Tasks send one sum per slot."""
-        sums = dict(docs.groupBy(self.slot()).agg(F.sum(record_size())).collect())
+    def slot_bytes(self, sizes: DataFrame) -> list[int]:
+        """The bytes that the rows of `measure` put into each slot. Tasks send one sum per slot."""
+        sums = dict(sizes.groupBy(self.slot()).agg(F.sum("size")).collect())
         return [sums.get(slot, 0) for slot in range(len(self.owners))]
 
     def rebalance(
@@ -111,42 +112,44 @@ def record_size() -> Column:
     return F.octet_length(or_empty()).cast("long") + 1
 
 
-def plan_shards(docs: DataFrame, shards: int = 16, slots: int = 8192) -> ShardMap:
-    """The first map for a corpus. Choose some hundred `slots` for each shard it may ever have."""
+def measure(docs: DataFrame, *more: Column) -> DataFrame:
+    """What planning needs of a record: `size`, a hash of its `content`, and a `draw` by id too."""
+    content = F.xxhash64(or_empty()).alias("content")
+    draw = F.xxhash64(content, "doc_id").alias("draw")
+    return docs.select(record_size().alias("size"), content, draw, *more)
+
+
+def plan_shards(sizes: DataFrame, shards: int = 16, slots: int = 8192) -> ShardMap:
+    """The first map for a `measure`d corpus. Allow some hundred `slots` for each future shard."""
     if not 0 < shards <= slots:
         raise ValueError("shards must lie between 1 and slots")
-    groups = docs.groupBy(F.xxhash64(or_empty()).alias("content")).agg(
-        F.sum(record_size()).alias("bytes")
-    )
-    heaviest = groups.orderBy(F.desc("bytes"), "content").limit(shards).collect()
-    total = docs.agg(F.sum(record_size())).first()[0]
-    scattered = [group.content for group in heaviest if group.bytes * shards > total]
+    groups = sizes.groupBy("content").agg(F.sum("size").alias("bytes"))
+    heavy = groups.where(F.col("bytes") * shards > sizes.agg(F.sum("size")).scalar())
+    scattered = sorted(group.content for group in heavy.collect())
     even = ShardMap(0, shards, [slot % shards for slot in range(slots)], scattered)
-    return even.rebalance(even.slot_bytes(docs))
+    return even.rebalance(even.slot_bytes(sizes))
 
 
-def assign_shards(docs: DataFrame, shard_map: ShardMap) -> DataFrame:
+def assign_shards(docs: DataFrame, sizes: DataFrame, shard_map: ShardMap) -> DataFrame:
     """Every row with its `virtual_slot`, its `shard` and its `position` there, gapless from 0.
 
-    Rows lie in a shard in a fixed pseudo-random order, with repeated rows next to each other. A
-    shard is numbered in many sections at once, so no task sorts a whole shard or a group of copies.
+    `sizes` is the `measure` of `docs`. Rows lie in a shard in a fixed pseudo-random order, with
+    repeated rows next to each other. A shard is numbered in many sections at once, so no task sorts
+    a whole shard or a group of copies.
     """
     partitions = shuffle_partitions(docs.sparkSession)
     sections = math.ceil(SECTIONS_PER_PARTITION * partitions / shard_map.shards)
     added = ("virtual_slot", "shard", "position")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        shard_map.slot().alias("virtual_slot"),
-        F.xxhash64(or_empty(), "doc_id").alias("draw"),
-    ).withColumns(
-        {
-            "shard": shard_map.shard(F.col("virtual_slot")),
-            "section": F.shiftright(F.shiftright("draw", 32) * sections, 32),
-        }
-    )
+    places = {
+        "virtual_slot": shard_map.slot(),
+        "shard": shard_map.shard(shard_map.slot()),
+        "section": F.shiftright(F.shiftright("draw", 32) * sections, 32),
+    }
+    rows = measure(docs, F.struct("*").alias("row")).withColumns(places)
     earlier = Window.partitionBy("shard").orderBy("section")
     offsets = stage(
-        rows.groupBy("shard", "section")
+        sizes.withColumns(places)
+        .groupBy("shard", "section")
         .count()
         .select("shard", "section", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
     )
@@ -167,13 +170,13 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 16, slots: int = 81
     shards. Each version's files go to `version=<n>/shard=<k>`, and its map is stored last. Null
     texts weigh one byte. A single record, or a repeated row with its copies, is never split.
     """
-    spark = docs.sparkSession
+    spark, sizes = docs.sparkSession, stage(measure(docs))
     stored = ShardMap.load(spark, folder)
     if stored:
-        shard_map = stored.rebalance(stored.slot_bytes(docs), shards)
+        shard_map = stored.rebalance(stored.slot_bytes(sizes), shards)
     else:
-        shard_map = plan_shards(docs, shards, slots)
-    path, rows = f"{folder}/version={shard_map.version}", assign_shards(docs, shard_map)
-    rows.write.parquet(path, "overwrite", partitionBy="shard", compression=COMPRESSION)
+        shard_map = plan_shards(sizes, shards, slots)
+    rows, name = assign_shards(docs, sizes, shard_map), f"version={shard_map.version}"
+    path = write_folder(rows, folder, name, partitionBy="shard", compression=COMPRESSION)
     shard_map.save(spark, folder)
     return spark.read.schema(rows.schema).parquet(path)
