@@ -9,7 +9,6 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from tallymart.llm.html_wrappers import (
     exemplar_of,
     fingerprint,
     main_text,
+    story_of,
 )
 from tallymart.llm.staging import stage, staged
 from tallymart.operators.joins import skew_join
@@ -66,10 +66,10 @@ def induce_wrappers(
 ) -> DataFrame:
     """One row per `host`, with its `exemplar` and what all its pages show about its `slots`.
 
-    Evidence is counted in stories, that is in pages with different longest blocks, so that copies
-    of a page never make its article look constant. A slot is template once `min_stories` show that
-    nearly all its texts recur. Headings and plain paragraphs become template only one text at a
-    time, and need `min_prose_stories`.
+    Evidence is counted in stories, that is in pages that differ in their long blocks, so that
+    copies of a page do not make its article look constant. A slot is template once `min_stories`
+    show that nearly all its texts recur. Headings and plain paragraphs become template only one
+    text at a time, and need `min_prose_stories`.
     """
     pages = pages.select(_host(), "html").where((F.col("host") != "") & (F.col("html") != ""))
     exemplars = stage(
@@ -118,8 +118,7 @@ def _observe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for page in batch.to_pylist():
             blocks = aligner_for(page["exemplar"]).align(parse(page["html"])).blocks
-            longest = max(blocks, key=lambda block: len(block.text) - block.linked, default=None)
-            story = xxhash.xxh3_64_intdigest(longest.text) >> 1 if longest else None
+            story = story_of(blocks)
             for block in blocks:
                 node, chars = block.node, len(block.text) - block.linked
                 prose = node.tag in HEADINGS or node.label in PROSE

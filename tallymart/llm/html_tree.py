@@ -127,7 +127,8 @@ class _Builder:
         if not self.hidden_depth:
             text = html.unescape(OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
             self.parts.append(text)
-            self.linked += len(text.strip()) if self.in_link else 0
+            # The space or separator after a link counts with it.
+            self.linked += len(text.strip()) + 1 if self.in_link else 0
 
     def end_block(self) -> None:
         if self.parts:
@@ -143,6 +144,8 @@ class _Builder:
             label, marks = _describe(tag, attributes)
             # Like browsers, make elements siblings once they are nested absurdly deep.
             parent = self.stack[min(len(self.stack), MAX_DEPTH) - 1]
+            if tag == "article" and any(node.tag == tag for node in parent.ancestry()):
+                marks |= {"comment"}
             self.stack.append(Node(tag, label, parent, marks))
         elif tag in ("br", "hr"):
             self.end_block()

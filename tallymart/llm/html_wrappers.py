@@ -17,6 +17,8 @@ Skeleton = tuple[str, tuple["Skeleton", ...]]
 EXEMPLAR_NODES = 256
 REMEMBERED_MATCHES = 10_000
 MAX_LINK_SHARE = 0.6
+STORY_CHARS = 40
+HEADLINE_BONUS = 3
 
 
 class Wrapper(NamedTuple):
@@ -34,6 +36,13 @@ def fingerprint(block: Block) -> int:
     return xxhash.xxh3_64_intdigest(block.text, block.node.slot) >> 1
 
 
+def story_of(blocks: list[Block]) -> int:
+    """A hash that copies of a page share, even if short texts such as dates and counters differ."""
+    shortest = min(max((len(block.text) for block in blocks), default=0), STORY_CHARS)
+    long_texts = [block.text for block in blocks if len(block.text) >= shortest]
+    return xxhash.xxh3_64_intdigest("\n".join(long_texts)) >> 1
+
+
 def exemplar_of(page: Page) -> str:
     """A page's skeleton, of bounded size, as JSON."""
     room = iter(range(EXEMPLAR_NODES))
@@ -132,13 +141,11 @@ def main_text(page: Page, wrapper: Wrapper) -> str:
     if not blocks:
         return ""
     containers = list(map(container_of, blocks))
-    written, linked, in_slot = Counter(), Counter(), Counter()
+    written, linked = Counter(), Counter()
     for block, container in zip(blocks, containers):
         written[container] += len(block.text)
         linked[container] += block.linked
-        in_slot[container.slot] += len(block.text) - block.linked
-    weights = {slot: wrapper.weights.get(slot, own) for slot, own in in_slot.items()}
-    body = max(written, key=lambda node: (weights[node.slot], written[node]))
+    body = _body(blocks, containers, wrapper)
     first, last = _extent(blocks, body)
     return "\n".join(
         block.text
@@ -148,6 +155,29 @@ def main_text(page: Page, wrapper: Wrapper) -> str:
     )
 
 
+def _body(blocks: list[Block], containers: list[Node], wrapper: Wrapper) -> Node:
+    """The container with the most running text, on an average page where the wrapper knows it.
+
+    One in the headline's article element or in the main element goes before all others, and one
+    whose own paragraphs follow a headline counts for more.
+    """
+    own, in_slot, counts = Counter(), Counter(), Counter(containers)
+    for block, container in zip(blocks, containers):
+        own[container] += len(block.text) - block.linked
+        in_slot[container.slot] += len(block.text) - block.linked
+    titled = {container for block, container in zip(blocks, containers) if block.node.tag == "h1"}
+    articles = {node for each in titled for node in each.ancestry() if node.tag == "article"}
+
+    def claim(node: Node) -> tuple:
+        around = list(node.ancestry())
+        bonus = HEADLINE_BONUS if node in titled and counts[node] > 2 else 1
+        weight = bonus * wrapper.weights.get(node.slot, in_slot[node.slot])
+        in_main = any(outer.tag == "main" for outer in around)
+        return not articles.isdisjoint(around), in_main, weight, own[node]
+
+    return max(own, key=claim)
+
+
 def _extent(blocks: list[Block], body: Node) -> tuple[int, int]:
     """The first and last block of the article whose running text lies mostly in `body`.
 
