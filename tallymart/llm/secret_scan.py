@@ -41,7 +41,7 @@ def find_secrets(
     def long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match["text"], ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
 
-    tokens = _matches(text, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{max(min_length, 2)},}}={{0,2}}")
+    tokens = _matches(text, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{max(min_length, 2)},}}={{0,6}}")
     found = (
         F.filter(_matches(text, ASSIGNMENT), long_enough),
         _matches(text, ACCESS_KEY),
