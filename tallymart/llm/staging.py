@@ -1,14 +1,35 @@
 """Intermediate tables in the shared folder, kept no longer than they are needed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.storage.tables import scratch_folder, scratch_scope
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 COMPRESSION = "zstd"
+# Settings for the steps that run at once. No result depends on them.
+STEP_SETTINGS = {
+    # A shuffle's files go as soon as the query that needed them has been written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Sorted runs are merged as they lie, without being sorted again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
+
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `STEP_SETTINGS` for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in STEP_SETTINGS}
+    for key, value in STEP_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def stage(rows: DataFrame, partition_by: str | None = None, path: str | None = None) -> DataFrame:
@@ -20,21 +41,12 @@ def stage(rows: DataFrame, partition_by: str | None = None, path: str | None = N
 
 
 def staged(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run a function of a DataFrame at once, and keep nothing on disk but its result.
-
-    Its intermediate tables are removed when it ends, and each of its shuffles as soon as the
-    query that needed it has been written.
-    """
+    """Run a function of a DataFrame at once, and keep nothing on disk but its result."""
 
     @wraps(step)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        spark = rows.sparkSession
-        path, setting = scratch_folder(spark), spark.conf.get(SHUFFLE_CLEANUP)
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
-            with scratch_scope():
-                return stage(step(rows, *args, **kwargs), path=path)
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP, setting)
+        path = scratch_folder(rows.sparkSession)
+        with step_settings(rows.sparkSession), scratch_scope():
+            return stage(step(rows, *args, **kwargs), path=path)
 
     return run

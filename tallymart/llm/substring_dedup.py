@@ -6,6 +6,7 @@ windows meet at such a suffix, so merging the arrays finds every place that can
 Only the text around those places is then sorted in full.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymart.llm import suffix_arrays
 from tallymart.llm.corpus import attach, digest, or_empty, row_key, text_key
 from tallymart.llm.sorted_runs import SortedRuns
-from tallymart.llm.staging import COMPRESSION, stage, staged
+from tallymart.llm.staging import COMPRESSION, stage, staged, step_settings
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import skew_join
 from tallymart.session import shuffle_partitions
@@ -66,7 +67,7 @@ class SuffixIndex:
         self.levels.expect(batch)
         place = ["text_key", "start", "windows"]
         sample = partial(suffix_arrays.sample_suffixes, length=self.length, depth=self.depth)
-        with scratch_scope():
+        with step_settings(self.spark), scratch_scope():
             fragments = pieces.select("text_key", "start", "bytes")
             suffixes = stage(fragments.mapInArrow(sample, suffix_arrays.SAMPLED))
             entries = suffixes.groupBy("key").agg(
@@ -90,59 +91,68 @@ class SuffixIndex:
         folders = map(self._matches, range(self.levels.batches))
         return self.spark.read.schema(PLACES).parquet(*folders).distinct()
 
-    def repeated_spans(self, pieces: DataFrame, group_limit: int = 200_000) -> DataFrame:
-        """`text_key` and `removed`, the maximal runs of bytes in repeated windows, in order.
+    def _matches(self, batch: int) -> str:
+        return f"{self.levels.folder}/matches/{batch}"
 
-        `pieces` are the `text_pieces` of all indexed documents together. No task sorts more than
-        `group_limit` windows for one key; larger groups are split by longer keys, losing nothing.
-        """
-        places = self.matches().withColumn("piece", F.col("start") - F.col("start") % PIECE_WINDOWS)
-        cut = F.substring(
-            "bytes", F.col("start") - F.col("piece") + 1, F.col("windows") + (self.length - 1)
-        )
-        fragments = places.join(pieces.withColumnRenamed("start", "piece"), ["text_key", "piece"])
-        fragments = fragments.select("text_key", "start", cut.alias("bytes"))
-        copied = _whole(pieces.where(F.col("copies") > 1))
-        return _merge_spans(union_all([copied, *self._compare(fragments, group_limit)]))
 
-    def _compare(self, fragments: DataFrame, group_limit: int) -> Iterator[DataFrame]:
-        """The spans of the windows that are found twice among the fragments.
+def repeated_spans(
+    pieces: DataFrame,
+    matches: DataFrame,
+    length: int = 200,
+    depth: int = 48,
+    group_limit: int = 200_000,
+) -> DataFrame:
+    """`text_key` and `removed`, the maximal runs of bytes in repeated windows, in order.
 
-        In a crowded group, equal fragments are settled by counting them. One of each then goes on
-        to be cut at a greater depth, which parts the texts that share only a short string.
-        """
-        compare = partial(suffix_arrays.repeated_windows, length=self.length)
-        depth = self.depth
-        while True:
-            sample = partial(
-                suffix_arrays.sample_suffixes, length=self.length, depth=depth, with_bytes=True
-            )
-            cut = fragments.mapInArrow(sample, f"{suffix_arrays.SAMPLED}, bytes binary")
-            cut = stage(cut.select(_group(), "text_key", "start", "windows", "bytes"))
-            sizes = cut.groupBy("group").agg(F.sum("windows").alias("size"))
-            crowded = stage(sizes.where(F.col("size") > group_limit).select("group"))
-            yield (
-                skew_join(cut, crowded, "group", "left_anti")
-                .repartition(shuffle_partitions(self.spark), "group")
-                .sortWithinPartitions("group")
-                .mapInArrow(compare, suffix_arrays.SPANS)
-            )
-            if crowded.isEmpty():
-                return
-            rest = skew_join(cut, crowded, "group", "left_semi")
-            kinds = stage(
-                rest.groupBy("bytes").agg(
-                    F.count("*").alias("n"), F.min(F.struct("text_key", "start")).alias("first")
-                )
-            )
-            content = digest(F.col("bytes")).alias("content")
-            twice = kinds.where(F.col("n") > 1).select(content)
-            yield skew_join(_whole(rest, content), twice, "content", "left_semi").drop("content")
-            fragments = kinds.select("first.*", "bytes")
-            depth = self.length - (self.length - depth) // 4
+    `pieces` are the `text_pieces` of all indexed documents together, and `matches` those of their
+    index. No task sorts more than `group_limit` bytes for one key; larger groups are split by
+    longer keys, losing nothing.
+    """
+    places = matches.withColumn("piece", F.col("start") - F.col("start") % PIECE_WINDOWS)
+    cut = F.substring("bytes", F.col("start") - F.col("piece") + 1, F.col("windows") + (length - 1))
+    fragments = places.join(pieces.withColumnRenamed("start", "piece"), ["text_key", "piece"])
+    fragments = fragments.select("text_key", "start", cut.alias("bytes"))
+    copied = _whole(pieces.where(F.col("copies") > 1))
+    return _merge_spans(union_all([copied, *_compare(fragments, length, depth, group_limit)]))
 
-    def _matches(self, batch: int) -> str:
-        return f"{self.levels.folder}/matches/{batch}"
+
+def _compare(
+    fragments: DataFrame, length: int, depth: int, group_limit: int
+) -> Iterator[DataFrame]:
+    """The spans of the windows that are found twice among the fragments.
+
+    In a crowded group, equal fragments are settled by counting them. One of each then goes on
+    to be cut at a greater depth, which parts the texts that share only a short string.
+    """
+    compare = partial(suffix_arrays.repeated_windows, length=length)
+    while True:
+        sample = partial(suffix_arrays.sample_suffixes, length=length, depth=depth, with_bytes=True)
+        cut = fragments.mapInArrow(sample, f"{suffix_arrays.SAMPLED}, bytes binary")
+        cut = stage(cut.select(_group(), "text_key", "start", "windows", "bytes"))
+        sizes = cut.groupBy("group").agg(F.sum(F.col("windows") + length).alias("size"))
+        crowded = stage(sizes.where(F.col("size") > group_limit).select("group"))
+        yield (
+            skew_join(cut, crowded, "group", "left_anti")
+            .repartition(shuffle_partitions(cut.sparkSession), "group")
+            .sortWithinPartitions("group")
+            .mapInArrow(compare, suffix_arrays.SPANS)
+        )
+        if crowded.isEmpty():
+            return
+        rest = skew_join(cut, crowded, "group", "left_semi")
+        kinds = stage(
+            rest.groupBy("bytes").agg(
+                F.count("*").alias("n"), F.min(F.struct("text_key", "start")).alias("first")
+            )
+        )
+        content = digest(F.col("bytes")).alias("content")
+        twice = kinds.where(F.col("n") > 1).select(content)
+        yield skew_join(_whole(rest, content), twice, "content", "left_semi").drop("content")
+        fragments = kinds.select("first.*", "bytes")
+        if depth == length:
+            # A group now holds one window, in runs of different lengths, so it is small at last.
+            group_limit = math.inf
+        depth = length - (length - depth) // 4
 
 
 def remove_repeats(
@@ -175,16 +185,22 @@ def remove_repeats(
 def _find_repeats(
     docs: DataFrame, length: int, depth: int, batches: int, group_limit: int
 ) -> DataFrame:
-    index = SuffixIndex(docs.sparkSession, scratch_folder(docs.sparkSession), length, depth)
     batch_number = F.pmod(F.xxhash64("text_key"), batches)
     pieces = stage(text_pieces(docs, length).withColumn("batch", batch_number), "batch")
-    for batch in range(batches):
-        index.add(batch, pieces.where(F.col("batch") == batch))
+    matches = _index_batches(pieces, length, depth, batches)
+    spans = repeated_spans(pieces, matches, length, depth, group_limit)
     rows = docs.select(row_key()).distinct().select("row_key", text_key())
-    spans = index.repeated_spans(pieces, group_limit)
     return skew_join(rows, spans, "text_key").select("row_key", "removed")
 
 
+@staged
+def _index_batches(pieces: DataFrame, length: int, depth: int, batches: int) -> DataFrame:
+    index = SuffixIndex(pieces.sparkSession, scratch_folder(pieces.sparkSession), length, depth)
+    for batch in range(batches):
+        index.add(batch, pieces.where(F.col("batch") == batch))
+    return index.matches()
+
+
 def _group() -> Column:
     """A short stand-in for a key. Keys that collide only cause needless comparisons."""
     return F.xxhash64("key").alias("group")

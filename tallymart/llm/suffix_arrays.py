@@ -16,7 +16,7 @@ SAMPLED = "key binary, n bigint, text_key string, start int, windows int"
 SPANS = "text_key string, start int, end int"
 GRAM_BYTES = 8
 MAX_MERGED_WINDOWS = 2048
-WINDOWS_PER_SORT = 2048
+WINDOWS_PER_SORT = 512
 
 
 def sample_suffixes(
@@ -25,7 +25,7 @@ def sample_suffixes(
     """Pick from fragments the few suffixes that are enough to find every repeated window.
 
     Each window picks its minimizer: of its suffixes that have `depth` bytes in it, the one whose
-    first eight hash lowest. Equal windows pick equal suffixes, and neighbouring windows mostly the
+    last eight hash lowest. Equal windows pick equal suffixes, and neighbouring windows mostly the
     same one. A row gives those `depth` bytes as `key` and the `windows` from `start` on that picked
     it. In periodic text neighbours pick equal keys; they share one row, and `n` counts them.
     """
@@ -33,7 +33,7 @@ def sample_suffixes(
         data, bounds = arrays.flat_bytes(batch["bytes"])
         counts = np.diff(bounds) - length + 1
         starts = arrays.ranges(bounds[:-1], counts)
-        picks = _minimizers(data, length - depth + 1)[starts]
+        picks = _minimizers(data[depth - GRAM_BYTES :], length - depth + 1)[starts]
         first_windows = arrays.run_bounds(picks)
         firsts = starts[first_windows[:-1]]
         keys = sliding_window_view(data, depth)[picks[first_windows[:-1]]]
@@ -73,19 +73,26 @@ def _minimizers(data: np.ndarray, reach: int) -> np.ndarray:
 def repeated_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The spans of the windows that occur twice among fragments sorted by `group`.
 
-    A few groups at a time get a full suffix array, ordered by the first `length` bytes, in which
-    equal windows are neighbours. Bytes are compared, never hashes.
+    Equal fragments are repeated throughout. The groups that hold others get a full suffix array, a
+    few at a time, ordered by the first `length` bytes, in which equal windows are neighbours. Bytes
+    are compared, never hashes.
     """
     for batch, groups in arrays.whole_groups(batches, "group"):
         data, bounds = arrays.flat_bytes(batch["bytes"])
         counts = np.diff(bounds) - length + 1
         windows = sliding_window_view(data, length)
         repeated = np.zeros(len(data), bool)
+        kinds = batch["bytes"].dictionary_encode().indices.to_numpy()
+        twice = np.bincount(kinds)[kinds] > 1
+        repeated[arrays.ranges(bounds[:-1][twice], counts[twice])] = True
+        settled = np.repeat(np.logical_and.reduceat(twice, groups[:-1]), np.diff(groups))
+        seen_before = np.diff(np.maximum.accumulate(kinds), prepend=-1) == 0
+        counts[settled | seen_before] = 0
         for first, last in arrays.chunks(np.add.reduceat(counts, groups[:-1]), WINDOWS_PER_SORT):
             members = slice(groups[first], groups[last])
             starts = arrays.ranges(bounds[members], counts[members])
-            prefixes = windows[starts].view(f"V{length}").ravel()
-            order = np.argsort(prefixes, kind="stable")
+            prefixes = windows[starts].view(f"S{length}").ravel()
+            order = np.argsort(prefixes)
             suffix_array, ordered = starts[order], prefixes[order]
             same = np.flatnonzero(ordered[1:] == ordered[:-1])
             repeated[suffix_array[same]] = repeated[suffix_array[same + 1]] = True
