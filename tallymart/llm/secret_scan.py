@@ -27,23 +27,25 @@ def find_secrets(
 ) -> DataFrame:
     """Every row with `secrets`: `kind`, `start` and exclusive `end` in code points from 0.
 
-    Three kinds are whole matches of a pattern, leftmost and without overlap within the kind:
-    "assign" (a value of six characters or more given to a name such as password), "access" (an
-    access key id) and "hex". The fourth, "random", is any token of `min_length` characters or more
-    that passes the randomness battery; of a document's such findings, the expected share of
-    ordinary tokens is `false_discovery_rate` at most. Kinds may overlap each other. Spans are
-    sorted by start, then by kind in that order. Null and empty texts have none.
+    Three kinds match a pattern, leftmost and without overlap within the kind: "assign" (the value,
+    of six characters or more, given to a name such as password), "access" (an access key id) and
+    "hex". The fourth, "random", is any token of `min_length` characters or more that passes the
+    randomness battery; of a document's such findings, the expected share of ordinary tokens is
+    `false_discovery_rate` at most. Kinds may overlap each other. Spans are sorted by start, then by
+    kind in that order. Null and empty texts have none.
 
     Each row is scanned on its own, in close to linear time, and nothing is shuffled.
     """
     text = or_empty()
 
-    def long_enough(match: Column) -> Column:
-        return F.length(F.regexp_extract(match["text"], ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
+    def value(match: Column) -> Column:
+        length = F.length(F.regexp_extract(match["text"], ASSIGNMENT, 2))
+        return match.withField("start", match["end"] - length)
 
+    values = F.transform(_matches(text, ASSIGNMENT), value)
     tokens = _matches(text, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{max(min_length, 2)},}}={{0,6}}")
     found = (
-        F.filter(_matches(text, ASSIGNMENT), long_enough),
+        F.filter(values, lambda span: span["end"] - span["start"] >= MIN_ASSIGNED_LENGTH),
         _matches(text, ACCESS_KEY),
         _matches(text, HEX_STRING),
         _discoveries(tokens, false_discovery_rate),
