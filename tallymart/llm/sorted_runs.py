@@ -44,14 +44,15 @@ class SortedRuns:
     def read(self, run: str) -> DataFrame:
         """A run, marked so that a join with another one is a merge of their buckets."""
         location = f"{self.folder}/{run}".replace("\\", "\\\\").replace("'", "\\'")
+        table = f"reading_{uuid.uuid4().hex}"
         self.spark.sql(
-            f"CREATE TABLE {run} ({self.columns}) USING parquet "
+            f"CREATE TABLE {table} ({self.columns}) USING parquet "
             f"CLUSTERED BY (key) SORTED BY (key) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
         try:
-            return self.spark.table(run).hint("merge")
+            return self.spark.table(table).hint("merge")
         finally:
-            self._forget(run)
+            self._forget(table)
 
     def commit(self, run: str, newest_size: Callable[[int], int]) -> None:
         """Add the run of the next batch, merging the newest runs as the index's policy asks.
@@ -87,16 +88,20 @@ class SortedRuns:
         self._forget(run)
         return run
 
-    def _forget(self, run: str) -> None:
+    def _forget(self, table: str) -> None:
         """Take a run out of the catalog, where Spark keeps bucket layouts. Its files stay."""
-        self.spark.sql(f"DROP TABLE {run}")
+        self.spark.sql(f"DROP TABLE {table}")
 
     def _manifest(self, batches: int) -> str:
         return f"{self.folder}/manifests/{batches}.json"
 
 
 def _merge(newer: DataFrame, older: DataFrame) -> DataFrame:
-    """Add up the counts of two runs. Other columns come from the older one where it has the key."""
+    """Add up the counts of two runs. Other columns come from the older one where it has the key.
+
+    A union and an aggregate would not do: Spark 4.1 plans them on bucketed files without a shuffle,
+    but leaves the buckets of the two sides apart, so equal keys are not added up.
+    """
     count = F.zeroifnull(newer["n"]) + F.zeroifnull(older["n"])
     names = [name for name in older.columns if name not in ("key", "n")]
     others = [F.coalesce(older[name], newer[name]).alias(name) for name in names]
