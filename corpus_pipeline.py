@@ -3,11 +3,16 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of the corpus
 tables. All but the last return the columns that they were given, whatever their names. Any stage
 accepts nulls, repeated rows and an empty table, as its operator describes.
+
+Run it as `python corpus_pipeline.py <folder> <output>`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart import build_session
 from tallymart.llm.corpus import read_table
 from tallymart.llm.decontamination import drop_contaminated
 from tallymart.llm.line_dedup import remove_common_lines
@@ -15,6 +20,7 @@ from tallymart.llm.near_duplicates import drop_near_duplicates
 from tallymart.llm.packing import pack_documents
 from tallymart.llm.quality import assess_quality
 from tallymart.llm.staging import stage
+from tallymart.storage.tables import scratch_scope
 
 
 def keep_sound_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on a folder of tables and write its pieces to a new one."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder to create")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), args.folder).write.parquet(args.output)
+
+
 def _with_row(docs: DataFrame) -> DataFrame:
     """The columns that operators read, and the whole `row` where no result can replace a column."""
     read = [name for name in ("doc_id", "text", "lang") if name in docs.columns]
     return docs.select(*read, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
