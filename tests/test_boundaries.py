@@ -119,13 +119,13 @@ def test_a_version_overlaps_from_the_moment_of_an_earlier_end_and_a_gap_needs_a_
 def test_the_shops_populations_reconcile(run):
     rows = run("report_reconciliation")
     assert [(name, count, str(sales.normalize())) for name, count, sales, _ in rows] == [
-        ("all", 9, "644.005"),
+        ("all", 9, "744.005"),
         ("by_store_country", 6, "614"),
-        ("by_territory_country", 8, "544.005"),
-        ("in_fact", 8, "544.005"),
-        ("with_category", 8, "642"),
-        ("with_order", 9, "644.005"),
-        ("with_product", 9, "644.005"),
+        ("by_territory_country", 8, "644.005"),
+        ("in_fact", 8, "644.005"),
+        ("with_category", 8, "742"),
+        ("with_order", 9, "744.005"),
+        ("with_product", 9, "744.005"),
         ("with_store", 5, "452"),
     ]
 
@@ -144,7 +144,7 @@ def test_the_cube_tells_a_missing_category_from_all_categories(run):
         (13, "Accessories", 200, 10, 2),
         (13, "Bikes", 542, 6, 5),
         (13, "Promo", 0, 6, 1),
-        (15, None, Decimal("644.01"), 23, 6),
+        (15, None, Decimal("744.01"), 23, 6),
     ]
 
 
@@ -221,6 +221,7 @@ def test_drift_goes_by_the_last_change_to_take_effect(run):
     }
     assert run("change_log_drift", **MOVING, **tables) == [
         ("address", None, 2, "different", "city"),
+        ("business_entity", 10, None, "different", "name"),
         ("business_entity_address", 10, 1, "only_in_table", None),
         ("business_entity_address", 10, 2, "only_in_log", None),
     ]
