@@ -67,7 +67,7 @@ class Aligner:
     def align(self, page: Page) -> Page:
         """Give every node its `slot`, which the nodes of other pages in the same place share.
 
-        A node that matches none of the exemplar's is an insertion, named by its parent and label.
+        A node that matches none of the exemplar's is an insertion, numbered among its label.
         """
         if len(self._known) > REMEMBERED_MATCHES:
             self._known.clear()
@@ -89,10 +89,12 @@ class Aligner:
         return self._known[one, other]
 
     def _assign(self, node: Node, own: Skeleton, model: Skeleton | None) -> None:
-        pairs = self.match(own, model)[1] if model else {}
+        pairs, inserted = self.match(own, model)[1] if model else {}, Counter()
         for position, (run, skeleton) in enumerate(zip(_runs(node), own[1])):
             partner = pairs.get(position)
-            slot = zlib.crc32(f"{skeleton[0]} {partner}".encode(), node.slot)
+            inserted[skeleton[0]] += partner is None
+            place = -inserted[skeleton[0]] if partner is None else partner
+            slot = zlib.crc32(f"{skeleton[0]} {place}".encode(), node.slot)
             for child in run:
                 child.slot = slot
             if skeleton[1]:
