@@ -6,19 +6,21 @@ The second has two more bins: words made of symbols, which no language uses, and
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallymart.llm.corpus import or_empty, with_fields
-from tallymart.llm.expressions import WHITE_SPACE, indexes, let, occurrences, total
+from tallymart.llm.expressions import WHITE_SPACE, indexes, let, total
 from tallymart.operators.ranking import top_per_group
 
 SYMBOLS = "#*$%&|<>"
 # The classes of characters other than white space. What is left after them is one more class.
 CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{L}", r"\p{N}", ".,;:'\"()\\-‐-‟、。，")
+# A language's commonest words are short, so longer ones are counted together.
+SHORT_WORD = 6
 SYMBOL_WORD = rf"(?<!\S)[^\s{''.join(CHARACTER_CLASSES)}]+(?!\S)"
 REFERENCES = (
     "array<struct<language: string, characters: array<double>, words: array<string>, "
@@ -75,31 +77,35 @@ def learn_references(
         .collect()
     )
 
-    def tally(words: Column) -> Column:
-        """Each word once, and their number under the empty word; nothing for a monotonous text."""
-        entries = F.transform(words, lambda word: F.struct(word.alias("word"), F.lit(1).alias("n")))
-        count = F.struct(F.lit("").alias("word"), F.size(words).alias("n"))
-        varied = F.size(F.array_distinct(words)) >= 3 * F.sqrt(F.size(words))
-        return F.when(varied, F.array_append(entries, count))
-
+    tallies = _commonest_words(texts, [row.language for row in languages], common_words)
+    references = []
+    for language, _, shares in languages:
+        own = [row for row in tallies if row.language == language]
+        characters = [share / (sum(shares) or 1) for share in shares]
+        words, word_shares = [row.word for row in own], [row.share for row in own]
+        references.append(Reference(language, characters, words, word_shares))
+    return references
+
+
+def _commonest_words(texts: DataFrame, languages: list[str], count: int) -> list[Row]:
+    """`language`, `word` and `share`, commonest first. Monotonous texts would distort them."""
+    split = texts.withColumn("words", _words(F.col("text")))
+    split = split.where(F.col("language").isin(languages))
+    varied = F.size(F.array_distinct("words")) >= 3 * F.sqrt(F.size("words"))
     counts = (
-        texts.where(F.col("language").isin([row.language for row in languages]))
-        .select("language", F.inline(let(_words(F.col("text")), tally)))
-        .groupBy("language", "word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.when(F.col("n") > 1, F.col("word").rlike(r"^[\p{L}\p{M}]*$")))
+        split.select("language", F.explode(F.when(varied, F.col("words"))))
+        .groupBy("language", F.when(F.length("col") <= SHORT_WORD, F.col("col")).alias("word"))
+        .agg(F.count("*").alias("n"))
     )
-    commonest = top_per_group(counts, ["language"], [F.desc("n"), "word"], common_words + 1)
-    tallies: dict[str, dict[str, int]] = {}
-    for row in sorted(commonest.collect(), key=lambda row: row.rank):
-        tallies.setdefault(row.language, {})[row.word] = row.n
-    return [_reference(name, shares, tallies.get(name, {})) for name, _, shares in languages]
-
-
-def _reference(language: str, shares: list[float], counts: dict[str, int]) -> Reference:
-    words = [word for word in counts if word]
-    characters = [share / (sum(shares) or 1) for share in shares]
-    return Reference(language, characters, words, [counts[word] / counts[""] for word in words])
+    letters = F.col("word").rlike(r"^[\p{L}\p{M}]+$")
+    # Every count also adds to the empty word, which thus holds the total and ranks first.
+    names = F.array_compact(F.array(F.lit(""), F.when(letters, F.col("word"))))
+    counts = counts.select("language", "n", F.explode(names).alias("word"))
+    counts = counts.groupBy("language", "word").agg(F.sum("n").alias("n"))
+    commonest = top_per_group(counts, ["language"], [F.desc("n"), "word"], count + 1)
+    share = F.col("n") / F.max("n").over(Window.partitionBy("language"))
+    rows = commonest.withColumn("share", share).where(F.col("word") != "").collect()
+    return sorted(rows, key=lambda row: row.rank)
 
 
 def assess_quality(
@@ -118,18 +124,27 @@ def assess_quality(
     if references is None:
         references = learn_references(docs)
     known = F.from_json(F.lit(json.dumps([asdict(each) for each in references])), REFERENCES)
+    vocabulary = sorted({word for reference in references for word in reference.words})
     text, language = or_empty(), _language(docs)
 
     def assess(words: Column, characters: Column) -> Column:
-        symbol_words = F.when(F.element_at(characters, -1) == 0, 0).otherwise(
-            F.regexp_count(text, F.lit(SYMBOL_WORD))
+        def count_symbols(pattern: str) -> Column:
+            none = F.element_at(characters, -1) == 0
+            return F.when(none, 0).otherwise(F.regexp_count(text, F.lit(pattern)))
+
+        common = F.array_join(F.filter(words, lambda word: word.isin(vocabulary)), "  ")
+        profile = F.struct(
+            F.size(words).alias("size"),
+            characters.alias("characters"),
+            F.concat(F.lit(" "), common, F.lit(" ")).alias("common"),
+            count_symbols(SYMBOL_WORD).alias("symbol_words"),
         )
-        fit = _best_fit(words, symbol_words, characters, language, known, rules)
+        fit = let(profile, lambda bound: _best_fit(bound, language, known, rules))
         lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
         counts = {
             "n_words": F.size(words),
             "word_chars": total(characters),
-            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+            "n_symbols": count_symbols(f"[{SYMBOLS}]"),
             "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
             "n_repeat_words": _repeated_words(words),
         }
@@ -165,37 +180,29 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _best_fit(
-    words: Column,
-    symbol_words: Column,
-    characters: Column,
-    language: Column,
-    references: Column,
-    rules: Rules,
-) -> Column:
+def _best_fit(profile: Column, language: Column, references: Column, rules: Rules) -> Column:
     """The distances to a reference, and their `excess`: above 1 if either is over its limit."""
-    size = F.size(words)
+    size, characters, common = profile["size"], profile["characters"], profile["common"]
     char_limit = F.sqrt(rules.max_char_distance**2 + rules.char_noise / size)
     word_limit = F.sqrt(rules.max_word_distance**2 + rules.word_noise / size)
 
-    def histogram(common: Column, symbols: Column) -> Column:
+    def histogram(known: Column, symbols: Column) -> Column:
         return let(
-            F.array_append(common, symbols),
+            F.array_append(known, symbols),
             lambda shares: F.array_append(shares, F.greatest(1 - total(shares), F.lit(0.0))),
         )
 
+    def share_of(word: Column) -> Column:
+        spaced = F.concat(F.lit(" "), word, F.lit(" "))
+        found = F.octet_length(common) - F.octet_length(F.replace(common, spaced, F.lit("")))
+        return found / F.octet_length(spaced) / size
+
     def fit(reference: Column) -> Column:
-        places = F.transform(words, lambda word: F.array_position(reference["words"], word))
-        word_shares = let(
-            F.array_remove(places, 0),
-            lambda common: F.transform(
-                reference["words"], lambda _, i: occurrences(common, i + 1) / size
-            ),
-        )
+        word_shares = F.transform(reference["words"], share_of)
         distances = F.array(
             jensen_shannon_distance(_shares(characters), reference["characters"]),
             jensen_shannon_distance(
-                histogram(word_shares, symbol_words / size),
+                histogram(word_shares, profile["symbol_words"] / size),
                 histogram(reference["word_shares"], F.lit(0.0)),
             ),
         )
@@ -250,21 +257,29 @@ def _shares(counts: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice, found by sorting the windows."""
+    """How many words lie in a three-word window that occurs twice.
+
+    Sorting brings equal windows together. Plain numbers, a hash above a position, sort fastest, so
+    they go first, and only the few windows whose hashes meet are sorted by their words.
+    """
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["words"].isin(*[F.get(ordered, i + step)["words"] for step in (-1, 1)])
+    def twins(values: Column, key: Callable[[Column], Column]) -> Column:
+        def keep(ordered: Column) -> Column:
+            firsts = F.filter(
+                indexes(F.size(ordered) - 1), lambda i: key(ordered[i]) == key(ordered[i + 1])
+            )
+            places = F.array_union(firsts, F.transform(firsts, lambda i: i + 1))
+            return F.transform(places, lambda i: ordered[i])
 
-        places = F.transform(F.filter(ordered, has_twin)["at"], lambda i: F.sequence(i, i + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return let(F.sort_array(values), keep)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda each, i: F.struct(each.alias("words"), i.alias("at")))
-        all_different = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_different, 0).otherwise(let(F.sort_array(placed), covered))
+    def hashed(i: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[i], words[i + 1], words[i + 2]), 32) + i
 
-    def window(i: Column) -> Column:
-        return F.concat_ws(" ", words[i], words[i + 1], words[i + 2])
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("words"), at.alias("at"))
 
-    return let(F.transform(indexes(F.size(words) - 2), window), count)
+    suspects = twins(F.transform(indexes(F.size(words) - 2), hashed), lambda n: F.shiftright(n, 32))
+    starts = twins(F.transform(suspects, spelled), lambda window: window["words"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.sequence(i, i + 2)))))
