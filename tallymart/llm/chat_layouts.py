@@ -12,9 +12,11 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tallymart.llm.corpus import or_empty, with_fields
 
+CHOICE = "struct<fingerprint: string, layout: string>"
 # Other names that datasets give to the three usual roles.
 ROLE_NAMES = {
     "human": "user",
@@ -107,36 +109,38 @@ LAYOUTS = (
 
 
 def as_records(table: DataFrame, id_column: str = "conv_id") -> DataFrame:
-    """A typed table as `conv_id` and a JSON `record`, so that it can be stacked with any other."""
-    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return table.select(F.col(id_column).alias("conv_id"), record.alias("record"))
+    """A typed table as `conv_id` and the struct `record`."""
+    return table.select(F.col(id_column).alias("conv_id"), F.struct("*").alias("record"))
 
 
 def select_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Every row with the `fingerprint` of its JSON `record` and the name of its `layout`.
+    """Every row with the `fingerprint` of its `record` and the name of its `layout`.
 
-    Of the layouts whose paths a record has, the one with the most paths wins, then the first. The
-    layout is null if none fits, as for null or broken JSON. Count those rows by fingerprint to see
-    which layouts a dataset still needs.
+    Records are structs, which all share their type's fingerprint, or JSON texts of any mix. Of the
+    layouts whose paths a record has, the one with the most paths wins, then the first. The layout
+    is null if none fits, as for null or broken JSON. Count those rows by fingerprint to see which
+    layouts a dataset still needs.
     """
     needs = {layout.name: layout.paths() for layout in layouts}
 
-    def choose(texts: pa.Array) -> pa.Array:
-        chosen: dict[str, str | None] = {}
-        fingerprints = []
-        for text in texts:
-            paths = _record_paths(text.as_py())
-            fingerprint = hashlib.sha256(json.dumps(sorted(paths)).encode()).hexdigest()[:16]
-            if fingerprint not in chosen:
-                fitting = [name for name, wanted in needs.items() if wanted <= paths]
-                chosen[fingerprint] = max(fitting, key=lambda name: len(needs[name]), default=None)
-            fingerprints.append(fingerprint)
-        columns = [fingerprints, [chosen[fingerprint] for fingerprint in fingerprints]]
-        return pa.StructArray.from_arrays(
-            [pa.array(column, pa.string()) for column in columns], ["fingerprint", "layout"]
-        )
+    def choose(paths: frozenset[str]) -> tuple[str, str | None]:
+        fingerprint = hashlib.sha256(json.dumps(sorted(paths)).encode()).hexdigest()[:16]
+        if fingerprint not in chosen:
+            fitting = [name for name, wanted in needs.items() if wanted <= paths]
+            chosen[fingerprint] = max(fitting, key=lambda name: len(needs[name]), default=None)
+        return fingerprint, chosen[fingerprint]
 
-    return with_fields(records, F.arrow_udf(choose, "fingerprint string, layout string")("record"))
+    def choose_each(texts: pa.Array) -> pa.Array:
+        chosen.clear()
+        choices = [choose(_json_paths(text.as_py())) for text in texts]
+        return pa.array(choices, pa.struct({"fingerprint": pa.string(), "layout": pa.string()}))
+
+    chosen: dict[str, str | None] = {}
+    if _is_typed(records):
+        paths = frozenset(_paths(_example(records.schema["record"].dataType), ""))
+        return with_fields(records, F.struct(*map(F.lit, choose(paths))).cast(CHOICE))
+    readable = F.when(F.isnotnull(F.try_parse_json("record")), F.col("record"))
+    return with_fields(records, F.arrow_udf(choose_each, CHOICE)(readable))
 
 
 def to_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -150,19 +154,31 @@ def to_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
         turns = F.when(chosen, layout.turns(record)).otherwise(turns)
         if layout.number:
             first = F.when(chosen, _get(record, layout.number, "long")).otherwise(first)
+    parse = F.to_variant_object if _is_typed(records) else F.try_parse_json
     return (
         select_layouts(records.select("conv_id", "record"), layouts)
-        .withColumn("parsed", F.try_parse_json("record"))
+        .withColumn("parsed", parse("record"))
         .select("conv_id", first.alias("first"), F.posexplode(turns))
         .select("conv_id", (F.col("first") + F.col("pos")).alias("turn"), "col.role", "col.text")
     )
 
 
-def _record_paths(text: str | None) -> set[str]:
+def _is_typed(records: DataFrame) -> bool:
+    return isinstance(records.schema["record"].dataType, StructType)
+
+
+def _example(kind: DataType) -> object:
+    """A value with all the fields of a type."""
+    if isinstance(kind, StructType):
+        return {each.name: _example(each.dataType) for each in kind}
+    return [_example(kind.elementType)] if isinstance(kind, ArrayType) else None
+
+
+def _json_paths(text: str | None) -> frozenset[str]:
     try:
-        return set(_paths(json.loads(text or "null"), ""))
+        return frozenset(_paths(json.loads(text or "null"), ""))
     except (ValueError, RecursionError):
-        return set()
+        return frozenset()
 
 
 def _paths(value: object, path: str) -> Iterator[str]:

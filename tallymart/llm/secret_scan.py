@@ -16,6 +16,9 @@ ASSIGNMENT = (
 MIN_ASSIGNED_LENGTH = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
+TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# A longer token, such as an embedded file, is tested and reported stretch by stretch.
+MAX_TOKEN = 4096
 # Plain words and numbers are written in no encoding of random bytes.
 PLAIN = "^(?:[A-Z]?[a-z_-]+|[A-Z_-]+|[0-9_-]+)$"
 # How fast the log p-value of an ordinary token falls with its length, per character.
@@ -43,7 +46,9 @@ def find_secrets(
         return match.withField("start", match["end"] - length)
 
     values = F.transform(_matches(text, ASSIGNMENT), value)
-    tokens = _matches(text, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{max(min_length, 2)},}}={{0,6}}")
+    whole = f"{TOKEN_CHARACTER}{{{max(min_length, 2)},{MAX_TOKEN}}}+(?!{TOKEN_CHARACTER})={{0,6}}"
+    stretch = f"{TOKEN_CHARACTER}{{{MAX_TOKEN // 2}}}"
+    tokens = _matches(text, rf"(?:\G|(?<!{TOKEN_CHARACTER}))(?:{whole}|{stretch})")
     found = (
         F.filter(values, lambda span: span["end"] - span["start"] >= MIN_ASSIGNED_LENGTH),
         _matches(text, ACCESS_KEY),

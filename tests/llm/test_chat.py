@@ -72,6 +72,12 @@ def test_a_typed_table_is_formatted_with_its_loss_mask(spark):
     assert text[span["start"] : span["end"]] == "<\\/s>"
 
 
+def test_a_typed_table_may_nest_its_messages(spark):
+    columns = "conv_id string, messages array<struct<role: string, content: string>>"
+    table = frame(spark, [("a", [("human", "Hi"), (None, None)]), ("b", None)], columns)
+    assert sorted_rows(to_turns(as_records(table))) == [("a", 0, "user", "Hi"), ("a", 1, "", "")]
+
+
 def test_a_long_conversation_comes_in_bounded_parts(spark):
     turns = frame(spark, [(1, n // 3, "user", f"{n:03}") for n in range(300)], TURNS)
     parts = sorted_rows(format_chats(turns, section_turns=25, part_chars=200))

@@ -50,6 +50,12 @@ def test_random_tokens_are_found_in_every_encoding(spark, rng):
         assert random_share(spark, tokens) >= 0.97
 
 
+def test_a_very_long_token_is_covered_from_end_to_end(spark, rng):
+    [(_, spans)] = scan(spark, [(1, " " + base64.b64encode(rng.randbytes(75_000)).decode())])
+    starts, ends = zip(*(span[1:] for span in spans if span[0] == "random"))
+    assert (*starts, 100_001) == (1, *ends)
+
+
 def test_names_paths_and_patterns_are_left_alone(spark, rng):
     def parts() -> list[str]:
         return rng.sample(NAME_PARTS, rng.randint(5, 8))
