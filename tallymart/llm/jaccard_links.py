@@ -21,7 +21,7 @@ MATRIX_CELLS = 1 << 22
 ROUNDING = 1e-9
 
 
-def exact_links(sets: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def exact_links(sets: DataFrame, threshold: float, block_size: int, count: bool) -> DataFrame:
     """Check the sets of each candidate group against each other by exact Jaccard similarity.
 
     `sets` has `text_key`, `shingles`, `copies` and `group`, the key of one member, its pivot. In
@@ -30,13 +30,14 @@ def exact_links(sets: DataFrame, threshold: float, block_size: int) -> DataFrame
 
     Jaccard distance is a metric, so the *core* of sets within half the allowed distance of the
     pivot are all linked and are never compared: a huge group of close copies costs linear work. The
-    rest are compared with all members in tiles of two blocks of about `block_size` sets.
+    rest are compared with all members in tiles of two blocks of about `block_size` sets. Without
+    `count`, only the edges are valid, and the core widens to all sets that the pivot is linked to.
     """
     pivots = sets.where(F.col("text_key") == F.col("group")).select(
         "group", F.col("shingles").alias("pivot")
     )
     sizes = F.size("shingles") + F.size("pivot")
-    close = (1 + threshold) / 2
+    close = (1 + threshold) / 2 if count else threshold
     in_core = F.size(F.array_intersect("shingles", "pivot")) * (1 + close) >= close * sizes
     sets = stage(skew_join(sets, pivots, "group").withColumn("core", in_core).drop("pivot"))
 

@@ -24,7 +24,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Null ids come last. Ties go to the lowest digest of the text, then to the other columns.
     """
-    leaders = similarity_classes(docs, **options).where("leads").select("row_key")
+    leaders = similarity_classes(docs, count_links=False, **options).where("leads")
     other_columns = F.to_json(F.col("row").dropFields("text"))
     return (
         docs.select(F.struct("*").alias("row"), row_key())
@@ -42,6 +42,7 @@ def similarity_classes(
     ngram: int = 5,
     recall: float = 0.999,
     bucket_limit: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of word n-grams have a Jaccard similarity of `threshold` or more.
 
@@ -52,7 +53,8 @@ def similarity_classes(
     null, empty and blank texts, which form one class. `class_id` is null if no member has an id.
 
     Candidates come from chosen paths, one set for each distinct text. Buckets and groups above
-    `bucket_limit` sets are split, never cut.
+    `bucket_limit` sets are split, never cut. Without `count_links`, `n_links` is null and large
+    groups of near copies cost far less.
     """
     plan = PathPlan(threshold, recall)
     keyed = docs.select(row_key(), "doc_id", or_empty().alias("text"))
@@ -74,7 +76,7 @@ def similarity_classes(
     )
     wanted = skew_join(keyed.drop("doc_id"), candidates, "row_key").drop("row_key").distinct()
     sets = stage(_digest_texts(wanted, shingles.add_sets, ngram, "shingles", "array<bigint>"))
-    links = stage(exact_links(sets, threshold, bucket_limit))
+    links = stage(exact_links(sets, threshold, bucket_limit, count_links))
 
     degrees = links.groupBy("text_key").agg(F.sum("links").alias("links"))
     classed = stage(
@@ -96,7 +98,7 @@ def similarity_classes(
         "row_key",
         F.col("leader.doc_id").alias("class_id"),
         "class_size",
-        "n_links",
+        F.when(F.lit(count_links), F.col("n_links")).alias("n_links"),
         (F.col("row_key") == F.col("leader.row_key")).alias("leads"),
     )
 
