@@ -74,7 +74,9 @@ def similarity_classes(
             "first.row_key", "text_key", "copies", "group"
         )
     )
-    wanted = skew_join(keyed.drop("doc_id"), candidates, "row_key").drop("row_key").distinct()
+    # Candidates grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
+    wanted = skew_join(keyed.drop("doc_id"), candidates.hint("shuffle_hash"), "row_key")
+    wanted = wanted.drop("row_key").distinct()
     sets = stage(_digest_texts(wanted, shingles.add_sets, ngram, "shingles", "array<bigint>"))
     links = stage(exact_links(sets, threshold, bucket_limit, count_links))
 
