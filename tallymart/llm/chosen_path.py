@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from tallymart.operators.frames import union_all
 from tallymart.operators.joins import skew_join
 
 MAX_TOKENS_PER_STEP = 8
+# A task splits, on its own, a bucket of up to this many times the size that is compared in full.
+BUCKETS_PER_TASK = 16
+FOUND = "text_key string, other string, depth bigint"
 
 
 @dataclass(frozen=True)
@@ -79,6 +83,13 @@ class PathPlan:
         )
 
 
+class Level(NamedTuple):
+    """The members of a level's small buckets, and the edges to the pivots of its dense ones."""
+
+    small: DataFrame
+    stars: DataFrame | None
+
+
 def candidate_edges(sketches: DataFrame, plan: PathPlan, bucket_limit: int) -> DataFrame:
     """Edges from `text_key` to `other` that connect the sets whose sketches are alike.
 
@@ -87,55 +98,51 @@ def candidate_edges(sketches: DataFrame, plan: PathPlan, bucket_limit: int) -> D
     """
     edges, depths = [], []
     while runs := plan.runs_needed(depths):
-        roots = F.explode(F.sequence(F.lit(len(depths)), F.lit(len(depths) + runs - 1)))
-        levels = list(_descend(sketches.withColumn("path", roots), sketches, plan, bucket_limit))
-        edges += levels
-        depths += [len(levels)] * runs
+        members = _first_buckets(sketches, range(len(depths), len(depths) + runs), plan)
+        levels = list(_descend(members, plan, BUCKETS_PER_TASK * bucket_limit))
+        found = stage(
+            union_all(level.small for level in levels)
+            .repartition("path")
+            .sortWithinPartitions("path", "text_key")
+            .mapInArrow(partial(_finish, plan=plan, bucket_limit=bucket_limit), FOUND)
+        )
+        depths += [len(levels) + (found.agg(F.max("depth")).first()[0] or 0)] * runs
+        edges += [found.drop("depth"), *(level.stars for level in levels if level.stars)]
     return union_all(edges)
 
 
-def _descend(
-    members: DataFrame, sketches: DataFrame, plan: PathPlan, bucket_limit: int
-) -> Iterator[DataFrame]:
-    """The edges found at each level, until no bucket is left to split.
+def _first_buckets(sketches: DataFrame, runs: range, plan: PathPlan) -> DataFrame:
+    """The first step of some runs. Most sets end up alone, so sketches join only the others."""
+    roots = sketches.withColumn("path", F.explode(F.lit(list(runs))))
+    forked = stage(roots.select("text_key", F.explode(_forks(plan)).alias("path")))
+    shared = forked.groupBy("path").count().where(F.col("count") > 1)
+    return skew_join(forked, shared, "path", "left_semi").join(sketches, "text_key")
+
+
+def _descend(members: DataFrame, plan: PathPlan, task_limit: int) -> Iterator[Level]:
+    """Split the buckets of `path`, `text_key` and `sketch` by shuffles, until each fits a task.
 
-    Small buckets are compared in full. A large one whose sets are on average as alike as candidates
-    would not shrink by splitting, so all its sets become candidates of one pivot.
+    A large bucket whose sets are on average as alike as candidates would not shrink by splitting,
+    so all its sets become candidates of one pivot.
     """
     while True:
-        forked = stage(members.select("text_key", F.explode(_forks(plan)).alias("path")))
-        buckets = stage(
-            forked.groupBy("path")
-            .agg(F.count("*").alias("size"), F.min("text_key").alias("other"))
-            .where(F.col("size") > 1)
-        )
-        small, large = (
-            skew_join(forked, buckets.where(wanted), "path").join(sketches, "text_key")
-            for wanted in (F.col("size") <= bucket_limit, F.col("size") > bucket_limit)
-        )
-        compared = (
-            small.select("path", "text_key", "sketch")
-            .repartition("path")
-            .sortWithinPartitions("path", "text_key")
-            .mapInArrow(partial(_brute_force, cutoff=plan.cutoff), "text_key string, other string")
-        )
-        if buckets.where(F.col("size") > bucket_limit).isEmpty():
-            yield compared
+        members = stage(members)
+        pivot = F.min(F.struct("text_key", "sketch")).alias("pivot")
+        buckets = members.groupBy("path").agg(F.count("*").alias("size"), pivot)
+        large = stage(buckets.where(F.col("size") > task_limit))
+        if large.isEmpty():
+            yield Level(members, None)
             return
-        pivots = sketches.select(F.col("text_key").alias("other"), F.col("sketch").alias("pivot"))
-        equal = F.filter("sketch", lambda value, position: value == F.col("pivot")[position])
-        scored = stage(
-            skew_join(large, pivots, "other").select(
-                "path", "text_key", "sketch", "other", F.size(equal).alias("agreement")
-            )
+        equal = F.filter("sketch", lambda value, position: value == F.col("pivot.sketch")[position])
+        large = stage(
+            skew_join(members, large, "path")
+            .groupBy("path", F.col("pivot.text_key").alias("other"))
+            .agg((F.avg(F.size(equal)) >= plan.cutoff).alias("dense"))
         )
-        dense = scored.groupBy("path").agg(F.avg("agreement").alias("mean"))
-        dense = dense.where(F.col("mean") >= plan.cutoff).select("path")
-        stars = skew_join(scored, dense, "path", "left_semi").select("text_key", "other")
-        yield compared.unionByName(stars)
-        members = skew_join(scored, dense, "path", "left_anti")
-        if members.isEmpty():
-            return
+        stars = skew_join(members, large.where("dense"), "path").select("text_key", "other")
+        yield Level(skew_join(members, large, "path", "left_anti"), stars)
+        members = skew_join(members, large.where("not dense"), "path", "left_semi")
+        members = members.withColumn("path", F.explode(_forks(plan)))
 
 
 def _forks(plan: PathPlan) -> Column:
@@ -153,19 +160,47 @@ def _forks(plan: PathPlan) -> Column:
     )
 
 
-def _brute_force(batches: Iterable[pa.RecordBatch], cutoff: int) -> Iterator[pa.RecordBatch]:
+def _finish(
+    batches: Iterable[pa.RecordBatch], plan: PathPlan, bucket_limit: int
+) -> Iterator[pa.RecordBatch]:
+    """The edges within buckets. A batch's first row is always given, to report the depth."""
     for batch, buckets in arrays.whole_groups(batches, "path"):
         sketches = batch["sketch"].flatten().to_numpy().reshape(-1, SKETCH_SIZE)
-        roots = np.concatenate(
-            [start + _connect(sketches[start:end], cutoff) for start, end in pairwise(buckets)]
-        )
-        linked = np.flatnonzero(roots != np.arange(len(batch)))
-        keys = batch["text_key"]
-        yield pa.record_batch({"text_key": keys.take(linked), "other": keys.take(roots[linked])})
+        paths, keys = batch["path"].to_numpy().view(np.uint64), batch["text_key"]
+        edges, deepest = [np.zeros((1, 2), np.int64)], 0
+        for start, end in pairwise(buckets):
+            members = np.arange(start, end)
+            for leaf, depth in _leaves(sketches, members, paths[start], plan, bucket_limit):
+                edges.append(np.stack([leaf, leaf[_connect(sketches[leaf], plan.cutoff)]], axis=1))
+                deepest = max(deepest, depth)
+        ones, others = np.unique(np.concatenate(edges), axis=0).T
+        given = (ones != others) | (ones == 0)
+        columns = [keys.take(ones[given]), keys.take(others[given]), np.full(given.sum(), deepest)]
+        yield pa.record_batch(columns, ["text_key", "other", "depth"])
+
+
+def _leaves(
+    sketches: np.ndarray, members: np.ndarray, path: int, plan: PathPlan, limit: int, depth: int = 0
+) -> Iterator[tuple[np.ndarray, int]]:
+    """The recursion within a task: the buckets that are small or dense, each with its depth."""
+    if len(members) <= limit or _agreement(sketches, members[0], members).mean() >= plan.cutoff:
+        yield members, depth
+        return
+    draw = np.random.default_rng(path)
+    for positions in draw.integers(SKETCH_SIZE, size=(plan.forks, plan.tokens)):
+        tokens = np.unique(sketches[members[:, None], positions], axis=0, return_inverse=True)[1]
+        order = np.argsort(tokens, kind="stable")
+        for start, end in pairwise(arrays.run_bounds(tokens[order])):
+            branch = members[order[start:end]]
+            yield from _leaves(sketches, branch, draw.integers(2**63), plan, limit, depth + 1)
+
+
+def _agreement(sketches: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    return (sketches[others] == sketches[one]).sum(axis=1)
 
 
 def _connect(sketches: np.ndarray, cutoff: int) -> np.ndarray:
     def alike(one: int, others: np.ndarray) -> np.ndarray:
-        return (sketches[others] == sketches[one]).sum(axis=1) >= cutoff
+        return _agreement(sketches, one, others) >= cutoff
 
     return arrays.component_roots(len(sketches), alike)
