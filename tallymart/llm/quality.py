@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.corpus import or_empty, with_fields
 from tallymart.llm.expressions import WHITE_SPACE, indexes, let, total
-from tallymart.operators.ranking import top_per_group
+from tallymart.llm.staging import stage
+from tallymart.operators.ranking import top_k, top_per_group
+from tallymart.storage.tables import scratch_scope
 
 SYMBOLS = "#*$%&|<>"
 # The classes of characters other than white space. What is left after them is one more class.
 CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{L}", r"\p{N}", ".,;:'\"()\\-‐-‟、。，")
 # A language's commonest words are short, so longer ones are counted together.
 SHORT_WORD = 6
+# Titles and other scraps say little about a language's prose.
+MIN_REFERENCE_BYTES = 200
+# Any text outside the most copied ones is under a ten-thousandth of the documents.
+MOST_COPIED = 10_000
+# Weights are whole numbers, so that their sums do not depend on the order of addition.
+WEIGHT_SCALE = 100_000
 SYMBOL_WORD = rf"(?<!\S)[^\s{''.join(CHARACTER_CLASSES)}]+(?!\S)"
 REFERENCES = (
     "array<struct<language: string, characters: array<double>, words: array<string>, "
@@ -58,26 +66,19 @@ def learn_references(
 ) -> list[Reference]:
     """References for the languages in the column `lang`, from all documents that read like prose.
 
-    Null or missing `lang` is the language "". Character shares are medians over documents, so a
-    minority of junk does not shift them. The `max_languages` largest languages with `min_docs`
-    documents get a reference, which bounds what is collected; texts in any other language are
-    judged against the nearest one.
+    Null or missing `lang` is the language "". Character shares are medians over distinct texts, so
+    neither a minority of junk nor a flood of copies shifts them. The `max_languages` largest
+    languages with `min_docs` texts get a reference, which bounds what is collected.
     """
     texts = docs.select(_language(docs).alias("language"), or_empty().alias("text"))
-    texts = texts.where(F.octet_length("text") >= 200)
-    shares = texts.select("language", F.posexplode(_shares(_character_counts(F.col("text")))))
-    languages = (
-        shares.groupBy("language", "pos")
-        .agg(F.median(F.round("col", 3)).alias("share"), F.count("*").alias("docs"))
-        .where(F.col("docs") >= min_docs)
-        .groupBy("language", "docs")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "share")))["share"].alias("shares"))
-        .orderBy(F.desc("docs"), "language")
-        .limit(max_languages)
-        .collect()
-    )
-
-    tallies = _commonest_words(texts, [row.language for row in languages], common_words)
+    texts = texts.where(F.octet_length("text") >= MIN_REFERENCE_BYTES)
+    texts = texts.withColumn("content", F.xxhash64("language", "text"))
+    counted = texts.select("language", "content", _character_counts(F.col("text")).alias("counts"))
+    with scratch_scope():
+        distinct = stage(counted.groupBy(counted.columns).agg(F.count("*").alias("copies")))
+        languages = _median_shares(distinct, min_docs).limit(max_languages).collect()
+        texts = texts.where(F.col("language").isin([row.language for row in languages]))
+        tallies = _commonest_words(_with_weight(texts, distinct), common_words)
     references = []
     for language, _, shares in languages:
         own = [row for row in tallies if row.language == language]
@@ -87,15 +88,34 @@ def learn_references(
     return references
 
 
-def _commonest_words(texts: DataFrame, languages: list[str], count: int) -> list[Row]:
+def _median_shares(distinct: DataFrame, min_docs: int) -> DataFrame:
+    """`language`, `docs` and the `shares` of the character classes, largest language first."""
+    return (
+        distinct.select("language", F.posexplode(_shares(F.col("counts"))))
+        .groupBy("language", "pos")
+        .agg(F.median(F.round("col", 3)).alias("share"), F.count("*").alias("docs"))
+        .where(F.col("docs") >= min_docs)
+        .groupBy("language", "docs")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "share")))["share"].alias("shares"))
+        .orderBy(F.desc("docs"), "language")
+    )
+
+
+def _with_weight(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Add a `weight` under which the copies of a much copied text together count as one."""
+    floods = top_k(distinct.select("content", "copies"), "copies", MOST_COPIED, ["content"])
+    weight = F.ceil(WEIGHT_SCALE / F.coalesce("copies", F.lit(1)))
+    return texts.join(F.broadcast(floods), "content", "left").withColumn("weight", weight)
+
+
+def _commonest_words(texts: DataFrame, count: int) -> list[Row]:
     """`language`, `word` and `share`, commonest first. Monotonous texts would distort them."""
     split = texts.withColumn("words", _words(F.col("text")))
-    split = split.where(F.col("language").isin(languages))
     varied = F.size(F.array_distinct("words")) >= 3 * F.sqrt(F.size("words"))
     counts = (
-        split.select("language", F.explode(F.when(varied, F.col("words"))))
+        split.select("language", "weight", F.explode(F.when(varied, F.col("words"))))
         .groupBy("language", F.when(F.length("col") <= SHORT_WORD, F.col("col")).alias("word"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("weight").alias("n"))
     )
     letters = F.col("word").rlike(r"^[\p{L}\p{M}]+$")
     # Every count also adds to the empty word, which thus holds the total and ranks first.
@@ -118,8 +138,9 @@ def assess_quality(
     occurs twice. A text is `base_failed` with too few or too many repeated words, as null and empty
     texts are. `char_distance` and `word_distance` run from 0 to 1. They are measured against the
     reference for `lang` or, if there is none or the text does not fit it, against the one it fits
-    best, so a wrong label costs no document. They are null, and decide nothing, for a very short
-    text or without references. By default the references are learned from `docs`.
+    best, so a wrong label costs no document. In a named language without a reference only the
+    characters decide. Both distances are null, and decide nothing, for a very short text or without
+    any references. By default the references are learned from `docs`.
     """
     if references is None:
         references = learn_references(docs)
@@ -184,7 +205,8 @@ def _best_fit(profile: Column, language: Column, references: Column, rules: Rule
     """The distances to a reference, and their `excess`: above 1 if either is over its limit."""
     size, characters, common = profile["size"], profile["characters"], profile["common"]
     char_limit = F.sqrt(rules.max_char_distance**2 + rules.char_noise / size)
-    word_limit = F.sqrt(rules.max_word_distance**2 + rules.word_noise / size)
+    foreign = (language != "") & ~F.array_contains(references["language"], language)
+    word_limit = F.when(~foreign, F.sqrt(rules.max_word_distance**2 + rules.word_noise / size))
 
     def histogram(known: Column, symbols: Column) -> Column:
         return let(

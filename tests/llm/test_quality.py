@@ -54,8 +54,9 @@ def test_junk_is_rejected_and_prose_is_kept_under_any_label(spark, rng):
     clean = [("en", prose(rng, 300)) for _ in range(15)]
     clean += [("de", prose(rng, 300, GERMAN)) for _ in range(15)]
     clean += [(label, prose(rng, 900, GERMAN)) for label in ("en", "xx", None)]
+    clean += [("rare", prose(rng, 900, ["ja", "on", "ei", "se"]))]
     junk = [
-        prose(rng, 200).upper(),
+        *[prose(rng, 200).upper()] * 20,
         " | ".join(rng.sample(WORDS, 100)),
         " ".join(rng.sample(WORDS, 900)),
         " ".join(str(rng.random()) for _ in range(90)),
