@@ -14,7 +14,7 @@ from tallymart.llm import arrays
 
 WORDS_PER_CALL = 256
 # A made-up text on which encoding word by word differs unless the tokenizer ignores white space.
-PROBE = " It's a\ttest:  1 2,\n\nnaïve (a)\x0b\x0c b. \r\nNew York "
+PROBE = " It's a\ttest:  1 2,\n\nnaïve, (a)\x0b\x0c b. \r\nNew York "
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -27,22 +27,26 @@ class BatchEncoder:
     """Encodes whole texts without special tokens, truncation or padding.
 
     Where the tokenizer drops white space and never merges across it, each distinct word of a batch
-    is encoded once. That gives the same ids several times faster.
+    is encoded once. That gives the same ids several times faster. If it also ignores case and parts
+    a word from its full stop or comma, "Word," and "word" count as the same word.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        expected = self._encode(PROBE).ids
         by_word = [token for word in PROBE.split() for token in self._encode(word).ids]
-        self.word_by_word = by_word == self._encode(PROBE).ids
+        self.word_by_word = by_word == expected
+        self.simplifies = self._encode(self._simplify(pa.array([PROBE]))[0].as_py()).ids == expected
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
         if not self.word_by_word:
             yield from (np.array(self._encode(text.as_py()).ids, np.uint32) for text in texts)
             return
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(self._simplify(texts) if self.simplifies else texts)
         counts = words.value_lengths().to_numpy()
         coded = words.flatten().dictionary_encode()
         ids, lengths = self._encode_words(coded.dictionary)
@@ -50,6 +54,13 @@ class BatchEncoder:
         for codes in np.split(coded.indices.to_numpy(), np.cumsum(counts)[:-1]):
             yield ids[arrays.ranges(starts[codes], lengths[codes])]
 
+    def _simplify(self, texts: pa.Array) -> pa.Array:
+        """Fewer distinct words. Added tokens need their spelling, so a batch with one stays."""
+        lowered = pc.ascii_lower(texts)
+        if any(pc.any(pc.match_substring(lowered, each.lower())).as_py() for each in self.added):
+            return texts
+        return pc.replace_substring_regex(lowered, r"([a-z])([.,]\s)", r"\1 \2")
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, end to end, and how many each word has."""
         ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
