@@ -55,11 +55,16 @@ class BatchEncoder:
             yield ids[arrays.ranges(starts[codes], lengths[codes])]
 
     def _simplify(self, texts: pa.Array) -> pa.Array:
-        """Fewer distinct words. Added tokens need their spelling, so a batch with one stays."""
-        lowered = pc.ascii_lower(texts)
-        if any(pc.any(pc.match_substring(lowered, each.lower())).as_py() for each in self.added):
-            return texts
-        return pc.replace_substring_regex(lowered, r"([a-z])([.,]\s)", r"\1 \2")
+        """The texts with fewer distinct words.
+
+        A text stays as it is if it has an added token, which needs its spelling, or a capital
+        before a combining mark, which may compose differently from its small letter.
+        """
+        lowered, stays = pc.ascii_lower(texts), pc.match_substring_regex(texts, r"[A-Z]\pM")
+        for token in self.added:
+            stays = pc.or_(stays, pc.match_substring(lowered, token.lower()))
+        parted = pc.replace_substring_regex(lowered, r"([a-z])([.,]\s)", r"\1 \2")
+        return pc.if_else(stays, texts, parted)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, end to end, and how many each word has."""

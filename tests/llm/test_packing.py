@@ -19,7 +19,7 @@ from tests.support import rows_of, sorted_rows
 def test_batch_encoding_equals_the_tokenizer(rng, name, by_word):
     pieces = [" ", " ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "́", "e", "İ", "Σ", "'s", "ﬁ"]
     pieces += ["<|endoftext|>", "12", "😀", "Word", ".", "\x00", " ", "̈́", "한", "ᅡ"]
-    pieces += ["I", ", ", "'S", "<|EndOfText|>"]
+    pieces += ["I", "J\u030c", ", ", "'S", "<|EndOfText|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(2_000)]
     encode = BatchEncoder(read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{name}.json"))
     expected = encode.tokenizer.encode_batch(texts, add_special_tokens=False)
