@@ -67,9 +67,9 @@ def induce_wrappers(
     """One row per `host`, with its `exemplar` and what all its pages show about its `slots`.
 
     Evidence is counted in stories, that is in pages that differ in their long blocks, so that
-    copies of a page do not make its article look constant. A slot is template once `min_stories`
-    show that nearly all its texts recur. Headings and plain paragraphs become template only one
-    text at a time, and need `min_prose_stories`.
+    copies of a page do not make its article look constant. A slot is template when nearly all its
+    texts recur in `min_stories`. Headings and plain paragraphs become template only one text at a
+    time, and need `min_prose_stories`.
     """
     pages = pages.select(_host(), "html").where((F.col("host") != "") & (F.col("html") != ""))
     exemplars = stage(
@@ -85,11 +85,12 @@ def induce_wrappers(
 
     needed = F.when(F.col("prose"), min_prose_stories).otherwise(min_stories)
     constant = F.col("stories") >= F.greatest(needed, TEMPLATE_SHARE * F.col("slot_stories"))
-    recurring = F.sum(F.when(F.col("stories") > 1, F.col("stories")).otherwise(0))
-    stock = recurring >= F.greatest(F.lit(min_stories), TEMPLATE_SHARE * F.sum("stories"))
+    recurring = F.sum(F.when(F.col("stories") >= min_stories, F.col("stories")).otherwise(0))
+    stock = recurring >= TEMPLATE_SHARE * F.sum("stories")
+    varies = F.col("stories") < F.col("slot_stories")
     constants = F.sort_array(F.collect_list(F.when(constant, F.col("block"))))
     slots = texts.groupBy("host", "slot", "container", "prose", "slot_stories").agg(
-        F.sum(F.when(F.col("stories") == 1, F.col("chars")).otherwise(0)).alias("varying"),
+        F.sum(F.when(varies, F.col("chars")).otherwise(0)).alias("varying"),
         (stock & ~F.col("prose")).alias("template"),
         F.slice(constants, 1, CONSTANTS_PER_SLOT).alias("constants"),
     )

@@ -80,6 +80,12 @@ def test_copies_of_a_page_keep_their_article(spark, rng):
     assert extracted(spark, pages) == [f"News\n{text}" for text in texts]
 
 
+def test_articles_that_were_all_crawled_twice_stay(spark, rng):
+    texts = [prose(rng, 60) for _ in range(10)] * 2
+    pages = [f"<div class=m>{text}</div><div class=r>{prose(rng, 12)}</div>" for text in texts]
+    assert extracted(spark, pages) == texts
+
+
 def test_odd_rows(spark):
     url, many = "http://site.example/", [f"line {n}" for n in range(20_000)]
     rows = [
