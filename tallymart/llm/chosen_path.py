@@ -9,7 +9,7 @@ expects to stay together in one branch, while less similar pairs drift apart.
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -41,18 +41,18 @@ class PathPlan:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
 
-    @property
+    @cached_property
     def tokens(self) -> int:
         """The tokens sampled at each step: as many as half of the similar pairs all share."""
         counts = range(1, MAX_TOKENS_PER_STEP + 1)
         return max((count for count in counts if self.threshold**count >= 0.5), default=1)
 
-    @property
+    @cached_property
     def forks(self) -> int:
         """The branches that each path forks into."""
         return math.ceil(self.threshold**-self.tokens)
 
-    @property
+    @cached_property
     def cutoff(self) -> int:
         """The sketch positions in which candidates agree. It uses half of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._agreements()), (1 - self.recall) / 2))
@@ -84,8 +84,9 @@ class PathPlan:
 
 
 class Level(NamedTuple):
-    """The members of a level's small buckets, and the edges to the pivots of its dense ones."""
+    """A level's members, those in small buckets, and the edges to the pivots of dense buckets."""
 
+    members: DataFrame
     small: DataFrame
     stars: DataFrame | None
 
@@ -94,7 +95,8 @@ def candidate_edges(sketches: DataFrame, plan: PathPlan, bucket_limit: int) -> D
     """Edges from `text_key` to `other` that connect the sets whose sketches are alike.
 
     A bucket gives a spanning forest, never its pairs. Runs go in waves, and deeper recursion loses
-    more pairs, so waves repeat until the depths actually reached meet the plan's recall.
+    more pairs, so waves repeat until the depths actually reached meet the plan's recall. Only a
+    pair that shared a split bucket can have been lost that way, so later waves take no other sets.
     """
     edges, depths = [], []
     while runs := plan.runs_needed(depths):
@@ -108,6 +110,10 @@ def candidate_edges(sketches: DataFrame, plan: PathPlan, bucket_limit: int) -> D
         )
         depths += [len(levels) + (found.agg(F.max("depth")).first()[0] or 0)] * runs
         edges += [found.drop("depth"), *(level.stars for level in levels if level.stars)]
+        split = [found.where(F.col("depth") > 0), *(level.members for level in levels[1:2])]
+        if max(depths) > 1:
+            keys = union_all(rows.select("text_key") for rows in split).distinct()
+            sketches = stage(sketches.join(keys, "text_key"))
     return union_all(edges)
 
 
@@ -131,7 +137,7 @@ def _descend(members: DataFrame, plan: PathPlan, task_limit: int) -> Iterator[Le
         buckets = members.groupBy("path").agg(F.count("*").alias("size"), pivot)
         large = stage(buckets.where(F.col("size") > task_limit))
         if large.isEmpty():
-            yield Level(members, None)
+            yield Level(members, members, None)
             return
         equal = F.filter("sketch", lambda value, position: value == F.col("pivot.sketch")[position])
         large = stage(
@@ -140,7 +146,7 @@ def _descend(members: DataFrame, plan: PathPlan, task_limit: int) -> Iterator[Le
             .agg((F.avg(F.size(equal)) >= plan.cutoff).alias("dense"))
         )
         stars = skew_join(members, large.where("dense"), "path").select("text_key", "other")
-        yield Level(skew_join(members, large, "path", "left_anti"), stars)
+        yield Level(members, skew_join(members, large, "path", "left_anti"), stars)
         members = skew_join(members, large.where("not dense"), "path", "left_semi")
         members = members.withColumn("path", F.explode(_forks(plan)))
 
@@ -163,19 +169,19 @@ def _forks(plan: PathPlan) -> Column:
 def _finish(
     batches: Iterable[pa.RecordBatch], plan: PathPlan, bucket_limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """The edges within buckets. A batch's first row is always given, to report the depth."""
+    """The edges within buckets. Each set of a split bucket gets a row, with its depth."""
     for batch, buckets in arrays.whole_groups(batches, "path"):
         sketches = batch["sketch"].flatten().to_numpy().reshape(-1, SKETCH_SIZE)
         paths, keys = batch["path"].to_numpy().view(np.uint64), batch["text_key"]
-        edges, deepest = [np.zeros((1, 2), np.int64)], 0
+        edges, depths = [], np.zeros(len(batch), np.int64)
         for start, end in pairwise(buckets):
             members = np.arange(start, end)
             for leaf, depth in _leaves(sketches, members, paths[start], plan, bucket_limit):
                 edges.append(np.stack([leaf, leaf[_connect(sketches[leaf], plan.cutoff)]], axis=1))
-                deepest = max(deepest, depth)
+                depths[leaf] = np.maximum(depths[leaf], depth)
         ones, others = np.unique(np.concatenate(edges), axis=0).T
-        given = (ones != others) | (ones == 0)
-        columns = [keys.take(ones[given]), keys.take(others[given]), np.full(given.sum(), deepest)]
+        given = (ones != others) | (depths[ones] > 0)
+        columns = [keys.take(ones[given]), keys.take(others[given]), depths[ones[given]]]
         yield pa.record_batch(columns, ["text_key", "other", "depth"])
 
 
