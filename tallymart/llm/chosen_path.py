@@ -8,8 +8,7 @@ expects to stay together in one branch, while less similar pairs drift apart.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -30,32 +29,19 @@ BUCKETS_PER_TASK = 16
 FOUND = "text_key string, other string, depth bigint"
 
 
-@dataclass(frozen=True)
 class PathPlan:
     """How paths fork, and how many runs find a pair at `threshold` with the chance `recall`."""
 
-    threshold: float
-    recall: float
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+    def __init__(self, threshold: float, recall: float):
+        if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
-
-    @cached_property
-    def tokens(self) -> int:
-        """The tokens sampled at each step: as many as half of the similar pairs all share."""
+        self.threshold, self.recall = threshold, recall
+        # A step samples as many tokens as half of the pairs at the threshold all share.
         counts = range(1, MAX_TOKENS_PER_STEP + 1)
-        return max((count for count in counts if self.threshold**count >= 0.5), default=1)
-
-    @cached_property
-    def forks(self) -> int:
-        """The branches that each path forks into."""
-        return math.ceil(self.threshold**-self.tokens)
-
-    @cached_property
-    def cutoff(self) -> int:
-        """The sketch positions in which candidates agree. It uses half of the allowed misses."""
-        return int(np.searchsorted(np.cumsum(self._agreements()), (1 - self.recall) / 2))
+        self.tokens = max((count for count in counts if threshold**count >= 0.5), default=1)
+        self.forks = math.ceil(threshold**-self.tokens)
+        # Candidates agree in this many sketch positions, which uses half of the allowed misses.
+        self.cutoff = int(np.searchsorted(np.cumsum(self._agreements()), (1 - recall) / 2))
 
     def recall_after(self, depths: Sequence[int]) -> float:
         """The chance that a pair at the threshold was found by runs that went to these depths."""
