@@ -127,8 +127,11 @@ def _compare(
     compare = partial(suffix_arrays.repeated_windows, length=length)
     while True:
         sample = partial(suffix_arrays.sample_suffixes, length=length, depth=depth, with_bytes=True)
-        cut = fragments.mapInArrow(sample, f"{suffix_arrays.SAMPLED}, bytes binary")
-        cut = stage(cut.select(_group(), "text_key", "start", "windows", "bytes"))
+        cut = fragments.mapInArrow(sample, suffix_arrays.WITH_BYTES)
+        cut = stage(cut.select("*", _group()).drop("key", "n"))
+        end = (F.col("start") + F.col("windows") + (length - 1)).alias("end")
+        yield cut.where("repeated").select("text_key", "start", end)
+        cut = cut.where(F.isnotnull("bytes"))
         sizes = cut.groupBy("group").agg(F.sum(F.col("windows") + length).alias("size"))
         crowded = stage(sizes.where(F.col("size") > group_limit).select("group"))
         yield (
@@ -139,7 +142,7 @@ def _compare(
         )
         if crowded.isEmpty():
             return
-        rest = skew_join(cut, crowded, "group", "left_semi")
+        rest = stage(skew_join(cut, crowded, "group", "left_semi"))
         kinds = stage(
             rest.groupBy("bytes").agg(
                 F.count("*").alias("n"), F.min(F.struct("text_key", "start")).alias("first")

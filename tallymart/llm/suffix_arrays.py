@@ -8,11 +8,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallymart.llm import arrays
 
 SAMPLED = "key binary, n bigint, text_key string, start int, windows int"
+WITH_BYTES = f"{SAMPLED}, repeated boolean, bytes binary"
 SPANS = "text_key string, start int, end int"
 GRAM_BYTES = 8
 MAX_MERGED_WINDOWS = 2048
@@ -28,6 +30,9 @@ def sample_suffixes(
     last eight hash lowest. Equal windows pick equal suffixes, and neighbouring windows mostly the
     same one. A row gives those `depth` bytes as `key` and the `windows` from `start` on that picked
     it. In periodic text neighbours pick equal keys; they share one row, and `n` counts them.
+
+    `with_bytes` adds each row's fragment. Equal ones that meet in a batch are marked as `repeated`,
+    and only the first keeps its `bytes`, to stand for them in further comparisons.
     """
     for batch in arrays.slices(batches, "bytes", 1 << 17):
         data, bounds = arrays.flat_bytes(batch["bytes"])
@@ -53,7 +58,9 @@ def sample_suffixes(
         }
         if with_bytes:
             sizes = windows + length - 1
-            columns["bytes"] = arrays.binary_array(data[arrays.ranges(firsts[rows], sizes)], sizes)
+            fragments = arrays.binary_array(data[arrays.ranges(firsts[rows], sizes)], sizes)
+            columns["repeated"], seen_before = _equal_fragments(fragments)
+            columns["bytes"] = pc.if_else(seen_before, None, fragments)
         yield pa.record_batch(columns)
 
 
@@ -70,6 +77,12 @@ def _minimizers(data: np.ndarray, reach: int) -> np.ndarray:
     return (best & position_bits).view(np.int64)
 
 
+def _equal_fragments(fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which fragments have an equal among them, and which an earlier one."""
+    kinds = fragments.dictionary_encode().indices.to_numpy()
+    return np.bincount(kinds)[kinds] > 1, np.diff(np.maximum.accumulate(kinds), prepend=-1) == 0
+
+
 def repeated_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The spans of the windows that occur twice among fragments sorted by `group`.
 
@@ -82,11 +95,9 @@ def repeated_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator
         counts = np.diff(bounds) - length + 1
         windows = sliding_window_view(data, length)
         repeated = np.zeros(len(data), bool)
-        kinds = batch["bytes"].dictionary_encode().indices.to_numpy()
-        twice = np.bincount(kinds)[kinds] > 1
+        twice, seen_before = _equal_fragments(batch["bytes"])
         repeated[arrays.ranges(bounds[:-1][twice], counts[twice])] = True
         settled = np.repeat(np.logical_and.reduceat(twice, groups[:-1]), np.diff(groups))
-        seen_before = np.diff(np.maximum.accumulate(kinds), prepend=-1) == 0
         counts[settled | seen_before] = 0
         for first, last in arrays.chunks(np.add.reduceat(counts, groups[:-1]), WINDOWS_PER_SORT):
             members = slice(groups[first], groups[last])
