@@ -9,28 +9,40 @@ from pyspark.sql import functions as F
 
 from tallymart.sources.schemas import check_schema
 
+# Up to this many footers are read faster than a job can start its Python workers.
+FOOTERS_WITHOUT_A_JOB = 32
+
 
 def check_files(spark: SparkSession, path: str, table: str) -> None:
     """Raise SchemaError if any file below `path` lacks a column or has one in an unusable type.
 
-    Spark would read a missing column as nulls. Tasks read the footers, and Spark then checks one
-    file of each distinct schema. A file that Arrow cannot reach is checked by Spark on its own.
+    Spark would read a missing column as nulls. Every footer is read, by tasks unless there are only
+    a few, and Spark then checks one file of each distinct schema.
     """
-
-    def stored_schemas(uris: pa.Array) -> pa.Array:
-        def describe(uri: str) -> str:
-            try:
-                return str(pq.read_schema(uri).remove_metadata())
-            except (OSError, pa.ArrowException):
-                return uri
-
-        return pa.array(map(describe, uris.to_pylist()), pa.string())
-
     first = spark.read.parquet(path)
     check_schema(table, first.schema)
-    uris = first.inputFiles()
-    if len(uris) > 1:
-        listed = spark.createDataFrame(pa.table({"uri": uris}))
-        examples = listed.groupBy(F.arrow_udf(stored_schemas, "string")("uri")).agg(F.min("uri"))
-        for _, uri in examples.collect():
+    examples = _one_file_per_schema(spark, first.inputFiles())
+    if len(examples) > 1:
+        for uri in examples:
             check_schema(table, spark.read.option("basePath", path).parquet(unquote(uri)).schema)
+
+
+def _one_file_per_schema(spark: SparkSession, uris: list[str]) -> list[str]:
+    """A file that Arrow cannot reach counts as having a schema of its own."""
+
+    def describe(uri: str) -> str:
+        try:
+            return str(pq.read_schema(uri).remove_metadata())
+        except (OSError, pa.ArrowException):
+            return uri
+
+    def describe_each(some: pa.Array) -> pa.Array:
+        return pa.array(map(describe, some.to_pylist()), pa.string())
+
+    if len(uris) <= 1:
+        return uris
+    if len(uris) <= FOOTERS_WITHOUT_A_JOB:
+        return list({describe(uri): uri for uri in uris}.values())
+    listed = spark.createDataFrame(pa.table({"uri": uris}))
+    examples = listed.groupBy(F.arrow_udf(describe_each, "string")("uri")).agg(F.min("uri"))
+    return [uri for _, uri in examples.collect()]

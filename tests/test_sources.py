@@ -7,6 +7,7 @@ import pytest
 
 from tallymart.reports.periods import best_month_per_year
 from tallymart.sources import SOURCE_NAMES, TABLES, CatalogSources, SchemaError, load_sources
+from tallymart.sources.footers import FOOTERS_WITHOUT_A_JOB
 from tallymart.sources.scan import source_scan
 from tests.samples import SHOP
 from tests.support import arrow_table, assert_same, rows_of, sorted_rows, write_sources
@@ -74,11 +75,12 @@ def test_jobs_run_on_a_catalog_database(spark, shop):
 
 @pytest.mark.parametrize("faulty", [0, 3])
 @pytest.mark.parametrize("scheme", ["", "viewfs://mounted"])
-def test_a_column_missing_from_any_one_file_is_named(spark, tmp_path, faulty, scheme):
+@pytest.mark.parametrize("parts", [5, FOOTERS_WITHOUT_A_JOB + 1])
+def test_a_column_missing_from_any_one_file_is_named(spark, tmp_path, faulty, scheme, parts):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.linkFallback", "file:///")
     folder, products = tmp_path / "a b" / "product", arrow_table("product", SHOP["product"])
     folder.mkdir(parents=True)
-    for part in range(5):
+    for part in range(parts):
         rows = products.drop_columns("color") if part == faulty else products
         pq.write_table(rows, folder / f"part-{part}.parquet")
     with pytest.raises(SchemaError, match=r"product\.color is missing"):
