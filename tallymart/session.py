@@ -13,6 +13,11 @@ STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort and hash table clears a whole page first, by default 64 MB however few its rows.
+    # Pages of this size still let one task address 32 GB.
+    "spark.buffer.pageSize": "4m",
+    # With a class loader per session, every stream would compile all its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Settings that give way to whatever the cluster or spark-submit says.
