@@ -20,7 +20,10 @@ MARKERS = {
 # Any other role is written out between the first two of these, and its text before the third.
 OTHER_ROLE = ("[ROLE]", "[TEXT]", "[/ROLE]")
 RESERVED = ("<s>", "<unk>")
-FORMATTED = "section bigint, part int, text string, loss_spans array<struct<start: int, end: int>>"
+FORMATTED = (
+    "section bigint, part int, text string, loss_spans array<struct<start: int, end: int>>, "
+    "spread boolean"
+)
 
 
 class ChatTemplate:
@@ -91,20 +94,29 @@ def format_chats(
 
     A conversation is usually one row. A long one comes in rows ordered by `section` and `part`:
     every `section_turns` numbers go to a task of their own, which starts a new part after
-    `part_chars`. Rows end between turns, so each reads back on its own.
+    `part_chars`. Rows end between turns, so each reads back on its own. Unless a conversation is
+    `spread` beyond section 0, all its rows follow each other in one partition.
     """
     section = F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(2**63 - 1))
     said = [or_empty(name).alias(name) for name in ("role", "text")]
     rows = turns.select("conv_id", section.alias("section"), "turn", *said)
+    # A row without a number sorts first in section 0, and tells its task that there are others.
+    notices = rows.where(F.col("section") != 0).select("conv_id").distinct()
+    notices = notices.withColumns({"section": F.lit(0), "text": F.lit("")})
+    rows = rows.unionByName(notices, allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
     write = partial(_write, template=template or ChatTemplate(), part_chars=part_chars)
     return map_rows(ordered, write, f"conv_id {dict(rows.dtypes)['conv_id']}, {FORMATTED}")
 
 
 def _write(rows: Iterable[dict], template: ChatTemplate, part_chars: int) -> Iterator[dict]:
-    for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
+    for (conv_id, section), group in groupby(rows, itemgetter("conv_id", "section")):
+        first = next(group)
+        is_notice = section == 0 and first["turn"] is None
+        turns = group if is_notice else chain([first], group)
+        place = dict(conv_id=conv_id, section=section, spread=is_notice or section != 0)
         for part, (text, spans) in enumerate(_parts(turns, template, part_chars)):
-            yield dict(conv_id=conv_id, section=section, part=part, text=text, loss_spans=spans)
+            yield place | dict(part=part, text=text, loss_spans=spans)
 
 
 def _parts(
@@ -121,4 +133,5 @@ def _parts(
             spans.append((start, start + len(text)))
         pieces += (opening, text, closing)
         length = start + len(text) + len(closing)
-    yield "".join(pieces), spans
+    if pieces:
+        yield "".join(pieces), spans

@@ -12,7 +12,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm.chat_format import ChatTemplate, format_chats
+from tallymart.llm.chat_format import FORMATTED, ChatTemplate, format_chats
 from tallymart.llm.chat_layouts import as_records, to_turns
 from tallymart.llm.corpus import map_rows, or_empty, read_table
 from tallymart.llm.decontamination import flag_contaminated
@@ -23,6 +23,7 @@ from tallymart.llm.packing import pack_documents
 from tallymart.llm.quality import assess_quality
 from tallymart.llm.secret_scan import find_secrets
 from tallymart.llm.sharding import record_size, write_shards
+from tallymart.llm.staging import staged
 from tallymart.llm.substring_dedup import remove_repeats
 from tallymart.storage.tables import scratch_folder
 
@@ -127,12 +128,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format a table of conversations in any known layout, and digest what reads back.
 
-    A digest runs over a conversation in order, so its parts stream through one task.
+    A digest runs over a conversation in order. Most are digested where they were formatted; only
+    the parts of those spread over several tasks are shuffled again, and stream through one.
     """
     template = ChatTemplate()
-    formatted = format_chats(to_turns(as_records(conversations)), template)
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return map_rows(ordered, partial(_read_back, template=template), CHAT_DIGESTS)
+    rows = _format_and_digest(to_turns(as_records(conversations)), template)
+    parts = rows.where("spread").repartition("conv_id")
+    parts = parts.sortWithinPartitions("conv_id", "section", "part")
+    gathered = map_rows(parts, partial(_read_back, template=template), CHAT_DIGESTS)
+    return rows.where(F.isnotnull("n_turns")).select(gathered.columns).union(gathered)
+
+
+@staged
+def _format_and_digest(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The formatted parts of the conversations that are `spread`, and the digests of the others."""
+
+    def step(rows: Iterable[dict]) -> Iterator[dict]:
+        for spread, parts in groupby(rows, itemgetter("spread")):
+            yield from parts if spread else _read_back(parts, template)
+
+    return map_rows(format_chats(turns, template), step, f"{CHAT_DIGESTS}, {FORMATTED}")
 
 
 def _read_back(rows: Iterable[dict], template: ChatTemplate) -> Iterator[dict]:

@@ -85,6 +85,15 @@ def test_a_long_conversation_comes_in_bounded_parts(spark):
     assert "".join(row[3] for row in parts) == "".join(f"[INST]{n:03}[/INST]" for n in range(300))
 
 
+def test_only_conversations_with_turns_outside_the_first_section_are_spread(spark):
+    numbers = {1: [0, 9], 2: [0, 10], 3: [10], 4: [-1, 0], 5: [0, None], None: [0, 10]}
+    rows = [(conv_id, turn, "user", "a") for conv_id in numbers for turn in numbers[conv_id]]
+    formatted = format_chats(frame(spark, rows, TURNS), section_turns=10)
+    found = sorted_rows(formatted.select("conv_id", "spread", "text"))
+    spread = [(conv_id, True, "[INST]a[/INST]") for conv_id, *_ in rows if conv_id != 1]
+    assert found == sorted_rows([(1, False, "[INST]a[/INST]" * 2), *spread])
+
+
 def test_digests_equal_those_of_the_input(spark, rng):
     def text() -> str | None:
         return rng.choice([None, "", *("".join(rng.choices(PIECES, k=5)) for _ in range(5))])
@@ -92,6 +101,7 @@ def test_digests_equal_those_of_the_input(spark, rng):
     roles = ["user", "assistant", "assistant", "system", "tool", None]
     ids, numbers = [None] * 20 + list(range(40)), [None, -1, *range(0, 3_000, 100)]
     rows = [(*map(rng.choice, (ids, numbers, roles)), text()) for _ in range(900)]
+    rows += [(100 + n % 30, rng.randrange(4), rng.choice(roles), text()) for n in range(120)]
     rows += rows[:50] + [(99, 0, "assistant", "long </s>" * 200_000)]
     expected = {}
     for conv_id, *turn in sorted(rows, key=lambda r: (r[1] is None, r[1], r[2] or "", r[3] or "")):
