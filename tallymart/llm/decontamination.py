@@ -1,10 +1,11 @@
 """Finding the documents that quote or paraphrase the items of a benchmark.
 
-Every passage of every document is searched for the items in a latent semantic space. A candidate
-is then checked by its longest common subsequence of words with the item, and for the answer.
+A passage is checked by its longest common subsequence of words with an item, and for the answer.
+Only passages that provably share too little are skipped, so the result is that of checking all.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,23 +17,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm import arrays, latent_space
+from tallymart.llm import arrays
 from tallymart.llm.corpus import attach, or_empty, row_key
-from tallymart.llm.latent_space import PASSAGE_WORDS, LatentSpace, words_of
 from tallymart.llm.staging import stage, staged
+from tallymart.llm.word_search import BLOCK_WORDS, QUERY_WORDS, Phrases, Sieve, words_of
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import skew_join
 
 LEAKS = "row_key string, item_id bigint, overlap double, answered boolean"
-QUERY_WORDS = 64
+PASSAGE_WORDS = 32
+STRIDE = 16
 CLOSING_WORDS = 5
-# Beyond this many queries for each dimension, a space would no longer tell them apart.
-QUERIES_PER_DIMENSION = 4
+QUERIES_PER_SCAN = 1024
 
 
 @dataclass(frozen=True)
 class Criteria:
-    """What counts as a leak, and how candidates are found."""
+    """What counts as a leak."""
 
     # The share of an item's words that a document must hold in order, in a stretch half as long
     # again as the item; and the lower share that is enough when the answer stands nearby.
@@ -40,10 +41,11 @@ class Criteria:
     min_overlap_with_answer: float = 0.4
     # No fewer words than this prove a leak, so shorter items are never reported.
     min_words: int = 6
-    min_cosine: float = 0.3
-    rank: int = 256
-    # The space is fitted on about this many passages of the corpus. All passages are searched.
-    fit_sample: int = 10_000
+
+    def needed(self, length: int, answered: bool) -> int:
+        """The fewest words in order that show a passage of `length` words to have leaked."""
+        share = max(self.min_overlap_with_answer, 0 if answered else self.min_overlap)
+        return max(self.min_words, math.ceil(share * length))
 
 
 class Query(NamedTuple):
@@ -63,17 +65,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     Case and punctuation are ignored. Null and empty texts match nothing, on either side. Items that
     share an id, or have none, count as one.
 
-    Items are taken in blocks of bounded size. Each block goes to the tasks with its own latent
-    space, and the corpus is scanned once for it and never shuffled.
+    Items are taken in blocks of bounded size. Each block goes to the tasks, and the corpus is
+    scanned once for it and never shuffled.
     """
     found = [docs.sparkSession.createDataFrame([], LEAKS).limit(0)]
-    idf = latent_space.inverse_frequencies(docs)
-    sample = latent_space.sample_passages(docs, criteria.fit_sample)
     texts = docs.select(row_key(), or_empty().alias("text"))
     queries = _queries(benchmark, criteria.min_words)
-    while block := list(islice(queries, QUERIES_PER_DIMENSION * criteria.rank)):
-        space = latent_space.fit_space([query.words for query in block], sample, idf, criteria.rank)
-        search = partial(_search, space=space, queries=block, criteria=criteria)
+    while block := list(islice(queries, QUERIES_PER_SCAN)):
+        search = partial(_search, queries=block, criteria=criteria)
         found.append(stage(texts.mapInArrow(search, LEAKS)))
     return (
         union_all(found)
@@ -136,16 +135,54 @@ def _queries(benchmark: DataFrame, min_words: int) -> Iterator[Query]:
                 yield Query(item.item_id, passage, expected)
 
 
+class _Candidates:
+    """Finds all the passages that `_check` can accept, and few others."""
+
+    def __init__(self, queries: Sequence[Query], criteria: Criteria):
+        self.queries = queries
+        lengths = np.array([len(query.words) for query in queries])
+        self.sieve = Sieve([query.words for query in queries], lengths + lengths // 2)
+        self.with_answer = np.array([criteria.needed(length, True) for length in lengths])
+        self.alone = np.array([criteria.needed(length, False) for length in lengths])
+        endings = [np.array(query.answer[-CLOSING_WORDS:], np.uint64) for query in queries]
+        self.answers = Phrases(endings)
+        self.reach = np.array([sum(_surroundings(query)) for query in queries]) + BLOCK_WORDS
+
+    def search(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """The text, first word and query of each candidate."""
+        found, edges = set(), bounds.tolist()
+        for block, number in self._overlapping(words):
+            before, after = _surroundings(self.queries[number])
+            end = min(block + BLOCK_WORDS, len(words))
+            for text in range(bisect_right(edges, block) - 1, bisect_left(edges, end)):
+                first, size = edges[text], edges[text + 1] - edges[text]
+                lowest = max((block - first - after) // STRIDE + 1, 0) * STRIDE
+                limit = min(end - first + before, max(size - STRIDE, 1))
+                found.update((text, start, number) for start in range(lowest, limit, STRIDE))
+        return found
+
+    def _overlapping(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The first word and query of each block in which enough shared words may start."""
+        places, ids = self.answers.search(words)
+        needed = np.where(np.isin(self.answers.ids, ids), self.with_answer, self.alone)
+        # The places of all answers in one sorted array, each answer out of reach of the next.
+        spacing = len(words) + self.reach.max()
+        answers = np.sort(ids * spacing + places)
+        for blocks, numbers, shared in self.sieve.search(words, needed):
+            at, reach = self.answers.ids[numbers] * spacing + blocks, self.reach[numbers]
+            answered = np.searchsorted(answers, at - reach) < np.searchsorted(answers, at + reach)
+            kept = answered | (shared >= self.alone[numbers])
+            yield from zip(blocks[kept].tolist(), numbers[kept].tolist())
+
+
 def _search(
-    batches: Iterable[pa.RecordBatch],
-    space: LatentSpace,
-    queries: Sequence[Query],
-    criteria: Criteria,
+    batches: Iterable[pa.RecordBatch], queries: Sequence[Query], criteria: Criteria
 ) -> Iterator[pa.RecordBatch]:
+    candidates = _Candidates(queries, criteria)
     for batch in arrays.slices(batches, "text"):
         words, bounds = words_of(batch["text"])
         leaks = set()
-        for text, start, number in space.search(words, bounds, criteria.min_cosine):
+        for text, start, number in candidates.search(words, bounds):
             own = words[bounds[text] : bounds[text + 1]]
             if evidence := _check(queries[number], own, start, criteria):
                 leaks.add((text, queries[number].item_id, *evidence))
@@ -161,17 +198,22 @@ def _search(
             )
 
 
+def _surroundings(query: Query) -> tuple[int, int]:
+    """How many words are read before the start of a passage, and from there on."""
+    return len(query.words), PASSAGE_WORDS + len(query.words) + len(query.answer)
+
+
 def _check(
     query: Query, words: np.ndarray, start: int, criteria: Criteria
 ) -> tuple[float, bool] | None:
     """The overlap around a candidate passage and whether the answer is there, if it is a leak."""
     length, answer = len(query.words), query.answer
-    near = words[max(start - length, 0) : start + PASSAGE_WORDS + length + len(answer)].tolist()
+    before, after = _surroundings(query)
+    near = words[max(start - before, 0) : start + after].tolist()
     positions: dict[int, int] = {}
     for place, word in enumerate(query.words.tolist()):
         positions[word] = positions.get(word, 0) | 1 << place
-    fewest = max(criteria.min_words, criteria.min_overlap_with_answer * length)
-    if common_subsequence(positions, length, near) < fewest:
+    if common_subsequence(positions, length, near) < criteria.needed(length, True):
         return None
     slack = length // 2
     shared = max(
@@ -179,6 +221,6 @@ def _check(
         for first in range(0, len(near), max(slack // 2, 1))
     )
     answered = any(near[first : first + len(answer)] == answer for first in range(len(near)))
-    if shared >= fewest and (answered or shared >= criteria.min_overlap * length):
+    if shared >= criteria.needed(length, answered):
         return shared / length, answered
     return None

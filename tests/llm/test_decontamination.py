@@ -1,15 +1,22 @@
+import math
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallymart.llm.decontamination import (
     Criteria,
+    _check,
+    _queries,
+    _search,
     common_subsequence,
     drop_contaminated,
     flag_contaminated,
 )
 from tallymart.llm.randomised_svd import SPARSE_ROWS, right_singular_vectors
+from tallymart.llm.word_search import words_of
 from tests.llm.texts import ODD_ROWS, WORDS, assert_columns_pass_through, documents, edited, prose
 from tests.support import frame, rows_of, sorted_rows
 
@@ -25,6 +32,15 @@ def hidden(rng, passage: str) -> str:
     return f"{prose(rng, rng.randint(0, 90))} {passage} {prose(rng, rng.randint(0, 90))}"
 
 
+def reworded(rng, item: str, share: float) -> str:
+    """A made-up paraphrase that keeps only the given share of the words, the commonest ones."""
+    words = item.split()
+    by_length = sorted(range(len(words)), key=lambda place: len(words[place]))
+    for place in by_length[math.ceil(share * len(words)) :]:
+        words[place] = f"other{rng.randrange(10**6)}"
+    return " ".join(words)
+
+
 @given(*[st.lists(st.integers(0, 3), max_size=70)] * 2)
 def test_common_subsequence_equals_the_textbook_table(one, other):
     row = [0] * (len(other) + 1)
@@ -77,6 +93,35 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark, rng):
     assert leaks(docs, frame(spark, [(5, question, answer)], f"{ITEMS}, answer string")) == {1: 5}
 
 
+@pytest.mark.parametrize(("share", "ending"), [(0.6, ""), (0.4, "forty two")])
+def test_paraphrases_that_keep_only_common_words_are_all_found(spark, rng, share, ending):
+    items = [(n, prose(rng, rng.randint(16, 60)), "forty two") for n in range(100)]
+    texts = [hidden(rng, f"{reworded(rng, text, share)} {ending}") for _, text, _ in items]
+    benchmark = frame(spark, items, f"{ITEMS}, answer string")
+    assert set(leaks(documents(spark, enumerate(texts)), benchmark)) == set(range(100))
+
+
+def test_the_search_equals_checking_every_passage(spark, rng):
+    items = [(n, prose(rng, rng.randint(6, 90)), prose(rng, n % 8)) for n in range(16)]
+    texts = ["", "the"]
+    for _, text, answer in items * 8:
+        loose = reworded(rng, text, rng.choice([0.35, 0.4, 0.55, 0.6, 1]))
+        texts.append(hidden(rng, f"{loose} {prose(rng, rng.randint(0, 60))} {answer}"))
+    criteria = Criteria()
+    queries = list(_queries(frame(spark, items, f"{ITEMS}, answer string"), criteria.min_words))
+    words, bounds = words_of(pa.array(texts))
+    expected = {
+        (key, query.item_id, *evidence)
+        for key, own in enumerate(np.split(words, bounds[1:-1]))
+        for query in queries
+        for start in range(0, max(len(own) - 16, 1), 16)
+        if (evidence := _check(query, own, start, criteria))
+    }
+    batch = pa.record_batch({"row_key": list(range(len(texts))), "text": texts})
+    (found,) = _search([batch], queries, criteria)
+    assert {tuple(row.values()) for row in found.to_pylist()} == expected
+
+
 def test_empty_tables(spark, rng):
     assert leaks(documents(spark, []), frame(spark, [(1, prose(rng, 20))], ITEMS)) == {}
     assert leaks(documents(spark, ODD_ROWS), frame(spark, [], ITEMS)) == {}
