@@ -41,6 +41,13 @@ class Criteria:
     min_overlap_with_answer: float = 0.4
     # No fewer words than this prove a leak, so shorter items are never reported.
     min_words: int = 6
+    # So many consecutive words of an item are a leak, however small a share of it they are.
+    min_run: int = 13
+
+    @property
+    def run_words(self) -> int:
+        """The length of the shortest quote that is a leak on its own."""
+        return max(self.min_run, self.min_words)
 
     def needed(self, length: int, answered: bool) -> int:
         """The fewest words in order that show a passage of `length` words to have leaked."""
@@ -61,16 +68,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     """One row per document and leaked item: `row_key`, `item_id`, `overlap` and `answered`.
 
     `benchmark` has an integer `item_id`, `text` and optionally `answer`; an item without an answer
-    is taken to end in it. Long items are matched in passages of up to 64 words, and one is enough.
-    Case and punctuation are ignored. Null and empty texts match nothing, on either side. Items that
-    share an id, or have none, count as one.
+    is taken to end in it. Long items are matched in overlapping passages of up to 64 words, and one
+    is enough, as is a quote of `min_run` words from anywhere in an item. Case and punctuation are
+    ignored. Null and empty texts match nothing, on either side. Items that share an id, or have
+    none, count as one.
 
     Items are taken in blocks of bounded size. Each block goes to the tasks, and the corpus is
     scanned once for it and never shuffled.
     """
     found = [docs.sparkSession.createDataFrame([], LEAKS).limit(0)]
     texts = docs.select(row_key(), or_empty().alias("text"))
-    queries = _queries(benchmark, criteria.min_words)
+    queries = _queries(benchmark, criteria)
     while block := list(islice(queries, QUERIES_PER_SCAN)):
         search = partial(_search, queries=block, criteria=criteria)
         found.append(stage(texts.mapInArrow(search, LEAKS)))
@@ -120,7 +128,15 @@ def common_subsequence(positions: dict[int, int], length: int, words: Iterable[i
     return length - unmatched.bit_count()
 
 
-def _queries(benchmark: DataFrame, min_words: int) -> Iterator[Query]:
+def _shares_run(positions: dict[int, int], words: Sequence[int], size: int) -> bool:
+    """Whether `size` consecutive `words` also follow each other in the sequence of `positions`."""
+    own = ends = [positions.get(word, 0) for word in words]
+    for step in range(1, size):
+        ends = [end << 1 & places for end, places in zip(ends, own[step:])]
+    return any(ends)
+
+
+def _queries(benchmark: DataFrame, criteria: Criteria) -> Iterator[Query]:
     """The passages of all items in a fixed order, fetched one partition at a time."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(
@@ -130,11 +146,21 @@ def _queries(benchmark: DataFrame, min_words: int) -> Iterator[Query]:
         hashes, bounds = words_of(pa.array([item.text, item.answer]))
         words, stated = np.split(hashes, [bounds[1]])
         expected = stated.tolist() or words[-CLOSING_WORDS:].tolist()
-        if len(words) >= min_words:
-            for passage in np.array_split(words, math.ceil(len(words) / QUERY_WORDS)):
+        if len(words) >= criteria.min_words:
+            for passage in _passages(words, criteria.run_words):
                 yield Query(item.item_id, passage, expected)
 
 
+def _passages(words: np.ndarray, run_words: int) -> list[np.ndarray]:
+    """An item in equal parts, and passages as long across their cuts, so that no run is split."""
+    parts = np.array_split(np.arange(len(words)), math.ceil(len(words) / QUERY_WORDS))
+    size = len(parts[0])
+    stride = min(max(size - run_words + 1, 1), STRIDE)
+    spans = {(part[0], part[-1] + 1) for part in parts}
+    spans |= {(start, start + size) for start in range(0, len(words) - size + 1, stride)}
+    return [words[start:end] for start, end in sorted(spans)]
+
+
 class _Candidates:
     """Finds all the passages that `_check` can accept, and few others."""
 
@@ -147,11 +173,20 @@ class _Candidates:
         endings = [np.array(query.answer[-CLOSING_WORDS:], np.uint64) for query in queries]
         self.answers = Phrases(endings)
         self.reach = np.array([sum(_surroundings(query)) for query in queries]) + BLOCK_WORDS
+        runs = [
+            (number, query.words[end - criteria.run_words : end])
+            for number, query in enumerate(queries)
+            for end in range(criteria.run_words, len(query.words) + 1)
+        ]
+        self.runs = Phrases([run for _, run in runs])
+        self.holders: dict[int, set[int]] = {}
+        for (number, _), run in zip(runs, self.runs.ids.tolist()):
+            self.holders.setdefault(run, set()).add(number)
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """The text, first word and query of each candidate."""
         found, edges = set(), bounds.tolist()
-        for block, number in self._overlapping(words):
+        for block, number in {*self._overlapping(words), *self._quoting(words)}:
             before, after = _surroundings(self.queries[number])
             end = min(block + BLOCK_WORDS, len(words))
             for text in range(bisect_right(edges, block) - 1, bisect_left(edges, end)):
@@ -174,6 +209,13 @@ class _Candidates:
             kept = answered | (shared >= self.alone[numbers])
             yield from zip(blocks[kept].tolist(), numbers[kept].tolist())
 
+    def _quoting(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The first word and query of each block in which a quote may start."""
+        places, ids = self.runs.search(words)
+        for block, run in zip((places - places % BLOCK_WORDS).tolist(), ids.tolist()):
+            for number in self.holders[run]:
+                yield block, number
+
 
 def _search(
     batches: Iterable[pa.RecordBatch], queries: Sequence[Query], criteria: Criteria
@@ -213,7 +255,8 @@ def _check(
     positions: dict[int, int] = {}
     for place, word in enumerate(query.words.tolist()):
         positions[word] = positions.get(word, 0) | 1 << place
-    if common_subsequence(positions, length, near) < criteria.needed(length, True):
+    fewest = min(criteria.needed(length, True), criteria.run_words)
+    if common_subsequence(positions, length, near) < fewest:
         return None
     slack = length // 2
     shared = max(
@@ -221,6 +264,7 @@ def _check(
         for first in range(0, len(near), max(slack // 2, 1))
     )
     answered = any(near[first : first + len(answer)] == answer for first in range(len(near)))
-    if shared >= criteria.needed(length, answered):
+    enough = shared >= criteria.needed(length, answered)
+    if enough or _shares_run(positions, near, criteria.run_words):
         return shared / length, answered
     return None

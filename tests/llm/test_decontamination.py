@@ -107,8 +107,9 @@ def test_the_search_equals_checking_every_passage(spark, rng):
     for _, text, answer in items * 8:
         loose = reworded(rng, text, rng.choice([0.35, 0.4, 0.55, 0.6, 1]))
         texts.append(hidden(rng, f"{loose} {prose(rng, rng.randint(0, 60))} {answer}"))
+        texts.append(hidden(rng, " ".join(text.split()[rng.randint(0, 20) :][:13])))
     criteria = Criteria()
-    queries = list(_queries(frame(spark, items, f"{ITEMS}, answer string"), criteria.min_words))
+    queries = list(_queries(frame(spark, items, f"{ITEMS}, answer string"), criteria))
     words, bounds = words_of(pa.array(texts))
     expected = {
         (key, query.item_id, *evidence)
@@ -122,6 +123,23 @@ def test_the_search_equals_checking_every_passage(spark, rng):
     assert {tuple(row.values()) for row in found.to_pylist()} == expected
 
 
+def test_quotes_and_paraphrases_across_the_middle_of_a_long_item(spark, rng):
+    words = rng.sample(WORDS, 128)
+    loose = ["other" if place % 4 == 0 else words[place] for place in range(34, 94)]
+    texts = [hidden(rng, " ".join(passage)) for passage in (words[34:94], loose)]
+    benchmark = frame(spark, [(5, " ".join(words))], ITEMS)
+    assert leaks(documents(spark, enumerate(texts)), benchmark) == {0: 5, 1: 5}
+
+
+def test_thirteen_consecutive_words_from_anywhere_in_an_item_are_a_leak(spark):
+    items = {size: [f"w{size}x{place}" for place in range(size)] for size in (59, 65, 128, 203)}
+    quotes = [(n, words[at : at + 13]) for n, words in items.items() for at in range(n - 12)]
+    rows = [(doc_id, " ".join(quote)) for doc_id, (_, quote) in enumerate(quotes)]
+    docs = documents(spark, [*rows, (-1, " ".join(items[59][:12]))])
+    benchmark = frame(spark, [(n, " ".join(words)) for n, words in items.items()], ITEMS)
+    assert leaks(docs, benchmark) == {doc_id: n for doc_id, (n, _) in enumerate(quotes)}
+
+
 def test_empty_tables(spark, rng):
     assert leaks(documents(spark, []), frame(spark, [(1, prose(rng, 20))], ITEMS)) == {}
     assert leaks(documents(spark, ODD_ROWS), frame(spark, [], ITEMS)) == {}
