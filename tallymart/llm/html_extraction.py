@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm import arrays
-from tallymart.llm.corpus import or_empty
+from tallymart.llm.corpus import digest, or_empty
 from tallymart.llm.html_tree import HEADINGS, PROSE, parse
 from tallymart.llm.html_wrappers import (
     Aligner,
@@ -26,7 +26,6 @@ from tallymart.llm.html_wrappers import (
 )
 from tallymart.llm.staging import stage, staged
 from tallymart.operators.joins import skew_join
-from tallymart.operators.ranking import top_per_group
 
 OBSERVED = (
     "host string, story bigint, slot bigint, container bigint, block bigint, chars bigint, "
@@ -34,9 +33,10 @@ OBSERVED = (
 )
 # Template is what this share of a slot's stories have in common.
 TEMPLATE_SHARE = 0.9
-# The size of a wrapper. Rarer slots are still extracted, judged by their own page.
-WRAPPER_SLOTS = 1024
-CONSTANTS_PER_SLOT = 64
+# A wrapper of up to this many facts travels with each page. A larger one is joined fact by fact.
+INLINE_FACTS = 1024
+# What a fact's key names: a container with its weight, a template slot or a constant block.
+CONTAINER, SLOT, BLOCK = range(3)
 CACHED_HOSTS = 256
 
 
@@ -52,11 +52,16 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     if wrappers is None:
         wrappers = induce_wrappers(pages)
     kept = [name for name in pages.columns if name.lower() not in ("html", "text", "n_chars")]
-    rows = skew_join(pages.select(F.struct("*").alias("row"), _host()), wrappers, "host", "left")
+    hosts = wrappers.where(F.isnull("fact")).drop("fact")
+    rows = skew_join(pages.select(F.struct("*").alias("row"), _host()), hosts, "host", "left")
+    rows = rows.withColumn("wrapper", F.col("host"))
+    listed = wrappers.where(F.isnotnull("fact")).select("host", "fact.key", "fact")
+    if not listed.isEmpty():
+        rows = _look_up_facts(rows, listed)
     extract = F.arrow_udf(_extract, "string")
     return rows.select(
         *[F.col("row")[name].alias(name) for name in kept],
-        extract(or_empty("row.html"), "host", "exemplar", "slots").alias("text"),
+        extract(or_empty("row.html"), "wrapper", "exemplar", "facts").alias("text"),
     ).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -64,7 +69,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def induce_wrappers(
     pages: DataFrame, min_stories: int = 3, min_prose_stories: int = 8
 ) -> DataFrame:
-    """One row per `host`, with its `exemplar` and what all its pages show about its `slots`.
+    """One row per `host`, with its `exemplar` and the `facts` that all its pages show.
+
+    A host with too many facts for one row is marked `large` and has a further row for each `fact`.
 
     Evidence is counted in stories, that is in pages that differ in their long blocks, so that
     copies of a page do not make its article look constant. A slot is template when nearly all its
@@ -88,17 +95,43 @@ def induce_wrappers(
     recurring = F.sum(F.when(F.col("stories") >= min_stories, F.col("stories")).otherwise(0))
     stock = recurring >= TEMPLATE_SHARE * F.sum("stories")
     varies = F.col("stories") < F.col("slot_stories")
-    constants = F.sort_array(F.collect_list(F.when(constant, F.col("block"))))
-    slots = texts.groupBy("host", "slot", "container", "prose", "slot_stories").agg(
+    known = texts.where(F.col("slot_stories") > 1)
+    slots = known.groupBy("host", "slot", "container", "prose", "slot_stories").agg(
         F.sum(F.when(varies, F.col("chars")).otherwise(0)).alias("varying"),
         (stock & ~F.col("prose")).alias("template"),
-        F.slice(constants, 1, CONSTANTS_PER_SLOT).alias("constants"),
     )
-    known = slots.where(F.col("slot_stories") > 1)
-    commonest = top_per_group(known, ["host"], [F.desc("slot_stories"), "slot"], WRAPPER_SLOTS)
-    facts = F.struct("slot", "container", "slot_stories", "varying", "template", "constants")
-    described = commonest.groupBy("host").agg(F.collect_list(facts).alias("slots"))
-    return exemplars.join(described, "host", "left")
+    slots = stage(slots)
+    weights = slots.groupBy("host", "container").agg(
+        (F.sum("varying") / F.max("slot_stories")).alias("weight")
+    )
+    facts = stage(
+        weights.select("host", _fact(CONTAINER, "container", F.col("weight")))
+        .union(slots.where("template").select("host", _fact(SLOT, "slot")))
+        .union(known.where(constant).select("host", _fact(BLOCK, "block")))
+    )
+    sizes = stage(facts.groupBy("host").agg((F.count("*") > INLINE_FACTS).alias("large")))
+    facts = skew_join(facts, sizes, "host")
+    inline = facts.where("not large").groupBy("host").agg(F.collect_list("fact").alias("facts"))
+    hosts = exemplars.join(sizes, "host", "left").join(inline, "host", "left")
+    return hosts.unionByName(facts.where("large"), allowMissingColumns=True)
+
+
+def _fact(kind: int, key: str, weight: Column | float = 0.0) -> Column:
+    fields = F.lit(kind).alias("kind"), F.col(key).alias("key"), F.lit(weight).alias("weight")
+    return F.struct(*fields).alias("fact")
+
+
+def _look_up_facts(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Give each page of a large host a `wrapper` of its own, with the `facts` that concern it."""
+    large, markup = F.col("large").eqNullSafe(True), or_empty("row.html")
+    pages = rows.where(large).withColumn("page", digest(F.concat_ws(" ", "host", markup)))
+    keys = pages.select("host", "page", "exemplar", markup.alias("html"))
+    keys = keys.mapInArrow(_keys, "host string, page string, keys array<bigint>")
+    keys = keys.select("host", "page", F.explode("keys").alias("key"))
+    own = skew_join(keys, listed, ["host", "key"])
+    own = own.groupBy("page").agg(F.collect_set("fact").alias("facts"))
+    described = skew_join(pages.drop("wrapper", "facts"), own, "page", "left")
+    return rows.where(~large).unionByName(described.withColumnRenamed("page", "wrapper"))
 
 
 def _host() -> Column:
@@ -129,27 +162,37 @@ def _observe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(map(list, zip(*rows))), names)
 
 
-def _wrapper(slots: list[dict]) -> Wrapper:
-    varying, stories = {}, {}
-    for slot in slots:
-        container = slot["container"]
-        varying[container] = varying.get(container, 0) + slot["varying"]
-        stories[container] = max(stories.get(container, 0), slot["slot_stories"])
+def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page, all the keys that `main_text` may look up in its wrapper."""
+    aligner_for = lru_cache(CACHED_HOSTS)(Aligner)
+
+    def keys_of(page: dict) -> list[int]:
+        keys = set()
+        for block in aligner_for(page["exemplar"]).align(parse(page["html"])).blocks:
+            keys.update((container_of(block).slot, block.node.slot, fingerprint(block)))
+        return list(keys)
+
+    for batch in arrays.slices(batches, "html"):
+        keys = pa.array(map(keys_of, batch.to_pylist()), pa.list_(pa.int64()))
+        yield batch.select(["host", "page"]).append_column("keys", keys)
+
+
+def _wrapper(facts: list[dict]) -> Wrapper:
     return Wrapper(
-        {container: varying[container] / stories[container] for container in varying},
-        {slot["slot"] for slot in slots if slot["template"]},
-        {block for slot in slots for block in slot["constants"]},
+        {fact["key"]: fact["weight"] for fact in facts if fact["kind"] == CONTAINER},
+        {fact["key"] for fact in facts if fact["kind"] == SLOT},
+        {fact["key"] for fact in facts if fact["kind"] == BLOCK},
     )
 
 
-def _extract(markups: pa.Array, hosts: pa.Array, exemplars: pa.Array, slots: pa.Array) -> pa.Array:
+def _extract(markups: pa.Array, names: pa.Array, exemplars: pa.Array, facts: pa.Array) -> pa.Array:
     rows_of: dict[str, list[int]] = {}
-    for row, host in enumerate(hosts.to_pylist()):
-        rows_of.setdefault(host, []).append(row)
+    for row, name in enumerate(names.to_pylist()):
+        rows_of.setdefault(name, []).append(row)
     texts = [""] * len(markups)
     for rows in rows_of.values():
         aligner = Aligner(exemplars[rows[0]].as_py())
-        wrapper = _wrapper(slots[rows[0]].as_py() or [])
+        wrapper = _wrapper(facts[rows[0]].as_py() or [])
         for row in rows:
             texts[row] = main_text(aligner.align(parse(markups[row].as_py())), wrapper)
     return pa.array(texts, pa.string())

@@ -74,6 +74,25 @@ def test_constant_and_rotating_text_is_template_whatever_the_markup_calls_it(spa
     assert extracted(spark, pages) == ["\n".join(article) for article in articles]
 
 
+def test_a_long_constant_text_beside_the_article_goes_entirely(spark, rng):
+    terms = "".join(f"<p>{prose(rng, 12)}" for _ in range(100))
+    texts = [prose(rng, 40) for _ in range(10)]
+    assert extracted(spark, [f"<div><p>{text}{terms}</div>" for text in texts]) == texts
+
+
+def test_a_host_with_many_layouts_loses_the_template_of_each(spark, rng):
+    rows, texts = [], []
+    for layout, host in enumerate(["large"] * 12 + ["small"]):
+        stock = "".join(f"<div class=k{n}>{prose(rng, 5)}</div>" for n in range(100))
+        for _ in range(3):
+            texts.append(prose(rng, 40))
+            page = f"<article class=l{layout}><p>{texts[-1]}</p>{stock}</article>"
+            rows.append((len(rows), f"https://{host}.example/", page))
+    result = extract_main_text(frame(spark, [*rows, rows[0], (-1, None, "<p>a")], PAGES))
+    expected = [*enumerate(texts), (0, texts[0]), (-1, "a")]
+    assert sorted_rows(result.select("page_id", "text")) == sorted_rows(expected)
+
+
 def test_copies_of_a_page_keep_their_article(spark, rng):
     texts = [prose(rng, 40)] * 30 + [prose(rng, 40)]
     pages = [f"<div class=m><h1>News</h1><p>{t}</div><div>{n}</div>" for n, t in enumerate(texts)]
