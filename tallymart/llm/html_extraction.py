@@ -82,7 +82,7 @@ def induce_wrappers(
     exemplars = stage(
         pages.groupBy("host")
         .agg(F.min_by("html", F.xxhash64("html")).alias("html"))
-        .select("host", F.arrow_udf(_exemplars, "string")("html").alias("exemplar"))
+        .select("host", F.arrow_udf(_exemplars, "binary")("html").alias("exemplar"))
     )
     seen = stage(skew_join(pages, exemplars, "host").mapInArrow(_observe, OBSERVED))
     stories = F.count_distinct("story")
@@ -141,7 +141,7 @@ def _host() -> Column:
 
 
 def _exemplars(markups: pa.Array) -> pa.Array:
-    return pa.array([exemplar_of(parse(markup.as_py())) for markup in markups], pa.string())
+    return pa.array([exemplar_of(parse(markup.as_py())) for markup in markups], pa.binary())
 
 
 def _observe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,18 +3,17 @@
 import json
 import zlib
 from collections import Counter
-from collections.abc import Mapping, Set
+from collections.abc import Mapping, Sequence, Set
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 import xxhash
 
 from tallymart.llm.html_tree import PROSE, Block, Node, Page
 
 # A tree without its text: a label and the skeletons of the children.
 Skeleton = tuple[str, tuple["Skeleton", ...]]
-# An exemplar keeps this many nodes. What lies beyond gets its slot by label alone.
-EXEMPLAR_NODES = 256
 REMEMBERED_MATCHES = 10_000
 MAX_LINK_SHARE = 0.6
 STORY_CHARS = 40
@@ -43,25 +42,19 @@ def story_of(blocks: list[Block]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(long_texts)) >> 1
 
 
-def exemplar_of(page: Page) -> str:
-    """A page's skeleton, of bounded size, as JSON."""
-    room = iter(range(EXEMPLAR_NODES))
-
-    def trim(tree: Skeleton) -> list:
-        children = [child for child, _ in zip(tree[1], room)]
-        return [tree[0], [trim(child) for child in children]]
-
-    return json.dumps(trim(_skeleton(page.root)))
+def exemplar_of(page: Page) -> bytes:
+    """A page's whole skeleton as compressed JSON, in which repeated subtrees take little room."""
+    return zlib.compress(json.dumps(_skeleton(page.root)).encode())
 
 
 class Aligner:
     """Simple tree matching (Yang, 1991) of pages against one exemplar."""
 
-    def __init__(self, exemplar: str | None):
+    def __init__(self, exemplar: bytes | None):
         def frozen(tree: list) -> Skeleton:
             return tree[0], tuple(map(frozen, tree[1]))
 
-        self.exemplar = frozen(json.loads(exemplar)) if exemplar else ("body", ())
+        self.exemplar = frozen(json.loads(zlib.decompress(exemplar))) if exemplar else ("body", ())
         self._known: dict[tuple[Skeleton, Skeleton], tuple[int, dict[int, int]]] = {}
 
     def align(self, page: Page) -> Page:
@@ -79,15 +72,31 @@ class Aligner:
         if one[0] != other[0] or not (one[1] and other[1]):
             return int(one[0] == other[0]), {}
         if (one, other) not in self._known:
-            best = [[0] * (len(other[1]) + 1)]
-            for child in one[1]:
-                above, row = best[-1], [0]
-                for j, partner in enumerate(other[1]):
-                    row.append(max(row[j], above[j + 1], above[j] + self.match(child, partner)[0]))
-                best.append(row)
-            self._known[one, other] = 1 + best[-1][-1], _trace_back(best)
+            # Equal children at the start pair up in a best matching, so they need no table.
+            own, theirs, same = one[1], other[1], 0
+            while same < min(len(own), len(theirs)) and own[same] == theirs[same]:
+                same += 1
+            size, rest = self._match_children(own[same:], theirs[same:])
+            pairs = {i: i for i in range(same)} | {same + i: same + j for i, j in rest.items()}
+            self._known[one, other] = 1 + sum(map(_size, own[:same])) + size, pairs
         return self._known[one, other]
 
+    def _match_children(
+        self, own: Sequence[Skeleton], theirs: Sequence[Skeleton]
+    ) -> tuple[int, dict[int, int]]:
+        """Fill the table of best matchings row by row, keeping only where its values rise."""
+        if not (own and theirs):
+            return 0, {}
+        kinds: dict[Skeleton, int] = {}
+        columns = np.array([kinds.setdefault(partner, len(kinds)) for partner in theirs])
+        row, rises = np.zeros(len(theirs) + 1, np.int64), []
+        for child in own:
+            gains = np.array([self.match(child, kind)[0] for kind in kinds])[columns]
+            above, row = row, np.zeros_like(row)
+            np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gains), out=row[1:])
+            rises.append((_bits(row[1:] > above[1:]), _bits(row[1:] > row[:-1])))
+        return int(row[-1]), _trace_back(rises, len(theirs))
+
     def _assign(self, node: Node, own: Skeleton, model: Skeleton | None) -> None:
         pairs, inserted = self.match(own, model)[1] if model else {}, Counter()
         for position, (run, skeleton) in enumerate(zip(_runs(node), own[1])):
@@ -101,16 +110,25 @@ class Aligner:
                 self._assign(run[0], skeleton, None if partner is None else model[1][partner])
 
 
-def _trace_back(best: list[list[int]]) -> dict[int, int]:
-    pairs, i, j = {}, len(best) - 1, len(best[0]) - 1
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
+def _size(tree: Skeleton) -> int:
+    return 1 + sum(map(_size, tree[1]))
+
+
+def _bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
+def _trace_back(rises: list[tuple[int, int]], width: int) -> dict[int, int]:
+    pairs, i, j = {}, len(rises) - 1, width - 1
+    while i >= 0 and j >= 0:
+        over_above, over_left = rises[i]
+        if not over_above >> j & 1:
             i -= 1
-        elif best[i][j] == best[i][j - 1]:
+        elif not over_left >> j & 1:
             j -= 1
         else:
-            i, j = i - 1, j - 1
             pairs[i] = j
+            i, j = i - 1, j - 1
     return pairs
 
 

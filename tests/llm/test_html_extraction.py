@@ -60,6 +60,14 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     assert match(("body", (("p", ()), branch)), ("body", (branch, ("p", ())))) == (4, {1: 0})
 
 
+def test_nodes_after_a_large_table_are_still_aligned():
+    table = f"<table>{'<tr><td>cell' * 3_000}</table>"
+    story, optional = "<div><h1>Title</h1><p>Body</div>", "<div>Sale now on</div>"
+    plain, shifted = (parse(f"{table}<div>{extra}{story}</div>") for extra in ("", optional))
+    aligner = Aligner(exemplar_of(plain))
+    assert aligner.align(plain).blocks[-1].node.slot == aligner.align(shifted).blocks[-1].node.slot
+
+
 def test_constant_and_rotating_text_is_template_whatever_the_markup_calls_it(spark, rng):
     about, plea, adverts = prose(rng, 300), prose(rng, 20), [prose(rng, 15) for _ in range(3)]
     articles = [[prose(rng, 25) for _ in range(rng.randint(2, 7))] for _ in range(30)]
