@@ -6,6 +6,7 @@ The second has two more bins: words made of symbols, which no language uses, and
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from tallymart.llm.corpus import or_empty, with_fields
 from tallymart.llm.expressions import WHITE_SPACE, indexes, let, total
 from tallymart.llm.staging import stage
-from tallymart.operators.ranking import top_k, top_per_group
+from tallymart.operators.joins import skew_join
+from tallymart.operators.ranking import top_per_group
 from tallymart.storage.tables import scratch_scope
 
 SYMBOLS = "#*$%&|<>"
@@ -25,10 +27,6 @@ CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{L}", r"\p{N}", ".,;:'\"()\
 SHORT_WORD = 6
 # Titles and other scraps say little about a language's prose.
 MIN_REFERENCE_BYTES = 200
-# Any text outside the most copied ones is under a ten-thousandth of the documents.
-MOST_COPIED = 10_000
-# Weights are whole numbers, so that their sums do not depend on the order of addition.
-WEIGHT_SCALE = 100_000
 SYMBOL_WORD = rf"(?<!\S)[^\s{''.join(CHARACTER_CLASSES)}]+(?!\S)"
 REFERENCES = (
     "array<struct<language: string, characters: array<double>, words: array<string>, "
@@ -61,14 +59,12 @@ class Rules:
     min_histogram_words: int = 30
 
 
-def learn_references(
-    docs: DataFrame, common_words: int = 20, min_docs: int = 5, max_languages: int = 256
-) -> list[Reference]:
+def learn_references(docs: DataFrame, common_words: int = 20, min_docs: int = 5) -> list[Reference]:
     """References for the languages in the column `lang`, from all documents that read like prose.
 
-    Null or missing `lang` is the language "". Character shares are medians over distinct texts, so
-    neither a minority of junk nor a flood of copies shifts them. The `max_languages` largest
-    languages with `min_docs` texts get a reference, which bounds what is collected.
+    Null or missing `lang` is the language "". Copies of a text count once, and character shares are
+    medians, so neither a flood of copies nor a minority of junk shifts them. Every language with
+    `min_docs` distinct texts gets a reference.
     """
     texts = docs.select(_language(docs).alias("language"), or_empty().alias("text"))
     texts = texts.where(F.octet_length("text") >= MIN_REFERENCE_BYTES)
@@ -76,12 +72,14 @@ def learn_references(
     counted = texts.select("language", "content", _character_counts(F.col("text")).alias("counts"))
     with scratch_scope():
         distinct = stage(counted.groupBy(counted.columns).agg(F.count("*").alias("copies")))
-        languages = _median_shares(distinct, min_docs).limit(max_languages).collect()
+        languages = _median_shares(distinct, min_docs).collect()
         texts = texts.where(F.col("language").isin([row.language for row in languages]))
-        tallies = _commonest_words(_with_weight(texts, distinct), common_words)
+        tallies = defaultdict(list)
+        for row in _commonest_words(_without_copies(texts, distinct), common_words):
+            tallies[row.language].append(row)
     references = []
     for language, _, shares in languages:
-        own = [row for row in tallies if row.language == language]
+        own = tallies[language]
         characters = [share / (sum(shares) or 1) for share in shares]
         words, word_shares = [row.word for row in own], [row.share for row in own]
         references.append(Reference(language, characters, words, word_shares))
@@ -101,11 +99,11 @@ def _median_shares(distinct: DataFrame, min_docs: int) -> DataFrame:
     )
 
 
-def _with_weight(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Add a `weight` under which the copies of a much copied text together count as one."""
-    floods = top_k(distinct.select("content", "copies"), "copies", MOST_COPIED, ["content"])
-    weight = F.ceil(WEIGHT_SCALE / F.coalesce("copies", F.lit(1)))
-    return texts.join(F.broadcast(floods), "content", "left").withColumn("weight", weight)
+def _without_copies(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each text once. Only those that have copies are brought together."""
+    copied = stage(distinct.where(F.col("copies") > 1).select("content"))
+    single = skew_join(texts, copied, "content", "left_anti")
+    return single.unionByName(skew_join(texts, copied, "content", "left_semi").distinct())
 
 
 def _commonest_words(texts: DataFrame, count: int) -> list[Row]:
@@ -113,9 +111,9 @@ def _commonest_words(texts: DataFrame, count: int) -> list[Row]:
     split = texts.withColumn("words", _words(F.col("text")))
     varied = F.size(F.array_distinct("words")) >= 3 * F.sqrt(F.size("words"))
     counts = (
-        split.select("language", "weight", F.explode(F.when(varied, F.col("words"))))
+        split.select("language", F.explode(F.when(varied, F.col("words"))))
         .groupBy("language", F.when(F.length("col") <= SHORT_WORD, F.col("col")).alias("word"))
-        .agg(F.sum("weight").alias("n"))
+        .agg(F.count("*").alias("n"))
     )
     letters = F.col("word").rlike(r"^[\p{L}\p{M}]+$")
     # Every count also adds to the empty word, which thus holds the total and ranks first.

@@ -75,6 +75,17 @@ def test_verdicts_agree_with_held_out_labels(spark, medium):
     assert outcomes[0, False] > 19 * outcomes[0, True]
 
 
+def test_every_language_with_enough_texts_gets_a_reference(spark, rng):
+    rows = [(f"l{n:03}", prose(rng, 60)) for n in range(300) for _ in range(5)]
+    references = learn_references(frame(spark, rows, "lang string, text string"))
+    assert {each.language for each in references if each.words} == {lang for lang, _ in rows}
+
+
+def test_copies_count_once_however_many_texts_are_copied(spark, rng):
+    docs = frame(spark, [(prose(rng, 60),) for _ in range(11_000)], "text string")
+    assert learn_references(docs.union(docs)) == learn_references(docs)
+
+
 def test_scoring_needs_no_python_and_no_shuffle(spark, small, capsys):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     assess_quality(docs).where("kept").explain()
