@@ -173,6 +173,18 @@ def test_customers_who_own_most_of_the_catalog_get_what_is_left(spark, request,
     assert min(map(len, picks.values())) < 10
 
 
+def test_a_product_with_many_partners_still_points_to_them(spark, tmp_path):
+    partners, best_sellers = range(1, 61), range(61, 71)
+    baskets = [[0], *[[0, partner] for partner in partners] * 3, *[best_sellers] * 5]
+    bought = [(order, product) for order, basket in enumerate(baskets) for product in basket]
+    tables = {
+        "product": [(n, "SKU", "Thing", None, 1, 2) for n in range(71)],
+        "sales_order_header": [header(n, "2024-01-01", customer=n) for n in range(len(baskets))],
+        "sales_order_detail": [line(n, order, product=p) for n, (order, p) in enumerate(bought)],
+    }
+    assert checked_picks(spark, write_sources(tmp_path, tables))[0] <= set(partners)
+
+
 def test_a_customer_with_nearly_all_of_a_large_catalog_gets_the_rest(spark, tmp_path):
     size = 20_000
     lines = [line(n, 0, product=n) for n in range(3, size)]
