@@ -7,6 +7,7 @@ from tallymart.functions.dates import month_number, month_start
 from tallymart.functions.money import cents, or_zero, percent, quotient
 from tallymart.model.lookups import with_product_hierarchy
 from tallymart.model.rollups import order_year, roll_up, sold_orders, sum_lines
+from tallymart.operators.frames import deal_out, merge_lane
 from tallymart.sources import Source, load_sources
 from tallymart.storage.tables import write_table
 
@@ -19,20 +20,26 @@ def sales_cube(spark: SparkSession, source: Source, output: str | None = None) -
 
     Order counts are exact without a distinct count. An order has one value in every dimension but
     category, so counts add up as long as totals over category take only each order's first row.
+    Lines are summed in tasks of bounded size, and an order that spans many input files in parts.
     """
     src = load_sources(spark, source)
-    lines = with_product_hierarchy(src.sales_order_detail, src, "left")
-    first_of_order = F.row_number().over(Window.partitionBy("sales_order_id").orderBy("category"))
+    lines = src.sales_order_detail.select(
+        "sales_order_id", "product_id", "order_qty", "line_total", merge_lane().alias("part")
+    )
+    lines = with_product_hierarchy(lines, src, "left")
+    lines = deal_out(lines, src.sales_order_detail.count(), "sales_order_id", "part")
+    in_order = Window.partitionBy("sales_order_id").orderBy("category")
+    position, category_start = F.row_number().over(in_order), F.rank().over(in_order)
     cells = (
-        sum_lines(lines, "sales_order_id", "category")
-        .withColumn("is_first", first_of_order == 1)
+        sum_lines(lines, "sales_order_id", "part", "category")
+        .withColumns({"is_first": position == 1, "opens_category": position == category_start})
         .join(src.sales_order_header, "sales_order_id")
         .join(src.sales_territory, "territory_id", "left")
         .groupBy(order_year(), "territory_group", "category", "online_order_flag")
         .agg(
             F.sum("sales").alias("sales"),
             F.sum("units").alias("units"),
-            F.count("*").alias("category_orders"),
+            F.count_if("opens_category").alias("category_orders"),
             F.count_if("is_first").alias("orders"),
         )
     )

@@ -1,8 +1,10 @@
 """Helpers for building small source folders and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,7 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -122,6 +124,30 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def plans_of(job: Callable[[], DataFrame | None]) -> dict[str, str]:
+    """The plan of every table that a job writes, by its path, and last that of its result."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def explain(rows: DataFrame) -> str:
+        with redirect_stdout(io.StringIO()) as text:
+            rows.explain("formatted")
+        return text.getvalue()
+
+    def record(writer: DataFrameWriter, path: str, **options) -> None:
+        plans[path] = explain(writer._df)
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        result = job()
+    return plans if result is None else plans | {"result": explain(result)}
+
+
+def fixed_tasks(job: Callable[[], DataFrame], key: str) -> int:
+    """The most tasks, of those that Spark may not merge, to which a job deals rows by `key`."""
+    shuffle = rf"hashpartitioning\({key}#.*, (\d+)\), REPARTITION_BY_NUM"
+    return max(map(int, re.findall(shuffle, "".join(plans_of(job).values()))), default=0)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
