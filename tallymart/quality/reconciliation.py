@@ -52,7 +52,10 @@ def report_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _lines_by_reach(src: Sources) -> DataFrame:
-    """Line counts and sales for each combination of links that hold; a broken link is null."""
+    """Line counts and sales for each combination of links that hold; a broken link is null.
+
+    Lines are summed straight to these few combinations, so no task keeps a total per order.
+    """
     listed = subcategories(src).join(categories(src), "product_category_id")
     products = src.product.join(listed, "product_subcategory_id", "left").select(
         "product_id",
@@ -75,15 +78,10 @@ def _lines_by_reach(src: Sources) -> DataFrame:
     accounts = accounts.withColumn("has_customer", F.lit(True))
     orders = skew_join(src.sales_order_header, accounts, "customer_id", "left")
     lines = skew_join(src.sales_order_detail, products, "product_id", "left")
+    lines = skew_join(lines, orders.withColumn("has_order", F.lit(True)), "sales_order_id", "left")
     product_links = ["has_product", "has_category"]
     order_links = ["has_order", "has_customer", "has_store", "store_paths", "territory_id"]
-    return (
-        sum_lines(lines, "sales_order_id", *product_links)
-        .join(orders.withColumn("has_order", F.lit(True)), "sales_order_id", "left")
-        .groupBy(*product_links, *order_links)
-        .agg(F.sum("line_count").alias("line_count"), F.sum("sales").alias("sales"))
-        .join(territories, "territory_id", "left")
-    )
+    return sum_lines(lines, *product_links, *order_links).join(territories, "territory_id", "left")
 
 
 def channel_definition_check(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,11 +1,13 @@
 """Steps whose memory grows with their rows must get more tasks as the rows grow."""
 
+import re
+
 import pytest
 
 from tallymart.operators import frames
 from tallymart.plans.catalog import JOBS, check_sql
 from tests.samples import SHOP, header, line
-from tests.support import assert_same, fixed_tasks, run_sql, settings, write_sources
+from tests.support import assert_same, fixed_tasks, plans_of, run_sql, settings, write_sources
 
 
 @pytest.fixture
@@ -41,3 +43,9 @@ def test_the_cube_counts_an_order_once_however_many_files_it_spans(spark, shop,
     expected = run_sql(check_sql(job), write_sources(tmp_path / "whole", twice))
     with settings(spark, {"spark.sql.files.minPartitionNum": "6"}):
         assert_same(job(spark, f"{tmp_path}/split"), expected)
+
+
+def test_the_reconciliation_keeps_no_total_per_order(spark, shop):
+    plan = plans_of(lambda: JOBS["report_reconciliation"](spark, shop))["result"]
+    groupings = re.findall(r"^Keys.*", plan, re.MULTILINE)
+    assert groupings and not any("sales_order_id" in keys for keys in groupings)
