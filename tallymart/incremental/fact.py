@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import moment
 from tallymart.model.costing import with_current_cost
 from tallymart.model.facts import FACT_SCHEMA, fact_rows, header_keys
-from tallymart.operators.joins import skew_join
+from tallymart.operators.frames import tasks_for
+from tallymart.operators.joins import skew_join, with_matches
 from tallymart.operators.ranking import top_per_group
 from tallymart.sources import ORDER_TABLES, TABLES, Source, Sources, load_sources
 from tallymart.storage.loads import LoadedTable, MergeTable
-from tallymart.storage.ranges import KeyRanges
+from tallymart.storage.ranges import KeyRanges, place_of
 from tallymart.storage.tables import cached, scratch_folder
 
 HEADERS, LINES = ORDER_TABLES
 ORDER, LINE, LINE_KEY = "sales_order_id", "sales_order_detail_id", "sales_order_line_key"
+# A line with its lookups takes the memory of this many narrow rows.
+LINE_WIDTH = 3
 
 
 class FactLoader:
@@ -52,11 +55,29 @@ class FactLoader:
             loaded = self.fact.read_ranges(KeyRanges(lines, LINE)).select(LINE_KEY).toDF(LINE)
             open_lines = open_lines.dropDuplicates([LINE]).join(loaded, LINE, "left_anti")
 
-        matched = skew_join(open_lines, header_keys(known, self._src), ORDER, "left")
+        matched = self._match(open_lines, known)
         with cached(matched):
             self.waiting.replace_ranges(load, orders, matched.where(F.isnull("order_date_key")))
-            rows = fact_rows(with_current_cost(matched, self._src))
-            self.fact.write(load, rows.withColumn("load_number", F.lit(load)), origin)
+            rows = fact_rows(matched.select("*", F.inline("costs")))
+            rows = rows.withColumn("load_number", F.lit(load))
+            self.fact.write(load, rows, origin, arranged=True)
+
+    def _match(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        """The lines with their header's keys, if any, and their product's `costs`.
+
+        Lines are shuffled once, into the ranges in which the fact is stored. Each block of lines
+        is sent the headers and costs that it names.
+        """
+        src, place = self._src, place_of(LINE)
+        tasks = tasks_for(src.spark, LINE_WIDTH * lines.count())
+        lines = lines.withColumns(place)
+        orders, products = (lines.select(*place, key).distinct() for key in (ORDER, "product_id"))
+        lookups = {
+            "costs": ("product_id", with_current_cost(products, src)),
+            "keys": (ORDER, skew_join(orders, header_keys(headers, src), ORDER)),
+        }
+        matched = with_matches(lines, list(place), tasks, lookups)
+        return matched.select("*", F.inline_outer("keys")).drop("keys", *place)
 
 
 def fact_sales_incremental(

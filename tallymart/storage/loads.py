@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from tallymart.storage import files
 from tallymart.storage.ranges import KeyRanges, range_of
-from tallymart.storage.tables import cached, write_folder
+from tallymart.storage.tables import cached, lasting_codec, write_folder
 
 Schema = StructType | str
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -104,10 +104,13 @@ class LoadedTable:
         folders = self._within(self._in_use(before), ranges.bounds)
         return self._current(self._scan(folders).where(ranges.cover(self.range_key)))
 
-    def write(self, load: int, rows: DataFrame, origin: str = "") -> None:
-        """Add `rows` as the given load, unless that has finished already."""
+    def write(self, load: int, rows: DataFrame, origin: str = "", arranged: bool = False) -> None:
+        """Add `rows` as the given load, unless that has finished already.
+
+        Rows that are `arranged`, with each partition's in few tasks, are not shuffled again.
+        """
         if not self.has(load, origin):
-            self._append(load, rows, origin)
+            self._append(load, rows, origin, arranged)
 
     def superseded(self) -> list[str]:
         """The folders of loads that later ones have wholly replaced, for a retention job."""
@@ -115,7 +118,7 @@ class LoadedTable:
         in_use = {folder.partition("/")[0] for folder in self._in_use()}
         return [f"{self.path}/load={load}" for load in loads if f"load={load}" not in in_use]
 
-    def _append(self, load: int, rows: DataFrame, origin: str) -> None:
+    def _append(self, load: int, rows: DataFrame, origin: str, arranged: bool = False) -> None:
         piles: dict[tuple[str, int], Folders] = {}
         for folder, folds in self._in_use().items():
             piles.setdefault((_partition_of(folder), folds), {})[folder] = folds
@@ -123,15 +126,17 @@ class LoadedTable:
         folded = {folder: folds for pile in full for folder, folds in pile.items()}
         if folded:
             rows = self._fold(self._current(self._scan(folded)), self._conform(rows))
-        self._commit(load, rows, origin, folded)
+        self._commit(load, rows, origin, folded, arranged and not folded)
 
-    def _commit(self, load: int, rows: DataFrame, origin: str, replaced: Folders) -> None:
+    def _commit(
+        self, load: int, rows: DataFrame, origin: str, replaced: Folders, arranged: bool = False
+    ) -> None:
         previous = self.latest()
         if previous is not None and load < previous:
             raise ValueError(f"load {load} cannot follow load {previous} in {self.path}")
         folds = {_partition_of(folder): count + 1 for folder, count in replaced.items()}
         in_use = {name: count for name, count in self._in_use().items() if name not in replaced}
-        for folder in self._write(f"load={load}", self._conform(rows)):
+        for folder in self._write(f"load={load}", self._conform(rows), arranged):
             in_use[folder] = folds.get(_partition_of(folder), 0)
         marker = {
             "schema": self.schema.jsonValue(),
@@ -143,16 +148,18 @@ class LoadedTable:
         files.write_text(self.spark, f"{self.path}/_loads/latest", json.dumps([previous, load]))
         files.create_text(self.spark, f"{self.path}/_loads/{load}.done", json.dumps(marker))
 
-    def _write(self, folder: str, rows: DataFrame) -> list[str]:
+    def _write(self, folder: str, rows: DataFrame, arranged: bool) -> list[str]:
         """Write a load's rows and return the folders that hold them."""
         if not self.partition:
             write_folder(rows, self.path, folder)
             return [folder]
         if self.range_key:
             rows = rows.withColumn(RANGE_COLUMN, range_of(self.range_key))
-        order = filter(None, (self.partition, self.range_key))
-        rows = rows.hint("rebalance", self.partition).sortWithinPartitions(*order)
-        write_folder(rows, self.path, folder, partitionBy=self.partition)
+        if not arranged:
+            rows = rows.hint("rebalance", self.partition)
+        rows = rows.sortWithinPartitions(*filter(None, (self.partition, self.range_key)))
+        codec = lasting_codec(self.spark)
+        write_folder(rows, self.path, folder, partitionBy=self.partition, compression=codec)
         names = files.names_in(self.spark, f"{self.path}/{folder}", f"{self.partition}=*")
         return [f"{folder}/{name}" for name in names]
 
@@ -190,10 +197,10 @@ class MergeTable(LoadedTable):
     A row must stay in its partition.
     """
 
-    def write(self, load: int, rows: DataFrame, origin: str = "") -> None:
+    def write(self, load: int, rows: DataFrame, origin: str = "", arranged: bool = False) -> None:
         """Replace all rows in the given load, unless that has finished already."""
         if not self.has(load, origin):
-            self._commit(load, rows, origin, self._in_use())
+            self._commit(load, rows, origin, self._in_use(), arranged)
 
     def merge(self, load: int, changes: DataFrame, combine: Combine, origin: str = "") -> None:
         """Rewrite the partitions that `changes` touch as `combine(stored rows, changes)`."""

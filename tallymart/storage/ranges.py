@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 RANGE_BITS = 20
 RANGES = 4096
 MAX_INTERVALS = 32
+# A block is an eighth of a range.
+BLOCK_BITS = 17
 
 
 def range_of(key: str) -> Column:
@@ -18,6 +20,11 @@ def range_of(key: str) -> Column:
     return F.pmod(F.shiftright(key, RANGE_BITS), RANGES).cast("int")
 
 
+def place_of(key: str) -> dict[str, Column]:
+    """An id's range and block, by which rows are dealt out so that a range lies in few tasks."""
+    return {"_range": range_of(key), "_block": F.shiftright(key, BLOCK_BITS)}
+
+
 class KeyRanges:
     """The ranges that the ids of a batch lie in, with its lowest and highest id in each.
 
