@@ -49,3 +49,9 @@ def test_the_reconciliation_keeps_no_total_per_order(spark, shop):
     plan = plans_of(lambda: JOBS["report_reconciliation"](spark, shop))["result"]
     groupings = re.findall(r"^Keys.*", plan, re.MULTILINE)
     assert groupings and not any("sales_order_id" in keys for keys in groupings)
+
+
+@pytest.mark.parametrize("key", ["basket", "item_a", "node"])
+def test_pairs_are_made_counted_and_packed_in_tasks_of_bounded_size(spark, orders, key):
+    job, folder = JOBS["product_centrality"], orders(30)
+    assert fixed_tasks(lambda: job(spark, folder, iterations=1), key) >= 6 * 30 / 10
