@@ -51,32 +51,39 @@ class FactLoader:
         known = top_per_group(earlier.unionByName(headers), [ORDER], [F.desc("modified_date")], 1)
 
         open_lines = self.waiting.read_ranges(orders, before=load).unionByName(lines)
+        loaded = None
         if not self._keep_repeats:
             loaded = self.fact.read_ranges(KeyRanges(lines, LINE)).select(LINE_KEY).toDF(LINE)
-            open_lines = open_lines.dropDuplicates([LINE]).join(loaded, LINE, "left_anti")
 
-        matched = self._match(open_lines, known)
+        matched = self._match(open_lines, known, loaded)
         with cached(matched):
             self.waiting.replace_ranges(load, orders, matched.where(F.isnull("order_date_key")))
             rows = fact_rows(matched.select("*", F.inline("costs")))
             rows = rows.withColumn("load_number", F.lit(load))
             self.fact.write(load, rows, origin, arranged=True)
 
-    def _match(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    def _match(self, lines: DataFrame, headers: DataFrame, loaded: DataFrame | None) -> DataFrame:
         """The lines with their header's keys, if any, and their product's `costs`.
 
         Lines are shuffled once, into the ranges in which the fact is stored. Each block of lines
-        is sent the headers and costs that it names.
+        is sent the headers and costs that it names. Given the ids already `loaded`, the same
+        shuffle drops those lines and all copies but one of the others.
         """
         src, place = self._src, place_of(LINE)
-        tasks = tasks_for(src.spark, LINE_WIDTH * lines.count())
+        size = LINE_WIDTH * lines.count()
         lines = lines.withColumns(place)
         orders, products = (lines.select(*place, key).distinct() for key in (ORDER, "product_id"))
         lookups = {
             "costs": ("product_id", with_current_cost(products, src)),
             "keys": (ORDER, skew_join(orders, header_keys(headers, src), ORDER)),
         }
-        matched = with_matches(lines, list(place), tasks, lookups)
+        if loaded is not None:
+            lookups["loaded"] = (LINE, loaded.withColumns(place))
+            size += LINE_WIDTH * loaded.count()
+        matched = with_matches(lines, list(place), tasks_for(src.spark, size), lookups)
+        if loaded is not None:
+            unseen = matched.where(F.size("loaded") == 0)
+            matched = top_per_group(unseen, [*place, LINE], [ORDER], 1).drop("loaded", "rank")
         return matched.select("*", F.inline_outer("keys")).drop("keys", *place)
 
 

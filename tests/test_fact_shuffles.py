@@ -35,3 +35,7 @@ def test_scattered_ids_and_repeated_keys_give_the_batch_fact(spark, tmp_path, mo
     loader = FactLoader(src, str(tmp_path / "fact"), keep_repeats=True)
     loader.apply(1, src.sales_order_header, src.sales_order_detail)
     assert_same(loader.fact.read().drop("load_number"), sales_rows(spark, src))
+
+
+def test_dropping_copies_takes_no_further_shuffle_of_the_lines(spark, shop, tmp_path):
+    assert shuffles_of_lines(spark, shop, str(tmp_path), keep_repeats=False) == 1
