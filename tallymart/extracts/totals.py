@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.money import EXACT_AMOUNT, EXACT_COST, cents, percent
 from tallymart.model.costing import product_profit
 from tallymart.model.rollups import all_sales, product_totals, sales_totals, sum_lines
+from tallymart.operators.frames import deal_out
 from tallymart.operators.ranking import top_per_group
 from tallymart.reports.markets import card_type_counts, territory_totals
 from tallymart.reports.periods import month_totals
@@ -51,7 +52,8 @@ def months_in_place(spark: SparkSession, source: Source, place: int = 1) -> Data
 def leading_product_per_order(spark: SparkSession, source: Source) -> DataFrame:
     """The product on which each order spent the most; the lower id on a tie."""
     lines = load_sources(spark, source).sales_order_detail
-    spent = sum_lines(lines, "sales_order_id", "product_id")
+    keys = ["sales_order_id", "product_id"]
+    spent = sum_lines(deal_out(lines, lines.count(), *keys), *keys)
     leaders = top_per_group(spent, ["sales_order_id"], [F.desc("sales"), "product_id"], 1)
     return leaders.select("sales_order_id", "product_id", cents("sales").alias("total_sales"))
 

@@ -55,3 +55,9 @@ def test_the_reconciliation_keeps_no_total_per_order(spark, shop):
 def test_pairs_are_made_counted_and_packed_in_tasks_of_bounded_size(spark, orders, key):
     job, folder = JOBS["product_centrality"], orders(30)
     assert fixed_tasks(lambda: job(spark, folder, iterations=1), key) >= 6 * 30 / 10
+
+
+@pytest.mark.parametrize("count", [30, 60])
+def test_leading_products_are_summed_in_tasks_of_bounded_size(spark, orders, count):
+    job, folder = JOBS["leading_product_per_order"], orders(count)
+    assert fixed_tasks(lambda: job(spark, folder), "sales_order_id") >= 4 * count / 10
