@@ -56,8 +56,11 @@ def product_totals(src: Sources) -> DataFrame:
 
 
 def sold_orders(src: Sources) -> DataFrame:
-    """The headers that have lines, with their totals."""
-    return src.sales_order_header.join(order_totals(src), "sales_order_id")
+    """The orders that have lines, with their totals, date, customer, territory and channel."""
+    headers = src.sales_order_header.select(
+        "sales_order_id", "order_date", "customer_id", "territory_id", "online_order_flag"
+    )
+    return headers.join(order_totals(src), "sales_order_id")
 
 
 def all_orders(src: Sources) -> DataFrame:

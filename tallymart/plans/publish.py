@@ -13,7 +13,7 @@ from tallymart.operators.frames import union_all
 from tallymart.reports import margins, markets, periods, products
 from tallymart.sources import Source, load_sources
 from tallymart.storage import files
-from tallymart.storage.tables import cached, scratch_folder, write_table
+from tallymart.storage.tables import cached, lasting_codec, scratch_folder, write_table
 
 RESULTS = {
     "dim_sales_territory": dimensions.territory_rows,
@@ -67,7 +67,7 @@ def publish_results(
         return _control_row(name, table)
 
     # Thirteen reports start from these three totals. Spark finds them in its cache by their plans.
-    totals = rollups.order_totals(src), rollups.product_totals(src), costing.product_profit(src)
+    totals = rollups.sold_orders(src), rollups.product_totals(src), costing.product_profit(src)
     with cached(*totals), ThreadPoolExecutor(concurrency) as pool:
         control_rows = list(pool.map(publish, names))
     run.finish()
@@ -99,7 +99,7 @@ class PublishingRun:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table, mark it as this run's and read it back."""
-        table = write_table(rows, self._output, name)
+        table = write_table(rows, self._output, name, compression=lasting_codec(self._spark))
         files.create_text(self._spark, self._table_marker(name), "")
         return table
 

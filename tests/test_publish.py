@@ -11,6 +11,7 @@ from tests.support import (
     Stopped,
     arrow_table,
     assert_same,
+    plans_of,
     run_sql,
     sorted_rows,
     stop_at_marker,
@@ -75,3 +76,17 @@ def test_nothing_is_written_when_a_source_or_a_name_is_wrong(spark, tmp_path):
     with pytest.raises(SchemaError, match=r"address\.city"):
         publish_results(spark, source, str(output))
     assert not output.exists()
+
+
+def test_reports_by_order_share_one_join_with_the_headers(spark, shop, tmp_path):
+    names = ["best_sales_year", "sales_by_channel"]
+    plans = plans_of(lambda: publish_results(spark, shop, str(tmp_path), names, concurrency=1))
+    for name in names:
+        own_steps, shared, _ = plans[f"{tmp_path}/{name}"].partition("InMemoryTableScan")
+        assert shared and "Join" not in own_steps
+
+
+def test_published_tables_are_tightly_compressed(spark, shop, tmp_path):
+    publish_results(spark, shop, str(tmp_path), ["fact_sales"])
+    footers = [pq.read_metadata(file) for file in tmp_path.glob("fact_sales/*.parquet")]
+    assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
